@@ -1,0 +1,73 @@
+"""Tables that a stream keeps up to date, batch by batch, and that survive a replayed batch."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
+
+from millrace.operators.latest import greatest_per_key
+from millrace.sources.tables import Table
+from millrace.streaming.runtime import Batch, StreamRun
+
+FOLD_EVERY_BATCHES = 50
+
+
+class KeyedTable:
+    """The latest row per key of an update-mode stream. It belongs to one checkpoint.
+
+    A batch stores only the rows it changed, so its cost does not grow with the table. Now and then
+    the changes are folded into one row per key, which keeps reading cheap as well.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: list[str],
+        fold_every: int = FOLD_EVERY_BATCHES,
+    ):
+        self._changes = Table(spark, path, StructType([*schema]).add("batch", LongType()), ["batch"])
+        self._keys = keys
+        self._fold_every = fold_every
+
+    def follow(self, updates: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Keep the table current from a streaming aggregation."""
+        return run.for_each_batch(updates, self.apply, mode="update")
+
+    def apply(self, batch: Batch) -> None:
+        """Store a batch's changed rows, in place of any stored by an earlier try of that batch."""
+        if batch.number and batch.number % self._fold_every == 0:
+            before = F.lit(batch.number - 1)
+            self._changes.rewrite(lambda rows: self._latest(rows).withColumn("batch", before))
+            self._changes.trim()
+        self._changes.replace_partitions(batch.rows.withColumn("batch", F.lit(batch.number)))
+
+    def read(self) -> DataFrame:
+        return self._latest(self._changes.read()).drop("batch")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return greatest_per_key(changes, self._keys, ["batch"])
+
+
+class Carry:
+    """The rows that each micro-batch hands on to the next. It belongs to one checkpoint.
+
+    Spark's arbitrary state gives all rows of a key to one task. Carrying state as a table instead
+    lets a batch use any distributed operator. Batch n leaves version n + 1, as its last write.
+    """
+
+    def __init__(self, spark: SparkSession, run: StreamRun, schema: StructType):
+        self._table = Table(spark, f"{run.checkpoint}/carry", schema)
+
+    def is_done(self, batch: Batch) -> bool:
+        """Whether an earlier try of this batch got to its end, so that nothing is left to do."""
+        current = self._table.current()
+        return current is not None and current.number > batch.number
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def hand_on(self, rows: DataFrame) -> None:
+        self._table.replace(rows)
+        self._table.trim()
