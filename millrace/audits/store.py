@@ -46,3 +46,19 @@ def daily_quality(events: DataFrame) -> DataFrame:
     )
     repeated = F.col("row_count") - F.col("null_ids") - F.col("distinct_event_ids")
     return counted.withColumn("repeated_ids", repeated).drop("distinct_event_ids")
+
+
+def report_balance(events: DataFrame, report: DataFrame) -> DataFrame:
+    """Per date, the stored events that have an id against the events that the report counts.
+
+    A ``surplus`` comes from repeated dimension keys. A negative one marks a date that has gained
+    events since it was reported.
+    """
+    stored = events.select("date", F.isnotnull("event_id").cast("long").alias("stored_events"))
+    reported = report.select("date", F.col("event_count").alias("reported_events"))
+    return (
+        stored.unionByName(reported, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("stored_events", "reported_events")))
+        .withColumn("surplus", F.col("reported_events") - F.col("stored_events"))
+    )

@@ -16,8 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     given = vars(parser.parse_args(arguments))
     job = given.pop("job_type"), given.pop("table_name")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("millrace").setLevel(logging.INFO)
+    show_job_messages()
     try:
         find_job(*job)
         outcome = run_job(build_session(), *job, JobOptions(**given))
@@ -28,6 +27,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(isinstance(outcome, LoadOutcome) and outcome.status is LoadStatus.REFUSED)
 
 
+def show_job_messages() -> None:
+    """Print the counts, skips and refusals that jobs log."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
+
+
 def _parser() -> argparse.ArgumentParser:
     jobs = "\n".join(f"  {' '.join(name):<20}{job.__doc__}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
@@ -41,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--warehouse", required=True, help="root folder of the stored tables")
     add("--input", help="folder that holds the user, countries and events input folders")
     add("--archive", help="folder that loaded files are moved to; without it they stay")
+    add("--output", help="new folder that an export is written to")
     add("--purge-country", help="country code whose stored users are deleted")
     add("--require-key", action="store_true", help="reject user records without a user id")
     add("--day", type=date.fromisoformat, help="the report date or expiry limit, as YYYY-MM-DD")

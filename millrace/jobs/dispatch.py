@@ -7,12 +7,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace import schemas
 from millrace.jobs import report, upkeep
 from millrace.jobs.countries import load_countries
 from millrace.jobs.outcome import LoadOutcome
-from millrace.jobs.users import load_users
+from millrace.jobs.users import load_users, repair_user_keys
 from millrace.sources.drops import stream_user_files
-from millrace.sources.topic import DEFAULT_TOPIC, folder_messages, kafka_messages
+from millrace.sources.export import write_export
+from millrace.sources.topic import DEFAULT_TOPIC, folder_messages, kafka_messages, retained_messages
 from millrace.streaming.dimensions import merge_user_stream
 from millrace.streaming.ingest import ingest_events
 from millrace.streaming.runtime import StreamRun, await_all
@@ -35,6 +37,7 @@ class JobOptions:
     warehouse: str
     input: str | None = None
     archive: str | None = None
+    output: str | None = None
     purge_country: str | None = None
     require_key: bool = False
     day: date | None = None
@@ -115,6 +118,11 @@ def _count_events(warehouse: Warehouse, _: JobOptions) -> int:
     return warehouse.events.read().count()
 
 
+def _backfill_events(warehouse: Warehouse, options: JobOptions) -> int:
+    """Add the retained topic's events that the event store lacks."""
+    return upkeep.backfill_events(warehouse.events, _retained(warehouse.spark, options))
+
+
 def _compact_events(warehouse: Warehouse, _: JobOptions) -> None:
     """Merge the event store's small files."""
     upkeep.compact(warehouse.events)
@@ -125,6 +133,11 @@ def _deduplicate_events(warehouse: Warehouse, _: JobOptions) -> None:
     upkeep.remove_repeated_events(warehouse.events)
 
 
+def _repair_users(warehouse: Warehouse, _: JobOptions) -> None:
+    """Leave one row per user in the user table."""
+    repair_user_keys(warehouse.users)
+
+
 def _purge_users(warehouse: Warehouse, options: JobOptions) -> None:
     """Delete a country's users and their events."""
     upkeep.purge_country(warehouse, options.required("purge_country"))
@@ -136,6 +149,18 @@ def _expire_user_versions(warehouse: Warehouse, options: JobOptions) -> list[upk
     return upkeep.expire_versions(warehouse.users, older_than)
 
 
+def _export(warehouse: Warehouse, options: JobOptions) -> None:
+    """Write the tables and pending inputs to a new folder, for audits and trial runs."""
+    inputs, folder = options.required("input"), options.required("output")
+    write_export(warehouse, inputs, _retained(warehouse.spark, options), folder)
+
+
+def _retained(spark: SparkSession, options: JobOptions) -> DataFrame:
+    if options.kafka_servers:
+        return retained_messages(spark, options.kafka_servers, options.topic)
+    return spark.read.schema(schemas.MESSAGE).parquet(f"{options.required('input')}/events")
+
+
 def _messages(spark: SparkSession, options: JobOptions) -> DataFrame:
     if options.kafka_servers:
         return kafka_messages(spark, options.kafka_servers, options.topic)
@@ -156,8 +181,11 @@ JOBS = {
     ("daily", "activity"): _report_day,
     ("backfill", "activity"): _backfill_report,
     ("count", "events"): _count_events,
+    ("backfill", "events"): _backfill_events,
     ("compact", "events"): _compact_events,
     ("dedup", "events"): _deduplicate_events,
+    ("dedup", "user"): _repair_users,
     ("purge", "user"): _purge_users,
     ("expire", "user"): _expire_user_versions,
+    ("export", "warehouse"): _export,
 }

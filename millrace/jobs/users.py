@@ -80,6 +80,17 @@ def delete_users(table: Table, condition: Column) -> None:
     table.rewrite(lambda stored: delete_where(stored, condition))
 
 
+def repair_user_keys(table: Table) -> None:
+    """Rewrite the table with one row per user, so that reports stop multiplying their events."""
+    table.rewrite(one_row_per_user)
+
+
+def one_row_per_user(users: DataFrame) -> DataFrame:
+    """Each user's greatest row, a null country counting as UNKNOWN; rows without an id go."""
+    keyed = fill_country(users.dropna(subset="user_id"))
+    return greatest_per_key(keyed, ["user_id"], VERSION_ORDER)
+
+
 def in_country(code: str) -> Column:
     return F.col("country_code") == code
 

@@ -8,9 +8,9 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +138,8 @@ def _score(snapshots: DataFrame) -> DataFrame:
     if positives in (0, cases):
         log.warning("The history holds only one outcome; every user gets the smoothed base rate")
         return current.withColumn("chance", F.lit((positives + 1) / (cases + 2)))
-    model = LogisticRegression(regParam=0.003, tol=1e-8).fit(training)
+    # Logistic regression by reweighted least squares, which needs only a few passes.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4).fit(training)
     weights = model.coefficients.toArray().tolist()
     terms = (weight * F.col(name) for weight, name in zip(weights, features))
     return current.withColumn("chance", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

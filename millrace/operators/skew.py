@@ -29,9 +29,14 @@ def salted_join(
     how: str,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for a ``lookup`` with few rows per key."""
+    """``rows.join(lookup, keys, how)`` for a ``lookup`` with few rows per key.
+
+    A lookup small enough for Spark to broadcast needs no salt, since ``rows`` stay where they are.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the lookup's copies")
+    if _is_small(lookup):
+        return rows.join(lookup, list(keys), how)
     spread, copied = spread_hot_keys(rows, lookup, keys, rows_per_lane)
     return spread.join(copied, [*keys, LANE], how).drop(LANE)
 
@@ -46,7 +51,7 @@ def spread_hot_keys(
     identical rows, and unlike a random number it stays the same when a lost task is run again.
     """
     fingerprint = F.xxhash64(*keys)
-    hot = _hot_keys(rows, fingerprint, rows_per_lane)
+    hot = {} if _is_small(rows) else _hot_keys(rows, fingerprint, rows_per_lane)
     if not hot:
         return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
     lanes_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
@@ -57,6 +62,12 @@ def spread_hot_keys(
     )
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(rows: DataFrame, fingerprint: Column, rows_per_lane: int) -> dict[int, int]:
     """The number of lanes for the fingerprint of each hot key, hottest first."""
     hottest = (

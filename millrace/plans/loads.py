@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.analytics.history import HISTORY, user_versions, validity_periods
+from millrace.audits.dimensions import row_changes
 from millrace.functions.records import flatten_device, good_records
 from millrace.jobs.countries import load_country_drops
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
-from millrace.jobs.users import delete_users, in_country, load_users, prepare_user_load
+from millrace.jobs.users import (
+    delete_users,
+    in_country,
+    load_users,
+    prepare_user_load,
+    repair_user_keys,
+)
 from millrace.plans.defaults import PURGED_COUNTRY
 from millrace.sources.drops import read_country_files, read_user_files
 from millrace.sources.export import Export, empty_warehouse
@@ -32,7 +39,7 @@ def user_dimension_load(
 ) -> DataFrame:
     """The user table after purging one country and merging all drops in one load."""
     export = Export(spark, export_dir)
-    users = export.restore_warehouse().users
+    users = export.restore_users()
     load_users(users, export.restore_user_drops(), purge_country=purge_country)
     return flatten_device(users.read())
 
@@ -47,7 +54,7 @@ def user_first_load(spark: SparkSession, export_dir: str) -> DataFrame:
 def user_daily_loads_archived(spark: SparkSession, export_dir: str) -> DataFrame:
     """The user table after each day's drop has landed in one inbox, been loaded and archived."""
     export, files = Export(spark, export_dir), Files(spark)
-    users, drops = export.restore_warehouse().users, export.restore_user_drops()
+    users, drops = export.restore_users(), export.restore_user_drops()
     inbox, archive = scratch_folder(spark, "inbox"), scratch_folder(spark, "archive")
     for day in files.names(drops):
         files.move(f"{drops}/{day}", f"{inbox}/{day}")
@@ -61,7 +68,7 @@ def user_load_restart(spark: SparkSession, export_dir: str) -> DataFrame:
     Returns each stage's published changes and the size of the table that readers then saw.
     """
     export = Export(spark, export_dir)
-    users, drops = export.restore_warehouse().users, export.restore_user_drops()
+    users, drops = export.restore_users(), export.restore_user_drops()
 
     def after(stage: str, published: LoadOutcome) -> DataFrame:
         return users.read().select(
@@ -82,11 +89,29 @@ def user_delete_by_country(
     spark: SparkSession, export_dir: str, country_code: str = PURGED_COUNTRY
 ) -> DataFrame:
     """The user table after deleting the rows of exactly one country code."""
-    users = Export(spark, export_dir).restore_warehouse().users
+    users = Export(spark, export_dir).restore_users()
     delete_users(users, in_country(country_code))
     return flatten_device(users.read())
 
 
+def user_key_repair(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The user table after cutting each repeated id down to its greatest row and dropping nulls."""
+    users = Export(spark, export_dir).restore_users()
+    repair_user_keys(users)
+    return flatten_device(users.read())
+
+
+def user_table_version_diff(
+    spark: SparkSession, export_dir: str, purge_country: str | None = PURGED_COUNTRY
+) -> DataFrame:
+    """The rows that a user load added and removed, from the table's versions before and after."""
+    export = Export(spark, export_dir)
+    users = export.restore_users()
+    before = users.current()
+    load_users(users, export.restore_user_drops(), purge_country=purge_country)
+    return row_changes(flatten_device(users.read(before)), flatten_device(users.read()))
+
+
 def user_version_history(spark: SparkSession, export_dir: str) -> DataFrame:
     """A stored history of each user's countries and devices, with their periods of validity."""
     export = Export(spark, export_dir)

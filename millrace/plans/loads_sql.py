@@ -101,6 +101,21 @@ USER_DELETE_BY_COUNTRY = f"""{INPUTS}
 SELECT * FROM stored_users WHERE country_code IS DISTINCT FROM 'IN'
 """
 
+USER_KEY_REPAIR = f"""{INPUTS}
+SELECT * FROM (SELECT * REPLACE (coalesce(country_code, 'UNKNOWN') AS country_code) FROM stored_users)
+WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id {GREATEST_USER_FIRST}) = 1
+"""
+
+USER_TABLE_VERSION_DIFF = f"""{INPUTS}, {MERGED_USERS}
+SELECT *, count(*) AS copies FROM (
+    SELECT 'added' AS change, * FROM (FROM merged_users EXCEPT ALL FROM stored_users)
+    UNION ALL
+    SELECT 'removed', * FROM (FROM stored_users EXCEPT ALL FROM merged_users)
+)
+GROUP BY ALL
+"""
+
 USER_VERSION_HISTORY = f"""{INPUTS},
 instants AS (
     SELECT *, (country_code, device_os, device_version) AS state FROM versions

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.analytics.geography import user_countries
+from millrace.audits.store import report_balance
 from millrace.jobs.countries import load_country_drops
 from millrace.jobs.dispatch import InvalidJobError, JobOptions, run_job
 from millrace.jobs.report import backfill_report, refresh_late_dates, report_dates, write_report
 from millrace.jobs.users import load_users
 from millrace.plans.defaults import PURGED_COUNTRY, REPORT_DATE
+from millrace.session import run_together
 from millrace.sources.export import Export, empty_warehouse
 from millrace.sources.scratch import cached, scratch_folder
 from millrace.streaming.ingest import events_of, ingest_events
@@ -72,19 +74,32 @@ def activity_report_late_refresh(
     return warehouse.activity.read()
 
 
+def activity_report_balance(spark: SparkSession, export_dir: str) -> DataFrame:
+    """By how many events a freshly built report exceeds the event store, date by date."""
+    warehouse = Export(spark, export_dir).restore_warehouse()
+    backfill_report(warehouse)
+    return report_balance(warehouse.events.read().dropna(subset="date"), warehouse.activity.read())
+
+
 def warehouse_end_to_end(
     spark: SparkSession,
     export_dir: str,
     report_date: date = REPORT_DATE,
     purge_country: str | None = PURGED_COUNTRY,
 ) -> DataFrame:
-    """The report after loading countries and users and streaming the topic into one warehouse."""
+    """The report after loading countries and users and streaming the topic into one warehouse.
+
+    The three loads write different tables, so they run side by side.
+    """
     export = Export(spark, export_dir)
     warehouse = export.restore_warehouse(events_by_date=True)
-    load_country_drops(warehouse.countries, export.restore_country_drops())
-    load_users(warehouse.users, export.restore_user_drops(), purge_country=purge_country)
     run = StreamRun(warehouse.checkpoint("events"))
-    await_all(ingest_events(export.message_stream(), warehouse.events, run))
+    run_together(
+        spark,
+        lambda: load_country_drops(warehouse.countries, export.restore_country_drops()),
+        lambda: load_users(warehouse.users, export.restore_user_drops(), purge_country=purge_country),
+        lambda: await_all(ingest_events(export.message_stream(), warehouse.events, run)),
+    )
     write_report(warehouse, report_date)
     return warehouse.activity.read().drop("run_no")
 
@@ -98,9 +113,12 @@ def job_entry_point(
     """
     export, warehouse = Export(spark, export_dir), empty_warehouse(spark)
     inputs = scratch_folder(spark, "input")
-    export.restore_country_drops(f"{inputs}/countries")
-    export.restore_user_drops(f"{inputs}/user")
-    export.messages().write.parquet(f"{inputs}/events")
+    run_together(
+        spark,
+        lambda: export.restore_country_drops(f"{inputs}/countries"),
+        lambda: export.restore_user_drops(f"{inputs}/user"),
+        lambda: export.messages().write.parquet(f"{inputs}/events"),
+    )
     options = JobOptions(warehouse.root, input=inputs, archive=scratch_folder(spark, "archive"))
     tables = {
         "countries": warehouse.countries,

@@ -39,6 +39,15 @@ counted AS (
 SELECT *, CASE WHEN date IN (SELECT date FROM late) THEN 2 ELSE 1 END AS run_no FROM counted
 """
 
+ACTIVITY_REPORT_BALANCE = f"""{INPUTS},
+stored AS (SELECT date, count(event_id) AS stored_events FROM events_data GROUP BY date),
+reported AS (
+    SELECT date, count(event_id) AS reported_events
+    FROM events_data LEFT JOIN pairs USING (user_id) GROUP BY date
+)
+SELECT *, reported_events - stored_events AS surplus FROM stored JOIN reported USING (date)
+"""
+
 WAREHOUSE_END_TO_END = f"""{INPUTS}, {MERGED_USERS}, {MERGED_COUNTRIES},
 loaded_pairs AS (
     SELECT user_id, coalesce(country_name, 'UNKNOWN') AS country_name

@@ -32,10 +32,10 @@ def events_dedup_rewrite(spark: SparkSession, export_dir: str) -> DataFrame:
 def events_compaction(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rows, ids and files per date, after compacting a store written the way a stream writes.
 
-    That is without a shuffle, each task leaving a file in every date that it meets.
+    That is by many writers, each of which leaves a small file in every date that it meets.
     """
-    store = empty_warehouse(spark).events
-    store.replace(Export(spark, export_dir).events())
+    events, store = Export(spark, export_dir).events(), empty_warehouse(spark).events
+    store.replace(events.repartition(spark.sparkContext.defaultParallelism))
     compact(store)
     return file_layout(store.read())
 

@@ -1,11 +1,10 @@
 """Drop folders: where producers leave user JSON-lines files and country CSV files."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import schemas
@@ -16,10 +15,9 @@ from millrace.functions.records import (
     unpack_csv_records,
     wire_schema,
 )
+from millrace.functions.times import utc_day
 from millrace.sources.files import Files
 
-_PARALLEL_MOVES = 16
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -57,18 +55,13 @@ class Delivery:
         """Move the files below ``destination``, keeping their paths inside the drop folder."""
         files = Files(self.records.sparkSession)
         root = files.absolute(self.folder)
-
-        def move(file: str) -> None:
-            files.move(file, destination + files.absolute(file).removeprefix(root))
-
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, self.files))
+        sources = map(files.absolute, self.files)
+        files.move_all({file: destination + file.removeprefix(root) for file in sources})
 
 
 def read_user_files(spark: SparkSession, folder: str) -> Delivery:
     """Parse the ``.json`` files at any depth of a folder; a missing folder holds none."""
-    reader = spark.read.format("text").schema("line string").option("lineSep", "\n")
-    files, lines = _scan(spark, reader, folder, USER_FEED.suffix)
+    files, lines = _scan(spark, _line_reader(spark), folder, USER_FEED.suffix)
     return Delivery(folder, files, parse_user_lines(lines))
 
 
@@ -92,18 +85,47 @@ def stream_user_files(
     return parse_user_lines(reader.text(folder).toDF("line"))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file below a folder, input or not, as ``schemas.DROPPED_LINE``.
+
+    Lines are numbered within each split of a file, and then shifted by the earlier splits' counts.
+    """
+    _, lines = _scan(spark, _line_reader(spark), folder, suffix="")
+    lines = lines.select(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    split = ["file_path", "file_block_start"]
+    through_split = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    starts = lines.groupBy(*split).count().withColumn("start", through_split - F.col("count"))
+    return (
+        lines.withColumn("rank", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
+        .join(starts, split)
+        .withColumn("line_no", F.col("start") + F.col("rank"))
+        .select(*schemas.DROPPED_LINE.names)
+    )
+
+
 def _scan(
     spark: SparkSession, reader: DataFrameReader, folder: str, suffix: str
 ) -> tuple[list[str], DataFrame]:
     rows = reader.options(**_only(suffix)).load([folder] if Files(spark).exists(folder) else [])
     files = sorted(unquote(file) for file in rows.inputFiles() if file.endswith(suffix))
-    return files, rows.withColumn("drop_date", _drop_date(F.col("_metadata.file_path")))
+    return files, rows.withColumn("drop_date", _drop_date())
+
+
+def _line_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("text").schema("line string").option("lineSep", "\n")
 
 
 def _only(suffix: str) -> dict[str, str]:
     return {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
 
 
-def _drop_date(path: Column) -> Column:
-    """The day that a file's folder is named after, null if it is named otherwise."""
-    return F.regexp_extract(path, r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1).try_cast("date")
+def _drop_date() -> Column:
+    """The day that a file's folder is named after, or else the day the file was written."""
+    named = F.regexp_extract("_metadata.file_path", r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
+    return F.coalesce(named.try_cast("date"), utc_day("_metadata.file_modification_time"))

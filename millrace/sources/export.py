@@ -6,7 +6,6 @@ live warehouse.
 """
 
 import math
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +14,25 @@ from pyspark.sql.types import StructType
 from millrace import schemas
 from millrace.functions.records import good_records
 from millrace.functions.times import floor_div
-from millrace.sources.drops import COUNTRY_FEED, USER_FEED, read_user_files, stream_user_files
+from millrace.sources.drops import (
+    COUNTRY_FEED,
+    USER_FEED,
+    read_lines,
+    read_user_files,
+    stream_user_files,
+)
 from millrace.sources.files import Files
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import by_date
+from millrace.sources.tables import Table, by_date
 from millrace.sources.topic import FILES_PER_BATCH, capture, folder_messages
 from millrace.warehouse import Warehouse
 
 # A longer dropped file is restored as several files, so that no task writes a huge one alone.
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 250_000
 
 # Even a small topic is replayed in this many micro-batches, so that state is carried over.
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 32 * 1024 * 1024
+REPLAY_FILE_MB = 256
 
 
 class Export:
@@ -80,6 +85,12 @@ class Export:
             warehouse.events.adopt(self.path("events_data"))
         return warehouse
 
+    def restore_users(self) -> Table:
+        """A new user table that starts as the exported one, without a copy."""
+        users = empty_warehouse(self.spark).users
+        users.adopt(self.path("user_table"))
+        return users
+
     def restore_user_drops(self, folder: str | None = None) -> str:
         """Write the user files below a new folder, one subfolder per drop date; returns it."""
         folder = folder or scratch_folder(self.spark, "user-drops")
@@ -100,8 +111,9 @@ class Export:
     def replay_topic(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The messages as a stream in arrival order, cut into ``batches`` or more micro-batches."""
         folder = scratch_folder(self.spark, "topic")
-        size = Files(self.spark).size(self.path("event_messages"))
-        files_per_batch = max(2, math.ceil(size / batches / REPLAY_FILE_BYTES))
+        batch_mb = max(1.0, Files(self.spark).size(self.path("event_messages")) / batches / 1e6)
+        busy_cores = min(math.ceil(batch_mb), self.spark.sparkContext.defaultParallelism)
+        files_per_batch = max(busy_cores, math.ceil(batch_mb / REPLAY_FILE_MB))
         capture(self.messages(), folder, batches * files_per_batch)
         return folder_messages(self.spark, folder, min(files_per_batch, FILES_PER_BATCH))
 
@@ -118,6 +130,22 @@ class Export:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
 
+def write_export(warehouse: Warehouse, input_folder: str, messages: DataFrame, folder: str) -> Export:
+    """Export a live warehouse, its ``user`` and ``countries`` drop folders and retained messages."""
+    spark, export = warehouse.spark, Export(warehouse.spark, folder)
+    tables = {
+        "user_table": warehouse.users.read(),
+        "countries_table": warehouse.countries.read(),
+        "events_data": warehouse.events.read(),
+        "user_json_lines": read_lines(spark, f"{input_folder}/user"),
+        "country_csv_lines": read_lines(spark, f"{input_folder}/countries"),
+        "event_messages": messages,
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(export.path(name))
+    return export
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse without tables, in a new scratch folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -153,10 +181,11 @@ def restore_files(
 
 def _name_files(files: Files, written: str, folder: str) -> None:
     """Move each part file to the name that its partition folders spell out."""
-    files.make_folder(folder)
+    targets = {}
     for drop in files.names(written):
-        day = date.fromisoformat(drop.removeprefix("drop_date="))
         for file in files.names(f"{written}/{drop}"):
             (part,) = files.names(f"{written}/{drop}/{file}")
-            target = f"{folder}/{day}/{file.removeprefix('file=')}"
-            files.move(f"{written}/{drop}/{file}/{part}", target)
+            name = f"{drop.removeprefix('drop_date=')}/{file.removeprefix('file=')}"
+            targets[f"{written}/{drop}/{file}/{part}"] = f"{folder}/{name}"
+    files.make_folder(folder)
+    files.move_all(targets)

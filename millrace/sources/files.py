@@ -1,7 +1,12 @@
 """File metadata operations on any file system that the session's Hadoop settings can reach."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
 
 class Files:
     """Lists, moves and measures files. Table data never passes through here."""
@@ -15,9 +20,9 @@ class Files:
         return system.exists(found)
 
     def absolute(self, path: str) -> str:
-        """A path from the root of its file system, without scheme or host."""
+        """A path in its one full spelling, which begins with its file system's scheme."""
         system, found = self._locate(path)
-        return system.makeQualified(found).toUri().getPath()
+        return system.makeQualified(found).toString()
 
     def names(self, folder: str) -> list[str]:
         """A folder's entries in order, without those that Spark hides; none if it is missing."""
@@ -45,6 +50,11 @@ class Files:
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each source to its target, several at a time."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         system, found = self._locate(path)
         system.setTimes(found, epoch_millis, -1)

@@ -86,10 +86,11 @@ class Table:
         folders = {f"{version.folder}/date={day}" for day in dates}
         return self._scan(sorted(filter(self._files.exists, folders)), basePath=version.folder)
 
-    def adopt(self, parquet_path: str, at: datetime | None = None) -> None:
+    def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the next version. It is neither copied nor ever changed."""
         current = self.current()
-        self._record(current.number + 1 if current else 1, {"adopted": parquet_path}, at)
+        number = current.number + 1 if current else 1
+        self._record(number, {"adopted": self._files.absolute(parquet_path)})
 
     def draft(self, change: Change, measures: Measures | None = None, **options: Any) -> Draft:
         """Write the changed rows beside the current ones; ``options`` go to the Parquet writer."""
@@ -101,7 +102,10 @@ class Table:
         return Draft(data_id, base, measured())
 
     def publish(self, draft: Draft, at: datetime | None = None) -> None:
-        """Show a draft to readers, all at once, unless the table has changed since it was begun."""
+        """Show a draft to readers, all at once, unless the table has changed since it was begun.
+
+        ``at`` dates the version, for history that is brought over from elsewhere.
+        """
         if self._state(self.current()) != draft.base:
             raise ConcurrentWriteError(f"{self.path} changed during the rewrite; run it again")
         self._record(draft.base[0] + 1, {"data_id": draft.data_id}, at)
@@ -147,7 +151,8 @@ class Table:
 
     def trim(self, keep: int = 2) -> None:
         """Free the versions that this object wrote, apart from the table's last ``keep``."""
-        for version in self.versions()[:-keep]:
+        recorded_here = [n for n in self._live_numbers()[:-keep] if self._files.owns(self._entry(n))]
+        for version in map(self._version, recorded_here):
             if self._files.owns(version.folder):
                 self.retire(version)
 
@@ -159,7 +164,7 @@ class Table:
         if current is None:
             data_id = uuid.uuid4().hex
             writer.parquet(self._files.claim(self._folder(data_id)))
-            self._record(1, {"data_id": data_id}, None)
+            self._record(1, {"data_id": data_id})
             return
         if current.is_adopted:
             self.rewrite(lambda rows: rows.hint("rebalance", *self.partition_by))
@@ -186,7 +191,7 @@ class Table:
         folder = entry["adopted"] if is_adopted else self._folder(entry["data_id"])
         return Version(number, folder, datetime.fromisoformat(entry["published_at"]), is_adopted)
 
-    def _record(self, number: int, content: Mapping[str, str], at: datetime | None) -> None:
+    def _record(self, number: int, content: Mapping[str, str], at: datetime | None = None) -> None:
         published_at = (at or datetime.now(timezone.utc)).isoformat()
         pending = self._files.claim(f"{self.path}/versions/_{uuid.uuid4().hex}")
         self._files.create_text(pending, json.dumps({**content, "published_at": published_at}))

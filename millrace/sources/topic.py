@@ -26,15 +26,13 @@ def kafka_messages(
     messages_per_batch: int = MESSAGES_PER_BATCH,
 ) -> DataFrame:
     """Subscribe to a topic from its earliest offsets. Needs Spark's Kafka connector."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": messages_per_batch,
-        # Lets several tasks share a topic partition that carries much of the traffic.
-        "minPartitions": spark.sparkContext.defaultParallelism,
-    }
-    return as_messages(spark.readStream.load(format="kafka", **options))
+    reader = spark.readStream.option("maxOffsetsPerTrigger", messages_per_batch)
+    return as_messages(reader.load(format="kafka", **_kafka_options(spark, servers, topic)))
+
+
+def retained_messages(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """All that a topic still holds, as one batch. Needs Spark's Kafka connector."""
+    return as_messages(spark.read.load(format="kafka", **_kafka_options(spark, servers, topic)))
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:
@@ -71,5 +69,15 @@ def capture(messages: DataFrame, folder: str, file_count: int) -> None:
         files.move(f"{incoming}/{name}", f"{folder}/{name}")
 
 
+def _kafka_options(spark: SparkSession, servers: str, topic: str) -> dict[str, str | int]:
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        # Lets several tasks share a topic partition that carries much of the traffic.
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
+
+
 def _part_number(file_name: str) -> int:
     return int(file_name.split("-")[1])

@@ -8,10 +8,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 from millrace import schemas
 from millrace.analytics.activity import daily_counts
 from millrace.analytics.geography import home_countries
-from millrace.functions.records import fill_country, good_records, parse_messages
+from millrace.functions.records import good_records, parse_messages
 from millrace.jobs.report import replace_dates
-from millrace.jobs.users import VERSION_ORDER
-from millrace.operators.latest import greatest_per_key
+from millrace.jobs.users import VERSION_ORDER, one_row_per_user, repair_user_keys
 from millrace.operators.merge import upsert
 from millrace.operators.skew import salted_join
 from millrace.sources.scratch import cached
@@ -45,11 +44,11 @@ def merge_user_stream(parsed_lines: DataFrame, table: Table, run: StreamRun) ->
         return _rank(incoming) > _rank(stored)
 
     def merge(batch: Batch) -> None:
-        with cached(_one_per_user(batch.rows)) as incoming:
+        with cached(one_row_per_user(batch.rows)) as incoming:
             table.rewrite(lambda stored: upsert(stored, incoming, "user_id", outranks))
         table.trim()
 
-    table.rewrite(_one_per_user)
+    repair_user_keys(table)
     return run.for_each_batch(good_records(parsed_lines).select(*schemas.USER.names), merge)
 
 
@@ -72,7 +71,7 @@ def maintain_report(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -
 
     A batch files its own counts under its name, then rebuilds the report's rows for the dates it
     touched from everything filed for them. A replayed batch replaces its own counts, so it is not
-    counted twice.
+    counted twice. Those dates then show this stream's events only.
     """
     ledger = AppendTable(warehouse.spark, f"{run.checkpoint}/ledger", _BATCH_COUNTS, ["date"])
 
@@ -87,10 +86,5 @@ def maintain_report(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -
     return run.for_each_batch(events_of(messages).dropna(subset="date"), update)
 
 
-def _one_per_user(users: DataFrame) -> DataFrame:
-    keyed = fill_country(users.dropna(subset="user_id"))
-    return greatest_per_key(keyed, ["user_id"], VERSION_ORDER)
-
-
 def _rank(user: Column) -> Column:
     return F.struct(*(user[name].alias(name) for name in VERSION_ORDER))

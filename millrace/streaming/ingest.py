@@ -25,9 +25,15 @@ def events_of(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).select(*schemas.EVENT.names)
 
 
-def ingest_events(messages: DataFrame, store: AppendTable, run: StreamRun) -> StreamingQuery:
-    """Append every message's event to the store, repeated, late and malformed ones included."""
-    return run.to_table(events_of(messages), store)
+def ingest_events(
+    messages: DataFrame, store: AppendTable, run: StreamRun, writers: int | None = None
+) -> StreamingQuery:
+    """Append every message's event to the store, repeated, late and malformed ones included.
+
+    Nothing is shuffled. For a thin stream, ``writers`` limits a batch's tasks and so its files.
+    """
+    events = events_of(messages)
+    return run.to_table(events.coalesce(writers) if writers else events, store)
 
 
 def fan_out(

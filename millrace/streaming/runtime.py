@@ -23,6 +23,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# In update mode a batch without data emits nothing, and the next batch evicts old state anyway.
+UPDATE_MODE_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# On a local disk, the default manager starts several processes for each file that it renames.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -56,7 +66,7 @@ class StreamRun:
     ) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder that only this stream writes."""
         writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(stream.sparkSession, writer.partitionBy(*partition_by))
+        return self._start(stream.sparkSession, writer.partitionBy(*partition_by), "append")
 
     def to_table(self, stream: DataFrame, table: AppendTable, mode: str = "append") -> StreamingQuery:
         """Append each row exactly once to a table that other jobs may add to as well."""
@@ -72,7 +82,7 @@ class StreamRun:
             stream_id = json.loads(Files(spark).read_text(f"{self.checkpoint}/metadata"))["id"]
             handle(Batch(rows, number, f"stream-{stream_id}-{number}"))
 
-        return self._start(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        return self._start(spark, stream.writeStream.foreachBatch(on_batch), mode)
 
     def read_state(self, spark: SparkSession) -> DataFrame | None:
         """The state that the last completed micro-batch left, or None before there is one."""
@@ -80,14 +90,19 @@ class StreamRun:
             return None
         return spark.read.format("statestore").load(self.checkpoint)
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         if self.every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.every))
-        unset = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+        settings = dict(STATE_SETTINGS)
+        if mode == "update":
+            settings |= UPDATE_MODE_SETTINGS
+        if Files(spark).absolute(self.checkpoint).startswith("file:"):
+            settings |= LOCAL_DISK_SETTINGS
+        unset = {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
         with session_settings(spark, unset):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.outputMode(mode).option("checkpointLocation", self.checkpoint).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
