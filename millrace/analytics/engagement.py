@@ -67,9 +67,10 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 def user_profiles(
     users: DataFrame, events: DataFrame, report_date: date, dormant_after_days: int = 14
 ) -> DataFrame:
-    """Each stored user's activity up to ``report_date``, with a status of active, dormant or never."""
+    """Each stored user's activity up to ``report_date``, as active, dormant or never seen."""
     # Consecutive days lie equally far from their rank among the user's days.
-    streak = F.unix_date("date") - F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
+    by_day = Window.partitionBy("user_id").orderBy("date")
+    streak = F.unix_date("date") - F.row_number().over(by_day)
     activity = (
         events.filter(F.isnotnull("user_id") & (F.col("date") <= report_date))
         .groupBy("user_id", "date")
@@ -112,7 +113,10 @@ def device_adoption(users: DataFrame, events: DataFrame) -> DataFrame:
     versions = (
         latest.join(events.groupBy("user_id").agg(event_rows()), "user_id", "left")
         .groupBy(*device)
-        .agg(F.count("*").alias("user_count"), F.sum(F.zeroifnull("event_rows")).alias("event_rows"))
+        .agg(
+            F.count("*").alias("user_count"),
+            F.sum(F.zeroifnull("event_rows")).alias("event_rows"),
+        )
     )
     system = Window.partitionBy("device_os")
     versioned_users = F.sum(F.when(F.isnotnull("device_version"), F.col("user_count")))

@@ -3,36 +3,38 @@
 Nothing enforces the dimensions' keys, so a user can reach several names. The activity report
 keeps them all; analyses that must count each event once use one name per user.
 
-No join here is hinted: Spark broadcasts the countries table while its size allows, and shuffles
-it otherwise.
+No join here is hinted: Spark broadcasts the countries while their size allows, and beyond that
+the users of a large country are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.records import or_unknown
+from millrace.operators.skew import salted_join
 
 
 def user_countries(users: DataFrame, countries: DataFrame) -> DataFrame:
     """Every user row with each name listed for its code, or once with UNKNOWN if there is none."""
-    paired = users.join(countries, "country_code", "left")
+    paired = salted_join(users, countries, ["country_code"], "left")
     return paired.select("user_id", or_unknown("country_name").alias("country_name"))
 
 
 def country_pairings(users: DataFrame, countries: DataFrame) -> DataFrame:
     """The distinct rows of ``user_countries``, with the number of ``pairings`` behind each."""
+    names = countries.groupBy("country_code", "country_name").count()
     return (
-        user_countries(users.dropna(subset="user_id"), countries)
-        .groupBy("user_id", "country_name")
-        .agg(F.count("*").alias("pairings"))
+        salted_join(users.dropna(subset="user_id"), names, ["country_code"], "left")
+        .groupBy("user_id", or_unknown("country_name").alias("country_name"))
+        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("pairings"))
     )
 
 
 def home_countries(users: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per user id, with the least name that its rows reach, else UNKNOWN."""
+    names = countries.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
     return (
-        users.dropna(subset="user_id")
-        .join(countries, "country_code", "left")
+        salted_join(users.dropna(subset="user_id"), names, ["country_code"], "left")
         .groupBy("user_id")
         .agg(or_unknown(F.min("country_name")).alias("country_name"))
     )

@@ -13,6 +13,7 @@ from millrace.functions.times import time_slot
 from millrace.operators.asof import asof_join
 from millrace.operators.latest import greatest_per_key
 from millrace.operators.ordered import with_next, with_previous
+from millrace.sources.scratch import materialize
 
 HISTORY = (
     StructType()
@@ -60,9 +61,10 @@ def country_moves(versions: DataFrame) -> DataFrame:
 
 def countries_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Each event with the country code that its user had when it happened."""
+    moves = versions.select("user_id", F.col("created_at").alias("version_time"), "country_code")
     located = asof_join(
         events.select("event_id", "user_id", "event_timestamp"),
-        versions.select("user_id", F.col("created_at").alias("version_time"), "country_code"),
+        materialize(moves, "user-versions"),
         key="user_id",
         row_time="event_timestamp",
         version_time="version_time",

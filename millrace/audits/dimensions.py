@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.events import event_rows
 from millrace.operators.merge import differing_offers, summarize_offers
+from millrace.operators.skew import salted_join
 
 
 def key_problems(rows: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -43,7 +44,7 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def country_conflicts(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The codes that a drop repeats, and whether merging it would abort, duplicate or do no harm."""
+    """The codes that a drop repeats, and whether its merge would abort, duplicate or do no harm."""
     repeated = summarize_offers(
         records.dropna(subset="country_code"), ["drop_date", "country_code"], "country_name"
     ).filter(F.col("record_count") > 1)
@@ -75,7 +76,8 @@ def preview_user_merge(records: DataFrame, stored: DataFrame) -> DataFrame:
         .when(new == old, "skip_same_time")
         .otherwise("skip_stale")
     )
-    return incoming.join(known, "user_id", "left").select("user_id", new, old, action.alias("action"))
+    compared = incoming.join(known, "user_id", "left")
+    return compared.select("user_id", new, old, action.alias("action"))
 
 
 def unmapped_codes(users: DataFrame, countries: DataFrame, events: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def unmapped_codes(users: DataFrame, countries: DataFrame, events: DataFrame) ->
     listed = countries.groupBy("country_code").agg(F.count("country_name").alias("names"))
     reason = F.when(F.isnull("names"), "not_listed").when(F.col("names") == 0, "no_name")
     affected = (
-        users.join(listed, "country_code", "left")
+        salted_join(users, listed, ["country_code"], "left")
         .select("country_code", reason.alias("reason"), "user_id")
         .dropna(subset="reason")
         .distinct()
@@ -109,7 +111,7 @@ def orphan_users(events: DataFrame, users: DataFrame, pending: DataFrame) -> Dat
             F.max("event_timestamp").alias("last_seen"),
         )
     )
-    expected = pending.select("user_id", F.lit(True).alias("is_pending")).distinct()
+    expected = pending.select("user_id").distinct().withColumn("is_pending", F.lit(True))
     return (
         seen.join(users.select("user_id").distinct(), "user_id", "left_anti")
         .join(expected, "user_id", "left")

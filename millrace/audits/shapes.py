@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from millrace import schemas
 from millrace.functions.text import json_kind
 from millrace.functions.times import utc_day
+from millrace.operators.frames import observed
 from millrace.sources.scratch import materialize
-from millrace.sources.tables import observed
 
 # The type of a field whose non-null values are of exactly these kinds; any other mix is text.
 _TYPE_OF_KINDS = {

@@ -36,7 +36,7 @@ def file_layout(stored_events: DataFrame) -> DataFrame:
 
 
 def daily_quality(events: DataFrame) -> DataFrame:
-    """Per date, the empty rows, the nulls in each column, the unknown types and the repeated ids."""
+    """Per date, the empty rows, each column's nulls, the unknown types and the repeated ids."""
     is_empty = F.least(*map(F.isnull, _NULL_COUNTS))
     counted = date_counts(
         events,

@@ -18,13 +18,13 @@ _WORDS_PER_BLOCK = 65_536
 
 
 def reconcile(messages: DataFrame, stored_events: DataFrame) -> DataFrame:
-    """Per arrival hour, the messages whose event is stored, is missing, or has no id to look for."""
+    """Per arrival hour, the messages whose event is stored, is missing, or has no id."""
     arrivals = (
         parse_messages(messages)
         .groupBy("event_id", utc_hour("broker_time").alias("arrival_hour"))
         .count()
     )
-    stored = stored_events.select("event_id", F.lit(True).alias("is_stored")).distinct()
+    stored = stored_events.select("event_id").distinct().withColumn("is_stored", F.lit(True))
     fates = {
         "stored_count": F.isnotnull("is_stored"),
         "missing_count": F.isnull("is_stored") & F.isnotnull("event_id"),
@@ -48,7 +48,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """
     offset = F.col("offset_no")
     position = F.pmod(offset, F.lit(_OFFSETS_PER_WORD)).cast("int")
-    words = messages.groupBy("partition_no", floor_div(offset, _OFFSETS_PER_WORD).alias("word")).agg(
+    word = floor_div(offset, _OFFSETS_PER_WORD).alias("word")
+    words = messages.groupBy("partition_no", word).agg(
         F.count("*").alias("messages"),
         F.min(offset).alias("first"),
         F.max(offset).alias("last"),
@@ -76,7 +77,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def lateness(
     messages: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
 ) -> DataFrame:
-    """For each watermark delay, how many events arrive at least that far behind the latest so far."""
+    """Per watermark delay, how many events arrive at least that far behind the latest so far."""
     timed = parse_messages(messages).select(*schemas.ARRIVAL_ORDER, "event_timestamp").dropna()
     blocks = in_even_blocks(timed, schemas.ARRIVAL_ORDER)
     marked = with_high_mark(blocks, [], schemas.ARRIVAL_ORDER, F.col("block"), "event_timestamp")

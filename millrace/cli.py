@@ -5,7 +5,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from millrace.jobs.dispatch import JOBS, InvalidJobError, JobOptions, find_job, run_job
+from millrace.jobs.dispatch import JOBS, find_job, run_job
+from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
 from millrace.session import build_session
 from millrace.sources.topic import DEFAULT_TOPIC
@@ -34,7 +35,7 @@ def show_job_messages() -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    jobs = "\n".join(f"  {' '.join(name):<20}{job.__doc__}" for name, job in JOBS.items())
+    jobs = "\n".join(f"  {' '.join(name):<27}{job.purpose}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         prog="millrace",
         description=f"Run a warehouse job.\n\njobs:\n{jobs}",

@@ -13,6 +13,7 @@ from millrace.functions.text import is_blank, without_carriage_return
 from millrace.functions.times import readable_time, utc_day
 
 _UNPARSED = "_unparsed_text"
+_TIME = "_parsed_time"
 
 # Passing options also stops Catalyst from narrowing the parsed schema to the selected fields,
 # which would hide a defect in any other field.
@@ -33,11 +34,14 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     """Add the user fields and ``defect`` ('syntax', 'type' or null) to each non-blank ``line``."""
     line = F.col("line")
     parsed = _with_fields(lines.filter(~is_blank(line)), _from_json(line, schemas.USER))
-    created_at = readable_time(F.col("created_at"))
-    unparsed = F.col(_UNPARSED).isNotNull()
-    bad_time = F.col("created_at").isNotNull() & created_at.isNull()
+    unparsed = F.isnotnull(_UNPARSED)
+    bad_time = F.isnotnull("created_at") & F.isnull(_TIME)
     defect = F.when(unparsed & ~_is_json_object(line), "syntax").when(unparsed | bad_time, "type")
-    return parsed.withColumns({"created_at": created_at, "defect": defect}).drop(_UNPARSED)
+    return (
+        _with_time(parsed, F.col("created_at"))
+        .withColumns({"created_at": F.col(_TIME), "defect": defect})
+        .drop(_UNPARSED, _TIME)
+    )
 
 
 def parse_country_lines(lines: DataFrame) -> DataFrame:
@@ -69,14 +73,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = _with_fields(messages, _from_json(text, schemas.EVENT_PAYLOAD))
-    is_object = F.col(_UNPARSED).isNull() & F.coalesce(text.contains("{"), F.lit(False))
-    fields = {name: F.when(F.isnull(_UNPARSED), F.col(name)) for name in schemas.EVENT_PAYLOAD.names}
-    return (
-        parsed.withColumns({**fields, "is_object": is_object})
-        .withColumn("event_timestamp", readable_time(F.col("event_timestamp")))
-        .withColumn("date", utc_day("event_timestamp"))
-        .drop(_UNPARSED)
-    )
+    fits = F.isnull(_UNPARSED)
+    fields = {name: F.when(fits, F.col(name)) for name in schemas.EVENT_PAYLOAD.names}
+    derived = {
+        "event_timestamp": F.col(_TIME),
+        "date": utc_day(_TIME),
+        "is_object": fits & text.contains("{").eqNullSafe(True),
+    }
+    timed = _with_time(parsed, fields["event_timestamp"])
+    return timed.withColumns(fields | derived).drop(_UNPARSED, _TIME)
 
 
 def or_unknown(country: Column | str) -> Column:
@@ -108,6 +113,10 @@ def _is_json_object(text: Column) -> Column:
     return _from_json(text, StructType())[_UNPARSED].isNull()
 
 
+def _with_time(rows: DataFrame, text: Column) -> DataFrame:
+    return _with_fields(rows, F.struct(readable_time(text).alias(_TIME)))
+
+
 def _with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as columns, computing the struct once per row.
 

@@ -2,64 +2,37 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, datetime, time
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from millrace import schemas
 from millrace.jobs import report, upkeep
 from millrace.jobs.countries import load_countries
+from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.outcome import LoadOutcome
 from millrace.jobs.users import load_users, repair_user_keys
 from millrace.sources.drops import stream_user_files
 from millrace.sources.export import write_export
-from millrace.sources.topic import DEFAULT_TOPIC, folder_messages, kafka_messages, retained_messages
+from millrace.streaming.consumers import CONSUMERS
 from millrace.streaming.dimensions import merge_user_stream
-from millrace.streaming.ingest import ingest_events
-from millrace.streaming.runtime import StreamRun, await_all
-from millrace.warehouse import Warehouse
-
-
-class InvalidJobError(ValueError):
-    """The job does not exist, or an option that it needs was not given. Nothing was written."""
+from millrace.streaming.runtime import await_all
+from millrace.warehouse import CORE_TABLES, Warehouse
 
 
 @dataclass(frozen=True)
-class JobOptions:
-    """Locations and parameters; each job reads the ones it needs.
-
-    ``input`` and ``archive`` hold one subfolder per table name. Events come from Kafka if
-    ``kafka_servers`` is given, and otherwise from the captured messages in ``input/events``.
-    Streams run for good with ``every_seconds``, and otherwise stop when they have caught up.
-    """
-
-    warehouse: str
-    input: str | None = None
-    archive: str | None = None
-    output: str | None = None
-    purge_country: str | None = None
-    require_key: bool = False
-    day: date | None = None
-    run_no: int = 1
-    kafka_servers: str | None = None
-    topic: str = DEFAULT_TOPIC
-    every_seconds: float | None = None
-
-    def required(self, name: str) -> Any:
-        value = getattr(self, name)
-        if value is None:
-            raise InvalidJobError(f"this job needs the option '{name}'")
-        return value
+class Job:
+    purpose: str
+    run: Callable[[Warehouse, JobOptions], Any]
 
 
 def run_job(spark: SparkSession, job_type: str, table_name: str, options: JobOptions) -> Any:
     """Run a job to its end and return its outcome; an unknown job raises ``InvalidJobError``."""
-    job = find_job(job_type, table_name)
-    return job(Warehouse(spark, options.warehouse), options)
+    return find_job(job_type, table_name).run(Warehouse(spark, options.warehouse), options)
 
 
-def find_job(job_type: str, table_name: str) -> Callable[[Warehouse, JobOptions], Any]:
+def find_job(job_type: str, table_name: str) -> Job:
     if (job_type, table_name) not in JOBS:
         known = ", ".join(" ".join(job) for job in JOBS)
         raise InvalidJobError(f"there is no job '{job_type} {table_name}'; choose from: {known}")
@@ -67,125 +40,106 @@ def find_job(job_type: str, table_name: str) -> Callable[[Warehouse, JobOptions]
 
 
 def _load_users(warehouse: Warehouse, options: JobOptions) -> LoadOutcome:
-    """Merge the dropped user files into the user table."""
     return load_users(
         warehouse.users,
-        f"{options.required('input')}/user",
+        options.input_of("user"),
         purge_country=options.purge_country,
         require_key=options.require_key,
-        archive_folder=options.archive and f"{options.archive}/user",
+        archive_folder=options.archive_of("user"),
     )
 
 
 def _load_countries(warehouse: Warehouse, options: JobOptions) -> LoadOutcome:
-    """Merge the dropped country files into the countries table."""
-    return load_countries(
-        warehouse.countries,
-        f"{options.required('input')}/countries",
-        archive_folder=options.archive and f"{options.archive}/countries",
-    )
+    folder, archive = options.input_of("countries"), options.archive_of("countries")
+    return load_countries(warehouse.countries, folder, archive_folder=archive)
 
 
-def _stream_events(warehouse: Warehouse, options: JobOptions) -> None:
-    """Append the topic's events to the event store."""
-    run = _stream_run(warehouse, "events", options)
-    await_all(ingest_events(_messages(warehouse.spark, options), warehouse.events, run))
+def _stream_users(warehouse: Warehouse, options: JobOptions) -> None:
+    lines = stream_user_files(warehouse.spark, options.input_of("user"))
+    await_all(merge_user_stream(lines, warehouse.users, options.stream_run(warehouse, "user")))
 
 
-def _stream_users(warehouse: Warehouse, options: JobOptions) -> None:
-    """Merge user files into the user table as they land."""
-    lines = stream_user_files(warehouse.spark, f"{options.required('input')}/user")
-    await_all(merge_user_stream(lines, warehouse.users, _stream_run(warehouse, "user", options)))
+def _consume(name: str, warehouse: Warehouse, options: JobOptions) -> None:
+    messages, run = options.message_stream(warehouse.spark), options.stream_run(warehouse, name)
+    await_all(CONSUMERS[name].start(messages, warehouse, run))
 
 
 def _report(warehouse: Warehouse, options: JobOptions) -> report.ReportOutcome:
-    """Report on all dates, with countries on the given day."""
     return report.write_report(warehouse, options.required("day"), options.run_no)
 
 
 def _report_day(warehouse: Warehouse, options: JobOptions) -> report.ReportOutcome:
-    """Replace only the given day of the report."""
     return report.report_dates(warehouse, [options.required("day")], options.run_no)
 
 
 def _backfill_report(warehouse: Warehouse, options: JobOptions) -> report.ReportOutcome:
-    """Rebuild the report with countries on every day."""
     return report.backfill_report(warehouse, options.run_no)
 
 
-def _count_events(warehouse: Warehouse, _: JobOptions) -> int:
-    """Count the rows of the event store."""
-    return warehouse.events.read().count()
-
-
 def _backfill_events(warehouse: Warehouse, options: JobOptions) -> int:
-    """Add the retained topic's events that the event store lacks."""
-    return upkeep.backfill_events(warehouse.events, _retained(warehouse.spark, options))
+    return upkeep.backfill_events(warehouse.events, options.retained_messages(warehouse.spark))
 
 
 def _compact_events(warehouse: Warehouse, _: JobOptions) -> None:
-    """Merge the event store's small files."""
     upkeep.compact(warehouse.events)
 
 
 def _deduplicate_events(warehouse: Warehouse, _: JobOptions) -> None:
-    """Remove repeated event ids from the event store."""
     upkeep.remove_repeated_events(warehouse.events)
 
 
 def _repair_users(warehouse: Warehouse, _: JobOptions) -> None:
-    """Leave one row per user in the user table."""
     repair_user_keys(warehouse.users)
 
 
 def _purge_users(warehouse: Warehouse, options: JobOptions) -> None:
-    """Delete a country's users and their events."""
     upkeep.purge_country(warehouse, options.required("purge_country"))
 
 
-def _expire_user_versions(warehouse: Warehouse, options: JobOptions) -> list[upkeep.VersionFate]:
-    """Retire the user table's versions from before the given day."""
-    older_than = datetime.combine(options.required("day"), time.min, timezone.utc)
-    return upkeep.expire_versions(warehouse.users, older_than)
-
-
 def _export(warehouse: Warehouse, options: JobOptions) -> None:
-    """Write the tables and pending inputs to a new folder, for audits and trial runs."""
     inputs, folder = options.required("input"), options.required("output")
-    write_export(warehouse, inputs, _retained(warehouse.spark, options), folder)
+    write_export(warehouse, inputs, options.retained_messages(warehouse.spark), folder)
 
 
-def _retained(spark: SparkSession, options: JobOptions) -> DataFrame:
-    if options.kafka_servers:
-        return retained_messages(spark, options.kafka_servers, options.topic)
-    return spark.read.schema(schemas.MESSAGE).parquet(f"{options.required('input')}/events")
+def _adopt(name: str, warehouse: Warehouse, options: JobOptions) -> None:
+    warehouse.core[name].adopt(options.required("input"))
 
 
-def _messages(spark: SparkSession, options: JobOptions) -> DataFrame:
-    if options.kafka_servers:
-        return kafka_messages(spark, options.kafka_servers, options.topic)
-    return folder_messages(spark, f"{options.required('input')}/events")
+def _count(name: str, warehouse: Warehouse, _: JobOptions) -> int:
+    return warehouse.core[name].read().count()
 
 
-def _stream_run(warehouse: Warehouse, name: str, options: JobOptions) -> StreamRun:
-    every = None if options.every_seconds is None else timedelta(seconds=options.every_seconds)
-    return StreamRun(warehouse.checkpoint(name), every)
+def _expire(name: str, warehouse: Warehouse, options: JobOptions) -> list[upkeep.VersionFate]:
+    older_than = datetime.combine(options.required("day"), time.min, UTC)
+    return upkeep.expire_versions(warehouse.core[name], older_than)
 
 
+_FOR_ANY_TABLE = {
+    "adopt": ("Start the table from the Parquet data at --input, without a copy.", _adopt),
+    "count": ("Count the table's rows.", _count),
+    "expire": ("Retire the table's versions from before --day.", _expire),
+}
+
 JOBS = {
-    ("batch", "user"): _load_users,
-    ("batch", "countries"): _load_countries,
-    ("streaming", "events"): _stream_events,
-    ("streaming", "user"): _stream_users,
-    ("report", "activity"): _report,
-    ("daily", "activity"): _report_day,
-    ("backfill", "activity"): _backfill_report,
-    ("count", "events"): _count_events,
-    ("backfill", "events"): _backfill_events,
-    ("compact", "events"): _compact_events,
-    ("dedup", "events"): _deduplicate_events,
-    ("dedup", "user"): _repair_users,
-    ("purge", "user"): _purge_users,
-    ("expire", "user"): _expire_user_versions,
-    ("export", "warehouse"): _export,
+    ("batch", "user"): Job("Merge the dropped user files into their table.", _load_users),
+    ("batch", "countries"): Job("Merge the dropped country files into theirs.", _load_countries),
+    ("streaming", "user"): Job("Merge user files as they land.", _stream_users),
+    **{
+        ("streaming", name): Job(consumer.purpose, partial(_consume, name))
+        for name, consumer in CONSUMERS.items()
+    },
+    ("report", "activity"): Job("Report on all dates, with countries on --day.", _report),
+    ("daily", "activity"): Job("Replace only --day of the report.", _report_day),
+    ("backfill", "activity"): Job("Report with countries on every day.", _backfill_report),
+    ("backfill", "events"): Job("Add the topic's events that the store lacks.", _backfill_events),
+    ("compact", "events"): Job("Merge the event store's small files.", _compact_events),
+    ("dedup", "events"): Job("Remove repeated event ids from the store.", _deduplicate_events),
+    ("dedup", "user"): Job("Leave one row per user in the user table.", _repair_users),
+    ("purge", "user"): Job("Delete the users of --purge-country and their events.", _purge_users),
+    ("export", "warehouse"): Job("Write the tables and pending inputs to --output.", _export),
+    **{
+        (job_type, name): Job(purpose, partial(run, name))
+        for job_type, (purpose, run) in _FOR_ANY_TABLE.items()
+        for name in CORE_TABLES
+    },
 }

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.analytics.activity import activity_with_countries_on, attach_countries, daily_counts
+from millrace.operators.frames import Measures, by_date
 from millrace.operators.merge import delete_where
-from millrace.sources.tables import Measures, Table, by_date
+from millrace.sources.tables import Table
 from millrace.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,32 +41,34 @@ def write_report(warehouse: Warehouse, report_date: date, run_no: int = 1) -> Re
 def backfill_report(warehouse: Warehouse, run_no: int = 1) -> ReportOutcome:
     """Replace the report by one over all dated events, with countries on every day."""
     counts = daily_counts(warehouse.events.read().dropna(subset="date"))
-    return _replace_report(warehouse.activity, _with_countries(warehouse, counts), run_no)
+    return _replace_report(warehouse.activity, with_countries(warehouse, counts), run_no)
 
 
 def report_dates(warehouse: Warehouse, dates: Collection[date], run_no: int = 1) -> ReportOutcome:
     """Count the stored events of some dates and replace only those dates of the report."""
     counts = daily_counts(warehouse.events.read_dates(dates))
-    return replace_dates(warehouse, counts, dates, run_no)
+    return replace_dates(warehouse.activity, with_countries(warehouse, counts), dates, run_no)
 
 
 def refresh_late_dates(warehouse: Warehouse, late_events: DataFrame, run_no: int) -> ReportOutcome:
     """Report anew each date that has a late event, counting its stored and late events together."""
     late_events = late_events.dropna(subset="date")
     dates = [row.date for row in late_events.select("date").distinct().collect()]
-    events = warehouse.events.read_dates(dates).unionByName(late_events)
-    return replace_dates(warehouse, daily_counts(events), dates, run_no)
+    counts = daily_counts(warehouse.events.read_dates(dates).unionByName(late_events))
+    return replace_dates(warehouse.activity, with_countries(warehouse, counts), dates, run_no)
+
+
+def with_countries(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    """Daily counts as report rows, by the warehouse's dimensions as they now stand."""
+    return attach_countries(counts, warehouse.users.read(), warehouse.countries.read())
 
 
 def replace_dates(
-    warehouse: Warehouse, counts: DataFrame, dates: Collection[date], run_no: int
+    report: Table, activity: DataFrame, dates: Collection[date], run_no: int
 ) -> ReportOutcome:
-    """Make ``counts``, the complete daily counts of ``dates``, the report's rows for those dates."""
-    report = warehouse.activity
-    measured = report.replace_partitions(
-        _stamped(_with_countries(warehouse, counts), run_no),
-        {**_row_counts(), "dates": F.collect_set("date")},
-    )
+    """Make ``activity``, the complete rows of ``dates``, the report's rows for those dates."""
+    measures = {**_row_counts(), "dates": F.collect_set("date")}
+    measured = report.replace_partitions(_stamped(activity, run_no), measures)
     # Writing no rows for a date leaves its partition alone, so an emptied date needs a rewrite.
     emptied = list(set(dates) - set(measured["dates"]))
     if emptied and not report.read_dates(emptied).isEmpty():
@@ -77,10 +80,6 @@ def _replace_report(report: Table, activity: DataFrame, run_no: int) -> ReportOu
     return _reported(report, report.replace(_stamped(activity, run_no), _row_counts()))
 
 
-def _with_countries(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
-    return attach_countries(counts, warehouse.users.read(), warehouse.countries.read())
-
-
 def _stamped(activity: DataFrame, run_no: int) -> DataFrame:
     return by_date(activity).withColumn("run_no", F.lit(run_no))
 

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.functions.records import parse_messages
 from millrace.jobs.users import in_country
+from millrace.operators.frames import by_date
 from millrace.operators.latest import least_per_key
 from millrace.operators.merge import delete_where
 from millrace.operators.skew import salted_join
 from millrace.sources.files import Files
-from millrace.sources.tables import AppendTable, Table, Version, by_date
+from millrace.sources.growing import AppendTable
+from millrace.sources.tables import Table, Version
 from millrace.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,13 +62,15 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
     """
 
     def regrouped(rows: DataFrame) -> DataFrame:
-        needs = rows.groupBy(F.col("date").alias("_date")).agg(
-            F.ceil(F.count("*") / rows_per_file).alias("_files")
-        )
+        day = F.coalesce(F.col("date").cast("string"), F.lit("none"))
+        files = F.ceil(F.count("*") / rows_per_file).alias("files")
+        large = dict(rows.groupBy(day).agg(files).filter(F.col("files") > 1).collect())
+        if not large:
+            return rows.repartition("date")
+        needs = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))
         # The input partition takes part in the hash so that identical rows are shared out too.
-        hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns, F.spark_partition_id()))
-        placed = hashed.join(needs, F.col("date").eqNullSafe(F.col("_date")))
-        return placed.repartition("date", F.pmod("_hash", "_files"))
+        share = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), needs[day])
+        return rows.withColumn("_share", share).repartition("date", "_share")
 
     table.rewrite(regrouped, maxRecordsPerFile=rows_per_file)
 
@@ -75,7 +79,7 @@ def purge_country(warehouse: Warehouse, country_code: str) -> None:
     """Delete a country's users from the user table and all their events from the store.
 
     Events go first. If the job stops in between, the user rows that say whom to purge are still
-    there for the rerun.
+    there for the rerun. The tables' earlier versions hold the rows until they are expired.
     """
     residents = warehouse.users.read().filter(in_country(country_code))
     purged = residents.select("user_id").dropna().distinct()
@@ -89,7 +93,7 @@ def purge_country(warehouse: Warehouse, country_code: str) -> None:
 
 @dataclass(frozen=True)
 class VersionFate:
-    """What expiry did with a version: 'kept', 'freed', or 'retired' with its files left in place."""
+    """What expiry did with a version: 'kept', 'freed', or 'retired' with its files in place."""
 
     version: Version
     size_bytes: int

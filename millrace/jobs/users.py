@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.functions.records import fill_country
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
+from millrace.operators.frames import observed
 from millrace.operators.latest import greatest_per_key
 from millrace.operators.merge import INSERT, UPDATE, count_action, delete_where, upsert
+from millrace.operators.users import VERSION_ORDER, is_newer, one_row_per_user
 from millrace.sources.drops import USER_FEED, read_user_files
-from millrace.sources.scratch import materialize
-from millrace.sources.tables import Draft, Table, observed
+from millrace.sources.scratch import staged
+from millrace.sources.tables import Draft, Table
 
 log = logging.getLogger(__name__)
 
-# A user's records are ranked by time; the other fields only settle ties.
-VERSION_ORDER = ("created_at", "country_code", "device")
-
 
 @dataclass(frozen=True)
 class PreparedLoad:
@@ -62,17 +61,31 @@ def load_users(
 def prepare_user_load(
     table: Table, parsed: DataFrame, purge_country: str | None = None, require_key: bool = False
 ) -> PreparedLoad:
-    """Write the table as it will be after purge and merge, without showing it to readers."""
-    incoming, read = _stage_latest_records(parsed, require_key)
+    """Write the table as it will be after purge and merge, without showing it to readers.
 
-    def purge_and_merge(stored: DataFrame) -> DataFrame:
-        if purge_country is not None:
-            stored = delete_where(stored, in_country(purge_country))
-        return upsert(stored, incoming, "user_id", is_newer)
+    The files are parsed once: the pass that finds each user's latest record counts their lines.
+    """
+    records = fill_country(parsed).select("defect", *schemas.USER.names)
+    latest = greatest_per_key(records, ["defect", "user_id"], VERSION_ORDER, lines=F.count("*"))
+    is_good = F.isnull("defect")
+    is_rejected = is_good & F.isnull("user_id") & F.lit(require_key)
+    latest, line_counts = observed(
+        latest,
+        {
+            "raw_records": _lines_where(F.lit(True)),
+            "good_records": _lines_where(is_good),
+            "rejected_records": _lines_where(is_rejected),
+        },
+    )
+    accepted = latest.filter(is_good & ~is_rejected).select(*schemas.USER.names)
 
-    changes = {"inserted_rows": count_action(INSERT), "updated_rows": count_action(UPDATE)}
-    draft = table.draft(purge_and_merge, changes)
-    return PreparedLoad(draft, LoadOutcome(LoadStatus.LOADED, **read, **draft.measured))
+    is_purged = F.lit(False) if purge_country is None else in_country(purge_country)
+    with staged(accepted, "incoming-users") as incoming:
+        draft = table.draft(
+            lambda stored: upsert(delete_where(stored, is_purged), incoming, "user_id", is_newer),
+            {"inserted_rows": count_action(INSERT), "updated_rows": count_action(UPDATE)},
+        )
+    return PreparedLoad(draft, LoadOutcome(LoadStatus.LOADED, **line_counts(), **draft.measured))
 
 
 def delete_users(table: Table, condition: Column) -> None:
@@ -85,38 +98,9 @@ def repair_user_keys(table: Table) -> None:
     table.rewrite(one_row_per_user)
 
 
-def one_row_per_user(users: DataFrame) -> DataFrame:
-    """Each user's greatest row, a null country counting as UNKNOWN; rows without an id go."""
-    keyed = fill_country(users.dropna(subset="user_id"))
-    return greatest_per_key(keyed, ["user_id"], VERSION_ORDER)
-
-
 def in_country(code: str) -> Column:
     return F.col("country_code") == code
 
 
-def is_newer(stored: Column, incoming: Column) -> Column:
-    """The merge rule: only a strictly later time wins, so an undated side changes nothing."""
-    return incoming["created_at"] > stored["created_at"]
-
-
-def _stage_latest_records(parsed: DataFrame, require_key: bool) -> tuple[DataFrame, dict[str, int]]:
-    """Store each user's latest good record, and count the lines in the same pass over the files."""
-    is_good = F.isnull("defect")
-    records = fill_country(parsed).select("defect", *schemas.USER.names)
-    latest = greatest_per_key(records, ["defect", "user_id"], VERSION_ORDER, lines=F.count("*"))
-    is_rejected = is_good & F.isnull("user_id") & F.lit(require_key)
-
-    def lines_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
-
-    latest, counts = observed(
-        latest,
-        {
-            "raw_records": lines_where(F.lit(True)),
-            "good_records": lines_where(is_good),
-            "rejected_records": lines_where(is_rejected),
-        },
-    )
-    accepted = latest.filter(is_good & ~is_rejected).select(*schemas.USER.names)
-    return materialize(accepted, "incoming-users"), counts()
+def _lines_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))

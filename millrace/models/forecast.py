@@ -36,7 +36,7 @@ BLENDS = [
 
 @dataclass(frozen=True)
 class Forecast:
-    """The forecast, its weights, and its absolute error in the held-out week beside repetition's."""
+    """The forecast, its weights, and its absolute held-out error beside that of repetition."""
 
     rows: DataFrame
     weights: dict[str, float]
@@ -45,7 +45,7 @@ class Forecast:
 
 
 def forecast_volumes(volumes: DataFrame, cutoff: date) -> Forecast:
-    """Forecast a week from the ``event_rows`` per ``country_name`` and ``date`` up to ``cutoff``."""
+    """Forecast a week from ``event_rows`` per ``country_name`` and ``date`` up to ``cutoff``."""
     cases = materialize(_cases(volumes, cutoff), "forecast-cases")
     is_held_out = F.col("weeks_back") == 0
     errors = F.array(*(F.sum(F.abs(_blend(weights) - F.col("actual"))) for weights in BLENDS))

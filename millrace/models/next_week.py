@@ -59,7 +59,7 @@ def predict_purchases(events: DataFrame, cutoff: date) -> Prediction:
 
 
 def predict_churn(events: DataFrame, cutoff: date) -> Prediction:
-    """The ``risk`` of every user recently active at ``cutoff``, and whether they then ``churned``."""
+    """The ``risk`` of every user recently active at ``cutoff``, and whether they ``churned``."""
     active = user_snapshots(events, cutoff).filter(F.col("idle_days") < ACTIVE_DAYS)
     scored = _score(active.withColumn("outcome", F.col("next_rows") == 0))
     rows = scored.select(

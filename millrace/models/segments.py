@@ -1,6 +1,7 @@
 """Group users by their mix of event types, with k-means."""
 
 import logging
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -9,12 +10,17 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.functions.events import count_type
+from millrace.session import run_together
 from millrace.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
 SHARES = [f"{event_type}_share" for event_type in schemas.EVENT_TYPES]
 
+# Spread-out starts usually end best, but among very few mixes only a random one is sure to begin
+# with a mean for every segment.
+STARTS = ("k-means||", "k-means||", "random")
+
 
 def type_shares(events: DataFrame) -> DataFrame:
     """Per user, each known event type's fraction of the user's events of known types."""
@@ -26,7 +32,7 @@ def type_shares(events: DataFrame) -> DataFrame:
     return known.groupBy("user_id").agg(*shares)
 
 
-def segment_users(events: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+def segment_users(events: DataFrame, segments: int = 4) -> DataFrame:
     """Each user's type shares and ``segment``, from the best of several k-means starts.
 
     Many users have the same mix, so the model is fitted on the distinct mixes, each weighted by
@@ -34,11 +40,13 @@ def segment_users(events: DataFrame, segments: int = 4, starts: int = 3) -> Data
     """
     vectors = VectorAssembler(inputCols=SHARES, outputCol="features")
     users = materialize(type_shares(events), "type-shares")
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100)
+    kmeans = partial(KMeans, k=segments, weightCol="count", predictionCol="segment", maxIter=100)
+    # The default solver fails on fewer mixes than segments.
+    starts = [kmeans(initMode=mode, seed=seed, solver="row") for seed, mode in enumerate(STARTS)]
     with cached(vectors.transform(users.groupBy(*SHARES).count())) as mixes:
-        if mixes.isEmpty():
+        if mixes.count() == 0:
             return users.withColumn("segment", F.lit(0))
-        fits = [kmeans.setSeed(seed).fit(mixes) for seed in range(starts)]
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+        fits = run_together(events.sparkSession, *(partial(start.fit, mixes) for start in starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     log.info("Segment means by %s: %s", SHARES, [mean.tolist() for mean in best.clusterCenters()])
     return best.transform(vectors.transform(users)).drop("features")

@@ -1,17 +1,22 @@
-"""The as-of join: give each row the version of its key that was in force at its time."""
+"""The as-of join: give each row the version of its key that was in force at its time.
+
+A range join would compare each row with every version of its key. Here rows and versions are
+sorted together, key by key, in one shuffle. A hot key's timeline is first cut into time slots,
+each seeded with the version in force at its start, and a slot that is still hot into lanes.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import time_slot
-from millrace.operators.skew import LANE, spread_hot_keys
+from millrace.operators.skew import LANE, hot_key_lanes, spread_over_lanes
 
-SLOT = timedelta(minutes=10)
+SLOT = timedelta(minutes=1)
 
 # Every lane of a slot gets a copy of the slot's versions, so lanes are kept large.
-ROWS_PER_LANE = 2_000_000
+ROWS_PER_LANE = 200_000
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -28,42 +33,53 @@ def asof_join(
     """Add to each row the columns of its key's latest version at or before ``row_time``.
 
     Among versions of equal time, the greatest by the remaining columns wins. The added columns
-    are null without such a version; rows are neither lost nor multiplied.
-
-    A range join would compare each row with every version of its key. Here both are sorted
-    together per key and time slot, and each slot is seeded with the version in force at its start.
+    are null without such a version; rows are neither lost nor multiplied. Both inputs are read
+    more than once, so they should be stored or cached.
     """
     values = [name for name in versions.columns if name not in (key, version_time)]
-    probes = rows.withColumn("_slot", time_slot(row_time, slot))
-    changes = (
-        versions.dropna(subset=[key, version_time])
-        .groupBy(key, version_time)
-        .agg(F.max(F.struct(version_time, *values)).alias("_version"))
-        .select(key, time_slot(version_time, slot).alias("_slot"), "_version")
+    changes = versions.dropna(subset=[key, version_time]).select(
+        key, F.col(version_time).alias(row_time), F.struct(version_time, *values).alias("_version")
     )
-    known = changes.unionByName(_in_force_at_slot_start(probes, changes, key))
-    probes, known = spread_hot_keys(probes, known, [key, "_slot"], rows_per_lane)
+    probes, group = rows, [key]
+    lanes = hot_key_lanes(rows.select(key).union(changes.select(key)), [key], rows_per_lane)
+    if lanes is not None:
+        is_hot = lanes > 1
+        probes, changes = _in_slots(rows, changes, key, is_hot, time_slot(row_time, slot))
+        slot_lanes = hot_key_lanes(probes.filter(is_hot), [key, "_slot"], rows_per_lane)
+        probes, changes = spread_over_lanes(probes, changes, slot_lanes)
+        group = [key, "_slot", LANE]
 
-    timeline = probes.withColumn("_is_row", F.lit(True)).unionByName(
-        known.withColumns({row_time: F.col("_version")[version_time], "_is_row": F.lit(False)}),
-        allowMissingColumns=True,
+    in_force = F.max("_version").over(
+        Window.partitionBy(*group).orderBy(row_time, "_is_row").rowsBetween(*_SO_FAR)
     )
-    in_slot = Window.partitionBy(key, "_slot", LANE).orderBy(row_time, "_is_row")
     return (
-        timeline.withColumn("_found", F.last("_version", True).over(in_slot.rowsBetween(*_SO_FAR)))
+        probes.unionByName(changes, allowMissingColumns=True)
+        .withColumn("_is_row", F.isnull("_version"))
+        .withColumn("_found", in_force)
         .filter("_is_row")
         .select(*rows.columns, "_found.*")
     )
 
 
-def _in_force_at_slot_start(probes: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def _in_slots(
+    rows: DataFrame, changes: DataFrame, key: str, is_hot: Column, slot: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_slot`` to the rows and changes of hot keys; any other key stays in one piece."""
+    rows, changes = (side.withColumn("_slot", F.when(is_hot, slot)) for side in (rows, changes))
+    hot_changes = changes.filter(is_hot)
+    seeds = _in_force_at_slot_start(rows.filter(is_hot), hot_changes, key)
+    known = changes.filter(~is_hot).union(hot_changes.distinct())
+    return rows, known.unionByName(seeds, allowMissingColumns=True)
+
+
+def _in_force_at_slot_start(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """For each slot with rows, the last version of the earlier slots: two rows per slot at most."""
-    asked = probes.select(key, "_slot").distinct()
+    asked = rows.select(key, "_slot").distinct()
     closing = changes.groupBy(key, "_slot").agg(F.max("_version").alias("_closing"))
     by_slot = Window.partitionBy(key).orderBy("_slot", F.isnotnull("_closing"))
     return (
         asked.unionByName(closing, allowMissingColumns=True)
-        .withColumn("_version", F.last("_closing", True).over(by_slot.rowsBetween(*_SO_FAR)))
+        .withColumn("_version", F.max("_closing").over(by_slot.rowsBetween(*_SO_FAR)))
         .filter(F.isnull("_closing") & F.isnotnull("_version"))
         .drop("_closing")
     )

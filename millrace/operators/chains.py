@@ -32,7 +32,8 @@ def reach_probabilities(
     busiest = states.filter(~is_target).orderBy(F.desc("weight"), "state").take(core_states + 1)
     core = [row.state for row in busiest[:core_states]]
 
-    solved = _solve_core(transitions, states.withColumn("probability", is_target.cast("double")), core)
+    start = states.withColumn("probability", is_target.cast("double"))
+    solved = _solve_core(transitions, start, core)
     if len(busiest) <= core_states:
         return solved
     for _ in range(max_sweeps):
@@ -55,9 +56,8 @@ def _advance(transitions: DataFrame, states: DataFrame, target: str) -> DataFram
     """Set each state's probability to the mean of its successors', noting how far it ``moved``."""
     gains = _with_gain(transitions, states).groupBy("state").agg(F.sum("gain").alias("gain"))
     mean = F.when(F.col("state") == target, 1.0).otherwise(F.col("gain") / F.col("weight"))
-    return states.join(gains, "state").select(
-        "state", "weight", mean.alias("probability"), F.abs(mean - F.col("probability")).alias("moved")
-    )
+    updated = {"probability": mean, "moved": F.abs(mean - F.col("probability"))}
+    return states.join(gains, "state").withColumns(updated).drop("gain")
 
 
 def _solve_core(transitions: DataFrame, states: DataFrame, core: list[str]) -> DataFrame:

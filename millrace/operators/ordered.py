@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import cached, materialize
 
 
 def with_previous(
@@ -54,10 +54,12 @@ def with_high_mark(
 def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``block``: the number of an even stretch of the order, one per shuffle partition.
 
-    The cuts come from a sample, so the result is stored to give every reader the same blocks.
+    Spark chooses the cuts in a pass of its own and differently each time, so the rows are cached
+    for that pass, and the result is stored to give every reader the same blocks.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
-    return materialize(ranged, "blocks")
+    with cached(rows) as kept:
+        ranged = kept.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+        return materialize(ranged, "blocks")
 
 
 def _with_neighbour(
@@ -71,10 +73,10 @@ def _with_neighbour(
 ) -> DataFrame:
     """Find neighbours inside each block, then among just the blocks' first and last rows."""
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    is_interior = F.lag("_block").over(inside).isNotNull() & F.lead("_block").over(inside).isNotNull()
+    is_edge = F.lag("_block").over(inside).isNull() | F.lead("_block").over(inside).isNull()
     # A key's edge rows share the null group; interior rows stay apart, block by block.
     across = Window.partitionBy(*keys, "_interior").orderBy(*order)
-    near = {name: F.lead(value, step).over(inside), "_interior": F.when(is_interior, F.col("_block"))}
+    near = {name: F.lead(value, step).over(inside), "_interior": F.when(~is_edge, F.col("_block"))}
     return (
         rows.withColumn("_block", block)
         .withColumns(near)

@@ -37,25 +37,40 @@ def salted_join(
         raise ValueError(f"a {how} join would return the lookup's copies")
     if _is_small(lookup):
         return rows.join(lookup, list(keys), how)
-    spread, copied = spread_hot_keys(rows, lookup, keys, rows_per_lane)
+    spread, copied = spread_over_lanes(rows, lookup, hot_key_lanes(rows, keys, rows_per_lane))
     return spread.join(copied, [*keys, LANE], how).drop(LANE)
 
 
-def spread_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
-) -> tuple[DataFrame, DataFrame]:
-    """Give each of ``rows`` one lane of its key, and copy ``partners`` to all lanes of theirs.
+def hot_key_lanes(
+    rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+) -> Column | None:
+    """An expression for the number of lanes that a key needs, or None if no key is hot.
 
-    Finding the hot keys takes one pass over the key columns, which must have the same types on
-    both sides. A row's lane follows from the input partition that holds it. That also separates
-    identical rows, and unlike a random number it stays the same when a lost task is run again.
+    This takes one pass over the key columns. The expression holds for any rows whose key columns
+    have the same names and types.
     """
+    if _is_small(rows):
+        return None
     fingerprint = F.xxhash64(*keys)
-    hot = {} if _is_small(rows) else _hot_keys(rows, fingerprint, rows_per_lane)
-    if not hot:
+    counts = rows.groupBy(fingerprint).count().filter(F.col("count") > rows_per_lane)
+    hottest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    if not hottest:
+        return None
+    needs = [min(math.ceil(count / rows_per_lane), MAX_LANES) for count in hottest.values()]
+    by_key = F.map_from_arrays(F.lit(list(hottest)), F.lit(needs))
+    return F.when(fingerprint.isin(list(hottest)), by_key[fingerprint]).otherwise(1)
+
+
+def spread_over_lanes(
+    rows: DataFrame, partners: DataFrame, lanes: Column | None
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of ``rows`` one ``LANE`` of its key, and copy ``partners`` to all lanes of theirs.
+
+    A row's lane follows from the input partition that holds it. That also separates identical
+    rows, and unlike a random number it stays the same when a lost task is run again.
+    """
+    if lanes is None:
         return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
-    lanes_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    lanes = F.when(fingerprint.isin(list(hot)), lanes_by_key[fingerprint]).otherwise(1)
     return (
         rows.withColumn(LANE, F.spark_partition_id() % lanes),
         partners.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
@@ -66,15 +81,3 @@ def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _hot_keys(rows: DataFrame, fingerprint: Column, rows_per_lane: int) -> dict[int, int]:
-    """The number of lanes for the fingerprint of each hot key, hottest first."""
-    hottest = (
-        rows.groupBy(fingerprint)
-        .count()
-        .filter(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key: min(math.ceil(count / rows_per_lane), MAX_LANES) for key, count in hottest}

@@ -6,7 +6,8 @@ _RECORD_LINES = """
 record_lines AS (
     SELECT 'user' AS source, drop_date, file_name, line, defect FROM user_lines
     UNION ALL
-    SELECT 'countries', drop_date, file_name, line, CASE WHEN len(fields) <> 2 THEN 'field_count' END
+    SELECT 'countries', drop_date, file_name, line,
+           CASE WHEN len(fields) <> 2 THEN 'field_count' END
     FROM csv_lines WHERE line_no <> 1
 )"""
 
@@ -182,7 +183,8 @@ SELECT partition_no, count(*) AS message_count,
        count(*) FILTER (gap > 0) AS gap_count,
        coalesce(sum(gap), 0)::BIGINT AS missing_offsets, coalesce(max(gap), 0) AS largest_gap
 FROM (
-    SELECT *, offset_no - lag(offset_no) OVER (PARTITION BY partition_no ORDER BY offset_no) - 1 AS gap
+    SELECT *,
+           offset_no - lag(offset_no) OVER (PARTITION BY partition_no ORDER BY offset_no) - 1 AS gap
     FROM event_messages
 )
 GROUP BY partition_no
@@ -191,7 +193,8 @@ GROUP BY partition_no
 WATERMARK_DELAY_SIZING = f"""{INPUTS},
 marked AS (
     SELECT event_timestamp, max(event_timestamp) OVER (
-        ORDER BY broker_time, partition_no, offset_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ORDER BY broker_time, partition_no, offset_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS high_mark
     FROM topic_events WHERE event_timestamp IS NOT NULL
 ),

@@ -1,15 +1,15 @@
 """The parameters that plans use unless their caller gives others."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 REPORT_DATE = date(2026, 1, 14)
 PURGED_COUNTRY = "IN"
 
 # User table versions published before this moment are expired.
-EXPIRY_LIMIT = datetime(2026, 1, 1, tzinfo=timezone.utc)
+EXPIRY_LIMIT = datetime(2026, 1, 1, tzinfo=UTC)
 
 # The last day that models may learn from. The week up to the report date is held out.
 HISTORY_END = date(2026, 1, 7)
 
 # The moment at which the restart drill stops the event stream.
-STREAM_STOP = datetime(2026, 1, 20, tzinfo=timezone.utc)
+STREAM_STOP = datetime(2026, 1, 20, tzinfo=UTC)

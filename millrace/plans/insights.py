@@ -121,7 +121,7 @@ def purchase_propensity(
 def user_churn_risk(
     spark: SparkSession, export_dir: str, history_end: date = HISTORY_END
 ) -> DataFrame:
-    """Each recently active user's learned risk of falling silent next week, and whether they did."""
+    """Each recently active user's risk of falling silent next week, and whether they did."""
     return predict_churn(Export(spark, export_dir).events(), history_end).rows
 
 

@@ -3,7 +3,9 @@
 from millrace.plans.inputs_sql import INPUTS
 
 EVENTS_COUNTRY_AS_OF = f"""{INPUTS},
-instants AS (SELECT user_id, created_at, max(country_code) AS country_code FROM versions GROUP BY ALL)
+instants AS (
+    SELECT user_id, created_at, max(country_code) AS country_code FROM versions GROUP BY ALL
+)
 SELECT event_id, e.user_id, event_timestamp, country_code, created_at AS version_time
 FROM stored_events e
 ASOF LEFT JOIN instants v ON e.user_id = v.user_id AND e.event_timestamp >= v.created_at
@@ -15,7 +17,8 @@ instants AS (
     FROM versions WHERE country_code <> 'UNKNOWN' GROUP BY ALL
 ),
 steps AS (
-    SELECT *, lag(to_code) OVER (PARTITION BY user_id ORDER BY created_at) AS from_code FROM instants
+    SELECT *, lag(to_code) OVER (PARTITION BY user_id ORDER BY created_at) AS from_code
+    FROM instants
 )
 SELECT from_code, to_code, count(*) AS move_count, count(DISTINCT user_id) AS user_count
 FROM steps WHERE from_code <> to_code GROUP BY ALL
@@ -57,7 +60,8 @@ compared AS (
     SELECT d.date, country_name,
            coalesce(sum(n) FILTER (v.date = d.date), 0)::BIGINT AS event_rows,
            coalesce(sum(n) FILTER (v.date < d.date), 0)::BIGINT AS previous_rows
-    FROM (SELECT DISTINCT date FROM volumes) d JOIN volumes v ON v.date BETWEEN d.date - 7 AND d.date
+    FROM (SELECT DISTINCT date FROM volumes) d
+    JOIN volumes v ON v.date BETWEEN d.date - 7 AND d.date
     GROUP BY ALL
 )
 SELECT *, CASE WHEN 7 * event_rows > 3 * previous_rows THEN 'surge'
@@ -92,7 +96,8 @@ GROUP BY d.date
 
 COHORT_RETENTION = f"""{_USER_DAYS},
 cohorts AS (
-    SELECT user_id, date_trunc('week', min(date))::DATE AS cohort_week FROM user_days GROUP BY user_id
+    SELECT user_id, date_trunc('week', min(date))::DATE AS cohort_week
+    FROM user_days GROUP BY user_id
 ),
 sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY ALL)
 SELECT cohort_week, ((date - cohort_week) // 7)::INTEGER AS week_no, cohort_size,
@@ -214,7 +219,9 @@ FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM located_events)
 WHERE user_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
 
-EVENTS_PER_USER_BY_DATE = f"{_USER_DAYS} SELECT date, list(n) AS counts FROM user_days GROUP BY date"
+EVENTS_PER_USER_BY_DATE = f"""{_USER_DAYS}
+SELECT date, list(n) AS counts FROM user_days GROUP BY date
+"""
 
 ROWS_PER_USER = "SELECT user_id, count(*) FROM events_data WHERE user_id IS NOT NULL GROUP BY ALL"
 

@@ -35,7 +35,9 @@ country_steps AS (
             ) AS renames
             FROM country_steps t WHERE t.step < (SELECT max(step) FROM country_drops)
         ),
-        accepted AS (SELECT step FROM matched GROUP BY step HAVING max(coalesce(len(renames), 0)) < 2)
+        accepted AS (
+            SELECT step FROM matched GROUP BY step HAVING max(coalesce(len(renames), 0)) < 2
+        )
         SELECT step, country_code,
                coalesce(CASE WHEN step IN (FROM accepted) THEN renames[1] END, country_name)
         FROM matched
@@ -102,7 +104,8 @@ SELECT * FROM stored_users WHERE country_code IS DISTINCT FROM 'IN'
 """
 
 USER_KEY_REPAIR = f"""{INPUTS}
-SELECT * FROM (SELECT * REPLACE (coalesce(country_code, 'UNKNOWN') AS country_code) FROM stored_users)
+SELECT *
+FROM (SELECT * REPLACE (coalesce(country_code, 'UNKNOWN') AS country_code) FROM stored_users)
 WHERE user_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id {GREATEST_USER_FIRST}) = 1
 """

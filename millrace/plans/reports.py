@@ -1,7 +1,7 @@
 """Plans that write the activity report, and those that run several jobs on one warehouse."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from millrace.analytics.geography import user_countries
 from millrace.audits.store import report_balance
 from millrace.jobs.countries import load_country_drops
-from millrace.jobs.dispatch import InvalidJobError, JobOptions, run_job
+from millrace.jobs.dispatch import run_job
+from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.report import backfill_report, refresh_late_dates, report_dates, write_report
 from millrace.jobs.users import load_users
 from millrace.plans.defaults import PURGED_COUNTRY, REPORT_DATE
@@ -63,11 +64,11 @@ def activity_report_backfill(spark: SparkSession, export_dir: str) -> DataFrame:
 def activity_report_late_refresh(
     spark: SparkSession, export_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """A full report (run 1), then the dates redone that got events after the report date (run 2)."""
+    """A full report (run 1), then the dates redone that got late events afterwards (run 2)."""
     export = Export(spark, export_dir)
     warehouse = export.restore_warehouse()
     backfill_report(warehouse, run_no=1)
-    closed_at = datetime.combine(report_date + timedelta(days=1), time.min, timezone.utc)
+    closed_at = datetime.combine(report_date + timedelta(days=1), time.min, UTC)
     arrivals = events_of(export.messages().filter(F.col("broker_time") >= closed_at))
     with cached(arrivals.filter(F.col("date") <= report_date)) as late_events:
         refresh_late_dates(warehouse, late_events, run_no=2)
@@ -92,14 +93,20 @@ def warehouse_end_to_end(
     The three loads write different tables, so they run side by side.
     """
     export = Export(spark, export_dir)
-    warehouse = export.restore_warehouse(events_by_date=True)
-    run = StreamRun(warehouse.checkpoint("events"))
-    run_together(
-        spark,
-        lambda: load_country_drops(warehouse.countries, export.restore_country_drops()),
-        lambda: load_users(warehouse.users, export.restore_user_drops(), purge_country=purge_country),
-        lambda: await_all(ingest_events(export.message_stream(), warehouse.events, run)),
-    )
+    warehouse = export.restore_warehouse()
+
+    def countries() -> None:
+        load_country_drops(warehouse.countries, export.restore_country_drops())
+
+    def users() -> None:
+        load_users(warehouse.users, export.restore_user_drops(), purge_country=purge_country)
+
+    def events() -> None:
+        warehouse.events.lay_out()
+        run = StreamRun(warehouse.checkpoint("events"))
+        await_all(ingest_events(export.message_stream(), warehouse.events, run))
+
+    run_together(spark, countries, users, events)
     write_report(warehouse, report_date)
     return warehouse.activity.read().drop("run_no")
 
@@ -120,18 +127,12 @@ def job_entry_point(
         lambda: export.messages().write.parquet(f"{inputs}/events"),
     )
     options = JobOptions(warehouse.root, input=inputs, archive=scratch_folder(spark, "archive"))
-    tables = {
-        "countries": warehouse.countries,
-        "user": warehouse.users,
-        "events": warehouse.events,
-        "activity": warehouse.activity,
-    }
 
     results = []
     for call_no, (job_type, table_name) in enumerate(calls, start=1):
         try:
             run_job(spark, job_type, table_name, options)
-            status, table_rows = "ok", tables[table_name].read().count()
+            status, table_rows = "ok", warehouse.core[table_name].read().count()
         except InvalidJobError:
             status, table_rows = "rejected", None
         results.append((call_no, job_type, table_name, status, table_rows))

@@ -102,15 +102,15 @@ def stream_enriched_events(spark: SparkSession, export_dir: str) -> DataFrame:
 def stream_activity_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """The activity report as a stream has built it up, batch by batch, from nothing."""
     export = Export(spark, export_dir)
-    warehouse = export.restore_warehouse()
-    await_all(dimensions.maintain_report(export.replay_topic(), warehouse, _new_run(spark)))
+    messages, warehouse = export.message_stream(), export.restore_warehouse()
+    await_all(dimensions.maintain_report(messages, warehouse, warehouse.activity, _new_run(spark)))
     return warehouse.activity.read().drop("run_no")
 
 
 def stream_user_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
     """The user table after a stream has merged the dropped files: each user's greatest record."""
     export = Export(spark, export_dir)
-    users = export.restore_warehouse().users
+    users = export.restore_users()
     await_all(dimensions.merge_user_stream(export.replay_user_drops(), users, _new_run(spark)))
     return flatten_device(users.read())
 
@@ -132,27 +132,28 @@ def stream_purchase_attribution(spark: SparkSession, export_dir: str) -> DataFra
 
 def stream_window_counts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Events per type in ten-minute windows of event time."""
-    return _drained(monitors.WINDOW_COUNTS, spark, export_dir)
+    return _drained(monitors.WINDOW_COUNTS, Export(spark, export_dir).replay_topic())
 
 
 def stream_burst_alerts(spark: SparkSession, export_dir: str) -> DataFrame:
     """The sliding five-minute windows in which a user sent fifteen events or more."""
-    return _drained(monitors.BURSTS, spark, export_dir)
+    return _drained(monitors.BURSTS, Export(spark, export_dir).replay_topic())
 
 
 def stream_user_last_seen(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each user's latest event, latest login and number of events."""
-    return _drained(monitors.LAST_SEEN, spark, export_dir)
+    return _drained(monitors.LAST_SEEN, Export(spark, export_dir).message_stream())
 
 
 def stream_approx_active_users(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each date's number of events and an estimate of its active users."""
-    return _drained(monitors.DAILY_ACTIVES, spark, export_dir)
+    return _drained(monitors.DAILY_ACTIVES, Export(spark, export_dir).message_stream())
 
 
-def _drained(monitor: monitors.Monitor, spark: SparkSession, export_dir: str) -> DataFrame:
+def _drained(monitor: monitors.Monitor, messages: DataFrame) -> DataFrame:
+    spark = messages.sparkSession
     path = scratch_folder(spark, "monitor")
-    await_all(monitor.start(Export(spark, export_dir).replay_topic(), path, _new_run(spark)))
+    await_all(monitor.start(messages, path, _new_run(spark)))
     return monitor.read(spark, path)
 
 

@@ -1,12 +1,22 @@
 """Plans that check, repair, clean and compact the event store."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.audits.store import file_layout, row_count
-from millrace.jobs.upkeep import backfill_events, compact, purge_country, remove_repeated_events
+from millrace.jobs.upkeep import (
+    ROWS_PER_FILE,
+    backfill_events,
+    compact,
+    purge_country,
+    remove_repeated_events,
+)
 from millrace.plans.defaults import PURGED_COUNTRY
 from millrace.sources.export import Export, empty_warehouse
 
+_LEAST_BATCHES = 100
+
 
 def events_row_count(spark: SparkSession, export_dir: str) -> DataFrame:
     """The number of rows in the event store's date partitions, the null date's included."""
@@ -32,10 +42,11 @@ def events_dedup_rewrite(spark: SparkSession, export_dir: str) -> DataFrame:
 def events_compaction(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rows, ids and files per date, after compacting a store written the way a stream writes.
 
-    That is by many writers, each of which leaves a small file in every date that it meets.
+    That is without a shuffle and a batch at a time, which leaves small files in every date.
     """
     events, store = Export(spark, export_dir).events(), empty_warehouse(spark).events
-    store.replace(events.repartition(spark.sparkContext.defaultParallelism))
+    batch_rows = min(math.ceil(events.count() / _LEAST_BATCHES), ROWS_PER_FILE // 10)
+    store.replace(events, maxRecordsPerFile=batch_rows)
     compact(store)
     return file_layout(store.read())
 

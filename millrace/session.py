@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,12 +27,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("millrace").config(map=chosen).getOrCreate()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps side by side on one session. All finish before a failure is raised."""
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results. All end before one may raise."""
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in started:
-        step.result()
+    return [step.result() for step in started]
 
 
 @contextmanager

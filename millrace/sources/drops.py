@@ -101,8 +101,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     split = ["file_path", "file_block_start"]
     through_split = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     starts = lines.groupBy(*split).count().withColumn("start", through_split - F.col("count"))
+    in_split = Window.partitionBy(*split).orderBy("read_order")
     return (
-        lines.withColumn("rank", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
+        lines.withColumn("rank", F.row_number().over(in_split))
         .join(starts, split)
         .withColumn("line_no", F.col("start") + F.col("rank"))
         .select(*schemas.DROPPED_LINE.names)

@@ -22,8 +22,8 @@ from millrace.sources.drops import (
     stream_user_files,
 )
 from millrace.sources.files import Files
+from millrace.sources.growing import KeyedTable
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import Table, by_date
 from millrace.sources.topic import FILES_PER_BATCH, capture, folder_messages
 from millrace.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ from millrace.warehouse import Warehouse
 LINES_PER_FILE = 250_000
 
 # Even a small topic is replayed in this many micro-batches, so that state is carried over.
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 REPLAY_FILE_MB = 256
 
 
@@ -79,13 +79,12 @@ class Export:
         warehouse = empty_warehouse(self.spark)
         warehouse.users.adopt(self.path("user_table"))
         warehouse.countries.adopt(self.path("countries_table"))
+        warehouse.events.adopt(self.path("events_data"))
         if events_by_date:
-            warehouse.events.replace(by_date(self.events()))
-        else:
-            warehouse.events.adopt(self.path("events_data"))
+            warehouse.events.lay_out()
         return warehouse
 
-    def restore_users(self) -> Table:
+    def restore_users(self) -> KeyedTable:
         """A new user table that starts as the exported one, without a copy."""
         users = empty_warehouse(self.spark).users
         users.adopt(self.path("user_table"))
@@ -130,8 +129,10 @@ class Export:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
 
-def write_export(warehouse: Warehouse, input_folder: str, messages: DataFrame, folder: str) -> Export:
-    """Export a live warehouse, its ``user`` and ``countries`` drop folders and retained messages."""
+def write_export(
+    warehouse: Warehouse, input_folder: str, messages: DataFrame, folder: str
+) -> Export:
+    """Export a live warehouse, its ``user`` and ``countries`` drop folders and its topic."""
     spark, export = warehouse.spark, Export(warehouse.spark, folder)
     tables = {
         "user_table": warehouse.users.read(),

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.files import OwnFiles
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder named by ``spark.checkpoint.dir``."""
@@ -14,22 +16,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them without their lineage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once into the shared folder and return them without their lineage.
+
+    The files stay, since a result that is built on them may be read at any later time.
+    """
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files are removed at the end of the block."""
+    files = OwnFiles(rows.sparkSession)
+    folder = files.claim(scratch_folder(rows.sparkSession, purpose))
+    try:
+        yield _stored(rows, folder)
+    finally:
+        files.remove(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block. They keep their lineage, so lost parts are redone."""
+    """Keep ``rows`` for the length of a block, with their lineage so that lost parts are redone."""
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,31 +7,29 @@ that folder as the table's content::
     user_table/data/<id>/          plain Parquet, one folder per version
     user_table/versions/00000002   which folder version 2 is, and since when
 
-A table takes one writer at a time; a second one is refused when it tries to publish.
+A table takes one writer at a time. If two overlap by mistake, one of them is refused.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.frames import Measures, no_rows, observed
 from millrace.sources.files import OwnFiles
 
 # Turns a table's rows into its next rows. Columns outside the table's schema are not stored.
 Change = Callable[[DataFrame], DataFrame]
 
-# Named aggregates that are worked out during a write, at no extra pass over the rows.
-Measures = Mapping[str, Column]
-
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while a rewrite was under way."""
+    """Another writer changed the table during a write. The write has to be run again."""
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,8 @@ class Draft:
     """A rewrite whose files are complete but which no reader can see yet."""
 
     data_id: str
-    base: tuple[int, int]
+    base: Version | None
+    base_state: object
     measured: Mapping[str, Any]
 
 
@@ -76,39 +75,45 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one."""
         version = version or self.current()
-        return self._scan([version.folder] if version else [])
+        return self._scan([version.folder] if version else [], self.schema)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates of a table partitioned by date, listing no other date's files."""
         version = self.current()
         if version is None or version.is_adopted:
             return self.read(version).filter(F.col("date").isin(list(dates)))
-        folders = {f"{version.folder}/date={day}" for day in dates}
-        return self._scan(sorted(filter(self._files.exists, folders)), basePath=version.folder)
+        folders = sorted(filter(self._files.exists, {f"{version.folder}/date={d}" for d in dates}))
+        return self._scan(folders, self.schema, basePath=version.folder)
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the next version. It is neither copied nor ever changed."""
+        if not self._files.exists(parquet_path):
+            raise FileNotFoundError(parquet_path)
+        self._record_after(self.current(), {"adopted": self._files.absolute(parquet_path)})
+
+    def lay_out(self) -> None:
+        """Copy adopted data into partitions of the table's own, which jobs may then write to."""
         current = self.current()
-        number = current.number + 1 if current else 1
-        self._record(number, {"adopted": self._files.absolute(parquet_path)})
+        if current and current.is_adopted:
+            self.rewrite(lambda rows: rows.hint("rebalance", *self.partition_by))
 
     def draft(self, change: Change, measures: Measures | None = None, **options: Any) -> Draft:
         """Write the changed rows beside the current ones; ``options`` go to the Parquet writer."""
-        current = self.current()
-        base = self._state(current)
-        rows, measured = observed(change(self.read(current)), measures)
-        data_id = uuid.uuid4().hex
+        base, data_id = self.current(), uuid.uuid4().hex
+        base_state = base and self._state(base)
+        rows, measured = observed(change(self.read(base)), measures)
         self._writer(rows).options(**options).parquet(self._files.claim(self._folder(data_id)))
-        return Draft(data_id, base, measured())
+        return Draft(data_id, base, base_state, measured())
 
     def publish(self, draft: Draft, at: datetime | None = None) -> None:
         """Show a draft to readers, all at once, unless the table has changed since it was begun.
 
         ``at`` dates the version, for history that is brought over from elsewhere.
         """
-        if self._state(self.current()) != draft.base:
-            raise ConcurrentWriteError(f"{self.path} changed during the rewrite; run it again")
-        self._record(draft.base[0] + 1, {"data_id": draft.data_id}, at)
+        self._require_current(draft.base)
+        if draft.base and self._state(draft.base) != draft.base_state:
+            raise ConcurrentWriteError(f"{self.path} was written to during its rewrite")
+        self._record_after(draft.base, {"data_id": draft.data_id}, at)
 
     def discard(self, draft: Draft) -> None:
         """Remove the files of a draft that will not be published."""
@@ -122,9 +127,11 @@ class Table:
         self.publish(draft)
         return draft.measured
 
-    def replace(self, rows: DataFrame, measures: Measures | None = None) -> Mapping[str, Any]:
+    def replace(
+        self, rows: DataFrame, measures: Measures | None = None, **options: Any
+    ) -> Mapping[str, Any]:
         """Make ``rows`` the table's whole content."""
-        return self.rewrite(lambda _: rows, measures)
+        return self.rewrite(lambda _: rows, measures, **options)
 
     def replace_partitions(
         self, rows: DataFrame, measures: Measures | None = None
@@ -137,13 +144,13 @@ class Table:
     def retire(self, version: Version) -> bool:
         """Make an earlier version unreadable; returns whether its storage was freed as well.
 
-        Only files that this object wrote are removed. Any others are left for their owner or a
-        storage lifecycle rule, and the version is marked as retired.
+        Only files that this object wrote are removed. For any others, the version's entry moves to
+        the ``retired`` folder, which thus lists what their owner may now delete.
         """
-        if version.number == self.current().number:
+        if version == self.current():
             raise ValueError("the current version cannot be retired")
         if not self._files.owns(version.folder):
-            self._files.create_text(f"{self._entry(version.number)}.retired", "")
+            self._files.move(self._entry(version.number), self._entry(version.number, "retired"))
             return False
         self._files.remove(self._entry(version.number))
         self._files.remove(version.folder)
@@ -151,39 +158,41 @@ class Table:
 
     def trim(self, keep: int = 2) -> None:
         """Free the versions that this object wrote, apart from the table's last ``keep``."""
-        recorded_here = [n for n in self._live_numbers()[:-keep] if self._files.owns(self._entry(n))]
-        for version in map(self._version, recorded_here):
-            if self._files.owns(version.folder):
+        own = [n for n in self._live_numbers()[:-keep] if self._files.owns(self._entry(n))]
+        for version in map(self._version, own):
+            if not version.is_adopted:
                 self.retire(version)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
 
     def _write_in_place(self, writer: DataFrameWriter) -> None:
+        self.lay_out()
         current = self.current()
         if current is None:
             data_id = uuid.uuid4().hex
             writer.parquet(self._files.claim(self._folder(data_id)))
-            self._record(1, {"data_id": data_id})
+            self._record_after(None, {"data_id": data_id})
             return
-        if current.is_adopted:
-            self.rewrite(lambda rows: rows.hint("rebalance", *self.partition_by))
-            current = self.current()
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current.folder)
+        self._require_current(current)
 
-    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*folders).select(*self.schema.names)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _state(self, version: Version | None) -> tuple[int, int]:
-        """A version's number and size; the size also reveals partitions written in place."""
-        return (version.number, self._files.size(version.folder)) if version else (0, 0)
+    def _state(self, version: Version) -> object:
+        """Something that changes when a version is written to in place."""
+        return self._files.size(version.folder)
+
+    def _require_current(self, version: Version | None) -> None:
+        if self.current() != version:
+            raise ConcurrentWriteError(f"{self.path} got a new version during a write")
 
     def _live_numbers(self) -> list[int]:
-        names = set(self._files.names(f"{self.path}/versions"))
-        return sorted(int(n) for n in names if n.isdigit() and f"{n}.retired" not in names)
+        return sorted(map(int, self._files.names(f"{self.path}/versions")))
 
     def _version(self, number: int) -> Version:
         entry = json.loads(self._files.read_text(self._entry(number)))
@@ -191,8 +200,11 @@ class Table:
         folder = entry["adopted"] if is_adopted else self._folder(entry["data_id"])
         return Version(number, folder, datetime.fromisoformat(entry["published_at"]), is_adopted)
 
-    def _record(self, number: int, content: Mapping[str, str], at: datetime | None = None) -> None:
-        published_at = (at or datetime.now(timezone.utc)).isoformat()
+    def _record_after(
+        self, base: Version | None, content: Mapping[str, str], at: datetime | None = None
+    ) -> None:
+        number = base.number + 1 if base else 1
+        published_at = (at or datetime.now(UTC)).isoformat()
         pending = self._files.claim(f"{self.path}/versions/_{uuid.uuid4().hex}")
         self._files.create_text(pending, json.dumps({**content, "published_at": published_at}))
         try:
@@ -203,50 +215,5 @@ class Table:
     def _folder(self, data_id: str) -> str:
         return f"{self.path}/data/{data_id}"
 
-    def _entry(self, number: int) -> str:
-        return f"{self.path}/versions/{number:08d}"
-
-
-class AppendTable(Table):
-    """A table that grows by named loads, each in its own ``load=`` folder of a partition.
-
-    Repeating a load replaces it instead of doubling it, so a micro-batch that is replayed after
-    a restart is stored once. Unlike Spark's file sink, whose log hides the files it did not
-    write, this lets streams and batch jobs add to the same folder.
-    """
-
-    def append(
-        self, rows: DataFrame, load: str, measures: Measures | None = None
-    ) -> Mapping[str, Any]:
-        rows, measured = observed(rows, measures)
-        self._write_in_place(self._writer(rows, load))
-        return measured()
-
-    def _writer(self, rows: DataFrame, load: str = "base") -> DataFrameWriter:
-        labelled = rows.select(*self.schema.names, F.lit(load).alias("load"))
-        return labelled.write.partitionBy(*self.partition_by, "load")
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that Catalyst knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
-
-
-def by_date(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a write by date: few files for a small date, many tasks for a large one."""
-    return rows.hint("rebalance", "date")
-
-
-def observed(
-    rows: DataFrame, measures: Measures | None
-) -> tuple[DataFrame, Callable[[], Mapping[str, Any]]]:
-    """Attach measures to rows about to be written; call the second result after the write.
-
-    Taken in a job's last stage, they stay exact when lost tasks are run again.
-    """
-    if not measures:
-        return rows, dict
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), lambda: observation.get
+    def _entry(self, number: int, listing: str = "versions") -> str:
+        return f"{self.path}/{listing}/{number:08d}"

@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes a stream and a ``StreamRun`` and returns the started query."""
+"""Structured Streaming jobs. Each takes a stream and a ``StreamRun`` and starts a query."""

@@ -11,10 +11,10 @@ from millrace import schemas
 from millrace.functions.records import parse_messages
 from millrace.functions.times import interval, micros, micros_between, time_slot
 from millrace.operators.ordered import with_high_mark
+from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import cached
-from millrace.sources.tables import AppendTable
+from millrace.streaming.carry import Carry
 from millrace.streaming.runtime import Batch, StreamRun
-from millrace.streaming.stores import Carry
 
 # An event's time is trusted if it lies this close to the time its message arrived.
 CLOCK_TOLERANCE = timedelta(minutes=10)

@@ -1,6 +1,6 @@
 """Streams that meet the dimensions: merging users, enriching events, keeping the report current."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType
@@ -9,12 +9,13 @@ from millrace import schemas
 from millrace.analytics.activity import daily_counts
 from millrace.analytics.geography import home_countries
 from millrace.functions.records import good_records, parse_messages
-from millrace.jobs.report import replace_dates
-from millrace.jobs.users import VERSION_ORDER, one_row_per_user, repair_user_keys
-from millrace.operators.merge import upsert
+from millrace.jobs.report import replace_dates, with_countries
+from millrace.operators.frames import by_date, no_rows
 from millrace.operators.skew import salted_join
+from millrace.operators.users import one_row_per_user
+from millrace.sources.growing import AppendTable, KeyedTable
 from millrace.sources.scratch import cached
-from millrace.sources.tables import AppendTable, Table, by_date
+from millrace.sources.tables import Table
 from millrace.streaming.ingest import events_of
 from millrace.streaming.runtime import Batch, StreamRun
 from millrace.warehouse import Warehouse
@@ -32,24 +33,16 @@ _BATCH_COUNTS = (
 )
 
 
-def merge_user_stream(parsed_lines: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def merge_user_stream(parsed_lines: DataFrame, users: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Merge user records into the table as they land, so that their order does not matter.
 
     That takes a stricter table than the batch load keeps: one row per user and none without an
-    id. The stored rows are brought into that form first. After that the greater whole record
-    always wins, which also makes a replayed batch harmless.
+    id, in which the greater whole record always wins. A batch writes only its own users.
     """
-
-    def outranks(stored: Column, incoming: Column) -> Column:
-        return _rank(incoming) > _rank(stored)
-
-    def merge(batch: Batch) -> None:
-        with cached(one_row_per_user(batch.rows)) as incoming:
-            table.rewrite(lambda stored: upsert(stored, incoming, "user_id", outranks))
-        table.trim()
-
-    repair_user_keys(table)
-    return run.for_each_batch(good_records(parsed_lines).select(*schemas.USER.names), merge)
+    # With a revision on file, the table reads in that form even before a first file lands.
+    users.revise(no_rows(users.spark, schemas.USER))
+    records = good_records(parsed_lines).select(*schemas.USER.names)
+    return run.for_each_batch(records, lambda batch: users.revise(one_row_per_user(batch.rows)))
 
 
 def enrich_events(
@@ -66,12 +59,14 @@ def enrich_events(
     return run.for_each_batch(events, enrich)
 
 
-def maintain_report(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Keep the activity report current with the stream's events, however late they come.
+def maintain_report(
+    messages: DataFrame, warehouse: Warehouse, report: Table, run: StreamRun
+) -> StreamingQuery:
+    """Keep an activity report of the stream's events current, however late they come.
 
     A batch files its own counts under its name, then rebuilds the report's rows for the dates it
-    touched from everything filed for them. A replayed batch replaces its own counts, so it is not
-    counted twice. Those dates then show this stream's events only.
+    touched from everything filed for them. A replayed batch finds its counts filed already, so it
+    is not counted twice.
     """
     ledger = AppendTable(warehouse.spark, f"{run.checkpoint}/ledger", _BATCH_COUNTS, ["date"])
 
@@ -81,10 +76,6 @@ def maintain_report(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -
         if dates:
             totals = (F.sum(name).alias(name) for name in ("event_rows", "event_count"))
             filed = ledger.read_dates(dates).groupBy("user_id", "date").agg(*totals)
-            replace_dates(warehouse, filed, dates, run_no=batch.number + 1)
+            replace_dates(report, with_countries(warehouse, filed), dates, batch.number + 1)
 
     return run.for_each_batch(events_of(messages).dropna(subset="date"), update)
-
-
-def _rank(user: Column) -> Column:
-    return F.struct(*(user[name].alias(name) for name in VERSION_ORDER))

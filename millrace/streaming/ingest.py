@@ -1,7 +1,10 @@
 """Move events from the topic into storage: as they are, without repeats, or validated."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +13,8 @@ from pyspark.sql.types import StringType, StructType
 from millrace import schemas
 from millrace.functions.records import parse_messages
 from millrace.functions.times import interval
+from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import cached
-from millrace.sources.tables import AppendTable
 from millrace.streaming.runtime import Batch, StreamRun
 
 # How much event time an id is remembered for when memory has to stay bounded.
@@ -39,7 +42,7 @@ def ingest_events(
 def fan_out(
     messages: DataFrame, store: AppendTable, monitor_folder: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Feed the store and a monitoring folder. Each has its own query, so neither slows the other."""
+    """Feed the store and a monitoring folder. A query each, so neither slows the other."""
     events = events_of(messages)
     to_store = run.branch("store").to_table(events, store)
     try:
@@ -60,6 +63,7 @@ def ingest_without_recent_repeats(
     unique = (
         events_of(messages)
         .dropna(subset=["event_id", "event_timestamp"])
+        .transform(_without_nearby_copies)
         .withWatermark("event_timestamp", interval(horizon))
         .dropDuplicatesWithinWatermark(["event_id"])
     )
@@ -103,6 +107,21 @@ def ingest_validated(
     return run.for_each_batch(slim, route)
 
 
+def _without_nearby_copies(events: DataFrame) -> DataFrame:
+    """Thin out copies inside each task, since Spark's deduplication shuffles every one of them.
+
+    The copy with the latest time stays: if any copy is in time for the watermark, that one is.
+    """
+
+    def latest_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            latest_first = chunk.sort_by([("event_timestamp", "descending")])
+            ids = latest_first["event_id"]
+            yield latest_first.take(pc.index_in(ids.unique(), ids))
+
+    return events.mapInArrow(latest_copies, events.schema)
+
+
 def _rejection() -> Column:
     """The first reason for which a parsed message is invalid, or null."""
     is_known_type = F.col("event_type").isin(*schemas.EVENT_TYPES).eqNullSafe(True)

@@ -12,11 +12,12 @@ from millrace.analytics.journeys import SESSION_GAP
 from millrace.functions.events import event_rows, is_type
 from millrace.functions.times import interval, micros, micros_between
 from millrace.operators.asof import asof_join
+from millrace.operators.frames import no_rows
+from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import cached
-from millrace.sources.tables import AppendTable, no_rows
+from millrace.streaming.carry import Carry
 from millrace.streaming.clocks import CLOCK_TOLERANCE, punctual_events, watermarked_events
 from millrace.streaming.runtime import Batch, StreamRun
-from millrace.streaming.stores import Carry
 
 # A purchase is credited to a click at most this long before it.
 CLICK_WINDOW = timedelta(minutes=30)
@@ -90,7 +91,7 @@ def attribute_purchases(messages: DataFrame, output: AppendTable, run: StreamRun
             # No punctual event that is still to come can be older than this.
             horizon = arrived - micros(CLOCK_TOLERANCE)
             settled = _with_clicks(steps).filter(F.unix_micros("purchase_time") < horizon)
-            output.append(settled.hint("rebalance"), batch.name)
+            output.append(settled, batch.name)
             reach = F.when(is_type("click"), micros(CLICK_WINDOW)).otherwise(0)
             carry.hand_on(steps.filter(F.unix_micros("event_timestamp") + reach >= horizon))
 

@@ -17,22 +17,27 @@ from millrace.analytics.estimates import user_sketch
 from millrace.functions.events import event_rows, time_if
 from millrace.functions.records import parse_messages
 from millrace.functions.times import interval
-from millrace.sources.tables import no_rows
+from millrace.operators.frames import no_rows
+from millrace.operators.latest import greatest_per_key
+from millrace.sources.growing import KeyedTable
 from millrace.streaming.clocks import watermarked_events
 from millrace.streaming.runtime import StreamRun
-from millrace.streaming.stores import KeyedTable
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """An aggregation of messages, and the columns that identify a row of its result."""
+    """An aggregation of messages, and the columns that identify a row of its result.
+
+    Every result has ``event_rows``, which grows with each update and so marks a key's latest row.
+    """
 
     aggregate: Callable[[DataFrame], DataFrame]
-    keys: list[str]
+    keys: tuple[str, ...]
 
     def start(self, messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
         """Keep the table at ``path`` current from a stream of messages."""
-        return self._table(messages.sparkSession, path).follow(self.aggregate(messages), run)
+        table, updates = self._table(messages.sparkSession, path), self.aggregate(messages)
+        return run.for_each_batch(updates, lambda batch: table.revise(batch.rows), mode="update")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The figures as of the last stored batch."""
@@ -40,7 +45,10 @@ class Monitor:
 
     def _table(self, spark: SparkSession, path: str) -> KeyedTable:
         schema = self.aggregate(no_rows(spark, schemas.MESSAGE)).schema
-        return KeyedTable(spark, path, schema, self.keys)
+        return KeyedTable(spark, path, schema, self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.keys, ["event_rows"])
 
 
 def window_counts(messages: DataFrame, width: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -96,7 +104,7 @@ def daily_actives(messages: DataFrame) -> DataFrame:
     )
 
 
-WINDOW_COUNTS = Monitor(window_counts, ["window_start", "event_type"])
-BURSTS = Monitor(bursts, ["user_id", "window_start"])
-LAST_SEEN = Monitor(last_seen, ["user_id"])
-DAILY_ACTIVES = Monitor(daily_actives, ["date"])
+WINDOW_COUNTS = Monitor(window_counts, ("window_start", "event_type"))
+BURSTS = Monitor(bursts, ("user_id", "window_start"))
+LAST_SEEN = Monitor(last_seen, ("user_id",))
+DAILY_ACTIVES = Monitor(daily_actives, ("date",))

@@ -1,6 +1,7 @@
 """Start streaming queries so that they resume after a restart, and wait for them."""
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -11,15 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.functions.times import interval
 from millrace.session import session_settings
 from millrace.sources.files import Files
-from millrace.sources.tables import AppendTable
+from millrace.sources.growing import AppendTable
 
-# Applied to a query as it starts, unless the session has chosen otherwise. State is kept on disk
-# and saved as changes, and a user's sessions are merged in each task before they are shuffled.
+# Applied to a query as it starts, unless the session has chosen otherwise. State is kept on disk,
+# saved as changes and not counted, which would cost a read for each write. A user's sessions are
+# merged in each task before they are shuffled.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -29,10 +32,14 @@ UPDATE_MODE_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false
 # On a local disk, the default manager starts several processes for each file that it renames.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     )
 }
 
+# Queries that start side by side must not see each other's settings come and go.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -68,7 +75,9 @@ class StreamRun:
         writer = stream.writeStream.format("parquet").option("path", folder)
         return self._start(stream.sparkSession, writer.partitionBy(*partition_by), "append")
 
-    def to_table(self, stream: DataFrame, table: AppendTable, mode: str = "append") -> StreamingQuery:
+    def to_table(
+        self, stream: DataFrame, table: AppendTable, mode: str = "append"
+    ) -> StreamingQuery:
         """Append each row exactly once to a table that other jobs may add to as well."""
         return self.for_each_batch(stream, lambda batch: table.append(batch.rows, batch.name), mode)
 
@@ -100,9 +109,9 @@ class StreamRun:
             settings |= UPDATE_MODE_SETTINGS
         if Files(spark).absolute(self.checkpoint).startswith("file:"):
             settings |= LOCAL_DISK_SETTINGS
-        unset = {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
-        with session_settings(spark, unset):
-            return writer.outputMode(mode).option("checkpointLocation", self.checkpoint).start()
+        writer = writer.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        with _STARTING, session_settings(spark, _unless_set(spark, settings)):
+            return writer.start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -114,3 +123,7 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if not spark.conf.get(name, None)}

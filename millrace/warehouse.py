@@ -4,7 +4,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from millrace import schemas
-from millrace.sources.tables import AppendTable, Table
+from millrace.operators.users import one_row_per_user
+from millrace.sources.growing import AppendTable, KeyedTable
+from millrace.sources.tables import Table
+
+# The names by which jobs are told which of the core tables to work on.
+CORE_TABLES = ("user", "countries", "events", "activity")
 
 
 class Warehouse:
@@ -13,10 +18,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.users = self.table("user_table", schemas.USER)
+        self.users = KeyedTable(spark, self.path("user_table"), schemas.USER, one_row_per_user)
         self.countries = self.table("countries_table", schemas.COUNTRY)
         self.events = self.append_table("events_data", schemas.EVENT, "date")
         self.activity = self.table("user_activity", schemas.ACTIVITY, "date")
+        self.core = dict(zip(CORE_TABLES, (self.users, self.countries, self.events, self.activity)))
 
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)

@@ -38,7 +38,7 @@ UNUSUAL_USER_LINES = [
     '  {"user_id": 7, "country_code": 44, "created_at": "2026-01-14T23:30:00.5-05:30"}\r',
     '{"User_id": "case", "device": {}}',
     '{"user_id": "\\u00e9a", "created_at": "1969-12-31 23:59:59Z", "never": null}',
-    '{"user_id": "bo", "a": {"b": {"c": 1}, "n": 1}, "mixed": {"hidden": true}, "tags": [{"t": 1}]}',
+    '{"user_id": "bo", "a": {"b": {"c": 1}, "n": 1}, "mixed": {"deep": true}, "tags": [{"t": 1}]}',
     '{"user_id": "bo", "a": {"b": {"c": 2.5}, "n": null}, "mixed": 3, "tags": [], "flag": false}',
 ]
 BROKEN_VALUES = [
@@ -50,7 +50,7 @@ BROKEN_VALUES = [
     b"\xfe\xff{",
     b'{"event_id": "cut", "user_id": "ann',
     b'{"event_id": 5, "user_id": 7, "event_type": "view", "event_timestamp": "soon", "n": 1.5}',
-    b'{"event_id": "zoned", "event_timestamp": "2026-01-15T01:00:00+02:00", "x": {"user_id": "no"}}',
+    b'{"event_id": "zone", "event_timestamp": "2026-01-15T01:00:00+02:00", "x": {"user_id": "no"}}',
     b'{"event_id": "old", "user_id": "bo", "event_timestamp": "1969-12-31 23:59:59.5", "x": []}',
 ]
 
@@ -119,7 +119,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def stored_event():
         time = moment()
         filed = moment() if draw.random() < 0.05 else time
-        return event_id(), pick([*USER_IDS, "new1", "stranger"]), pick(TYPES), time, filed and filed.date()
+        senders = [*USER_IDS, "new1", "stranger"]
+        return event_id(), pick(senders), pick(TYPES), time, filed and filed.date()
 
     user_files = {
         (day, name): [user_line() for _ in range(25)]

@@ -5,6 +5,8 @@ import pytest
 
 from millrace.session import build_session, session_settings
 from millrace.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import write_export
 
 
 @pytest.fixture(scope="session")
@@ -14,12 +16,13 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Keeps the history of a long test run from filling the default heap.
+            # Keeps the history of a long test run from filling the heap.
             "spark.sql.ui.retainedExecutions": "10",
         }
     )
@@ -34,6 +37,27 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_export(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def export_dir(request) -> str:
+    """Each export in turn."""
+    return request.getfixturevalue(f"{request.param}_export")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -41,6 +65,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make joins take the path that they take when no side is small."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Make jobs take the paths that they take when nothing is small."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
         yield

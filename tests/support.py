@@ -1,20 +1,24 @@
 """Helpers shared by the tests: small tables, and comparison with DuckDB."""
 
+import io
 import json
 import math
 from collections import Counter
 from collections.abc import Iterable
-from datetime import datetime, timedelta, timezone
+from contextlib import redirect_stdout
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace import schemas
+from millrace.sources.tables import Table
 
 EXPORT_TABLES = {
     "user_json_lines": schemas.DROPPED_LINE,
@@ -68,7 +72,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Assert the same rows in any order, repeats counted; floats may differ by rounding."""
     found, wanted = Counter(rows_of(result)), Counter(expected)
     extra = sorted((found - wanted).elements(), key=_without_floats)
@@ -90,20 +94,44 @@ def sql_rows(export_dir: str, sql: str) -> list[tuple]:
         return rows_of(database.sql(sql).to_arrow_table())
 
 
-def assert_matches_sql(result: DataFrame, export_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, export_dir: str, sql: str) -> None:
     with duckdb_over(export_dir) as database:
         expected = database.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_rows(result, rows_of(expected))
 
 
+def drop_file(path: Path, *lines: str | dict) -> None:
+    """Write a dropped file; a dictionary becomes a line of JSON."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line, default=str) for line in lines)
+    path.write_bytes("".join(f"{text}\n" for text in texts).encode())
+
+
+def data_files(table: Table) -> set[Path]:
+    """The Parquet files of a table's current version."""
+    return set(Path(table.current().folder).rglob("*.parquet"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage handles."""
+    sizes = Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
     if isinstance(value, list):
         return tuple(map(_plain, value))
     if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(timezone.utc).replace(tzinfo=None)
+        return value.astimezone(UTC).replace(tzinfo=None)
     return value
 
 
