@@ -16,7 +16,7 @@ from millrace.operators.skew import salted_join
 
 def user_countries(users: DataFrame, countries: DataFrame) -> DataFrame:
     """Every user row with each name listed for its code, or once with UNKNOWN if there is none."""
-    paired = salted_join(users, countries, ["country_code"], "left")
+    paired = _by_code(users, countries)
     return paired.select("user_id", or_unknown("country_name").alias("country_name"))
 
 
@@ -24,7 +24,7 @@ def country_pairings(users: DataFrame, countries: DataFrame) -> DataFrame:
     """The distinct rows of ``user_countries``, with the number of ``pairings`` behind each."""
     names = countries.groupBy("country_code", "country_name").count()
     return (
-        salted_join(users.dropna(subset="user_id"), names, ["country_code"], "left")
+        _by_code(users.dropna(subset="user_id"), names)
         .groupBy("user_id", or_unknown("country_name").alias("country_name"))
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("pairings"))
     )
@@ -34,7 +34,11 @@ def home_countries(users: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per user id, with the least name that its rows reach, else UNKNOWN."""
     names = countries.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
     return (
-        salted_join(users.dropna(subset="user_id"), names, ["country_code"], "left")
+        _by_code(users.dropna(subset="user_id"), names)
         .groupBy("user_id")
         .agg(or_unknown(F.min("country_name")).alias("country_name"))
     )
+
+
+def _by_code(users: DataFrame, names: DataFrame) -> DataFrame:
+    return salted_join(users.select("user_id", "country_code"), names, ["country_code"], "left")

@@ -85,7 +85,7 @@ def unmapped_codes(users: DataFrame, countries: DataFrame, events: DataFrame) ->
     listed = countries.groupBy("country_code").agg(F.count("country_name").alias("names"))
     reason = F.when(F.isnull("names"), "not_listed").when(F.col("names") == 0, "no_name")
     affected = (
-        salted_join(users, listed, ["country_code"], "left")
+        salted_join(users.select("user_id", "country_code"), listed, ["country_code"], "left")
         .select("country_code", reason.alias("reason"), "user_id")
         .dropna(subset="reason")
         .distinct()

@@ -55,4 +55,5 @@ def _parser() -> argparse.ArgumentParser:
     add("--kafka-servers", help="read events from these brokers instead of the input folder")
     add("--topic", default=DEFAULT_TOPIC, help="Kafka topic (default: %(default)s)")
     add("--every-seconds", type=float, help="keep a stream running, one batch per interval")
+    add("--state-partitions", type=int, help="parts that a new stream's state is split into")
     return parser

@@ -36,6 +36,7 @@ class JobOptions:
     kafka_servers: str | None = None
     topic: str = DEFAULT_TOPIC
     every_seconds: float | None = None
+    state_partitions: int | None = None
 
     def required(self, name: str) -> Any:
         value = getattr(self, name)
@@ -61,4 +62,4 @@ class JobOptions:
 
     def stream_run(self, warehouse: Warehouse, name: str) -> StreamRun:
         every = None if self.every_seconds is None else timedelta(seconds=self.every_seconds)
-        return StreamRun(warehouse.checkpoint(name), every)
+        return StreamRun(warehouse.checkpoint(name), every, self.state_partitions)

@@ -18,7 +18,7 @@ from millrace.jobs.users import in_country
 from millrace.operators.frames import by_date
 from millrace.operators.latest import least_per_key
 from millrace.operators.merge import delete_where
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import LANE, lane_of_row, salted_join
 from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable
 from millrace.sources.tables import Table, Version
@@ -68,9 +68,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
         if not large:
             return rows.repartition("date")
         needs = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))
-        # The input partition takes part in the hash so that identical rows are shared out too.
-        share = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), needs[day])
-        return rows.withColumn("_share", share).repartition("date", "_share")
+        return rows.withColumn(LANE, lane_of_row(rows, needs[day])).repartition("date", LANE)
 
     table.rewrite(regrouped, maxRecordsPerFile=rows_per_file)
 

@@ -64,19 +64,25 @@ def hot_key_lanes(
 def spread_over_lanes(
     rows: DataFrame, partners: DataFrame, lanes: Column | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each of ``rows`` one ``LANE`` of its key, and copy ``partners`` to all lanes of theirs.
-
-    A row's lane follows from the input partition that holds it. That also separates identical
-    rows, and unlike a random number it stays the same when a lost task is run again.
-    """
+    """Give each of ``rows`` one ``LANE`` of its key, and copy ``partners`` to all of theirs."""
     if lanes is None:
         return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
     return (
-        rows.withColumn(LANE, F.spark_partition_id() % lanes),
+        rows.withColumn(LANE, lane_of_row(rows, lanes)),
         partners.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )
 
 
+def lane_of_row(rows: DataFrame, lanes: Column) -> Column:
+    """A lane from 0 to ``lanes`` - 1, by a row's content and the input partition that holds it.
+
+    The partition keeps identical rows as far apart as the tasks that read them.
+    Unlike a random or running number, both stay the same when a lost task is run again.
+    """
+    scattered = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.when(lanes > 1, F.pmod(scattered, lanes).cast("int")).otherwise(0)
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

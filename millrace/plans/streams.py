@@ -18,9 +18,8 @@ from millrace.streaming.runtime import StreamRun, await_all
 
 def events_stream_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
     """A new event store, partitioned by date, that holds one event per message of the topic."""
-    store = empty_warehouse(spark).events
-    messages = Export(spark, export_dir).message_stream()
-    await_all(ingest.ingest_events(messages, store, _new_run(spark)))
+    export, store = Export(spark, export_dir), empty_warehouse(spark).events
+    await_all(ingest.ingest_events(export.message_stream(), store, _new_run(export)))
     return store.read()
 
 
@@ -31,8 +30,8 @@ def events_stream_restart(
 
     The first run finds the messages from before ``stop_at``, the second the rest, the third none.
     """
-    messages, store = Export(spark, export_dir).messages(), empty_warehouse(spark).events
-    topic, run = scratch_folder(spark, "topic"), _new_run(spark)
+    export, store = Export(spark, export_dir), empty_warehouse(spark).events
+    messages, topic, run = export.messages(), scratch_folder(spark, "topic"), _new_run(export)
 
     def run_stream(run_no: int) -> DataFrame:
         await_all(ingest.ingest_events(folder_messages(spark, topic), store, run))
@@ -48,9 +47,9 @@ def events_stream_restart(
 
 def events_stream_fan_out(spark: SparkSession, export_dir: str) -> DataFrame:
     """What the event store and the monitoring feed each received from one stream, per date."""
+    export = Export(spark, export_dir)
     store, monitor = empty_warehouse(spark).events, scratch_folder(spark, "monitor")
-    messages = Export(spark, export_dir).message_stream()
-    await_all(*ingest.fan_out(messages, store, monitor, _new_run(spark)))
+    await_all(*ingest.fan_out(export.message_stream(), store, monitor, _new_run(export)))
 
     def received(sink: str, events: DataFrame) -> DataFrame:
         return date_counts(events).select(F.lit(sink).alias("sink"), "*")
@@ -61,32 +60,33 @@ def events_stream_fan_out(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def events_stream_watermark_dedup(spark: SparkSession, export_dir: str) -> DataFrame:
     """The events stored by a stream that drops repeats within ten minutes of event time."""
-    messages, folder = Export(spark, export_dir).replay_topic(), scratch_folder(spark, "events")
-    await_all(ingest.ingest_without_recent_repeats(messages, folder, _new_run(spark)))
+    export, folder = Export(spark, export_dir), scratch_folder(spark, "events")
+    await_all(ingest.ingest_without_recent_repeats(export.replay_topic(), folder, _new_run(export)))
     return spark.read.schema(schemas.EVENT).parquet(folder)
 
 
 def events_stream_exact_dedup(spark: SparkSession, export_dir: str) -> DataFrame:
     """The events stored by a stream that keeps only the first arrival of each id."""
-    messages, store = Export(spark, export_dir).replay_topic(), empty_warehouse(spark).events
-    await_all(ingest.ingest_each_id_once(messages, store, _new_run(spark)))
+    export, store = Export(spark, export_dir), empty_warehouse(spark).events
+    await_all(ingest.ingest_each_id_once(export.replay_topic(), store, _new_run(export)))
     return store.read()
 
 
 def stream_dead_letters(spark: SparkSession, export_dir: str) -> DataFrame:
     """The messages that a validating stream set aside, with the reason and their size."""
-    messages, warehouse = Export(spark, export_dir).message_stream(), empty_warehouse(spark)
+    export, warehouse = Export(spark, export_dir), empty_warehouse(spark)
+    messages, run = export.message_stream(), _new_run(export)
     dead_letters = warehouse.append_table("dead_letters", ingest.DEAD_LETTER)
-    await_all(ingest.ingest_validated(messages, warehouse.events, dead_letters, _new_run(spark)))
+    await_all(ingest.ingest_validated(messages, warehouse.events, dead_letters, run))
     size = F.length("value").cast("long").alias("value_bytes")
     return dead_letters.read().select(*schemas.POSITION, "reason", size)
 
 
 def stream_late_events(spark: SparkSession, export_dir: str) -> DataFrame:
     """The events that came over ten minutes behind their topic partition's progress."""
-    messages = Export(spark, export_dir).replay_topic()
+    export = Export(spark, export_dir)
     late_events = empty_warehouse(spark).append_table("late_events", clocks.LATE_EVENT)
-    await_all(clocks.capture_late_events(messages, late_events, _new_run(spark)))
+    await_all(clocks.capture_late_events(export.replay_topic(), late_events, _new_run(export)))
     return late_events.read()
 
 
@@ -95,36 +95,38 @@ def stream_enriched_events(spark: SparkSession, export_dir: str) -> DataFrame:
     export = Export(spark, export_dir)
     messages, warehouse = export.message_stream(), export.restore_warehouse()
     enriched = warehouse.append_table("enriched_events", dimensions.ENRICHED_EVENT, "date")
-    await_all(dimensions.enrich_events(messages, warehouse, enriched, _new_run(spark)))
+    await_all(dimensions.enrich_events(messages, warehouse, enriched, _new_run(export)))
     return enriched.read()
 
 
 def stream_activity_report(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The activity report as a stream has built it up, batch by batch, from nothing."""
+    """The activity report as a stream has built it up from nothing, late events included."""
     export = Export(spark, export_dir)
     messages, warehouse = export.message_stream(), export.restore_warehouse()
-    await_all(dimensions.maintain_report(messages, warehouse, warehouse.activity, _new_run(spark)))
+    await_all(dimensions.maintain_report(messages, warehouse, warehouse.activity, _new_run(export)))
     return warehouse.activity.read().drop("run_no")
 
 
 def stream_user_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
     """The user table after a stream has merged the dropped files: each user's greatest record."""
     export = Export(spark, export_dir)
-    users = export.restore_users()
-    await_all(dimensions.merge_user_stream(export.replay_user_drops(), users, _new_run(spark)))
+    users, run = export.restore_users(), StreamRun(scratch_folder(spark, "checkpoint"))
+    await_all(dimensions.merge_user_stream(export.replay_user_drops(), users, run))
     return flatten_device(users.read())
 
 
 def stream_user_sessions(spark: SparkSession, export_dir: str) -> DataFrame:
     """The sessions that a stream has built, closed or still open."""
-    folder, run = scratch_folder(spark, "sessions"), _new_run(spark)
-    await_all(journeys.build_sessions(Export(spark, export_dir).replay_topic(), folder, run))
+    export = Export(spark, export_dir)
+    folder, run = scratch_folder(spark, "sessions"), _new_run(export)
+    await_all(journeys.build_sessions(export.replay_topic(), folder, run))
     return journeys.read_sessions(spark, folder, run)
 
 
 def stream_purchase_attribution(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each streamed purchase with its user's latest click in the thirty minutes before it."""
-    messages, run = Export(spark, export_dir).replay_topic(), _new_run(spark)
+    export = Export(spark, export_dir)
+    messages, run = export.replay_topic(), _new_run(export)
     attributions = empty_warehouse(spark).append_table("attributions", journeys.ATTRIBUTION)
     await_all(journeys.attribute_purchases(messages, attributions, run))
     return journeys.read_attributions(attributions, run)
@@ -132,30 +134,34 @@ def stream_purchase_attribution(spark: SparkSession, export_dir: str) -> DataFra
 
 def stream_window_counts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Events per type in ten-minute windows of event time."""
-    return _drained(monitors.WINDOW_COUNTS, Export(spark, export_dir).replay_topic())
+    export = Export(spark, export_dir)
+    return _drained(monitors.WINDOW_COUNTS, export.replay_topic(), export)
 
 
 def stream_burst_alerts(spark: SparkSession, export_dir: str) -> DataFrame:
     """The sliding five-minute windows in which a user sent fifteen events or more."""
-    return _drained(monitors.BURSTS, Export(spark, export_dir).replay_topic())
+    export = Export(spark, export_dir)
+    return _drained(monitors.BURSTS, export.replay_topic(), export)
 
 
 def stream_user_last_seen(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each user's latest event, latest login and number of events."""
-    return _drained(monitors.LAST_SEEN, Export(spark, export_dir).message_stream())
+    export = Export(spark, export_dir)
+    return _drained(monitors.LAST_SEEN, export.message_stream(), export)
 
 
 def stream_approx_active_users(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each date's number of events and an estimate of its active users."""
-    return _drained(monitors.DAILY_ACTIVES, Export(spark, export_dir).message_stream())
+    export = Export(spark, export_dir)
+    return _drained(monitors.DAILY_ACTIVES, export.message_stream(), export)
 
 
-def _drained(monitor: monitors.Monitor, messages: DataFrame) -> DataFrame:
-    spark = messages.sparkSession
-    path = scratch_folder(spark, "monitor")
-    await_all(monitor.start(messages, path, _new_run(spark)))
-    return monitor.read(spark, path)
+def _drained(monitor: monitors.Monitor, messages: DataFrame, export: Export) -> DataFrame:
+    path = scratch_folder(export.spark, "monitor")
+    await_all(monitor.start(messages, path, _new_run(export)))
+    return monitor.read(export.spark, path)
 
 
-def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark, "checkpoint"))
+def _new_run(export: Export) -> StreamRun:
+    checkpoint = scratch_folder(export.spark, "checkpoint")
+    return StreamRun(checkpoint, state_partitions=export.state_partitions())

@@ -32,7 +32,10 @@ LINES_PER_FILE = 250_000
 
 # Even a small topic is replayed in this many micro-batches, so that state is carried over.
 REPLAY_BATCHES = 2
+
+# At most this much of the stored topic goes into one replayed file, and into one part of state.
 REPLAY_FILE_MB = 256
+STATE_PARTITION_MB = 2_048
 
 
 class Export:
@@ -110,9 +113,7 @@ class Export:
     def replay_topic(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The messages as a stream in arrival order, cut into ``batches`` or more micro-batches."""
         folder = scratch_folder(self.spark, "topic")
-        batch_mb = max(1.0, Files(self.spark).size(self.path("event_messages")) / batches / 1e6)
-        busy_cores = min(math.ceil(batch_mb), self.spark.sparkContext.defaultParallelism)
-        files_per_batch = max(busy_cores, math.ceil(batch_mb / REPLAY_FILE_MB))
+        files_per_batch = self._topic_parts(REPLAY_FILE_MB, share=1 / batches)
         capture(self.messages(), folder, batches * files_per_batch)
         return folder_messages(self.spark, folder, min(files_per_batch, FILES_PER_BATCH))
 
@@ -122,9 +123,19 @@ class Export:
         share = math.ceil(len(read_user_files(self.spark, folder).files) / batches)
         return stream_user_files(self.spark, folder, files_per_batch=share)
 
+    def state_partitions(self) -> int:
+        """Into how many parts a stream of the whole topic should split its state."""
+        return self._topic_parts(STATE_PARTITION_MB)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def _topic_parts(self, most_mb: int, share: float = 1.0) -> int:
+        """Parts for a share of the topic: one per megabyte up to the cores, then by ``most_mb``."""
+        megabytes = share * Files(self.spark).size(self.path("event_messages")) / 1e6
+        busy_cores = min(math.ceil(megabytes), self.spark.sparkContext.defaultParallelism)
+        return max(1, busy_cores, math.ceil(megabytes / most_mb))
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 

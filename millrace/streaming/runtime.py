@@ -59,10 +59,14 @@ class StreamRun:
 
     With ``every`` it runs one micro-batch per interval until it is stopped. Without, it works
     through what has arrived and ends. Either way the next run resumes from ``checkpoint``.
+
+    State is split into ``state_partitions``, by default the session's shuffle partitions. Spark
+    neither adapts that number nor lets it change after the first run.
     """
 
     checkpoint: str
     every: timedelta | None = None
+    state_partitions: int | None = None
 
     def branch(self, name: str) -> "StreamRun":
         """The run of one of several queries that belong together."""
@@ -104,15 +108,21 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.every))
-        settings = dict(STATE_SETTINGS)
-        if mode == "update":
-            settings |= UPDATE_MODE_SETTINGS
-        if Files(spark).absolute(self.checkpoint).startswith("file:"):
-            settings |= LOCAL_DISK_SETTINGS
         writer = writer.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _STARTING, session_settings(spark, _unless_set(spark, settings)):
+        with _STARTING, session_settings(spark, self._settings(spark, mode)):
             return writer.start()
 
+    def _settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
+        defaults = dict(STATE_SETTINGS)
+        if mode == "update":
+            defaults |= UPDATE_MODE_SETTINGS
+        if Files(spark).absolute(self.checkpoint).startswith("file:"):
+            defaults |= LOCAL_DISK_SETTINGS
+        settings = {name: defaults[name] for name in defaults if not spark.conf.get(name, None)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until every query has ended. If one fails, stop the others and raise its error."""
@@ -123,7 +133,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
-    return {name: value for name, value in settings.items() if not spark.conf.get(name, None)}

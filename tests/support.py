@@ -121,7 +121,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage handles."""
-    sizes = Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*")))
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
