@@ -54,10 +54,18 @@ def utc_day(time: Column | str) -> Column:
 
 def utc_hour(time: Column | str) -> Column:
     """The start of the UTC hour that holds a timestamp."""
-    hour = timedelta(hours=1)
-    return F.timestamp_micros(time_slot(time, hour) * micros(hour))
+    return _slot_start(time, timedelta(hours=1))
+
+
+def utc_minute(time: Column | str) -> Column:
+    """The start of the minute that holds a timestamp."""
+    return _slot_start(time, timedelta(minutes=1))
 
 
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")
+
+
+def _slot_start(time: Column | str, width: timedelta) -> Column:
+    return F.timestamp_micros(time_slot(time, width) * micros(width))

@@ -28,7 +28,7 @@ PREDICTORS = ("week_before", "usual", "pooled")
 
 # Every way of sharing the weight among the predictors in quarters, plain repetition first.
 BLENDS = [
-    tuple(quarters / 4 for quarters in split)
+    [quarters / 4 for quarters in split]
     for split in itertools.product(range(4, -1, -1), repeat=len(PREDICTORS))
     if sum(split) == 4
 ]
@@ -48,9 +48,7 @@ def forecast_volumes(volumes: DataFrame, cutoff: date) -> Forecast:
     """Forecast a week from ``event_rows`` per ``country_name`` and ``date`` up to ``cutoff``."""
     cases = materialize(_cases(volumes, cutoff), "forecast-cases")
     is_held_out = F.col("weeks_back") == 0
-    errors = F.array(*(F.sum(F.abs(_blend(weights) - F.col("actual"))) for weights in BLENDS))
-    found = dict(cases.groupBy(is_held_out).agg(errors).collect())
-    backtest, held_out = (found.get(side, [0.0] * len(BLENDS)) for side in (False, True))
+    backtest, held_out = _errors(cases, is_held_out)
 
     best = backtest.index(min(backtest))
     rows = cases.filter(is_held_out).select(
@@ -58,7 +56,7 @@ def forecast_volumes(volumes: DataFrame, cutoff: date) -> Forecast:
         F.date_add(F.lit(cutoff), F.col("ahead")).alias("date"),
         F.col("actual").alias("actual_rows"),
         F.col("week_before").alias("week_before_rows"),
-        _blend(BLENDS[best]).alias("forecast_rows"),
+        _blend(F.lit(BLENDS[best])).alias("forecast_rows"),
     )
     forecast = Forecast(rows, dict(zip(PREDICTORS, BLENDS[best])), held_out[best], held_out[0])
     log.info(
@@ -106,5 +104,15 @@ def _cases(volumes: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _blend(weights: tuple[float, ...]) -> Column:
-    return sum(weight * F.col(predictor) for weight, predictor in zip(weights, PREDICTORS))
+def _errors(cases: DataFrame, is_held_out: Column) -> tuple[list[float], list[float]]:
+    """Each blend's summed absolute error in the history's last weeks, and in the held-out week."""
+    tried = cases.select("*", F.posexplode(F.lit(BLENDS)).alias("blend", "weights"))
+    error = F.sum(F.abs(_blend(F.col("weights")) - F.col("actual")))
+    errors = {side: [0.0] * len(BLENDS) for side in (False, True)}
+    for side, blend, total in tried.groupBy(is_held_out, "blend").agg(error).collect():
+        errors[side][blend] = total
+    return errors[False], errors[True]
+
+
+def _blend(weights: Column) -> Column:
+    return sum(weights[index] * F.col(predictor) for index, predictor in enumerate(PREDICTORS))

@@ -1,10 +1,12 @@
-"""Small steps that many jobs take on the way to a write."""
+"""Small ways of making, arranging and measuring DataFrames that many jobs share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Named aggregates that are worked out during a write, at no extra pass over the rows.
@@ -17,6 +19,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A job's own findings as a DataFrame. Going through Arrow starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def by_date(rows: DataFrame) -> DataFrame:
     """Arrange rows for a write by date: few files for a small date, many tasks for a large one."""
     return rows.hint("rebalance", "date")

@@ -6,12 +6,16 @@ cuts. ``block`` is any non-null expression that never decreases along the order,
 slot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import cached, materialize
+from millrace.operators.skew import hot_key_lanes
+from millrace.sources.scratch import cached, staged
+
+ROWS_PER_BLOCK = 100_000
 
 
 def with_previous(
@@ -51,15 +55,26 @@ def with_high_mark(
     )
 
 
-def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``block``: the number of an even stretch of the order, one per shuffle partition.
+@contextmanager
+def in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> Iterator[DataFrame]:
+    """Keep ``rows`` with a column ``block`` under which no burst of them ends up in one task.
 
-    Spark chooses the cuts in a pass of its own and differently each time, so the rows are cached
-    for that pass, and the result is stored to give every reader the same blocks.
+    That is the given expression, unless it crowds a block. Then the order is cut into even
+    stretches instead, and stored, because Spark would cut it differently for each reader.
     """
-    with cached(rows) as kept:
-        ranged = kept.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
-        return materialize(ranged, "blocks")
+    with cached(rows.withColumn("block", block)) as blocked:
+        if hot_key_lanes(blocked, [*keys, "block"], rows_per_block) is None:
+            yield blocked
+        else:
+            ranged = blocked.repartitionByRange(*keys, *order)
+            with staged(ranged.withColumn("block", F.spark_partition_id()), "blocks") as even:
+                yield even
 
 
 def _with_neighbour(

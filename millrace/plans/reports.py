@@ -13,6 +13,7 @@ from millrace.jobs.dispatch import run_job
 from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.report import backfill_report, refresh_late_dates, report_dates, write_report
 from millrace.jobs.users import load_users
+from millrace.operators.frames import few_rows
 from millrace.plans.defaults import PURGED_COUNTRY, REPORT_DATE
 from millrace.session import run_together
 from millrace.sources.export import Export, empty_warehouse
@@ -136,6 +137,5 @@ def job_entry_point(
         except InvalidJobError:
             status, table_rows = "rejected", None
         results.append((call_no, job_type, table_name, status, table_rows))
-    return spark.createDataFrame(
-        results, "call_no int, job_type string, table_name string, status string, table_rows long"
-    )
+    columns = "call_no int, job_type string, table_name string, status string, table_rows long"
+    return few_rows(spark, results, columns)

@@ -27,4 +27,5 @@ class Carry:
 
     def hand_on(self, rows: DataFrame) -> None:
         self._table.replace(rows)
-        self._table.trim()
+        for version in self._table.versions()[:-2]:
+            self._table.retire(version)

@@ -9,10 +9,10 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from millrace import schemas
 from millrace.functions.records import parse_messages
-from millrace.functions.times import interval, micros, micros_between, time_slot
-from millrace.operators.ordered import with_high_mark
+from millrace.functions.times import interval, micros, micros_between, utc_minute
+from millrace.operators.ordered import in_blocks, with_high_mark
+from millrace.operators.skew import salted_join
 from millrace.sources.growing import AppendTable
-from millrace.sources.scratch import cached
 from millrace.streaming.carry import Carry
 from millrace.streaming.runtime import Batch, StreamRun
 
@@ -30,7 +30,7 @@ LATE_EVENT = (
 )
 
 _PROGRESS = StructType().add("partition_no", LongType()).add("progress", TimestampType())
-_SORT_BLOCK = timedelta(minutes=1)
+_PARTITION, _ORDER_IN_PARTITION = ["partition_no"], ["broker_time", "offset_no"]
 
 
 def punctual_events(messages: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def capture_late_events(
     def capture(batch: Batch) -> None:
         if carry.is_done(batch):
             return
-        progress = carry.read()
-        with cached(batch.rows) as events:
+        progress, minute = carry.read(), utc_minute("broker_time")
+        with in_blocks(batch.rows, _PARTITION, _ORDER_IN_PARTITION, minute) as events:
             output.append(_late_events(events, progress, allowed_lag).hint("rebalance"), batch.name)
             times = events.select("partition_no", F.col("event_timestamp").alias("progress"))
             latest = F.max("progress").alias("progress")
@@ -71,10 +71,10 @@ def capture_late_events(
 
 
 def _late_events(events: DataFrame, progress: DataFrame, allowed_lag: timedelta) -> DataFrame:
-    block = time_slot("broker_time", _SORT_BLOCK)
+    block = F.col("block")
+    marked = with_high_mark(events, _PARTITION, _ORDER_IN_PARTITION, block, "event_timestamp")
     return (
-        with_high_mark(events, ["partition_no"], schemas.ARRIVAL_ORDER, block, "event_timestamp")
-        .join(progress, "partition_no", "left")
+        salted_join(marked, progress, _PARTITION, "left")
         .withColumn("high_mark", F.greatest("high_mark", "progress"))
         .filter(micros_between("event_timestamp", "high_mark") > micros(allowed_lag))
     )

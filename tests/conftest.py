@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     """A local session in a zone far from UTC, since no result may depend on the zone."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",

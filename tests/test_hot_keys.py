@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import floor_div
 from millrace.operators import skew
 from millrace.operators.asof import asof_join
-from millrace.operators.ordered import in_even_blocks, with_high_mark, with_next, with_previous
+from millrace.operators.ordered import in_blocks, with_high_mark, with_next, with_previous
 from millrace.operators.skew import salted_join
 from tests.support import assert_rows, at, frame, largest_task_share, physical_plan, rows_of
 
@@ -39,9 +39,11 @@ def test_a_salted_join_equals_the_plain_one(spark, as_if_large, monkeypatch, how
     assert_rows(salted, rows_of(rows.join(lookup, "key", how)))
 
 
-def test_a_salted_join_shares_out_one_key(spark, as_if_large, one_key):
+@pytest.mark.parametrize("layout", ["identical rows", "one input partition"])
+def test_a_salted_join_shares_out_one_key(spark, as_if_large, one_key, layout):
+    rows = one_key.select("key") if layout == "identical rows" else one_key.repartition(8, "key")
     lookup = frame(spark, [("hot", 1)], "key string, found int")
-    assert largest_task_share(salted_join(one_key, lookup, ["key"], "left", 100)) < 0.3
+    assert largest_task_share(salted_join(rows, lookup, ["key"], "left", 100)) < 0.3
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, request):
@@ -109,7 +111,10 @@ def test_ordered_operators_share_out_one_key(as_if_large, one_key):
     assert largest_task_share(with_high_mark(one_key, *along, "time")) < 0.3
 
 
-def test_even_blocks_follow_the_order(as_if_large, one_key):
-    blocks = [block for _, block in sorted(rows_of(in_even_blocks(one_key.select("id"), ["id"])))]
+@pytest.mark.parametrize(("rows_per_block", "block_count"), [(10_000, 2), (9_999, 8)])
+def test_crowded_blocks_are_cut_anew(as_if_large, one_key, rows_per_block, block_count):
+    halves = floor_div(F.col("id"), 10_000)
+    with in_blocks(one_key, ["key"], ["id"], halves, rows_per_block) as rows:
+        blocks = [block for _, block in sorted(rows_of(rows.select("id", "block")))]
     assert blocks == sorted(blocks)
-    assert len(set(blocks)) == 8
+    assert (len(blocks), len(set(blocks))) == (20_000, block_count)
