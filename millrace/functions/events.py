@@ -1,8 +1,27 @@
 """Conditions and aggregates that many jobs apply to events."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A date, or its ISO text. Dates found in the data are passed on as text, because broken clocks
+# give years that do not survive the trip between the JVM and Python.
+Day = date | str
+
+
+def dates_seen() -> Column:
+    """The distinct non-null dates of a group of events, as text."""
+    return F.collect_set("date").cast("array<string>")
+
+
+def is_on(days: Iterable[Day | None]) -> Column:
+    """Whether the event's date is one of ``days``, in which None stands for the null date."""
+    texts = {day and str(day) for day in days}
+    is_listed = F.col("date").isin(sorted(texts - {None}))
+    return is_listed | F.isnull("date") if None in texts else is_listed
+
 
 def is_type(event_type: str) -> Column:
     return F.col("event_type") == event_type

@@ -18,7 +18,9 @@ _TIME = "_parsed_time"
 # Passing options also stops Catalyst from narrowing the parsed schema to the selected fields,
 # which would hide a defect in any other field.
 PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
-CSV_OPTIONS = {**PERMISSIVE, "escape": '"'}
+
+# Even the permissive CSV parser fails on a line with more fields than ``maxColumns``.
+CSV_OPTIONS = {**PERMISSIVE, "escape": '"', "maxColumns": "1000000"}
 
 
 def wire_schema(declared: StructType) -> StructType:

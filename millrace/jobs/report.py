@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.analytics.activity import activity_with_countries_on, attach_countries, daily_counts
+from millrace.functions.events import Day, dates_seen, is_on
 from millrace.operators.frames import Measures, by_date
 from millrace.operators.merge import delete_where
 from millrace.sources.tables import Table
@@ -44,7 +45,7 @@ def backfill_report(warehouse: Warehouse, run_no: int = 1) -> ReportOutcome:
     return _replace_report(warehouse.activity, with_countries(warehouse, counts), run_no)
 
 
-def report_dates(warehouse: Warehouse, dates: Collection[date], run_no: int = 1) -> ReportOutcome:
+def report_dates(warehouse: Warehouse, dates: Collection[Day], run_no: int = 1) -> ReportOutcome:
     """Count the stored events of some dates and replace only those dates of the report."""
     counts = daily_counts(warehouse.events.read_dates(dates))
     return replace_dates(warehouse.activity, with_countries(warehouse, counts), dates, run_no)
@@ -53,7 +54,7 @@ def report_dates(warehouse: Warehouse, dates: Collection[date], run_no: int = 1)
 def refresh_late_dates(warehouse: Warehouse, late_events: DataFrame, run_no: int) -> ReportOutcome:
     """Report anew each date that has a late event, counting its stored and late events together."""
     late_events = late_events.dropna(subset="date")
-    dates = [row.date for row in late_events.select("date").distinct().collect()]
+    dates = late_events.agg(dates_seen()).first()[0]
     counts = daily_counts(warehouse.events.read_dates(dates).unionByName(late_events))
     return replace_dates(warehouse.activity, with_countries(warehouse, counts), dates, run_no)
 
@@ -64,15 +65,15 @@ def with_countries(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
 
 
 def replace_dates(
-    report: Table, activity: DataFrame, dates: Collection[date], run_no: int
+    report: Table, activity: DataFrame, dates: Collection[Day], run_no: int
 ) -> ReportOutcome:
     """Make ``activity``, the complete rows of ``dates``, the report's rows for those dates."""
-    measures = {**_row_counts(), "dates": F.collect_set("date")}
+    measures = {**_row_counts(), "dates": dates_seen()}
     measured = report.replace_partitions(_stamped(activity, run_no), measures)
     # Writing no rows for a date leaves its partition alone, so an emptied date needs a rewrite.
-    emptied = list(set(dates) - set(measured["dates"]))
+    emptied = set(map(str, dates)) - set(measured["dates"])
     if emptied and not report.read_dates(emptied).isEmpty():
-        report.rewrite(lambda rows: by_date(delete_where(rows, F.col("date").isin(emptied))))
+        report.rewrite(lambda rows: by_date(delete_where(rows, is_on(emptied))))
     return _reported(report, measured)
 
 

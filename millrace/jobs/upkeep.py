@@ -8,17 +8,19 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas
+from millrace.functions.events import is_on
 from millrace.functions.records import parse_messages
 from millrace.jobs.users import in_country
 from millrace.operators.frames import by_date
 from millrace.operators.latest import least_per_key
 from millrace.operators.merge import delete_where
-from millrace.operators.skew import LANE, lane_of_row, salted_join
+from millrace.operators.skew import is_small, salted_join
 from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable
 from millrace.sources.tables import Table, Version
@@ -57,19 +59,19 @@ def remove_repeated_events(store: Table) -> None:
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite each date into few files of at most ``rows_per_file`` rows, changing no row.
 
-    A date is shared among as many tasks as it needs files. Each task leaves at most one file
-    short, so a date never gets more than twice the files it needs.
+    A large date is not shuffled: its files are read by at most as many tasks as it needs files.
+    Each task leaves at most one file short, so a date never gets more than twice what it needs.
+    Only the dates that fit into one file are gathered by a shuffle.
     """
 
     def regrouped(rows: DataFrame) -> DataFrame:
-        day = F.coalesce(F.col("date").cast("string"), F.lit("none"))
-        files = F.ceil(F.count("*") / rows_per_file).alias("files")
-        large = dict(rows.groupBy(day).agg(files).filter(F.col("files") > 1).collect())
-        if not large:
-            return rows.repartition("date")
-        needs = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))
-        return rows.withColumn(LANE, lane_of_row(rows, needs[day])).repartition("date", LANE)
+        files = rows.groupBy("date").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+        needs = dict(files.filter("files > 1").select(files.date.cast("string"), "files").collect())
+        small = delete_where(rows, is_on(needs)).repartition("date")
+        large = (rows.filter(is_on([day])).coalesce(count) for day, count in needs.items())
+        return reduce(DataFrame.union, large, small)
 
+    table.lay_out()
     table.rewrite(regrouped, maxRecordsPerFile=rows_per_file)
 
 
@@ -85,7 +87,12 @@ def purge_country(warehouse: Warehouse, country_code: str) -> None:
     def others(rows: DataFrame) -> DataFrame:
         return salted_join(rows, purged, ["user_id"], "left_anti")
 
-    warehouse.events.rewrite(lambda events: by_date(others(events)))
+    def remaining_events(events: DataFrame) -> DataFrame:
+        # With few users to purge, nothing is shuffled and the events stay arranged by date.
+        return others(events) if is_small(purged) else by_date(others(events))
+
+    warehouse.events.lay_out()
+    warehouse.events.rewrite(remaining_events)
     warehouse.users.rewrite(lambda users: others(delete_where(users, in_country(country_code))))
 
 

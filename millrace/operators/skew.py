@@ -35,7 +35,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the lookup's copies")
-    if _is_small(lookup):
+    if is_small(lookup):
         return rows.join(lookup, list(keys), how)
     spread, copied = spread_over_lanes(rows, lookup, hot_key_lanes(rows, keys, rows_per_lane))
     return spread.join(copied, [*keys, LANE], how).drop(LANE)
@@ -49,7 +49,7 @@ def hot_key_lanes(
     This takes one pass over the key columns. The expression holds for any rows whose key columns
     have the same names and types.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return None
     fingerprint = F.xxhash64(*keys)
     counts = rows.groupBy(fingerprint).count().filter(F.col("count") > rows_per_lane)
@@ -68,12 +68,18 @@ def spread_over_lanes(
     if lanes is None:
         return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
     return (
-        rows.withColumn(LANE, lane_of_row(rows, lanes)),
+        rows.withColumn(LANE, _lane_of_row(rows, lanes)),
         partners.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )
 
 
-def lane_of_row(rows: DataFrame, lanes: Column) -> Column:
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _lane_of_row(rows: DataFrame, lanes: Column) -> Column:
     """A lane from 0 to ``lanes`` - 1, by a row's content and the input partition that holds it.
 
     The partition keeps identical rows as far apart as the tasks that read them.
@@ -81,9 +87,3 @@ def lane_of_row(rows: DataFrame, lanes: Column) -> Column:
     """
     scattered = F.xxhash64(F.spark_partition_id(), *rows.columns)
     return F.when(lanes > 1, F.pmod(scattered, lanes).cast("int")).otherwise(0)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -7,9 +7,10 @@ tests can compare the Spark jobs with an independent engine. Times come out as U
 
 def _readable_time(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return rf"""make_timestamp(epoch_us(try_cast(CASE
+    zone = r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
+    return f"""make_timestamp(epoch_us(try_cast(CASE
         WHEN regexp_full_match({text}, '{shape}') THEN {text} || 'Z'
-        WHEN regexp_full_match({text}, '{shape}(Z|[+-]\d\d:\d\d)') THEN {text}
+        WHEN regexp_full_match({text}, '{shape}{zone}') THEN {text}
     END AS TIMESTAMPTZ)))"""
 
 

@@ -9,7 +9,7 @@ from millrace import schemas
 from millrace.audits.store import date_counts
 from millrace.functions.records import flatten_device
 from millrace.plans.defaults import STREAM_STOP
-from millrace.sources.export import Export, empty_warehouse
+from millrace.sources.export import REPLAY_BATCHES, Export, empty_warehouse
 from millrace.sources.scratch import materialize, scratch_folder
 from millrace.sources.topic import folder_messages
 from millrace.streaming import clocks, dimensions, ingest, journeys, monitors
@@ -102,7 +102,7 @@ def stream_enriched_events(spark: SparkSession, export_dir: str) -> DataFrame:
 def stream_activity_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """The activity report as a stream has built it up from nothing, late events included."""
     export = Export(spark, export_dir)
-    messages, warehouse = export.message_stream(), export.restore_warehouse()
+    messages, warehouse = export.message_stream(REPLAY_BATCHES), export.restore_warehouse()
     await_all(dimensions.maintain_report(messages, warehouse, warehouse.activity, _new_run(export)))
     return warehouse.activity.read().drop("run_no")
 
@@ -147,7 +147,7 @@ def stream_burst_alerts(spark: SparkSession, export_dir: str) -> DataFrame:
 def stream_user_last_seen(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each user's latest event, latest login and number of events."""
     export = Export(spark, export_dir)
-    return _drained(monitors.LAST_SEEN, export.message_stream(), export)
+    return _drained(monitors.LAST_SEEN, export.message_stream(REPLAY_BATCHES), export)
 
 
 def stream_approx_active_users(spark: SparkSession, export_dir: str) -> DataFrame:

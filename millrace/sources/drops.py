@@ -79,7 +79,8 @@ def stream_user_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The parsed lines of a folder's ``.json`` files, as a stream that picks up new files."""
-    reader = spark.readStream.options(lineSep="\n", **_only(USER_FEED.suffix))
+    # By default Spark skips a new file that was last changed over a week before the newest one.
+    reader = spark.readStream.options(lineSep="\n", maxFileAge="36500d", **_only(USER_FEED.suffix))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return parse_user_lines(reader.text(folder).toDF("line"))

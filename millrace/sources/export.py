@@ -105,10 +105,17 @@ class Export:
         restore_files(self.country_lines(), folder, header=",".join(schemas.COUNTRY.names))
         return folder
 
-    def message_stream(self) -> DataFrame:
-        """The messages streamed from where they lie, for jobs that do not depend on their order."""
+    def message_stream(self, batches: int = 1) -> DataFrame:
+        """The messages in ``batches`` or more micro-batches, for jobs that take them in any order.
+
+        They are streamed from where they lie, unless that is in fewer files than ``batches``.
+        """
+        files_per_batch = len(self.messages().inputFiles()) // batches
+        if not files_per_batch:
+            return self.replay_topic(batches)
         # As a pattern, the path may name a single file as well as a folder.
-        return folder_messages(self.spark, self.path("{event_messages}"))
+        pattern = self.path("{event_messages}")
+        return folder_messages(self.spark, pattern, min(files_per_batch, FILES_PER_BATCH))
 
     def replay_topic(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The messages as a stream in arrival order, cut into ``batches`` or more micro-batches."""

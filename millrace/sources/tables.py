@@ -14,13 +14,13 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.events import Day, is_on
 from millrace.operators.frames import Measures, no_rows, observed
 from millrace.sources.files import OwnFiles
 
@@ -77,11 +77,11 @@ class Table:
         version = version or self.current()
         return self._scan([version.folder] if version else [], self.schema)
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+    def read_dates(self, dates: Iterable[Day]) -> DataFrame:
         """The rows of some dates of a table partitioned by date, listing no other date's files."""
         version = self.current()
         if version is None or version.is_adopted:
-            return self.read(version).filter(F.col("date").isin(list(dates)))
+            return self.read(version).filter(is_on(dates))
         folders = sorted(filter(self._files.exists, {f"{version.folder}/date={d}" for d in dates}))
         return self._scan(folders, self.schema, basePath=version.folder)
 

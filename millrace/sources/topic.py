@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.sources.files import Files
+from millrace.sources.files import OwnFiles
 
 DEFAULT_TOPIC = "events_topic"
 
@@ -59,14 +59,15 @@ def capture(messages: DataFrame, folder: str, file_count: int) -> None:
     Each file holds one stretch of the arrival order, and the files are dated in that order, so
     no micro-batch holds a message that arrived before one of an earlier batch.
     """
-    files = Files(messages.sparkSession)
-    incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
+    files = OwnFiles(messages.sparkSession)
+    incoming = files.claim(f"{folder}/_incoming-{uuid.uuid4().hex}")
     messages.repartitionByRange(file_count, *schemas.ARRIVAL_ORDER).write.parquet(incoming)
     stamp = 0
     for name in sorted(files.names(incoming), key=_part_number):
         stamp = max(stamp + 1, time.time_ns() // 1_000_000)
         files.set_modified(f"{incoming}/{name}", stamp)
         files.move(f"{incoming}/{name}", f"{folder}/{name}")
+    files.remove(incoming)
 
 
 def _kafka_options(spark: SparkSession, servers: str, topic: str) -> dict[str, str | int]:

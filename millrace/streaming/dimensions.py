@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 from millrace import schemas
 from millrace.analytics.activity import daily_counts
 from millrace.analytics.geography import home_countries
+from millrace.functions.events import dates_seen
 from millrace.functions.records import good_records, parse_messages
 from millrace.jobs.report import replace_dates, with_countries
 from millrace.operators.frames import by_date, no_rows
@@ -72,7 +73,7 @@ def maintain_report(
 
     def update(batch: Batch) -> None:
         counts = by_date(daily_counts(batch.rows))
-        dates = ledger.append(counts, batch.name, {"dates": F.collect_set("date")})["dates"]
+        dates = ledger.append(counts, batch.name, {"dates": dates_seen()})["dates"]
         if dates:
             totals = (F.sum(name).alias(name) for name in ("event_rows", "event_count"))
             filed = ledger.read_dates(dates).groupBy("user_id", "date").agg(*totals)

@@ -52,6 +52,8 @@ BROKEN_VALUES = [
     b'{"event_id": 5, "user_id": 7, "event_type": "view", "event_timestamp": "soon", "n": 1.5}',
     b'{"event_id": "zone", "event_timestamp": "2026-01-15T01:00:00+02:00", "x": {"user_id": "no"}}',
     b'{"event_id": "old", "user_id": "bo", "event_timestamp": "1969-12-31 23:59:59.5", "x": []}',
+    b'{"event_id": "zero", "user_id": "bo", "event_timestamp": "0001-01-01T00:00:00Z"}',
+    b'{"event_id": "nowhere", "event_timestamp": "2026-01-15T01:00:00+23:59"}',
 ]
 
 HEADER = "country_code,country_name"
@@ -68,6 +70,7 @@ COUNTRY_FILES = {
         ",Keyless",
         "FF",
         "GG,too,many",
+        "," * 30_000,
         '"HH,unclosed',
         'II,"open to the end',
         " JJ , padded ",
@@ -137,8 +140,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         arrival += timedelta(minutes=pick([0, 0, 0, 5]), days=6 * (number == 450))
         sent = arrival + timedelta(minutes=pick([0, 0, 0, -5, 5, -10, 10, -15, 15, -2880]))
         value = payload(event_id(), pick(USER_IDS), pick(TYPES), sent)
-        if number % 60 == 30:
-            value = BROKEN_VALUES[number // 60]
+        if number % 50 == 30:
+            value = BROKEN_VALUES[number // 50]
         for copy in range(15 if number % 100 == 0 else 1):
             offsets[partition] += copy > 0
             messages.append((partition, offsets[partition], arrival, value))

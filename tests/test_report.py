@@ -73,6 +73,17 @@ def test_late_events_redo_only_their_dates(spark, stocked):
     assert_rows(stocked.activity.read().filter("run_no = 2"), [("ann", "Aye", YESTERDAY, 1, 2)])
 
 
+def test_late_events_from_broken_clocks_are_reported_too(spark, stocked):
+    days = ["0000-12-31", "0001-01-01", "1582-10-10", "+10000-01-01"]
+    late = frame(spark, [event(day, "ann", "view", None) for day in days], schemas.EVENT)
+    late = late.withColumn("date", late.event_id.cast("date"))
+    stocked.events.append(late, "earlier")
+    refresh_late_dates(stocked, late, run_no=2)
+    assert_rows(
+        stocked.activity.read().selectExpr("string(date)", "event_count"), [(d, 2) for d in days]
+    )
+
+
 def test_a_date_that_has_lost_all_its_events_leaves_the_report(stocked):
     backfill_report(stocked)
     stocked.events.rewrite(lambda events: events.filter(events.date == TODAY))

@@ -1,5 +1,6 @@
 """Streams give the same result however they are batched, stopped and replayed."""
 
+import os
 import time
 from collections import defaultdict
 from datetime import timedelta
@@ -283,6 +284,27 @@ def test_user_files_may_land_in_any_order(spark, warehouse, run, tmp_path, order
     assert data_files(warehouse.users) == stored_files
 
 
+def test_a_user_file_that_was_written_long_ago_is_still_merged(spark, warehouse, run, tmp_path):
+    for user_id, age_days in (("new", 0), ("old", 30)):
+        file, written = tmp_path / f"in/{user_id}.json", time.time() - age_days * 86_400
+        drop_file(file, {"user_id": user_id})
+        os.utime(file, (written, written))
+        lines = stream_user_files(spark, str(file.parent))
+        await_all(dimensions.merge_user_stream(lines, warehouse.users, run))
+    assert_rows(warehouse.users.read().select("user_id"), [("new",), ("old",)])
+
+
+def test_an_exported_topic_of_many_files_is_streamed_from_where_it_lies(
+    spark, awkward_export, run, tmp_path
+):
+    export, messages = Export(spark, tmp_path), Export(spark, awkward_export).messages()
+    messages.repartition(6).write.parquet(export.path("event_messages"))
+    stream, batches = export.message_stream(batches=3).select("_metadata.file_path"), []
+    await_all(run.for_each_batch(stream, lambda batch: batches.append(rows_of(batch.rows))))
+    assert (len(batches), sum(map(len, batches))) == (3, messages.count())
+    assert all(export.path("event_messages") in file for batch in batches for (file,) in batch)
+
+
 def test_starting_a_stream_leaves_the_session_s_settings_alone(spark, warehouse, topic, run):
     topic.send(("a", "ann", "view", 0))
     await_all(ingest.ingest_events(topic.stream(), warehouse.events, run))

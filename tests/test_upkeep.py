@@ -64,7 +64,7 @@ def test_compaction_bounds_the_size_and_number_of_files(spark, warehouse, as_if_
 
 
 def test_a_purge_that_stopped_between_its_tables_is_completed_by_a_rerun(
-    spark, warehouse, monkeypatch
+    spark, warehouse, as_if_large, monkeypatch
 ):
     def lose_connection(*_):
         raise ConnectionError
