@@ -1,7 +1,6 @@
 """What the merge overwrites: the versions that users went through, and when each one held."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
 from millrace import schemas
 from millrace.functions.records import fill_country, flatten_device
-from millrace.functions.times import time_slot
+from millrace.functions.times import utc_minute
 from millrace.operators.asof import asof_join
 from millrace.operators.latest import greatest_per_key
 from millrace.operators.ordered import with_next, with_previous
@@ -78,6 +77,5 @@ def _one_per_instant(versions: DataFrame, state: Sequence[str]) -> DataFrame:
 
 
 def _along_time() -> dict[str, list[str] | Column]:
-    """Each user's versions in time order, cut into hours so that no task holds a whole user."""
-    hour = time_slot("created_at", timedelta(hours=1))
-    return {"keys": ["user_id"], "order": ["created_at"], "block": hour}
+    """Each user's versions in time order, cut into minutes so that no task holds a whole user."""
+    return {"keys": ["user_id"], "order": ["created_at"], "block": utc_minute("created_at")}

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.events import count_type, event_rows, is_type, time_if
-from millrace.functions.times import micros, micros_between, time_slot
+from millrace.functions.times import micros, micros_between, time_slot, utc_minute
 from millrace.operators.chains import reach_probabilities
 from millrace.operators.ordered import with_next
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import ROWS_PER_LANE, hot_key_lanes, salted_join
 
 # A longer silence than this ends a visit.
 SESSION_GAP = timedelta(minutes=30)
 
 _STEP_ORDER = ("event_timestamp", "event_type")
-_SORT_BLOCK = timedelta(minutes=10)
 
 
 def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -52,7 +51,7 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def daily_funnel(events: DataFrame) -> DataFrame:
+def daily_funnel(events: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """Per date, the users who log in, then view, then click, then purchase, at rising times.
 
     The funnel is closed from both ends, so no user's day is sorted: a user completes it if the
@@ -70,7 +69,7 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     )
     steps = events.filter(F.col("event_type").isin("login", "view", "click"))
     middles = (
-        salted_join(steps, ends, user_day, "inner")
+        salted_join(steps, ends, user_day, "inner", rows_per_lane)
         .groupBy(*user_day)
         .agg(
             F.min(F.when(is_type("view") & (time > F.col("first_login")), time)).alias("view"),
@@ -90,15 +89,15 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def type_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def type_transitions(
+    events: DataFrame, gap: timedelta = SESSION_GAP, rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
     """How many events of each type (``state``) are followed by each other type in their visit.
 
-    ``next_state`` is null for the last event of a visit. Identical events are counted before the
-    sort: all but one of them are followed by their own type.
+    ``next_state`` is null for the last event of a visit. Of identical events, all but one are
+    followed by their own type.
     """
-    steps = events.select("user_id", *_STEP_ORDER).dropna().groupBy("user_id", *_STEP_ORDER).count()
-    block = time_slot("event_timestamp", _SORT_BLOCK)
-    linked = with_next(steps, ["user_id"], _STEP_ORDER, block, take=_STEP_ORDER)
+    linked = _linked_steps(events.select("user_id", *_STEP_ORDER).dropna(), rows_per_lane)
     goes_on = micros_between("event_timestamp", "next.event_timestamp") <= micros(gap)
     next_states = F.array(F.when(goes_on, F.col("next.event_type")), "event_type")
     weights = F.array(F.lit(1), F.col("count") - 1)
@@ -115,3 +114,19 @@ def purchase_chances(events: DataFrame) -> DataFrame:
     """For each event type, the chance that a visit goes on from it to a purchase."""
     chances = reach_probabilities(type_transitions(events), target="purchase")
     return chances.withColumnsRenamed({"state": "event_type", "weight": "event_rows"})
+
+
+def _linked_steps(steps: DataFrame, rows_per_lane: int) -> DataFrame:
+    """Add each step's ``next`` one and the ``count`` of events that it stands for.
+
+    An ordinary user's steps are simply sorted. A hot user's identical steps are counted first,
+    and then sorted minute by minute.
+    """
+    in_order = Window.partitionBy("user_id").orderBy(*_STEP_ORDER)
+    links = {"count": F.lit(1), "next": F.lead(F.struct(*_STEP_ORDER)).over(in_order)}
+    lanes = hot_key_lanes(steps, ["user_id"], rows_per_lane)
+    if lanes is None:
+        return steps.withColumns(links)
+    counted = steps.filter(lanes > 1).groupBy(*steps.columns).count()
+    hot = with_next(counted, ["user_id"], _STEP_ORDER, utc_minute("event_timestamp"), _STEP_ORDER)
+    return steps.filter(lanes == 1).withColumns(links).unionByName(hot)

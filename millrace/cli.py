@@ -23,7 +23,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         outcome = run_job(build_session(), *job, JobOptions(**given))
     except InvalidJobError as error:
         parser.error(str(error))
-    if outcome is not None:
+    if isinstance(outcome, list):
+        print(*outcome, sep="\n")
+    elif outcome is not None:
         print(outcome)
     return int(isinstance(outcome, LoadOutcome) and outcome.status is LoadStatus.REFUSED)
 

@@ -41,7 +41,7 @@ def load_countries(
         table.discard(draft)
         outcome = replace(outcome, status=LoadStatus.REFUSED)
         log.warning(
-            "Refusing the countries load of %s, which renames %d stored rows more than once: %s",
+            "The files in %s would rename %d stored rows more than once, and were %s",
             input_folder,
             changes[AMBIGUOUS],
             outcome,
@@ -50,7 +50,7 @@ def load_countries(
 
     table.publish(draft)
     outcome = replace(outcome, inserted_rows=changes[INSERT], updated_rows=changes[UPDATE])
-    log.info("Loaded %d country files into %s: %s", len(delivery.files), table.path, outcome)
+    log.info("%d country files for %s were %s", len(delivery.files), table.path, outcome)
     if archive_folder:
         delivery.archive(f"{archive_folder}/version-{table.current().number:08d}")
     return outcome

@@ -20,3 +20,10 @@ class LoadOutcome:
     rejected_records: int = 0
     inserted_rows: int = 0
     updated_rows: int = 0
+
+    def __str__(self) -> str:
+        return (
+            f"{self.status}: {self.raw_records} records, {self.good_records} good, "
+            f"{self.rejected_records} rejected for a null key; "
+            f"{self.inserted_rows} rows inserted, {self.updated_rows} updated"
+        )

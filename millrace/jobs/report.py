@@ -30,6 +30,9 @@ class ReportOutcome:
     joined_rows: int
     output_rows: int
 
+    def __str__(self) -> str:
+        return f"{self.joined_rows} joined rows, {self.output_rows} report rows"
+
 
 def write_report(warehouse: Warehouse, report_date: date, run_no: int = 1) -> ReportOutcome:
     """Replace the report by one over all stored events, with countries on ``report_date`` only."""

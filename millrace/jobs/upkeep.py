@@ -104,6 +104,10 @@ class VersionFate:
     size_bytes: int
     fate: str
 
+    def __str__(self) -> str:
+        version = self.version
+        return f"version {version.number} {self.fate}: {self.size_bytes} bytes in {version.folder}"
+
 
 def expire_versions(table: Table, older_than: datetime, keep_last: int = 1) -> list[VersionFate]:
     """Expire the versions published before ``older_than``, sparing the table's last ``keep_last``.
@@ -121,6 +125,5 @@ def expire_versions(table: Table, older_than: datetime, keep_last: int = 1) -> l
         size, fate = files.size(version.folder), "kept"
         if version.published_at < older_than and version not in spared:
             fate = "freed" if table.retire(version) else "retired"
-            log.info("Version %d %s: %d bytes in %s", version.number, fate, size, version.folder)
         fates.append(VersionFate(version, size, fate))
     return fates

@@ -52,7 +52,7 @@ def load_users(
 
     load = prepare_user_load(table, delivery.records, purge_country, require_key)
     table.publish(load.draft)
-    log.info("Loaded %d user files into %s: %s", len(delivery.files), table.path, load.outcome)
+    log.info("%d user files for %s were %s", len(delivery.files), table.path, load.outcome)
     if archive_folder:
         delivery.archive(f"{archive_folder}/version-{table.current().number:08d}")
     return load.outcome

@@ -6,6 +6,7 @@ live warehouse.
 """
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from millrace.sources.drops import (
     read_user_files,
     stream_user_files,
 )
-from millrace.sources.files import Files
+from millrace.sources.files import Files, OwnFiles
 from millrace.sources.growing import KeyedTable
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.topic import FILES_PER_BATCH, capture, folder_messages
@@ -186,7 +187,8 @@ def restore_files(
         body = placed.filter(F.col("line_no") != 1)
         placed = body.unionByName(headers, allowMissingColumns=True)
 
-    written = scratch_folder(spark, "lines")
+    files = OwnFiles(spark)
+    written = files.claim(scratch_folder(spark, "lines"))
     (
         placed.repartition("drop_date", "file")
         .sortWithinPartitions("drop_date", "file", "line_no")
@@ -195,16 +197,13 @@ def restore_files(
         .options(maxRecordsPerFile=0, compression="none")
         .text(written)
     )
-    _name_files(Files(spark), written, folder)
+    parts = map(unquote, spark.read.text(written, recursiveFileLookup=True).inputFiles())
+    files.make_folder(folder)
+    files.move_all({part: f"{folder}/{_restored_name(part)}" for part in parts})
+    files.remove(written)
 
 
-def _name_files(files: Files, written: str, folder: str) -> None:
-    """Move each part file to the name that its partition folders spell out."""
-    targets = {}
-    for drop in files.names(written):
-        for file in files.names(f"{written}/{drop}"):
-            (part,) = files.names(f"{written}/{drop}/{file}")
-            name = f"{drop.removeprefix('drop_date=')}/{file.removeprefix('file=')}"
-            targets[f"{written}/{drop}/{file}/{part}"] = f"{folder}/{name}"
-    files.make_folder(folder)
-    files.move_all(targets)
+def _restored_name(part: str) -> str:
+    """The name that a part file's partition folders spell out."""
+    *_, drop, file, _ = part.split("/")
+    return f"{drop.removeprefix('drop_date=')}/{file.removeprefix('file=')}"

@@ -6,12 +6,23 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.analytics.journeys import daily_funnel, type_transitions
 from millrace.functions.times import floor_div
 from millrace.operators import skew
 from millrace.operators.asof import asof_join
 from millrace.operators.ordered import in_blocks, with_high_mark, with_next, with_previous
 from millrace.operators.skew import salted_join
-from tests.support import assert_rows, at, frame, largest_task_share, physical_plan, rows_of
+from millrace.plans.insights_sql import PURCHASE_FUNNEL, TYPE_SUCCESSORS
+from millrace.sources.export import Export
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    largest_task_share,
+    physical_plan,
+    rows_of,
+    sql_rows,
+)
 
 KEYS = ["hot"] * 6 + ["warm"] * 2 + ["a", "b", "", None, None]
 
@@ -118,3 +129,15 @@ def test_crowded_blocks_are_cut_anew(as_if_large, one_key, rows_per_block, block
         blocks = [block for _, block in sorted(rows_of(rows.select("id", "block")))]
     assert blocks == sorted(blocks)
     assert (len(blocks), len(set(blocks))) == (20_000, block_count)
+
+
+@pytest.mark.parametrize(
+    ("analysis", "rows_per_lane", "statement"),
+    [(type_transitions, 100, TYPE_SUCCESSORS), (daily_funnel, 10, PURCHASE_FUNNEL)],
+    ids=["transitions", "funnel"],
+)
+def test_splitting_hot_users_changes_no_analysis(
+    spark, as_if_large, awkward_export, analysis, rows_per_lane, statement
+):
+    result = analysis(Export(spark, awkward_export).events(), rows_per_lane=rows_per_lane)
+    assert_rows(result, sql_rows(awkward_export, statement))

@@ -1,5 +1,6 @@
 """Models learn from the history alone and hold up in a held-out week."""
 
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -55,6 +56,24 @@ def test_chances_hold_in_the_held_out_week(spark, data_dir, predict, scale, leas
     assert prediction.quality.area_under_roc == pytest.approx(area, abs=0.005)
 
 
+@pytest.mark.parametrize("predict", [predict_purchases, predict_churn])
+def test_habits_are_learned_among_odd_rows(spark, predict):
+    draw, events = random.Random(0), []
+    for user_no in range(300):
+        visits, buys = draw.choice([0.05, 0.6]), draw.choice([0.02, 0.7])
+        for days in range(-42, 1):
+            if draw.random() < visits:
+                kind = "purchase" if draw.random() < buys else "view"
+                events.append(event("e", str(user_no), kind, at(days=days)))
+    events += [event(None, "shared", "purchase", at(days=-15))] * (len(events) // 2)
+    events += [event("e", None, "view", at()), event("e", "undated", "view", None), (None,) * 5]
+    events += [event("e", "", None, at(days=-9_500)), event("e", "0", "view", at(days=3_650))]
+
+    quality = predict(frame(spark, events, schemas.EVENT), HISTORY_END).quality
+    assert quality.area_under_roc > 0.85
+    assert quality.mean_chance == pytest.approx(quality.actual_share, abs=0.05)
+
+
 @pytest.mark.parametrize("predict", [predict_purchases, predict_churn])
 def test_later_events_never_change_a_chance(spark, sample_export, predict):
     def chances(events):
