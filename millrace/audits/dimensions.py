@@ -27,22 +27,6 @@ def key_problems(rows: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that one version of a table has more or fewer ``copies`` of than the one before."""
-    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
-    balance = F.col("_balance")
-    return (
-        signed.groupBy(*after.columns)
-        .agg(F.sum("_sign").alias("_balance"))
-        .filter(balance != 0)
-        .select(
-            F.when(balance > 0, "added").otherwise("removed").alias("change"),
-            *after.columns,
-            F.abs(balance).alias("copies"),
-        )
-    )
-
-
 def country_conflicts(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The codes that a drop repeats, and whether its merge would abort, duplicate or do no harm."""
     repeated = summarize_offers(

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.records import good_records
@@ -32,10 +33,12 @@ def load_countries(
     raw, good = delivery.records.agg(F.count("*"), F.count_if(F.isnull("defect"))).first()
     outcome = LoadOutcome(LoadStatus.LOADED, raw_records=raw, good_records=good)
     incoming = good_records(delivery.records)
-    draft = table.draft(
-        lambda stored: upsert_changed(stored, incoming, "country_code", "country_name"),
-        {action: count_action(action) for action in (INSERT, UPDATE, AMBIGUOUS)},
-    )
+
+    def merged(stored: DataFrame) -> DataFrame:
+        # Without the rebalance, every load would leave this small table in one more file.
+        return upsert_changed(stored, incoming, "country_code", "country_name").hint("rebalance")
+
+    draft = table.draft(merged, {name: count_action(name) for name in (INSERT, UPDATE, AMBIGUOUS)})
     changes = draft.measured
     if changes[AMBIGUOUS]:
         table.discard(draft)

@@ -12,8 +12,9 @@ from millrace.jobs import report, upkeep
 from millrace.jobs.countries import load_countries
 from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.outcome import LoadOutcome
+from millrace.jobs.quarantine import quarantine_lines
 from millrace.jobs.users import load_users, repair_user_keys
-from millrace.sources.drops import stream_user_files
+from millrace.sources.drops import read_lines, stream_user_files
 from millrace.sources.export import write_export
 from millrace.streaming.consumers import CONSUMERS
 from millrace.streaming.dimensions import merge_user_stream
@@ -54,6 +55,12 @@ def _load_countries(warehouse: Warehouse, options: JobOptions) -> LoadOutcome:
     return load_countries(warehouse.countries, folder, archive_folder=archive)
 
 
+def _quarantine(warehouse: Warehouse, options: JobOptions) -> int:
+    folders = map(options.input_of, ("user", "countries"))
+    lines = (read_lines(warehouse.spark, folder) for folder in folders)
+    return quarantine_lines(warehouse, *lines).read().count()
+
+
 def _stream_users(warehouse: Warehouse, options: JobOptions) -> None:
     lines = stream_user_files(warehouse.spark, options.input_of("user"))
     await_all(merge_user_stream(lines, warehouse.users, options.stream_run(warehouse, "user")))
@@ -72,6 +79,10 @@ def _report_day(warehouse: Warehouse, options: JobOptions) -> report.ReportOutco
     return report.report_dates(warehouse, [options.required("day")], options.run_no)
 
 
+def _refresh_report(warehouse: Warehouse, options: JobOptions) -> report.ReportOutcome:
+    return report.refresh_stale_dates(warehouse, options.run_no)
+
+
 def _backfill_report(warehouse: Warehouse, options: JobOptions) -> report.ReportOutcome:
     return report.backfill_report(warehouse, options.run_no)
 
@@ -123,6 +134,7 @@ _FOR_ANY_TABLE = {
 JOBS = {
     ("batch", "user"): Job("Merge the dropped user files into their table.", _load_users),
     ("batch", "countries"): Job("Merge the dropped country files into theirs.", _load_countries),
+    ("quarantine", "drops"): Job("Store and count the pending corrupt lines.", _quarantine),
     ("streaming", "user"): Job("Merge user files as they land.", _stream_users),
     **{
         ("streaming", name): Job(consumer.purpose, partial(_consume, name))
@@ -130,6 +142,7 @@ JOBS = {
     },
     ("report", "activity"): Job("Report on all dates, with countries on --day.", _report),
     ("daily", "activity"): Job("Replace only --day of the report.", _report_day),
+    ("refresh", "activity"): Job("Redo the days whose events have changed.", _refresh_report),
     ("backfill", "activity"): Job("Report with countries on every day.", _backfill_report),
     ("backfill", "events"): Job("Add the topic's events that the store lacks.", _backfill_events),
     ("compact", "events"): Job("Merge the event store's small files.", _compact_events),

@@ -12,16 +12,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructType
 
 from millrace.analytics.activity import activity_with_countries_on, attach_countries, daily_counts
-from millrace.functions.events import Day, dates_seen, is_on
+from millrace.functions.events import Day, dates_seen, event_rows, is_on
 from millrace.operators.frames import Measures, by_date
-from millrace.operators.merge import delete_where
+from millrace.operators.merge import delete_where, row_changes
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Table
 from millrace.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_DATE_SIZE = StructType().add("date", DateType()).add("event_rows", LongType())
+
 
 @dataclass(frozen=True)
 class ReportOutcome:
@@ -55,13 +59,33 @@ def report_dates(warehouse: Warehouse, dates: Collection[Day], run_no: int = 1)
 
 
 def refresh_late_dates(warehouse: Warehouse, late_events: DataFrame, run_no: int) -> ReportOutcome:
-    """Report anew each date that has a late event, counting its stored and late events together."""
+    """Report anew each date that has a late event, counting its stored and late events together.
+
+    This is for events that are not in the store; ``refresh_stale_dates`` finds those that are.
+    """
     late_events = late_events.dropna(subset="date")
     dates = late_events.agg(dates_seen()).first()[0]
     counts = daily_counts(warehouse.events.read_dates(dates).unionByName(late_events))
     return replace_dates(warehouse.activity, with_countries(warehouse, counts), dates, run_no)
 
 
+def refresh_stale_dates(warehouse: Warehouse, run_no: int = 1) -> ReportOutcome:
+    """Report anew each date whose number of stored events has changed since this job last ran.
+
+    Counting a date's rows reads no column. The counts are taken before the report and published
+    after it, so neither a failure nor events that arrive meanwhile can leave a date behind.
+    """
+    sizes = warehouse.table("reported_sizes", _DATE_SIZE)
+    counted = warehouse.events.read().groupBy("date").agg(event_rows())
+    with staged(counted, "date-sizes") as current:
+        stale = row_changes(sizes.read(), current).agg(dates_seen()).first()[0]
+        if not stale:
+            return ReportOutcome(0, 0)
+        outcome = report_dates(warehouse, stale, run_no)
+        sizes.replace(current)
+    return outcome
+
+
 def with_countries(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     """Daily counts as report rows, by the warehouse's dimensions as they now stand."""
     return attach_countries(counts, warehouse.users.read(), warehouse.countries.read())

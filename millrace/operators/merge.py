@@ -95,6 +95,22 @@ def differing_offers(stored_value: Column) -> Column:
     return F.col("offer_count") - equal
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that one version of a table has more or fewer ``copies`` of than the one before."""
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    balance = F.col("_balance")
+    return (
+        signed.groupBy(*after.columns)
+        .agg(F.sum("_sign").alias("_balance"))
+        .filter(balance != 0)
+        .select(
+            F.when(balance > 0, "added").otherwise("removed").alias("change"),
+            *after.columns,
+            F.abs(balance).alias("copies"),
+        )
+    )
+
+
 def count_action(action: str) -> Column:
     """The number of merged rows with the given action."""
     return F.count_if(F.col("action") == action)

@@ -85,5 +85,5 @@ def _lane_of_row(rows: DataFrame, lanes: Column) -> Column:
     The partition keeps identical rows as far apart as the tasks that read them.
     Unlike a random or running number, both stay the same when a lost task is run again.
     """
-    scattered = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return F.when(lanes > 1, F.pmod(scattered, lanes).cast("int")).otherwise(0)
+    by_content = F.pmod(F.hash(*rows.columns), lanes)
+    return F.when(lanes > 1, (by_content + F.spark_partition_id()) % lanes).otherwise(0)

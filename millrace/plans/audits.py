@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import schemas
 from millrace.audits import dimensions, drops, shapes, store, topic
 from millrace.functions.records import flatten_device, parse_messages
+from millrace.jobs.quarantine import quarantine_lines
 from millrace.sources.drops import COUNTRY_FEED, USER_FEED
 from millrace.sources.export import Export, empty_warehouse
 
@@ -18,12 +19,8 @@ def ingest_quality_counts(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def corrupt_line_quarantine(spark: SparkSession, export_dir: str) -> DataFrame:
     """A stored quarantine of both drop folders' corrupt lines, with origin and reason."""
-    export = Export(spark, export_dir)
-    users = drops.corrupt_lines(USER_FEED, export.user_lines())
-    countries = drops.corrupt_lines(COUNTRY_FEED, export.country_lines())
-    quarantine = empty_warehouse(spark).table("quarantine", drops.QUARANTINE, "source")
-    quarantine.replace(users.union(countries).hint("rebalance", "source"))
-    return quarantine.read()
+    export, warehouse = Export(spark, export_dir), empty_warehouse(spark)
+    return quarantine_lines(warehouse, export.user_lines(), export.country_lines()).read()
 
 
 def user_json_schema_inference(spark: SparkSession, export_dir: str) -> DataFrame:

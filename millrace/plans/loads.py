@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.analytics.history import HISTORY, user_versions, validity_periods
-from millrace.audits.dimensions import row_changes
 from millrace.functions.records import flatten_device, good_records
 from millrace.jobs.countries import load_country_drops
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
@@ -15,6 +14,7 @@ from millrace.jobs.users import (
     prepare_user_load,
     repair_user_keys,
 )
+from millrace.operators.merge import row_changes
 from millrace.plans.defaults import PURGED_COUNTRY
 from millrace.sources.drops import read_country_files, read_user_files
 from millrace.sources.export import Export, empty_warehouse

@@ -11,7 +11,14 @@ from millrace.audits.store import report_balance
 from millrace.jobs.countries import load_country_drops
 from millrace.jobs.dispatch import run_job
 from millrace.jobs.options import InvalidJobError, JobOptions
-from millrace.jobs.report import backfill_report, refresh_late_dates, report_dates, write_report
+from millrace.jobs.report import (
+    backfill_report,
+    refresh_late_dates,
+    refresh_stale_dates,
+    report_dates,
+    write_report,
+)
+from millrace.jobs.upkeep import backfill_events
 from millrace.jobs.users import load_users
 from millrace.operators.frames import few_rows
 from millrace.plans.defaults import PURGED_COUNTRY, REPORT_DATE
@@ -76,6 +83,16 @@ def activity_report_late_refresh(
     return warehouse.activity.read()
 
 
+def activity_report_stale_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    """A full report (run 1), then only the dates redone that a backfill has changed (run 2)."""
+    export = Export(spark, export_dir)
+    warehouse = export.restore_warehouse(events_by_date=True)
+    refresh_stale_dates(warehouse, run_no=1)
+    backfill_events(warehouse.events, export.messages())
+    refresh_stale_dates(warehouse, run_no=2)
+    return warehouse.activity.read()
+
+
 def activity_report_balance(spark: SparkSession, export_dir: str) -> DataFrame:
     """By how many events a freshly built report exceeds the event store, date by date."""
     warehouse = Export(spark, export_dir).restore_warehouse()

@@ -2,6 +2,7 @@
 
 from millrace.plans.inputs_sql import EVENT_COLUMNS, INPUTS
 from millrace.plans.loads_sql import MERGED_COUNTRIES, MERGED_USERS
+from millrace.plans.upkeep_sql import MISSING_EVENTS
 
 USER_COUNTRY_LOOKUP = f"{INPUTS} SELECT * FROM pairs"
 
@@ -25,11 +26,8 @@ WHERE date IS NOT NULL
 GROUP BY ALL
 """
 
-ACTIVITY_REPORT_LATE_REFRESH = f"""{INPUTS},
-late AS (
-    SELECT {EVENT_COLUMNS} FROM topic_events
-    WHERE broker_time >= TIMESTAMP '2026-01-15' AND date < DATE '2026-01-15'
-),
+# Continues a WITH clause that defines the events that came ``late``.
+_REFRESHED_REPORT = """
 counted AS (
     SELECT user_id, country_name, date, count(event_id) AS event_count
     FROM (FROM stored_events UNION ALL FROM late) LEFT JOIN pairs USING (user_id)
@@ -39,6 +37,14 @@ counted AS (
 SELECT *, CASE WHEN date IN (SELECT date FROM late) THEN 2 ELSE 1 END AS run_no FROM counted
 """
 
+ACTIVITY_REPORT_LATE_REFRESH = f"""{INPUTS},
+late AS (
+    SELECT {EVENT_COLUMNS} FROM topic_events
+    WHERE broker_time >= TIMESTAMP '2026-01-15' AND date < DATE '2026-01-15'
+), {_REFRESHED_REPORT}"""
+
+ACTIVITY_REPORT_STALE_REFRESH = f"{INPUTS}, late AS ({MISSING_EVENTS}), {_REFRESHED_REPORT}"
+
 ACTIVITY_REPORT_BALANCE = f"""{INPUTS},
 stored AS (SELECT date, count(event_id) AS stored_events FROM events_data GROUP BY date),
 reported AS (

@@ -4,14 +4,14 @@ from millrace.plans.inputs_sql import EVENT_COLUMNS, INPUTS
 
 EVENTS_ROW_COUNT = "SELECT count(*) AS row_count FROM events_data"
 
-EVENTS_BACKFILL_MERGE = f"""{INPUTS}
-SELECT * FROM stored_events
-UNION ALL
+MISSING_EVENTS = f"""
 SELECT {EVENT_COLUMNS} FROM topic_events ANTI JOIN stored_events USING (event_id)
 WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY broker_time, partition_no, offset_no) = 1
 """
 
+EVENTS_BACKFILL_MERGE = f"{INPUTS} SELECT * FROM stored_events UNION ALL {MISSING_EVENTS}"
+
 EVENTS_DEDUP_REWRITE = f"""{INPUTS}
 SELECT * FROM stored_events
 QUALIFY event_id IS NULL OR row_number() OVER (

@@ -12,7 +12,7 @@ from millrace.functions.events import dates_seen
 from millrace.functions.records import good_records, parse_messages
 from millrace.jobs.report import replace_dates, with_countries
 from millrace.operators.frames import by_date, no_rows
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import is_small, salted_join
 from millrace.operators.users import one_row_per_user
 from millrace.sources.growing import AppendTable, KeyedTable
 from millrace.sources.scratch import cached
@@ -53,6 +53,10 @@ def enrich_events(
 
     def enrich(batch: Batch) -> None:
         homes = home_countries(warehouse.users.read(), warehouse.countries.read())
+        if is_small(homes):
+            output.append(batch.rows.join(homes, "user_id", "left"), batch.name)
+            return
+        # A join by user scatters each date over all tasks, so the dates are gathered again.
         with cached(batch.rows) as events:
             output.append(by_date(salted_join(events, homes, ["user_id"], "left")), batch.name)
 

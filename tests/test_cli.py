@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from millrace import cli, schemas
+from millrace.audits.drops import QUARANTINE
 from millrace.plans import cli as plans_cli
 from millrace.sources.export import Export
 from millrace.sources.topic import capture
@@ -55,6 +56,7 @@ def test_the_runbook_fills_a_warehouse_and_keeps_it_clean(millrace, warehouse, c
         "compact events",
         "expire events --day 2999-01-01",
         "backfill activity",
+        "refresh activity",
         f"daily activity --day {today} --run-no 7",
     ):
         assert millrace(command) == 0
@@ -81,6 +83,20 @@ def test_a_refused_load_fails_and_keeps_its_files(millrace, inputs, tmp_path):
     assert [file.name for file in (inputs / "countries").iterdir()] == ["clash.csv"]
 
 
+def test_corrupt_lines_are_quarantined_from_the_drop_folders(millrace, warehouse, inputs):
+    # The broken lines are made up.
+    drop_file(inputs / "user/2026-01-14/b.json", "{}", "{cut")
+    drop_file(inputs / "countries/2026-01-14/b.csv", "an,odd,header", "XX\r")
+    millrace("quarantine drops")
+    assert_rows(
+        warehouse.table("quarantine", QUARANTINE, "source").read(),
+        [
+            ("user", at().date(), "b.json", "{cut", "syntax"),
+            ("countries", at().date(), "b.csv", "XX", "field_count"),
+        ],
+    )
+
+
 def test_a_stream_goes_on_from_an_adopted_event_folder(spark, millrace, warehouse, tmp_path):
     earlier = frame(spark, [event("old", "ann", "view", at(days=-1))], schemas.EVENT)
     earlier.write.partitionBy("date").parquet(str(tmp_path / "earlier"))

@@ -1,7 +1,9 @@
 """Every plan with an exact result returns what its plain SQL statement returns in DuckDB."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -49,3 +51,8 @@ def test_plan_matches_its_statement(name, results, export_dir):
 
 def test_only_inexact_plans_lack_a_statement():
     assert {name for name in PLANS if statement(name) is None} == WITHOUT_STATEMENT
+
+
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/plans.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(PLANS)

@@ -8,6 +8,7 @@ from millrace.jobs.report import (
     ReportOutcome,
     backfill_report,
     refresh_late_dates,
+    refresh_stale_dates,
     report_dates,
     write_report,
 )
@@ -73,6 +74,21 @@ def test_late_events_redo_only_their_dates(spark, stocked):
     assert_rows(stocked.activity.read().filter("run_no = 2"), [("ann", "Aye", YESTERDAY, 1, 2)])
 
 
+def test_a_refresh_redoes_exactly_the_dates_that_changed(spark, stocked):
+    refresh_stale_dates(stocked, run_no=1)
+    today = files_of(stocked.activity, TODAY)
+    assert refresh_stale_dates(stocked, run_no=2) == ReportOutcome(0, 0)
+
+    late = frame(spark, [event("late", "ann", "view", at(days=-1))], schemas.EVENT)
+    stocked.events.append(late, "late")
+    refresh_stale_dates(stocked, run_no=3)
+    assert files_of(stocked.activity, TODAY) == today
+
+    stocked.events.rewrite(lambda events: events.filter(events.date == YESTERDAY))
+    refresh_stale_dates(stocked, run_no=4)
+    assert_rows(stocked.activity.read(), [("ann", "Aye", YESTERDAY, 1, 3)])
+
+
 def test_late_events_from_broken_clocks_are_reported_too(spark, stocked):
     days = ["0000-12-31", "0001-01-01", "1582-10-10", "+10000-01-01"]
     late = frame(spark, [event(day, "ann", "view", None) for day in days], schemas.EVENT)

@@ -151,6 +151,13 @@ def test_a_consumer_survives_a_crash_between_write_and_commit(
     assert_matches_sql(read(warehouse, run), awkward_export, statement)
 
 
+def test_events_are_enriched_from_a_user_table_too_large_to_broadcast(
+    spark, as_if_large, awkward_export
+):
+    enriched = streams.stream_enriched_events(spark, awkward_export)
+    assert_matches_sql(enriched, awkward_export, streams_sql.STREAM_ENRICHED_EVENTS)
+
+
 def test_a_batch_replayed_after_compaction_is_not_stored_twice(warehouse, topic, run):
     topic.send(("a", "ann", "view", 0))
     await_all(ingest.ingest_events(topic.stream(), warehouse.events, run))
