@@ -13,6 +13,7 @@ from millrace import schemas
 from millrace.analytics.geography import country_pairings
 from millrace.functions.events import count_type, event_rows
 from millrace.functions.times import week_start
+from millrace.operators.sizes import narrowed_to
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def attach_countries(counts: DataFrame, users: DataFrame, countries: DataFrame)
     whose size is given as ``joined_rows``.
     """
     pairings = F.coalesce("pairings", F.lit(1))
-    return counts.join(country_pairings(users, countries), "user_id", "left").select(
+    active_users = narrowed_to(users, counts, "user_id")
+    return counts.join(country_pairings(active_users, countries), "user_id", "left").select(
         "user_id",
         "country_name",
         "date",

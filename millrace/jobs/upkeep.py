@@ -20,7 +20,8 @@ from millrace.jobs.users import in_country
 from millrace.operators.frames import by_date
 from millrace.operators.latest import least_per_key
 from millrace.operators.merge import delete_where
-from millrace.operators.skew import is_small, salted_join
+from millrace.operators.sizes import is_small
+from millrace.operators.skew import salted_join
 from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable
 from millrace.sources.tables import Table, Version

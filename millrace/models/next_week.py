@@ -1,7 +1,7 @@
 """Predict what each user does in the week after a cutoff date: purchase, or fall silent.
 
 A model learns from earlier weeks: each user as they looked one and two weeks before the cutoff,
-and what they did in the week that followed. Events after the cutoff serve only to judge it.
+and what they did in the week that followed. Events after the cutoff serve only to test it.
 """
 
 import logging

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.functions.events import count_type
 from millrace.session import run_together
-from millrace.sources.scratch import cached, materialize
+from millrace.sources.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,11 @@ def segment_users(events: DataFrame, segments: int = 4) -> DataFrame:
     kmeans = partial(KMeans, k=segments, weightCol="count", predictionCol="segment", maxIter=100)
     # The default solver fails on fewer mixes than segments.
     starts = [kmeans(initMode=mode, seed=seed, solver="row") for seed, mode in enumerate(STARTS)]
-    with cached(vectors.transform(users.groupBy(*SHARES).count())) as mixes:
-        if mixes.count() == 0:
+    with staged(users.groupBy(*SHARES).count(), "mixes") as mixes:
+        if mixes.isEmpty():
             return users.withColumn("segment", F.lit(0))
-        fits = run_together(events.sparkSession, *(partial(start.fit, mixes) for start in starts))
+        points = vectors.transform(mixes)
+        fits = run_together(events.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     log.info("Segment means by %s: %s", SHARES, [mean.tolist() for mean in best.clusterCenters()])
     return best.transform(vectors.transform(users)).drop("features")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.sizes import narrowed_to
 from millrace.operators.skew import salted_join
 
 KEEP, UPDATE, INSERT, AMBIGUOUS = "keep", "update", "insert", "ambiguous"
@@ -119,6 +120,7 @@ def count_action(action: str) -> Column:
 def _with_inserts(
     revised: DataFrame, stored: DataFrame, incoming: DataFrame, key: str
 ) -> DataFrame:
-    new = incoming.select(*stored.columns).join(stored.select(key).distinct(), key, "left_anti")
+    known = narrowed_to(stored.select(key), incoming, key).distinct()
+    new = incoming.select(*stored.columns).join(known, key, "left_anti")
     merged = revised.unionByName(new.withColumn("action", F.lit(INSERT)))
     return merged.select(*stored.columns, "action")

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.sizes import is_small
+
 LANE = "_lane"
 
 # A key with more rows than this is spread over lanes of about this size, up to MAX_LANES.
@@ -73,12 +75,6 @@ def spread_over_lanes(
     )
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _lane_of_row(rows: DataFrame, lanes: Column) -> Column:
     """A lane from 0 to ``lanes`` - 1, by a row's content and the input partition that holds it.
 

@@ -197,7 +197,7 @@ LEFT JOIN purchases USING (user_id, date)
 GROUP BY date
 """
 
-# The statements below give the exact figures that estimates and models are judged against.
+# The statements below give the exact figures that estimates and models are tested against.
 
 TYPE_SUCCESSORS = """
 SELECT event_type, successor, count(*) AS n

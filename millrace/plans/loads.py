@@ -123,6 +123,6 @@ def user_version_history(spark: SparkSession, export_dir: str) -> DataFrame:
 def countries_dimension_load(spark: SparkSession, export_dir: str) -> DataFrame:
     """The countries table after one load per drop, oldest first; ambiguous drops are refused."""
     export = Export(spark, export_dir)
-    countries = export.restore_warehouse().countries
+    countries = export.restore_warehouse("countries").countries
     load_country_drops(countries, export.restore_country_drops())
     return countries.read()

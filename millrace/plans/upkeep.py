@@ -20,21 +20,21 @@ _LEAST_BATCHES = 100
 
 def events_row_count(spark: SparkSession, export_dir: str) -> DataFrame:
     """The number of rows in the event store's date partitions, the null date's included."""
-    warehouse = Export(spark, export_dir).restore_warehouse(events_by_date=True)
+    warehouse = Export(spark, export_dir).restore_warehouse("events", events_by_date=True)
     return row_count(warehouse.events.read())
 
 
 def events_backfill_merge(spark: SparkSession, export_dir: str) -> DataFrame:
     """The event store after adding the events of the retained topic that it did not hold."""
     export = Export(spark, export_dir)
-    store = export.restore_warehouse(events_by_date=True).events
+    store = export.restore_warehouse("events", events_by_date=True).events
     backfill_events(store, export.messages())
     return store.read()
 
 
 def events_dedup_rewrite(spark: SparkSession, export_dir: str) -> DataFrame:
     """The event store after keeping only the earliest row of each event id."""
-    store = Export(spark, export_dir).restore_warehouse().events
+    store = Export(spark, export_dir).restore_warehouse("events").events
     remove_repeated_events(store)
     return store.read()
 
@@ -55,6 +55,6 @@ def country_purge_cascade(
     spark: SparkSession, export_dir: str, country_code: str = PURGED_COUNTRY
 ) -> DataFrame:
     """The event store after deleting one country's users and all their events."""
-    warehouse = Export(spark, export_dir).restore_warehouse(events_by_date=True)
+    warehouse = Export(spark, export_dir).restore_warehouse("user", "events", events_by_date=True)
     purge_country(warehouse, country_code)
     return warehouse.events.read()

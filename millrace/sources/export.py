@@ -28,6 +28,9 @@ from millrace.sources.scratch import scratch_folder
 from millrace.sources.topic import FILES_PER_BATCH, capture, folder_messages
 from millrace.warehouse import Warehouse
 
+# The warehouse's tables that an export holds, and the name that each has there.
+STORED_TABLES = {"user": "user_table", "countries": "countries_table", "events": "events_data"}
+
 # A longer dropped file is restored as several files, so that no task writes a huge one alone.
 LINES_PER_FILE = 250_000
 
@@ -75,24 +78,21 @@ class Export:
         records = good_records(COUNTRY_FEED.records(self.country_lines()))
         return records.select("drop_date", *schemas.COUNTRY.names)
 
-    def restore_warehouse(self, events_by_date: bool = False) -> Warehouse:
-        """A new warehouse whose tables start as the exported ones.
+    def restore_warehouse(self, *tables: str, events_by_date: bool = False) -> Warehouse:
+        """A new warehouse in which the named tables, by default all, start as the exported ones.
 
         Nothing is copied, unless ``events_by_date`` asks for the event store's real layout.
         """
         warehouse = empty_warehouse(self.spark)
-        warehouse.users.adopt(self.path("user_table"))
-        warehouse.countries.adopt(self.path("countries_table"))
-        warehouse.events.adopt(self.path("events_data"))
+        for name in tables or STORED_TABLES:
+            warehouse.core[name].adopt(self.path(STORED_TABLES[name]))
         if events_by_date:
             warehouse.events.lay_out()
         return warehouse
 
     def restore_users(self) -> KeyedTable:
         """A new user table that starts as the exported one, without a copy."""
-        users = empty_warehouse(self.spark).users
-        users.adopt(self.path("user_table"))
-        return users
+        return self.restore_warehouse("user").users
 
     def restore_user_drops(self, folder: str | None = None) -> str:
         """Write the user files below a new folder, one subfolder per drop date; returns it."""
@@ -154,9 +154,7 @@ def write_export(
     """Export a live warehouse, its ``user`` and ``countries`` drop folders and its topic."""
     spark, export = warehouse.spark, Export(warehouse.spark, folder)
     tables = {
-        "user_table": warehouse.users.read(),
-        "countries_table": warehouse.countries.read(),
-        "events_data": warehouse.events.read(),
+        **{exported: warehouse.core[name].read() for name, exported in STORED_TABLES.items()},
         "user_json_lines": read_lines(spark, f"{input_folder}/user"),
         "country_csv_lines": read_lines(spark, f"{input_folder}/countries"),
         "event_messages": messages,

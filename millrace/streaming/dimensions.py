@@ -12,7 +12,8 @@ from millrace.functions.events import dates_seen
 from millrace.functions.records import good_records, parse_messages
 from millrace.jobs.report import replace_dates, with_countries
 from millrace.operators.frames import by_date, no_rows
-from millrace.operators.skew import is_small, salted_join
+from millrace.operators.sizes import is_small, narrowed_to
+from millrace.operators.skew import salted_join
 from millrace.operators.users import one_row_per_user
 from millrace.sources.growing import AppendTable, KeyedTable
 from millrace.sources.scratch import cached
@@ -52,12 +53,16 @@ def enrich_events(
     """Append each message's event with its user's home country, as the dimensions then stand."""
 
     def enrich(batch: Batch) -> None:
-        homes = home_countries(warehouse.users.read(), warehouse.countries.read())
+        users, countries = warehouse.users.read(), warehouse.countries.read()
+        homes = home_countries(users, countries)
         if is_small(homes):
             output.append(batch.rows.join(homes, "user_id", "left"), batch.name)
             return
-        # A join by user scatters each date over all tasks, so the dates are gathered again.
         with cached(batch.rows) as events:
+            # Filling the cache tells Spark the batch's real size.
+            events.count()
+            homes = home_countries(narrowed_to(users, events, "user_id"), countries)
+            # A join by user scatters each date over all tasks, so the dates are gathered again.
             output.append(by_date(salted_join(events, homes, ["user_id"], "left")), batch.name)
 
     events = parse_messages(messages).select(*schemas.POSITION, *schemas.EVENT.names)

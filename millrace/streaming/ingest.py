@@ -102,8 +102,8 @@ def ingest_validated(
             store.append(rows.filter(F.isnull("reason")), batch.name)
             dead_letters.append(rows.dropna(subset="reason"), batch.name)
 
-    judged = parse_messages(messages).withColumn("reason", _rejection())
-    slim = judged.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+    checked = parse_messages(messages).withColumn("reason", _rejection())
+    slim = checked.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
     return run.for_each_batch(slim, route)
 
 

@@ -1,14 +1,19 @@
-"""What Spark would do with the read-only plans if every table were large."""
+"""What Spark would do with the jobs if their tables were large."""
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.analytics.activity import activity_with_countries_on
+from millrace.analytics.activity import activity_with_countries_on, attach_countries, daily_counts
+from millrace.operators.merge import upsert
+from millrace.operators.users import is_newer
 from millrace.plans import audits, insights
 from millrace.plans.defaults import REPORT_DATE
+from millrace.session import session_settings
 from millrace.sources.export import Export
-from tests.support import physical_plan
+from millrace.sources.scratch import materialize
+from tests.support import assert_rows, physical_plan, rows_of
 
 # The columns of the event store that each plan needs.
 EVENT_COLUMNS = {
@@ -48,3 +53,21 @@ def test_the_report_joins_only_the_report_date_s_partition(spark, awkward_export
     tables = (table.read() for table in (warehouse.events, warehouse.users, warehouse.countries))
     text = physical_plan(activity_with_countries_on(*tables, REPORT_DATE))
     assert re.search(rf"PartitionFilters: \[\(date#\d+ <=> {REPORT_DATE}\)\]", text)
+
+
+@pytest.mark.parametrize("job", ["merge", "report"])
+def test_a_few_users_are_picked_from_a_large_table_as_it_is_scanned(spark, data_dir, job):
+    export, is_picked = Export(spark, data_dir / "sf0.1"), F.col("user_id").endswith("77")
+    records = export.user_records().filter(is_picked).dropDuplicates(["user_id"])
+    counts = daily_counts(export.events().filter(is_picked | F.isnull("user_id")))
+    records, counts = materialize(records, "records"), materialize(counts, "counts")
+
+    def result():
+        if job == "merge":
+            return upsert(export.users(), records, "user_id", is_newer)
+        return attach_countries(counts, export.users(), export.countries())
+
+    expected = rows_of(result())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "BroadcastHashJoin LeftSemi" in physical_plan(result())
+        assert_rows(result(), expected)
