@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Keeps the history of a long test run from filling the heap.
             "spark.sql.ui.retainedExecutions": "10",
+            # The same plans run on several exports, so their compiled code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "4000",
         }
     )
     session.sparkContext.setLogLevel("OFF")

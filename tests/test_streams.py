@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from millrace.plans import streams, streams_sql
 from millrace.session import session_settings
 from millrace.sources.drops import stream_user_files
 from millrace.sources.export import Export
-from millrace.sources.topic import as_messages, capture, folder_messages
+from millrace.sources.topic import capture, folder_messages, kafka_messages
 from millrace.streaming import clocks, dimensions, ingest, journeys, monitors
 from millrace.streaming.consumers import CONSUMERS
 from millrace.streaming.runtime import STATE_SETTINGS, StreamRun, await_all
@@ -318,8 +319,15 @@ def test_starting_a_stream_leaves_the_session_s_settings_alone(spark, warehouse,
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
-def test_kafka_records_become_messages(spark):
+def test_kafka_is_asked_for_the_whole_topic_and_its_records_become_messages(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    messages = as_messages(frame(spark, [(None, b"{}", 3, 2**40, at())], columns))
+    session = Mock()
+    connector = session.readStream.option.return_value.load
+    connector.return_value = frame(spark, [(None, b"{}", 3, 2**40, at())], columns)
+
+    messages = kafka_messages(session, "broker:9092", "clicks")
+
+    asked = {"format": "kafka", "subscribe": "clicks", "startingOffsets": "earliest"}
+    assert asked.items() <= connector.call_args.kwargs.items()
     assert messages.schema == schemas.MESSAGE
     assert_rows(messages, [(3, 2**40, at(), b"{}")])
