@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_if_any(rows: DataFrame, purpose: str) -> DataFrame | None:
+    """Like ``materialize``, but if there are no rows, no files stay and the result is None."""
+    files = OwnFiles(rows.sparkSession)
+    folder = files.claim(scratch_folder(rows.sparkSession, purpose))
+    stored = _stored(rows, folder)
+    if not stored.isEmpty():
+        return stored
+    files.remove(folder)
+    return None
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files are removed at the end of the block."""
@@ -34,6 +46,13 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         files.remove(folder)
 
 
+@contextmanager
+def staging(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages each step of a loop; all steps are removed at the end of the block."""
+    with ExitStack() as steps:
+        yield lambda rows: steps.enter_context(staged(rows, purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block, with their lineage so that lost parts are redone."""
@@ -55,5 +74,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder when all of Spark runs in one process."""
+    return tempfile.mkdtemp(prefix="millrace-")
