@@ -9,7 +9,7 @@ from millrace.functions.events import count_type, event_rows, is_type, time_if
 from millrace.functions.times import micros, micros_between, time_slot, utc_minute
 from millrace.operators.chains import reach_probabilities
 from millrace.operators.ordered import with_next
-from millrace.operators.skew import ROWS_PER_LANE, hot_key_lanes, salted_join
+from millrace.operators.skew import LANES, ROWS_PER_LANE, hot_keys, salted_join
 
 # A longer silence than this ends a visit.
 SESSION_GAP = timedelta(minutes=30)
@@ -124,9 +124,10 @@ def _linked_steps(steps: DataFrame, rows_per_lane: int) -> DataFrame:
     """
     in_order = Window.partitionBy("user_id").orderBy(*_STEP_ORDER)
     links = {"count": F.lit(1), "next": F.lead(F.struct(*_STEP_ORDER)).over(in_order)}
-    lanes = hot_key_lanes(steps, ["user_id"], rows_per_lane)
-    if lanes is None:
+    hot_users = hot_keys(steps, ["user_id"], rows_per_lane)
+    if hot_users is None:
         return steps.withColumns(links)
-    counted = steps.filter(lanes > 1).groupBy(*steps.columns).count()
+    marked, is_hot = hot_users.with_lanes(steps), F.col(LANES) > 1
+    counted = marked.filter(is_hot).groupBy(*steps.columns).count()
     hot = with_next(counted, ["user_id"], _STEP_ORDER, utc_minute("event_timestamp"), _STEP_ORDER)
-    return steps.filter(lanes == 1).withColumns(links).unionByName(hot)
+    return marked.filter(~is_hot).drop(LANES).withColumns(links).unionByName(hot)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import time_slot
-from millrace.operators.skew import LANE, hot_key_lanes, spread_over_lanes
+from millrace.operators.skew import LANE, LANES, hot_keys, spread_over_lanes
 
 SLOT = timedelta(minutes=1)
 
@@ -41,12 +41,12 @@ def asof_join(
         key, F.col(version_time).alias(row_time), F.struct(version_time, *values).alias("_version")
     )
     probes, group = rows, [key]
-    lanes = hot_key_lanes(rows.select(key).union(changes.select(key)), [key], rows_per_lane)
-    if lanes is not None:
-        is_hot = lanes > 1
-        probes, changes = _in_slots(rows, changes, key, is_hot, time_slot(row_time, slot))
-        slot_lanes = hot_key_lanes(probes.filter(is_hot), [key, "_slot"], rows_per_lane)
-        probes, changes = spread_over_lanes(probes, changes, slot_lanes)
+    hot = hot_keys(rows.select(key).union(changes.select(key)), [key], rows_per_lane)
+    if hot is not None:
+        is_hot, sides = F.col(LANES) > 1, map(hot.with_lanes, (rows, changes))
+        probes, changes = _in_slots(*sides, key, is_hot, time_slot(row_time, slot))
+        hot_slots = hot_keys(probes.filter(is_hot), [key, "_slot"], rows_per_lane)
+        probes, changes = spread_over_lanes(probes.drop(LANES), changes.drop(LANES), hot_slots)
         group = [key, "_slot", LANE]
 
     in_force = F.max("_version").over(

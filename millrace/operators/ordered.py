@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import hot_key_lanes
+from millrace.operators.skew import hot_keys
 from millrace.sources.scratch import cached, staged
 
 ROWS_PER_BLOCK = 100_000
@@ -69,7 +69,7 @@ def in_blocks(
     stretches instead, and stored, because Spark would cut it differently for each reader.
     """
     with cached(rows.withColumn("block", block)) as blocked:
-        if hot_key_lanes(blocked, [*keys, "block"], rows_per_block) is None:
+        if hot_keys(blocked, [*keys, "block"], rows_per_block) is None:
             yield blocked
         else:
             ranged = blocked.repartitionByRange(*keys, *order)

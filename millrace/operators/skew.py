@@ -5,23 +5,32 @@ row of the large side. Adaptive execution cannot be relied on there: it does not
 join whose other side comes straight from an aggregation, and it never splits a window.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.sizes import is_small
+from millrace.sources.scratch import materialize_if_any
 
-LANE = "_lane"
+LANE, LANES = "_lane", "_lanes"
 
-# A key with more rows than this is spread over lanes of about this size, up to MAX_LANES.
+# A key with more rows than this is spread over lanes of about this size.
 ROWS_PER_LANE = 50_000
-MAX_LANES = 20_000
 
-# Only the hottest keys are spread. Any other key holds under a thousandth of the rows and is
-# joined in the ordinary way.
-MAX_HOT_KEYS = 1_000
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The number of lanes that each hot key needs, by the key's hash."""
+
+    keys: Sequence[str]
+    lanes: DataFrame
+
+    def with_lanes(self, rows: DataFrame) -> DataFrame:
+        """Add ``LANES``, which is 1 for other keys, to any rows with the same key columns."""
+        joined = rows.join(self.lanes, F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+        return joined.drop("_hot_key").withColumn(LANES, F.coalesce(LANES, F.lit(1)))
 
 
 def salted_join(
@@ -39,47 +48,33 @@ def salted_join(
         raise ValueError(f"a {how} join would return the lookup's copies")
     if is_small(lookup):
         return rows.join(lookup, list(keys), how)
-    spread, copied = spread_over_lanes(rows, lookup, hot_key_lanes(rows, keys, rows_per_lane))
+    spread, copied = spread_over_lanes(rows, lookup, hot_keys(rows, keys, rows_per_lane))
     return spread.join(copied, [*keys, LANE], how).drop(LANE)
 
 
-def hot_key_lanes(
+def hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
-) -> Column | None:
-    """An expression for the number of lanes that a key needs, or None if no key is hot.
-
-    This takes one pass over the key columns. The expression holds for any rows whose key columns
-    have the same names and types.
-    """
-    if is_small(rows):
-        return None
-    fingerprint = F.xxhash64(*keys)
-    counts = rows.groupBy(fingerprint).count().filter(F.col("count") > rows_per_lane)
-    hottest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    if not hottest:
-        return None
-    needs = [min(math.ceil(count / rows_per_lane), MAX_LANES) for count in hottest.values()]
-    by_key = F.map_from_arrays(F.lit(list(hottest)), F.lit(needs))
-    return F.when(fingerprint.isin(list(hottest)), by_key[fingerprint]).otherwise(1)
+) -> HotKeys | None:
+    """All keys with more than ``rows_per_lane`` rows, or None; one pass over the keys."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
+    needed = F.ceil(F.col("count") / rows_per_lane).cast("int").alias(LANES)
+    hot = counts.filter(F.col("count") > rows_per_lane).select("_hot_key", needed)
+    lanes = materialize_if_any(hot, "hot-keys")
+    return None if lanes is None else HotKeys(keys, lanes)
 
 
 def spread_over_lanes(
-    rows: DataFrame, partners: DataFrame, lanes: Column | None
+    rows: DataFrame, partners: DataFrame, hot: HotKeys | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each of ``rows`` one ``LANE`` of its key, and copy ``partners`` to all of theirs."""
-    if lanes is None:
-        return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
-    return (
-        rows.withColumn(LANE, _lane_of_row(rows, lanes)),
-        partners.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
-    )
-
+    """Give each of ``rows`` one ``LANE`` of its key, and copy ``partners`` to all of theirs.
 
-def _lane_of_row(rows: DataFrame, lanes: Column) -> Column:
-    """A lane from 0 to ``lanes`` - 1, by a row's content and the input partition that holds it.
-
-    The partition keeps identical rows as far apart as the tasks that read them.
-    Unlike a random or running number, both stay the same when a lost task is run again.
+    A row's lane follows from its content and the input partition that holds it, which keeps
+    identical rows as far apart as the tasks that read them. Unlike a random or running number,
+    both stay the same when a lost task is run again.
     """
-    by_content = F.pmod(F.hash(*rows.columns), lanes)
-    return F.when(lanes > 1, (by_content + F.spark_partition_id()) % lanes).otherwise(0)
+    if hot is None:
+        return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
+    seeded = rows.withColumn(LANE, F.hash(*rows.columns).cast("long") + F.spark_partition_id())
+    spread = hot.with_lanes(seeded).withColumn(LANE, F.pmod(LANE, LANES).cast("int"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col(LANES) - 1))
+    return spread.drop(LANES), hot.with_lanes(partners).withColumn(LANE, every_lane).drop(LANES)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from millrace.analytics.journeys import daily_funnel, type_transitions
 from millrace.functions.times import floor_div
-from millrace.operators import skew
 from millrace.operators.asof import asof_join
 from millrace.operators.ordered import in_blocks, with_high_mark, with_next, with_previous
-from millrace.operators.skew import salted_join
+from millrace.operators.sizes import is_small
+from millrace.operators.skew import LANES, hot_keys, salted_join
 from millrace.plans.insights_sql import PURCHASE_FUNNEL, TYPE_SUCCESSORS
 from millrace.sources.export import Export
 from tests.support import (
@@ -40,13 +40,12 @@ def one_key(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("tracked_keys", [1, 1_000])
-def test_a_salted_join_equals_the_plain_one(spark, as_if_large, monkeypatch, how, tracked_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", tracked_keys)
+@pytest.mark.parametrize("rows_per_lane", [40, 100])
+def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how, rows_per_lane):
     rows = frame(spark, [(key, n % 3) for n in range(30) for key in KEYS], "key string, n int")
     partners = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)]
     lookup = frame(spark, partners, "key string, found int")
-    salted = salted_join(rows, lookup, ["key"], how, rows_per_lane=40)
+    salted = salted_join(rows, lookup, ["key"], how, rows_per_lane)
     assert_rows(salted, rows_of(rows.join(lookup, "key", how)))
 
 
@@ -57,6 +56,19 @@ def test_a_salted_join_shares_out_one_key(spark, as_if_large, one_key, layout):
     assert largest_task_share(salted_join(rows, lookup, ["key"], "left", 100)) < 0.3
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit("hot").alias("key")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert is_small(rows)
+    assert_rows(hot_keys(rows, ["key"]).lanes.select(LANES), [(40,)])
+
+
+def test_every_hot_key_gets_all_the_lanes_that_it_needs(spark):
+    key = F.when(F.col("id") < 6_000, F.col("id") % 3_000).alias("key")
+    lanes = hot_keys(spark.range(36_000).select(key), ["key"], rows_per_lane=1).lanes
+    assert_rows(lanes.groupBy(LANES).count(), [(2, 3_000), (30_000, 1)])
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, request):
     rows, lookup = spark.range(1_000), spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(salted_join(rows, lookup, ["id"], "left_semi"))
