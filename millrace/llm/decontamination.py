@@ -50,7 +50,7 @@ def verbatim_matches(
         docs.select("doc_id", F.xxhash64("text").alias("version"), found.alias("found"))
         for found in _searches(benchmark, window, block_bytes)
     ]
-    matches = F.array_sort(F.array_distinct(F.flatten(F.collect_set("found.matches"))))
+    matches = F.sort_array(F.flatten(F.collect_set("found.matches")))
     return (
         reduce(DataFrame.unionByName, passes)
         .groupBy("doc_id", "version")
@@ -149,7 +149,7 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
     block, size = [], 0
-    for row in items.toLocalIterator():
+    for row in items.distinct().toLocalIterator():
         row_size = len(row.text) + len(row.item_id or "") + 1
         if block and size + row_size > block_bytes:
             yield _search(benchmark.sparkSession, _Benchmark.of(block, window))
