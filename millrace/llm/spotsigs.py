@@ -28,7 +28,8 @@ CHAIN_WORDS = 2
 SPOT_DISTANCE = 1
 THRESHOLD = 0.8
 
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+# Spaces, punctuation, symbols and controls. Letters that are newer than the JVM stay in words.
+_BETWEEN_WORDS = r"[\p{Z}\p{P}\p{S}\p{Cc}]+"
 
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _MARGIN = 1e-9
