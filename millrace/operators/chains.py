@@ -1,88 +1,117 @@
-"""The chance of ever reaching a state in a Markov chain that is given as transition counts."""
+"""The chance of ever reaching a state in a Markov chain that is given as transition counts.
+
+The equations are solved exactly, by block elimination. Each round cuts the remaining states into
+blocks, the least connected first, and picks those without a neighbour in an earlier block. A task
+per block works out where walks from its picked states first leave them, and a join routes all
+other transitions past them. The first block is always picked whole, so every round gains, however
+slowly a walk would. At the end, probabilities are passed back through the rounds in reverse.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import materialize, staging
+
+# About so many states are solved together in one task.
+BLOCK_STATES = 500
 
-# The busiest states are solved together as one dense system, of at most this many unknowns.
-CORE_STATES = 500
+_FLOW = "state string, next_state string, weight double"
 
 
 def reach_probabilities(
-    transitions: DataFrame,
-    target: str,
-    core_states: int = CORE_STATES,
-    tolerance: float = 1e-12,
-    max_sweeps: int = 1_000,
+    transitions: DataFrame, target: str, block_states: int = BLOCK_STATES
 ) -> DataFrame:
     """Per ``state``, its total ``weight`` and the ``probability`` of reaching ``target`` from it.
 
     ``transitions`` has the columns ``state``, ``next_state`` (null where a walk ends) and
     ``weight``. From every state, some walk must end or reach the target.
-
-    The core of busiest states is solved exactly. Usually that is all of them. Any further states
-    stay distributed: sweeps alternate between advancing them by a join and solving the core given
-    their values, until nothing moves by more than ``tolerance``.
     """
-    transitions = materialize(transitions, "transitions")
-    is_target = F.col("state") == target
-    states = transitions.groupBy("state").agg(F.sum("weight").alias("weight"))
-    busiest = states.filter(~is_target).orderBy(F.desc("weight"), "state").take(core_states + 1)
-    core = [row.state for row in busiest[:core_states]]
-
-    start = states.withColumn("probability", is_target.cast("double"))
-    solved = _solve_core(transitions, start, core)
-    if len(busiest) <= core_states:
-        return solved
-    for _ in range(max_sweeps):
-        advanced = materialize(_advance(transitions, solved, target), "reach")
-        moved = advanced.agg(F.max("moved")).first()[0]
-        solved = _solve_core(transitions, advanced.drop("moved"), core)
-        if moved <= tolerance:
-            return solved
-    raise RuntimeError(f"the probabilities still moved by {moved} after {max_sweeps} sweeps")
-
-
-def _with_gain(transitions: DataFrame, states: DataFrame) -> DataFrame:
-    """Add ``gain``: each transition's weight times the current probability of its next state."""
-    onward = states.select(F.col("state").alias("next_state"), "probability")
-    gain = F.col("weight") * F.zeroifnull("probability")
-    return transitions.join(onward, "next_state", "left").withColumn("gain", gain)
-
-
-def _advance(transitions: DataFrame, states: DataFrame, target: str) -> DataFrame:
-    """Set each state's probability to the mean of its successors', noting how far it ``moved``."""
-    gains = _with_gain(transitions, states).groupBy("state").agg(F.sum("gain").alias("gain"))
-    mean = F.when(F.col("state") == target, 1.0).otherwise(F.col("gain") / F.col("weight"))
-    updated = {"probability": mean, "moved": F.abs(mean - F.col("probability"))}
-    return states.join(gains, "state").withColumns(updated).drop("gain")
-
-
-def _solve_core(transitions: DataFrame, states: DataFrame, core: list[str]) -> DataFrame:
-    """Give the core states their exact probabilities, taking all other states' as they stand."""
-    if not core:
-        return states
-    # Core states are numbered from 1; number 0 stands for everywhere else.
-    names = F.lit(core)
-    flows = (
-        _with_gain(transitions.filter(F.col("state").isin(core)), states)
-        .groupBy(
-            F.array_position(names, F.col("state")),
-            F.zeroifnull(F.array_position(names, F.col("next_state"))),
+    state, weight = F.col("state"), F.col("weight")
+    with staging("chain") as stage:
+        transitions = stage(transitions)
+        flows = transitions.filter(state != target).withColumn("weight", weight.cast("double"))
+        known = transitions.sparkSession.range(1).select(
+            F.lit(target).alias("state"), F.lit(1.0).alias("probability")
         )
-        .agg(F.sum("weight"), F.sum("gain"))
-        .collect()
-    )
-    system, outside = np.zeros((len(core), len(core))), np.zeros(len(core))
-    for origin, destination, weight, gain in flows:
-        system[origin - 1, origin - 1] += weight
-        if destination:
-            system[origin - 1, destination - 1] -= weight
-        else:
-            outside[origin - 1] = gain
-    solution = np.linalg.solve(system, outside).clip(0.0, 1.0)
-    by_state = F.map_from_arrays(names, F.lit(solution.tolist()))
-    exact = F.try_element_at(by_state, F.col("state"))
-    return states.withColumn("probability", F.coalesce(exact, "probability"))
+        for exits in reversed(_eliminate_all(flows, block_states, stage)):
+            onward = exits.join(known.toDF("next_state", "probability"), "next_state")
+            solved = onward.groupBy(state).agg(F.sum(weight * F.col("probability")))
+            known = stage(known.union(solved))
+        totals = transitions.groupBy(state).agg(F.sum(weight).alias("weight"))
+        probability = F.least(F.zeroifnull("probability"), F.lit(1.0))
+        result = totals.join(known, "state", "left").withColumn("probability", probability)
+        return materialize(result, "reach")
+
+
+def _eliminate_all(
+    flows: DataFrame, block_states: int, stage: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """For each round, the chances with which its states lead to states that it left standing."""
+    rounds = []
+    while not flows.isEmpty():
+        blocks = _into_blocks(stage(_degrees(flows)), block_states, seed=len(rounds))
+        exits = stage(_exits(flows.join(_picked(flows, blocks), "state")))
+        flows = stage(_routed_past(flows, exits))
+        rounds.append(exits)
+    return rounds
+
+
+def _degrees(flows: DataFrame) -> DataFrame:
+    """For each state with transitions, the power of two of all that leave or enter it."""
+    ends = flows.select(F.posexplode(F.array("state", "next_state")).alias("enters", "state"))
+    degree = F.floor(F.log2(F.count("*"))).cast("int").alias("degree")
+    degrees = ends.groupBy("state").agg(degree, F.min("enters").alias("only_enters"))
+    return degrees.filter(F.col("only_enters") == 0).select("state", "degree")
+
+
+def _into_blocks(degrees: DataFrame, block_states: int, seed: int) -> DataFrame:
+    """Number the blocks by rising degree; among equals, a hash stands in for the rank."""
+    counts = np.zeros(64, np.int64)
+    for degree, count in degrees.groupBy("degree").count().collect():
+        counts[degree] = count
+    before, equals = (F.lit(n)[F.col("degree")] for n in (np.cumsum(counts) - counts, counts))
+    rank = before + F.pmod(F.xxhash64("state", F.lit(seed)), equals)
+    return degrees.select("state", F.floor(rank / block_states).alias("block"))
+
+
+def _picked(flows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The states without a neighbour in an earlier block. Only those of one block can be linked."""
+    links = flows.join(blocks, "state").join(blocks.toDF("next_state", "next_block"), "next_state")
+    step = F.col("next_block") - F.col("block")
+    later = F.when(step < 0, F.col("state")).when(step > 0, F.col("next_state")).alias("state")
+    return blocks.join(links.select(later).distinct(), "state", "left_anti")
+
+
+def _exits(flows: DataFrame) -> DataFrame:
+    """The chance of each state, or of the end, being the first that a walk meets off its block."""
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        origin, states = pd.factorize(block["state"])
+        inner, weight = states.get_indexer(block["next_state"]), block["weight"].to_numpy()
+        # Leaving self-loops out, rather than subtracting them, keeps a slow exit exact.
+        weight, leaves = weight * (inner != origin), inner < 0
+        system = np.diag(np.bincount(origin, weight))
+        np.subtract.at(system, (origin[~leaves], inner[~leaves]), weight[~leaves])
+        outer, outside = pd.factorize(block["next_state"][leaves], use_na_sentinel=False)
+        direct = np.zeros((len(states), len(outside)))
+        np.add.at(direct, (origin[leaves], outer), weight[leaves])
+        chances = np.linalg.inv(system.T).T @ direct
+        start, end = np.nonzero(chances > 0)
+        return pd.DataFrame(
+            {"state": states[start], "next_state": outside[end], "weight": chances[start, end]}
+        )
+
+    return flows.groupBy("block").applyInPandas(solve, _FLOW)
+
+
+def _routed_past(flows: DataFrame, exits: DataFrame) -> DataFrame:
+    """The other states' transitions, each one into an eliminated state replaced by its exits."""
+    standing = flows.join(exits.select("state").distinct(), "state", "left_anti")
+    onward = standing.join(exits.toDF("next_state", "exit", "chance"), "next_state", "left")
+    next_state = F.when(F.isnull("chance"), F.col("next_state")).otherwise(F.col("exit"))
+    weight = F.sum(F.col("weight") * F.coalesce("chance", F.lit(1.0))).alias("weight")
+    return onward.groupBy("state", next_state.alias("next_state")).agg(weight)

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-import pytest
+import numpy as np
 
 from millrace.operators.chains import reach_probabilities
 from millrace.plans.insights import purchase_reach_probability
@@ -38,17 +38,30 @@ def test_a_state_that_almost_always_repeats_itself_is_solved_exactly(spark):
     )
 
 
-def test_states_beyond_the_core_get_the_same_answer(spark):
+def test_small_blocks_give_the_same_answer(spark):
     draw, rare = random.Random(0), [f"rare{number}" for number in range(10)]
     transitions = [("a", "b", 900_000), ("b", "a", 500_000), ("b", None, 400_000)]
     transitions += [("b", "goal", 100_000), ("goal", None, 1), ("rare0", "rare1", 1)]
     for state in rare:
         transitions += [("a", state, 1), (state, draw.choice(["a", "goal", None]), 1)]
-    solved = reach_probabilities(frame(spark, transitions, TRANSITIONS), "goal", core_states=2)
+    solved = reach_probabilities(frame(spark, transitions, TRANSITIONS), "goal", block_states=4)
     assert_rows(solved, iterated(transitions, "goal"))
 
 
-def test_a_solution_that_has_not_settled_is_an_error(spark):
-    transitions = frame(spark, [("a", "b", 1), ("b", "goal", 1), ("goal", None, 1)], TRANSITIONS)
-    with pytest.raises(RuntimeError, match="still moved"):
-        reach_probabilities(transitions, "goal", core_states=0, max_sweeps=1)
+def test_thousands_of_states_with_slow_rare_ones_match_a_dense_solve(spark):
+    draw, states = random.Random(0), [f"type{number}" for number in range(2_000)]
+    transitions = [("loop", "loop", 99), ("loop", "goal", 1), ("goal", None, 1)]
+    transitions += [("tick", "tock", 999), ("tick", None, 1), ("tock", "tick", 999)]
+    transitions += [("tock", "loop", 1), ("type0", "tick", 5), ("type1", "goal", 900)]
+    for state in states:
+        transitions += [(draw.choice(states[:4]), state, 1), (state, draw.choice(states), 3)]
+        transitions += [(state, draw.choice([*states[:4], None]), 1)]
+
+    number = {state: n for n, state in enumerate(["goal", "loop", "tick", "tock", *states, None])}
+    flows = np.zeros((len(number) - 1, len(number)))
+    for state, next_state, weight in transitions:
+        flows[number[state], number[next_state]] += weight
+    totals = flows.sum(axis=1)
+    chances = np.linalg.solve(np.diag(totals) - flows[:, :-1], np.eye(len(totals))[0])
+    solved = reach_probabilities(frame(spark, transitions, TRANSITIONS), "goal")
+    assert_rows(solved, zip(number, totals.astype(int).tolist(), chances.tolist()))
