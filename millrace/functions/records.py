@@ -9,28 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from millrace import schemas
-from millrace.functions.text import is_blank, without_carriage_return
+from millrace.functions.text import csv_fields, is_blank, without_carriage_return
 from millrace.functions.times import readable_time, utc_day
 
 _UNPARSED = "_unparsed_text"
 _TIME = "_parsed_time"
+_FIELDS = "_fields"
 
 # Passing options also stops Catalyst from narrowing the parsed schema to the selected fields,
 # which would hide a defect in any other field.
 PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
 
-# Even the permissive CSV parser fails on a line with more fields than ``maxColumns``.
-CSV_OPTIONS = {**PERMISSIVE, "escape": '"', "maxColumns": "1000000"}
-
-
-def wire_schema(declared: StructType) -> StructType:
-    """``declared`` as it is parsed: times still text, plus a field for text that does not fit."""
-    fields = [
-        StructField(field.name, StringType()) if field.dataType == TimestampType() else field
-        for field in declared
-    ]
-    return StructType(fields).add(_UNPARSED, StringType())
-
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:
     """Add the user fields and ``defect`` ('syntax', 'type' or null) to each non-blank ``line``."""
@@ -47,19 +36,16 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_country_lines(lines: DataFrame) -> DataFrame:
-    """Add the country fields and ``defect`` to each non-blank ``line`` after ``line_no`` 1."""
-    line = F.col("line")
-    schema = wire_schema(schemas.COUNTRY).simpleString()
-    record = F.from_csv(without_carriage_return(line), schema, CSV_OPTIONS)
-    body = lines.filter((F.col("line_no") != 1) & ~is_blank(line))
-    return unpack_csv_records(body.withColumn("record", record))
+    """Add the country fields and ``defect`` to each non-blank ``line`` after ``line_no`` 1.
 
-
-def unpack_csv_records(rows: DataFrame) -> DataFrame:
-    """Replace each parsed CSV ``record`` by its fields and ``defect`` ('field_count' or null)."""
-    defect = F.when(F.col(_UNPARSED).isNotNull(), "field_count")
-    parsed = _with_fields(rows, F.col("record"))
-    return parsed.withColumn("defect", defect).drop("record", _UNPARSED)
+    The defect is 'field_count' or null.
+    """
+    line, fields, names = F.col("line"), F.col(_FIELDS), schemas.COUNTRY.names
+    body = lines.filter((F.col("line_no") != 1) & ~is_blank(line))
+    split = _with_fields(body, F.struct(csv_fields(without_carriage_return(line)).alias(_FIELDS)))
+    values = {name: F.get(fields, place) for place, name in enumerate(names)}
+    defect = F.when(F.size(fields) != len(names), "field_count")
+    return split.withColumns({**values, "defect": defect}).drop(_FIELDS)
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -67,16 +53,16 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("defect").isNull()).drop("defect")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, payload: StructType = schemas.EVENT_PAYLOAD) -> DataFrame:
     """Add each message's event fields, its ``date`` and whether its value ``is_object``.
 
     Every message keeps its row: a value that is no JSON object gives an event of nulls, and an
     unreadable time nulls only ``event_timestamp`` and ``date``.
     """
     text = F.col("value").cast("string")
-    parsed = _with_fields(messages, _from_json(text, schemas.EVENT_PAYLOAD))
+    parsed = _with_fields(messages, _from_json(text, payload))
     fits = F.isnull(_UNPARSED)
-    fields = {name: F.when(fits, F.col(name)) for name in schemas.EVENT_PAYLOAD.names}
+    fields = {name: F.when(fits, F.col(name)) for name in payload.names}
     derived = {
         "event_timestamp": F.col(_TIME),
         "date": utc_day(_TIME),
@@ -107,8 +93,17 @@ def flatten_device(users: DataFrame) -> DataFrame:
     )
 
 
+def _wire_schema(declared: StructType) -> StructType:
+    """``declared`` as it is parsed: times still text, plus a field for text that does not fit."""
+    fields = [
+        StructField(field.name, StringType()) if field.dataType == TimestampType() else field
+        for field in declared
+    ]
+    return StructType(fields).add(_UNPARSED, StringType())
+
+
 def _from_json(text: Column, declared: StructType) -> Column:
-    return F.from_json(text, wire_schema(declared), PERMISSIVE)
+    return F.from_json(text, _wire_schema(declared), PERMISSIVE)
 
 
 def _is_json_object(text: Column) -> Column:

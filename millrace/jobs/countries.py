@@ -2,15 +2,18 @@
 
 import logging
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.records import good_records
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
+from millrace.operators.frames import observed
 from millrace.operators.merge import AMBIGUOUS, INSERT, UPDATE, count_action, upsert_changed
-from millrace.sources.drops import COUNTRY_FEED, read_country_files
+from millrace.sources.drops import COUNTRY_FEED, Delivery, read_country_files
 from millrace.sources.files import Files
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,43 +29,66 @@ def load_countries(
     ``archive_folder``, if one is given, once the merge is published.
     """
     delivery = read_country_files(table.spark, input_folder)
+    outcome = _merge(table, delivery)
+    if archive_folder and outcome.status is LoadStatus.LOADED:
+        delivery.archive(_of_current_version(archive_folder, table))
+    return outcome
+
+
+def load_country_drops(
+    table: Table,
+    drops_folder: str,
+    *,
+    archive_folder: str | None = None,
+    refused_folder: str | None = None,
+) -> dict[str, LoadOutcome]:
+    """Run one load per subfolder or loose file, in name order, so dated drops go oldest first.
+
+    A drop that is skipped or refused does not hold up the later ones. If the folders are given,
+    a loaded drop's files are archived and a refused drop's are set aside, each below a new
+    subfolder, so that equal names never meet. Files with other endings stay.
+    """
+    outcomes = {}
+    for drop in Files(table.spark).names(drops_folder):
+        delivery = read_country_files(table.spark, f"{drops_folder}/{drop}")
+        outcome = outcomes[drop] = _merge(table, delivery)
+        delivery = replace(delivery, folder=drops_folder)
+        if archive_folder and outcome.status is LoadStatus.LOADED:
+            delivery.archive(_of_current_version(archive_folder, table))
+        if refused_folder and outcome.status is LoadStatus.REFUSED:
+            delivery.archive(f"{refused_folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    return outcomes
+
+
+def _merge(table: Table, delivery: Delivery) -> LoadOutcome:
+    """Parse the files once, and write the table only when the merge is known to be unambiguous."""
+    hidden = len(delivery.hidden)
     if not delivery.files:
-        log.warning("Skipping the load: %s has no %s file", input_folder, COUNTRY_FEED.suffix)
-        return LoadOutcome(LoadStatus.SKIPPED)
+        log.warning("Skipping the load: %s has no %s file", delivery.folder, COUNTRY_FEED.suffix)
+        return LoadOutcome(LoadStatus.SKIPPED, hidden_files=hidden)
+
+    counts = {"raw_records": F.count("*"), "good_records": F.count_if(F.isnull("defect"))}
+    records, counted = observed(delivery.records, counts)
+    with staged(records, "incoming-countries") as parsed:
 
-    raw, good = delivery.records.agg(F.count("*"), F.count_if(F.isnull("defect"))).first()
-    outcome = LoadOutcome(LoadStatus.LOADED, raw_records=raw, good_records=good)
-    incoming = good_records(delivery.records)
+        def merged(stored: DataFrame) -> DataFrame:
+            return upsert_changed(stored, good_records(parsed), "country_code", "country_name")
 
-    def merged(stored: DataFrame) -> DataFrame:
+        outcome = LoadOutcome(LoadStatus.REFUSED, **counted(), hidden_files=hidden)
+        actions = map(count_action, (INSERT, UPDATE, AMBIGUOUS))
+        inserted, updated, ambiguous = merged(table.read()).agg(*actions).first()
+        if ambiguous:
+            message = "The files in %s would rename %d stored rows more than once, and were %s"
+            log.warning(message, delivery.folder, ambiguous, outcome)
+            return outcome
         # Without the rebalance, every load would leave this small table in one more file.
-        return upsert_changed(stored, incoming, "country_code", "country_name").hint("rebalance")
-
-    draft = table.draft(merged, {name: count_action(name) for name in (INSERT, UPDATE, AMBIGUOUS)})
-    changes = draft.measured
-    if changes[AMBIGUOUS]:
-        table.discard(draft)
-        outcome = replace(outcome, status=LoadStatus.REFUSED)
-        log.warning(
-            "The files in %s would rename %d stored rows more than once, and were %s",
-            input_folder,
-            changes[AMBIGUOUS],
-            outcome,
-        )
-        return outcome
-
-    table.publish(draft)
-    outcome = replace(outcome, inserted_rows=changes[INSERT], updated_rows=changes[UPDATE])
+        table.rewrite(lambda stored: merged(stored).hint("rebalance"))
+
+    changes = {"inserted_rows": inserted, "updated_rows": updated}
+    outcome = replace(outcome, status=LoadStatus.LOADED, **changes)
     log.info("%d country files for %s were %s", len(delivery.files), table.path, outcome)
-    if archive_folder:
-        delivery.archive(f"{archive_folder}/version-{table.current().number:08d}")
     return outcome
 
 
-def load_country_drops(table: Table, drops_folder: str) -> dict[str, LoadOutcome]:
-    """Run one load per subfolder in name order, so dated drops are applied oldest first.
-
-    A drop that is skipped or refused does not hold up the later ones.
-    """
-    drops = Files(table.spark).names(drops_folder)
-    return {drop: load_countries(table, f"{drops_folder}/{drop}") for drop in drops}
+def _of_current_version(archive_folder: str, table: Table) -> str:
+    return f"{archive_folder}/version-{table.current().number:08d}"

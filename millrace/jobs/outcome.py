@@ -12,7 +12,10 @@ class LoadStatus(StrEnum):
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """How a load ended, the records it read and the changes it published."""
+    """How a load ended, the records it read and the changes it published.
+
+    ``hidden_files`` counts input files that were not read, and stay where they are until renamed.
+    """
 
     status: LoadStatus
     raw_records: int = 0
@@ -20,10 +23,12 @@ class LoadOutcome:
     rejected_records: int = 0
     inserted_rows: int = 0
     updated_rows: int = 0
+    hidden_files: int = 0
 
     def __str__(self) -> str:
+        hidden = f"; {self.hidden_files} hidden files not read" if self.hidden_files else ""
         return (
             f"{self.status}: {self.raw_records} records, {self.good_records} good, "
             f"{self.rejected_records} rejected for a null key; "
-            f"{self.inserted_rows} rows inserted, {self.updated_rows} updated"
+            f"{self.inserted_rows} rows inserted, {self.updated_rows} updated{hidden}"
         )

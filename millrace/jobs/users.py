@@ -1,7 +1,7 @@
 """Load dropped user files into the user table, where each user's newest record wins."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +48,15 @@ def load_users(
         log.warning("Skipping the load: %s has no %s file", input_folder, USER_FEED.suffix)
         if purge_country is not None:
             delete_users(table, in_country(purge_country))
-        return LoadOutcome(LoadStatus.SKIPPED)
+        return LoadOutcome(LoadStatus.SKIPPED, hidden_files=len(delivery.hidden))
 
     load = prepare_user_load(table, delivery.records, purge_country, require_key)
     table.publish(load.draft)
-    log.info("%d user files for %s were %s", len(delivery.files), table.path, load.outcome)
+    outcome = replace(load.outcome, hidden_files=len(delivery.hidden))
+    log.info("%d user files for %s were %s", len(delivery.files), table.path, outcome)
     if archive_folder:
         delivery.archive(f"{archive_folder}/version-{table.current().number:08d}")
-    return load.outcome
+    return outcome
 
 
 def prepare_user_load(

@@ -1,23 +1,23 @@
 """Drop folders: where producers leave user JSON-lines files and country CSV files."""
 
+import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.functions.records import (
-    CSV_OPTIONS,
-    parse_country_lines,
-    parse_user_lines,
-    unpack_csv_records,
-    wire_schema,
-)
+from millrace.functions.records import parse_country_lines, parse_user_lines
 from millrace.functions.times import utc_day
 from millrace.sources.files import Files
 
+log = logging.getLogger(__name__)
+
+_SPLIT = ["file_path", "file_block_start"]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -44,12 +44,14 @@ COUNTRY_FEED = Feed("countries", ".csv", parse_country_lines)
 class Delivery:
     """The input files that a folder held at one moment, and their parsed lines.
 
-    Files that land later belong to neither, so they are never archived unread.
+    Files that land later belong to neither, so they are never archived unread. Nor are the
+    ``hidden`` files, which have the right ending but a name that Spark does not read.
     """
 
     folder: str
     files: list[str]
     records: DataFrame
+    hidden: list[str]
 
     def archive(self, destination: str) -> None:
         """Move the files below ``destination``, keeping their paths inside the drop folder."""
@@ -61,24 +63,29 @@ class Delivery:
 
 def read_user_files(spark: SparkSession, folder: str) -> Delivery:
     """Parse the ``.json`` files at any depth of a folder; a missing folder holds none."""
-    files, lines = _scan(spark, _line_reader(spark), folder, USER_FEED.suffix)
-    return Delivery(folder, files, parse_user_lines(lines))
+    files, lines = _scan(spark, folder, USER_FEED.suffix)
+    hidden = _report_hidden(spark, folder, USER_FEED)
+    return Delivery(folder, files, parse_user_lines(lines), hidden)
 
 
 def read_country_files(spark: SparkSession, folder: str) -> Delivery:
-    """Parse the ``.csv`` files at any depth of a folder, each with a header, CRLF or LF."""
-    schema = wire_schema(schemas.COUNTRY)
-    reader = spark.read.format("csv").schema(schema)
-    reader = reader.options(header=True, columnPruning=False, **CSV_OPTIONS)
-    files, rows = _scan(spark, reader, folder, COUNTRY_FEED.suffix)
-    records = rows.select("drop_date", F.struct(*schema.names).alias("record"))
-    return Delivery(folder, files, unpack_csv_records(records))
+    """Parse the ``.csv`` files at any depth of a folder, each with a header, CRLF or LF.
+
+    Spark's CSV reader would also end a line at a lone carriage return, and has rules of its own
+    for quotes. The files are read as lines, so that loads and audits split fields alike.
+    """
+    files, lines = _scan(spark, folder, COUNTRY_FEED.suffix)
+    # Telling the header from the rest takes only a line's rank in its split.
+    numbered = _ranked(lines).withColumn("line_no", F.col("file_block_start") + F.col("rank"))
+    records = parse_country_lines(numbered).select("drop_date", *schemas.COUNTRY.names, "defect")
+    return Delivery(folder, files, records, _report_hidden(spark, folder, COUNTRY_FEED))
 
 
 def stream_user_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The parsed lines of a folder's ``.json`` files, as a stream that picks up new files."""
+    _report_hidden(spark, folder, USER_FEED)
     # By default Spark skips a new file that was last changed over a week before the newest one.
     reader = spark.readStream.options(lineSep="\n", maxFileAge="36500d", **_only(USER_FEED.suffix))
     if files_per_batch:
@@ -86,41 +93,43 @@ def stream_user_files(
     return parse_user_lines(reader.text(folder).toDF("line"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below a folder, input or not, as ``schemas.DROPPED_LINE``.
+def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Every line of every file below a folder that has the ending, as ``schemas.DROPPED_LINE``.
 
     Lines are numbered within each split of a file, and then shifted by the earlier splits' counts.
     """
-    _, lines = _scan(spark, _line_reader(spark), folder, suffix="")
-    lines = lines.select(
+    lines = _ranked(_scan(spark, folder, suffix)[1])
+    through_split = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    starts = lines.groupBy(*_SPLIT).count().withColumn("start", through_split - F.col("count"))
+    numbered = lines.join(starts, _SPLIT).withColumn("line_no", F.col("start") + F.col("rank"))
+    return numbered.select(*schemas.DROPPED_LINE.names)
+
+
+def _scan(spark: SparkSession, folder: str, suffix: str) -> tuple[list[str], DataFrame]:
+    reader = spark.read.schema("line string").options(lineSep="\n", **_only(suffix))
+    lines = reader.format("text").load([folder] if Files(spark).exists(folder) else [])
+    files = sorted(unquote(file) for file in lines.inputFiles() if file.endswith(suffix))
+    return files, lines.withColumn("drop_date", _drop_date())
+
+
+def _ranked(lines: DataFrame) -> DataFrame:
+    """Add each line's ``file_name``, the split that holds it and its ``rank`` there, from 1."""
+    located = lines.select(
         "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
+        *(f"_metadata.{name}" for name in _SPLIT),
         F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    split = ["file_path", "file_block_start"]
-    through_split = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    starts = lines.groupBy(*split).count().withColumn("start", through_split - F.col("count"))
-    in_split = Window.partitionBy(*split).orderBy("read_order")
-    return (
-        lines.withColumn("rank", F.row_number().over(in_split))
-        .join(starts, split)
-        .withColumn("line_no", F.col("start") + F.col("rank"))
-        .select(*schemas.DROPPED_LINE.names)
-    )
-
-
-def _scan(
-    spark: SparkSession, reader: DataFrameReader, folder: str, suffix: str
-) -> tuple[list[str], DataFrame]:
-    rows = reader.options(**_only(suffix)).load([folder] if Files(spark).exists(folder) else [])
-    files = sorted(unquote(file) for file in rows.inputFiles() if file.endswith(suffix))
-    return files, rows.withColumn("drop_date", _drop_date())
+    in_split = Window.partitionBy(*_SPLIT).orderBy("read_order")
+    return located.withColumn("rank", F.row_number().over(in_split))
 
 
-def _line_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("text").schema("line string").option("lineSep", "\n")
+def _report_hidden(spark: SparkSession, folder: str, feed: Feed) -> list[str]:
+    inputs = (file for file in Files(spark).walk(folder) if file.endswith(feed.suffix))
+    hidden = [file for file in inputs if re.search("/[_.]", file.removeprefix(folder))]
+    for file in hidden:
+        log.warning("%s is not read, as Spark skips names that begin with _ or a dot", file)
+    return hidden
 
 
 def _only(suffix: str) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """File metadata operations on any file system that the session's Hadoop settings can reach."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -32,6 +32,16 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(found))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def walk(self, path: str) -> Iterator[str]:
+        """The file at ``path`` or all files below it, hidden ones too; none if it is missing."""
+        system, found = self._locate(path)
+        if system.isFile(found):
+            yield path
+        elif system.exists(found):
+            for status in system.listStatus(found):
+                entry = f"{path}/{status.getPath().getName()}"
+                yield from self.walk(entry) if status.isDirectory() else [entry]
+
     def size(self, path: str) -> int:
         """The bytes held by a file, or by all files below a folder."""
         system, found = self._locate(path)
