@@ -1,13 +1,13 @@
-"""What the drop folders hold: per-file counts, corrupt lines and a first look at CSV files.
+"""What the drop folders hold: per-file counts, corrupt lines and a first look at the files.
 
 These take dropped files as lines, with the columns of ``schemas.DROPPED_LINE``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from millrace.functions.text import csv_fields, is_blank, without_carriage_return
+from millrace.functions.text import csv_fields, is_blank, json_kind, without_carriage_return
 from millrace.sources.drops import Feed
 
 QUARANTINE = (
@@ -21,6 +21,9 @@ QUARANTINE = (
 
 _FILE = ("drop_date", "file_name")
 
+# The column under which a preview shows a line that is no JSON object.
+CORRUPT_COLUMN = "_corrupt_record"
+
 
 def file_counts(feed: Feed, lines: DataFrame) -> DataFrame:
     """Per file, whether it is input and, if so, its numbers of raw, good and corrupt records."""
@@ -58,13 +61,10 @@ def preview_csv(lines: DataFrame, rows: int = 5) -> DataFrame:
 
     A file has as many columns as its first line has fields.
     """
-    in_file = Window.partitionBy(*_FILE).orderBy("line_no")
     head = (
-        lines.filter(~is_blank(F.col("line")))
-        .withColumn("row_no", F.row_number().over(in_file))
-        .filter(F.col("row_no") <= rows)
+        _first_lines(lines, rows)
         .withColumn("fields", csv_fields(without_carriage_return(F.col("line"))))
-        .withColumn("width", F.first(F.size("fields")).over(in_file))
+        .withColumn("width", F.first(F.size("fields")).over(_in_file()))
     )
     return head.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("width") - 1))).select(
         *_FILE,
@@ -72,3 +72,35 @@ def preview_csv(lines: DataFrame, rows: int = 5) -> DataFrame:
         F.concat(F.lit("_c"), F.col("index").cast("string")).alias("column_name"),
         F.get("fields", "index").alias("cell"),
     )
+
+
+def preview_json(lines: DataFrame, rows: int = 5) -> DataFrame:
+    """Each file's first ``rows`` non-blank lines, under every field that any line of any file has.
+
+    A string is shown as ``cell`` and any other value as ``cell_json``. A line that is no JSON
+    object is shown whole under ``CORRUPT_COLUMN``.
+    """
+    line, name = F.col("line"), F.col("column_name")
+    parsed = F.try_variant_get(F.try_parse_json(line), "$", "map<string, variant>")
+    whole = F.create_map(F.lit(CORRUPT_COLUMN), without_carriage_return(line).cast("variant"))
+    fields = F.coalesce(parsed, whole)
+    columns = lines.select(F.explode(F.map_keys(fields)).alias("name")).agg(F.collect_set("name"))
+    head = _first_lines(lines, rows).withColumns({"fields": fields, "columns": columns.scalar()})
+    value = F.col("fields")[name]
+    return head.withColumn("column_name", F.explode("columns")).select(
+        *_FILE,
+        "row_no",
+        name,
+        F.when(json_kind(value) == "string", value.cast("string")).alias("cell"),
+        F.when(~json_kind(value).isin("string", "null"), F.to_json(value)).alias("cell_json"),
+    )
+
+
+def _first_lines(lines: DataFrame, rows: int) -> DataFrame:
+    filled = lines.filter(~is_blank(F.col("line")))
+    numbered = filled.withColumn("row_no", F.row_number().over(_in_file()))
+    return numbered.filter(F.col("row_no") <= rows)
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy(*_FILE).orderBy("line_no")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.functions.records import parse_messages
-from millrace.functions.times import floor_div, micros, micros_between, utc_hour, utc_minute
-from millrace.operators.ordered import in_blocks, with_high_mark, with_previous
-from millrace.sources.scratch import materialize
+from millrace.functions.times import floor_div, micros, micros_between, utc_hour
+from millrace.operators.arrivals import ROWS_PER_BLOCK, with_latest_so_far
+from millrace.operators.ordered import with_previous
 
 CANDIDATE_DELAY_MINUTES = (1, 10, 60, 360, 1440)
 
@@ -76,17 +76,17 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def lateness(
-    messages: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
+    messages: DataFrame,
+    delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per watermark delay, how many events arrive at least that far behind the latest so far."""
-    order = schemas.ARRIVAL_ORDER
-    timed = parse_messages(messages).select(*order, "event_timestamp").dropna()
+    events = parse_messages(messages).select(*schemas.ARRIVAL_ORDER, "event_timestamp")
     lag = micros_between("event_timestamp", "high_mark")
     late = [F.count_if(lag >= micros(timedelta(minutes=delay))) for delay in delay_minutes]
     by_delay = F.map_from_arrays(F.lit(list(delay_minutes)), F.array(*late)).alias("late")
-    with in_blocks(timed, [], order, utc_minute("broker_time")) as blocks:
-        marked = with_high_mark(blocks, [], order, F.col("block"), "event_timestamp")
-        counted = materialize(marked.agg(F.count("*").alias("message_count"), by_delay), "lateness")
+    marked = with_latest_so_far(events, messages, [], rows_per_block)
+    counted = marked.agg(F.count("event_timestamp").alias("message_count"), by_delay)
     return (
         counted.select("message_count", F.explode("late").alias("delay_minutes", "late_count"))
         .select("delay_minutes", "message_count", "late_count")

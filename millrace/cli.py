@@ -5,12 +5,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from millrace.jobs.dispatch import JOBS, find_job, run_job
 from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
+from millrace.jobs.retention import RETENTION_DAYS
 from millrace.session import build_session
 from millrace.sources.topic import DEFAULT_TOPIC
 
+_SHOWN_ROWS = 1_000
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 for a refused load and 2 for an invalid call."""
@@ -23,11 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         outcome = run_job(build_session(), *job, JobOptions(**given))
     except InvalidJobError as error:
         parser.error(str(error))
-    if isinstance(outcome, list):
-        print(*outcome, sep="\n")
-    elif outcome is not None:
-        print(outcome)
-    return int(isinstance(outcome, LoadOutcome) and outcome.status is LoadStatus.REFUSED)
+    _show(outcome)
+    loads = outcome.values() if isinstance(outcome, dict) else [outcome]
+    return int(any(isinstance(o, LoadOutcome) and o.status is LoadStatus.REFUSED for o in loads))
 
 
 def show_job_messages() -> None:
@@ -36,6 +39,17 @@ def show_job_messages() -> None:
     logging.getLogger("millrace").setLevel(logging.INFO)
 
 
+def _show(outcome: object) -> None:
+    if isinstance(outcome, DataFrame):
+        outcome.show(_SHOWN_ROWS, truncate=80)
+    elif isinstance(outcome, dict):
+        print(*(f"{name} {result}" for name, result in outcome.items()), sep="\n")
+    elif isinstance(outcome, list):
+        print(*outcome, sep="\n")
+    elif outcome is not None:
+        print(outcome)
+
+
 def _parser() -> argparse.ArgumentParser:
     jobs = "\n".join(f"  {' '.join(name):<27}{job.purpose}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
@@ -46,16 +60,22 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument
     add("job_type")
     add("table_name")
-    add("--warehouse", required=True, help="root folder of the stored tables")
+    add("--warehouse", help="root folder of the stored tables; only previews need none")
     add("--input", help="folder that holds the user, countries and events input folders")
     add("--archive", help="folder that loaded files are moved to; without it they stay")
-    add("--output", help="new folder that an export is written to")
+    add("--refused", help="folder that the files of a refused drop are moved to")
+    add("--output", help="new folder for an export; new folder or topic for republished events")
+    add("--monitor", help="second output of the event stream, which then also keeps a ledger")
+    add("--writers", type=int, help="most files that a batch of events adds to each date")
+    add("--added-fields", nargs="+", default=(), help="further text fields to store with events")
+    add("--retention-days", type=int, default=RETENTION_DAYS, help="days of raw events to keep")
     add("--purge-country", help="country code whose stored users are deleted")
     add("--require-key", action="store_true", help="reject user records without a user id")
-    add("--day", type=date.fromisoformat, help="the report date or expiry limit, as YYYY-MM-DD")
+    add("--day", type=date.fromisoformat, help="the report date or run date, as YYYY-MM-DD")
     add("--run-no", type=int, default=1, help="number stamped on the report rows written")
     add("--kafka-servers", help="read events from these brokers instead of the input folder")
     add("--topic", default=DEFAULT_TOPIC, help="Kafka topic (default: %(default)s)")
     add("--every-seconds", type=float, help="keep a stream running, one batch per interval")
     add("--state-partitions", type=int, help="parts that a new stream's state is split into")
+    add("--partitions", type=int, nargs="+", default=(), help="topic partitions to wait for")
     return parser

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A date, or its ISO text. Dates found in the data are passed on as text, because broken clocks
@@ -16,6 +16,11 @@ def dates_seen() -> Column:
     return F.collect_set("date").cast("array<string>")
 
 
+def dates_of(rows: DataFrame) -> list[str | None]:
+    """The distinct dates of some rows as text, with None for the null date."""
+    return [day for (day,) in rows.select(F.col("date").cast("string")).distinct().collect()]
+
+
 def is_on(days: Iterable[Day | None]) -> Column:
     """Whether the event's date is one of ``days``, in which None stands for the null date."""
     texts = {day and str(day) for day in days}

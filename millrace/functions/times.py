@@ -22,6 +22,15 @@ def readable_time(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def iso_text(time: Column | str) -> Column:
+    """A time in UTC without an offset, with six fraction digits unless all of them are zero."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    whole = F.timestamp_add("SECOND", time_slot(time, timedelta(seconds=1)), epoch).cast("string")
+    fraction = F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    digits = F.when(fraction > 0, F.format_string(".%06d", fraction)).otherwise("")
+    return F.concat(F.translate(whole, " ", "T"), digits)
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
     return span // timedelta(microseconds=1)

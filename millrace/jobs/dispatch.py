@@ -2,35 +2,47 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, time
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs import report, upkeep
-from millrace.jobs.countries import load_countries
+from millrace.audits.drops import preview_csv, preview_json
+from millrace.jobs import report, republish, upkeep
+from millrace.jobs.countries import load_countries, load_country_drops
 from millrace.jobs.options import InvalidJobError, JobOptions
 from millrace.jobs.outcome import LoadOutcome
+from millrace.jobs.purge import PurgeOutcome, purge_country
 from millrace.jobs.quarantine import quarantine_lines
+from millrace.jobs.redrive import LETTER_OUTCOME, redrive
+from millrace.jobs.retention import roll_up_expired
 from millrace.jobs.users import load_users, repair_user_keys
-from millrace.sources.drops import read_lines, stream_user_files
+from millrace.sources.drops import COUNTRY_FEED, USER_FEED, read_lines, stream_user_files
 from millrace.sources.export import write_export
+from millrace.sources.growing import AppendTable
 from millrace.streaming.consumers import CONSUMERS
 from millrace.streaming.dimensions import merge_user_stream
+from millrace.streaming.ingest import ingest_events
+from millrace.streaming.ledger import LEDGER_ENTRY, ingest_with_ledger
 from millrace.streaming.runtime import await_all
 from millrace.warehouse import CORE_TABLES, Warehouse
 
 
 @dataclass(frozen=True)
 class Job:
+    """``run`` takes the warehouse and the options, or the session if it needs no warehouse."""
+
     purpose: str
-    run: Callable[[Warehouse, JobOptions], Any]
+    run: Callable[[Any, JobOptions], Any]
+    needs_warehouse: bool = True
 
 
 def run_job(spark: SparkSession, job_type: str, table_name: str, options: JobOptions) -> Any:
     """Run a job to its end and return its outcome; an unknown job raises ``InvalidJobError``."""
-    return find_job(job_type, table_name).run(Warehouse(spark, options.warehouse), options)
+    job = find_job(job_type, table_name)
+    if not job.needs_warehouse:
+        return job.run(spark, options)
+    return job.run(Warehouse(spark, options.required("warehouse"), options.added_fields), options)
 
 
 def find_job(job_type: str, table_name: str) -> Job:
@@ -55,6 +67,23 @@ def _load_countries(warehouse: Warehouse, options: JobOptions) -> LoadOutcome:
     return load_countries(warehouse.countries, folder, archive_folder=archive)
 
 
+def _take_in_countries(warehouse: Warehouse, options: JobOptions) -> dict[str, LoadOutcome]:
+    return load_country_drops(
+        warehouse.countries,
+        options.input_of("countries"),
+        archive_folder=f"{options.required('archive')}/countries",
+        refused_folder=f"{options.required('refused')}/countries",
+    )
+
+
+def _preview_users(spark: SparkSession, options: JobOptions) -> DataFrame:
+    return preview_json(read_lines(spark, options.input_of("user"), USER_FEED.suffix))
+
+
+def _preview_countries(spark: SparkSession, options: JobOptions) -> DataFrame:
+    return preview_csv(read_lines(spark, options.input_of("countries"), COUNTRY_FEED.suffix))
+
+
 def _quarantine(warehouse: Warehouse, options: JobOptions) -> int:
     folders = map(options.input_of, ("user", "countries"))
     lines = (read_lines(warehouse.spark, folder) for folder in folders)
@@ -67,8 +96,40 @@ def _stream_users(warehouse: Warehouse, options: JobOptions) -> None:
 
 
 def _consume(name: str, warehouse: Warehouse, options: JobOptions) -> None:
-    messages, run = options.message_stream(warehouse.spark), options.stream_run(warehouse, name)
-    await_all(CONSUMERS[name].start(messages, warehouse, run))
+    run = options.stream_run(warehouse, name, CONSUMERS[name].is_paced)
+    await_all(CONSUMERS[name].start(options.message_stream(warehouse.spark), warehouse, run))
+
+
+def _stream_events(warehouse: Warehouse, options: JobOptions) -> None:
+    messages, run = options.message_stream(warehouse.spark), options.stream_run(warehouse, "events")
+    store = warehouse.events
+    if options.monitor:
+        monitor = AppendTable(warehouse.spark, options.monitor, store.schema, ["date"])
+        ledger = warehouse.append_table("batch_ledger", LEDGER_ENTRY)
+        await_all(ingest_with_ledger(messages, store, monitor, ledger, run, options.writers))
+    else:
+        await_all(ingest_events(messages, store, run, options.writers))
+
+
+def _redrive(warehouse: Warehouse, _: JobOptions) -> int:
+    store, dead_letters = CONSUMERS["valid_events"].targets(warehouse)
+    return redrive(dead_letters, store, warehouse.append_table("letter_outcomes", LETTER_OUTCOME))
+
+
+def _roll_up(warehouse: Warehouse, options: JobOptions) -> list[str]:
+    return roll_up_expired(warehouse, options.required("day"), options.retention_days)
+
+
+def _republish(warehouse: Warehouse, options: JobOptions) -> None:
+    events, destination = warehouse.events.read(), options.required("output")
+    if options.kafka_servers:
+        republish.republish_to_kafka(events, options.kafka_servers, destination)
+    else:
+        republish.republish_to_folder(events, destination)
+
+
+def _consolidate(name: str, count: str, warehouse: Warehouse, _: JobOptions) -> list[str | None]:
+    return upkeep.consolidate(CONSUMERS[name].targets(warehouse)[-1], count)
 
 
 def _report(warehouse: Warehouse, options: JobOptions) -> report.ReportOutcome:
@@ -91,8 +152,8 @@ def _backfill_events(warehouse: Warehouse, options: JobOptions) -> int:
     return upkeep.backfill_events(warehouse.events, options.retained_messages(warehouse.spark))
 
 
-def _compact_events(warehouse: Warehouse, _: JobOptions) -> None:
-    upkeep.compact(warehouse.events)
+def _compact_events(warehouse: Warehouse, _: JobOptions) -> list[str | None]:
+    return upkeep.compact(warehouse.events)
 
 
 def _deduplicate_events(warehouse: Warehouse, _: JobOptions) -> None:
@@ -103,8 +164,8 @@ def _repair_users(warehouse: Warehouse, _: JobOptions) -> None:
     repair_user_keys(warehouse.users)
 
 
-def _purge_users(warehouse: Warehouse, options: JobOptions) -> None:
-    upkeep.purge_country(warehouse, options.required("purge_country"))
+def _purge_users(warehouse: Warehouse, options: JobOptions) -> PurgeOutcome:
+    return purge_country(warehouse, options.required("purge_country"))
 
 
 def _export(warehouse: Warehouse, options: JobOptions) -> None:
@@ -120,26 +181,29 @@ def _count(name: str, warehouse: Warehouse, _: JobOptions) -> int:
     return warehouse.core[name].read().count()
 
 
-def _expire(name: str, warehouse: Warehouse, options: JobOptions) -> list[upkeep.VersionFate]:
-    older_than = datetime.combine(options.required("day"), time.min, UTC)
-    return upkeep.expire_versions(warehouse.core[name], older_than)
-
-
 _FOR_ANY_TABLE = {
     "adopt": ("Start the table from the Parquet data at --input, without a copy.", _adopt),
     "count": ("Count the table's rows.", _count),
-    "expire": ("Retire the table's versions from before --day.", _expire),
 }
 
 JOBS = {
     ("batch", "user"): Job("Merge the dropped user files into their table.", _load_users),
     ("batch", "countries"): Job("Merge the dropped country files into theirs.", _load_countries),
+    ("intake", "countries"): Job("Merge each country drop on its own.", _take_in_countries),
+    ("preview", "user"): Job("Show the start of each user file.", _preview_users, False),
+    ("preview", "countries"): Job("Show the start of each CSV file.", _preview_countries, False),
     ("quarantine", "drops"): Job("Store and count the pending corrupt lines.", _quarantine),
     ("streaming", "user"): Job("Merge user files as they land.", _stream_users),
     **{
         ("streaming", name): Job(consumer.purpose, partial(_consume, name))
         for name, consumer in CONSUMERS.items()
     },
+    ("streaming", "events"): Job(CONSUMERS["events"].purpose, _stream_events),
+    ("redrive", "valid_events"): Job("Repair and store dead letters.", _redrive),
+    **{
+        ("compact", name): Job("Add up the batches' counts.", partial(_consolidate, name, count))
+        for name, count in (("activity", "event_count"), ("window_counts", "event_rows"))
+    },
     ("report", "activity"): Job("Report on all dates, with countries on --day.", _report),
     ("daily", "activity"): Job("Replace only --day of the report.", _report_day),
     ("refresh", "activity"): Job("Redo the days whose events have changed.", _refresh_report),
@@ -147,6 +211,8 @@ JOBS = {
     ("backfill", "events"): Job("Add the topic's events that the store lacks.", _backfill_events),
     ("compact", "events"): Job("Merge the event store's small files.", _compact_events),
     ("dedup", "events"): Job("Remove repeated event ids from the store.", _deduplicate_events),
+    ("rollup", "events"): Job("Replace the events past retention by daily counts.", _roll_up),
+    ("republish", "events"): Job("Send the stored events to --output as messages.", _republish),
     ("dedup", "user"): Job("Leave one row per user in the user table.", _repair_users),
     ("purge", "user"): Job("Delete the users of --purge-country and their events.", _purge_users),
     ("export", "warehouse"): Job("Write the tables and pending inputs to --output.", _export),

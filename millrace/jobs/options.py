@@ -1,5 +1,6 @@
 """The locations and parameters that a scheduler passes to a job."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Any
@@ -7,7 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
-from millrace.sources.topic import DEFAULT_TOPIC, folder_messages, kafka_messages, retained_messages
+from millrace.jobs.retention import RETENTION_DAYS
+from millrace.sources.topic import (
+    DEFAULT_TOPIC,
+    folder_messages,
+    kafka_messages,
+    retained_messages,
+    topic_partitions,
+)
 from millrace.streaming.runtime import StreamRun
 from millrace.warehouse import Warehouse
 
@@ -20,15 +28,17 @@ class InvalidJobError(ValueError):
 class JobOptions:
     """Locations and parameters; each job reads the ones it needs.
 
-    ``input`` and ``archive`` hold one subfolder per table name. Events come from Kafka if
-    ``kafka_servers`` is given, and otherwise from the captured messages in ``input/events``.
+    ``input``, ``archive`` and ``refused`` hold one subfolder per table name. Events come from Kafka
+    if ``kafka_servers`` is given, and otherwise from the captured messages in ``input/events``.
     Streams run for good with ``every_seconds``, and otherwise stop when they have caught up.
     """
 
-    warehouse: str
+    warehouse: str | None = None
     input: str | None = None
     archive: str | None = None
+    refused: str | None = None
     output: str | None = None
+    monitor: str | None = None
     purge_country: str | None = None
     require_key: bool = False
     day: date | None = None
@@ -37,6 +47,10 @@ class JobOptions:
     topic: str = DEFAULT_TOPIC
     every_seconds: float | None = None
     state_partitions: int | None = None
+    partitions: Sequence[int] = ()
+    writers: int | None = None
+    added_fields: Sequence[str] = ()
+    retention_days: int = RETENTION_DAYS
 
     def required(self, name: str) -> Any:
         value = getattr(self, name)
@@ -60,6 +74,13 @@ class JobOptions:
             return retained_messages(spark, self.kafka_servers, self.topic)
         return spark.read.schema(schemas.MESSAGE).parquet(self.input_of("events"))
 
-    def stream_run(self, warehouse: Warehouse, name: str) -> StreamRun:
+    def stream_run(self, warehouse: Warehouse, name: str, is_paced: bool = False) -> StreamRun:
         every = None if self.every_seconds is None else timedelta(seconds=self.every_seconds)
-        return StreamRun(warehouse.checkpoint(name), every, self.state_partitions)
+        partitions = self._topic_partitions(warehouse.spark) if is_paced else ()
+        return StreamRun(warehouse.checkpoint(name), every, self.state_partitions, partitions)
+
+    def _topic_partitions(self, spark: SparkSession) -> Sequence[int]:
+        """A folder can be asked for its partitions; for Kafka that would mean reading the topic."""
+        if self.kafka_servers and not self.partitions:
+            raise InvalidJobError("this job needs the option 'partitions'")
+        return self.partitions or topic_partitions(self.retained_messages(spark))

@@ -10,21 +10,21 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from millrace.analytics.activity import activity_with_countries_on, attach_countries, daily_counts
-from millrace.functions.events import Day, dates_seen, event_rows, is_on
+from millrace.functions.events import Day, dates_of, dates_seen
 from millrace.operators.frames import Measures, by_date
-from millrace.operators.merge import delete_where, row_changes
+from millrace.operators.merge import row_changes
 from millrace.sources.scratch import staged
 from millrace.sources.tables import Table
 from millrace.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_DATE_SIZE = StructType().add("date", DateType()).add("event_rows", LongType())
+_CHECKSUM = StructType().add("date", DateType()).add("checksum", StringType())
 
 
 @dataclass(frozen=True)
@@ -70,19 +70,21 @@ def refresh_late_dates(warehouse: Warehouse, late_events: DataFrame, run_no: int
 
 
 def refresh_stale_dates(warehouse: Warehouse, run_no: int = 1) -> ReportOutcome:
-    """Report anew each date whose number of stored events has changed since this job last ran.
+    """Bring the report to what a full backfill would write, redoing only the dates that differ.
 
-    Counting a date's rows reads no column. The counts are taken before the report and published
-    after it, so neither a failure nor events that arrive meanwhile can leave a date behind.
+    A date is stale if its events, the dimensions or its report rows have changed since this job
+    last wrote it, which checksums tell without a shuffle of any rows. The inputs are summed before
+    the report and the sums published after it, so neither a failure nor events that arrive
+    meanwhile can leave a date behind.
     """
-    sizes = warehouse.table("reported_sizes", _DATE_SIZE)
-    counted = warehouse.events.read().groupBy("date").agg(event_rows())
-    with staged(counted, "date-sizes") as current:
-        stale = row_changes(sizes.read(), current).agg(dates_seen()).first()[0]
+    checksums, report = warehouse.table("report_checksums", _CHECKSUM), warehouse.activity
+    with staged(_input_checksums(warehouse), "checksums") as inputs:
+        stale = dates_of(row_changes(checksums.read(), inputs.union(_report_checksums(report))))
         if not stale:
             return ReportOutcome(0, 0)
-        outcome = report_dates(warehouse, stale, run_no)
-        sizes.replace(current)
+        counts = daily_counts(warehouse.events.read_dates([day for day in stale if day]))
+        outcome = replace_dates(report, with_countries(warehouse, counts), stale, run_no)
+        checksums.replace(inputs.union(_report_checksums(report)))
     return outcome
 
 
@@ -92,18 +94,36 @@ def with_countries(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
 
 
 def replace_dates(
-    report: Table, activity: DataFrame, dates: Collection[Day], run_no: int
+    report: Table, activity: DataFrame, dates: Collection[Day | None], run_no: int
 ) -> ReportOutcome:
     """Make ``activity``, the complete rows of ``dates``, the report's rows for those dates."""
     measures = {**_row_counts(), "dates": dates_seen()}
     measured = report.replace_partitions(_stamped(activity, run_no), measures)
-    # Writing no rows for a date leaves its partition alone, so an emptied date needs a rewrite.
-    emptied = set(map(str, dates)) - set(measured["dates"])
+    # Writing no rows for a date leaves its partition alone, so an emptied date is taken out.
+    emptied = {day and str(day) for day in dates} - set(measured["dates"])
     if emptied and not report.read_dates(emptied).isEmpty():
-        report.rewrite(lambda rows: by_date(delete_where(rows, is_on(emptied))))
+        report.swap_dates(emptied, lambda rows: rows.limit(0), "report")
     return _reported(report, measured)
 
 
+def _input_checksums(warehouse: Warehouse) -> DataFrame:
+    users = warehouse.users.read().agg(_checksum("user_id", "country_code")).first()[0]
+    countries = warehouse.countries.read().agg(_checksum("country_code", "country_name")).first()[0]
+    events = _checksum("user_id", F.isnull("event_id"))
+    checksum = F.concat_ws("/", events, F.lit(users), F.lit(countries)).alias("checksum")
+    return warehouse.events.read().dropna(subset="date").groupBy("date").agg(checksum)
+
+
+def _report_checksums(report: Table) -> DataFrame:
+    return report.read().groupBy("date").agg(_checksum("user_id", "country_name", "event_count"))
+
+
+def _checksum(*columns: Column | str) -> Column:
+    """A sum of row hashes, which does not depend on the rows' order and tells where nulls stand."""
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)")
+    return F.zeroifnull(F.sum(hashes)).cast("string")
+
+
 def _replace_report(report: Table, activity: DataFrame, run_no: int) -> ReportOutcome:
     return _reported(report, report.replace(_stamped(activity, run_no), _row_counts()))
 

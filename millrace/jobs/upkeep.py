@@ -1,31 +1,23 @@
 """Keep the stored tables whole, clean and compact.
 
-Jobs that rewrite a table publish a new version at the end, so one that stops midway loses nothing
-and can simply be run again.
+Jobs write their result aside and publish it at the end, so one that stops midway loses nothing and
+can simply be run again.
 """
 
 import logging
 import uuid
-from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.functions.events import is_on
-from millrace.functions.records import parse_messages
-from millrace.jobs.users import in_country
-from millrace.operators.frames import by_date
+from millrace.functions.events import dates_of
+from millrace.operators.frames import by_date, summed
 from millrace.operators.latest import least_per_key
-from millrace.operators.merge import delete_where
-from millrace.operators.sizes import is_small
-from millrace.operators.skew import salted_join
-from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable
-from millrace.sources.tables import Table, Version
-from millrace.warehouse import Warehouse
+from millrace.sources.scratch import staged
+from millrace.sources.tables import Table
+from millrace.streaming.ingest import parse_into
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +29,8 @@ _COPY_ORDER = ("event_timestamp", "user_id", "event_type", "date")
 
 def backfill_events(store: AppendTable, messages: DataFrame) -> int:
     """Add the first arrival of each event id that the store lacks; returns how many were added."""
-    events = parse_messages(messages).dropna(subset="event_id")
-    events = events.select(*schemas.ARRIVAL_ORDER, *schemas.EVENT.names)
+    events = parse_into(messages, store.schema).dropna(subset="event_id")
+    events = events.select(*schemas.ARRIVAL_ORDER, *store.schema.names)
     first = least_per_key(events, ["event_id"], schemas.ARRIVAL_ORDER)
     missing = first.join(store.read().select("event_id").distinct(), "event_id", "left_anti")
     load = f"backfill-{uuid.uuid4().hex}"
@@ -57,74 +49,40 @@ def remove_repeated_events(store: Table) -> None:
     store.rewrite(deduplicated)
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite each date into few files of at most ``rows_per_file`` rows, changing no row.
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str | None]:
+    """Rewrite the fragmented dates into files of at most ``rows_per_file`` rows; returns them.
 
-    A large date is not shuffled: its files are read by at most as many tasks as it needs files.
-    Each task leaves at most one file short, so a date never gets more than twice what it needs.
-    Only the dates that fit into one file are gathered by a shuffle.
+    A date is fragmented if it has a larger file, or twice the files that it needs. Its rows
+    are dealt to as many tasks as it needs files, and each task leaves at most one file short, so
+    a second run finds nothing to do. No row changes, and no file of another date.
     """
 
     def regrouped(rows: DataFrame) -> DataFrame:
-        files = rows.groupBy("date").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
-        needs = dict(files.filter("files > 1").select(files.date.cast("string"), "files").collect())
-        small = delete_where(rows, is_on(needs)).repartition("date")
-        large = (rows.filter(is_on([day])).coalesce(count) for day, count in needs.items())
-        return reduce(DataFrame.union, large, small)
+        place = F.hash("_metadata.file_path", "_metadata.row_index").alias("place")
+        dealt = rows.select("*", place).join(needs, F.col("date").eqNullSafe(F.col("day")))
+        return dealt.repartition("date", F.pmod("place", "needed"))
 
     table.lay_out()
-    table.rewrite(regrouped, maxRecordsPerFile=rows_per_file)
-
-
-def purge_country(warehouse: Warehouse, country_code: str) -> None:
-    """Delete a country's users from the user table and all their events from the store.
-
-    Events go first. If the job stops in between, the user rows that say whom to purge are still
-    there for the rerun. The tables' earlier versions hold the rows until they are expired.
-    """
-    residents = warehouse.users.read().filter(in_country(country_code))
-    purged = residents.select("user_id").dropna().distinct()
-
-    def others(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, purged, ["user_id"], "left_anti")
-
-    def remaining_events(events: DataFrame) -> DataFrame:
-        # With few users to purge, nothing is shuffled and the events stay arranged by date.
-        return others(events) if is_small(purged) else by_date(others(events))
-
-    warehouse.events.lay_out()
-    warehouse.events.rewrite(remaining_events)
-    warehouse.users.rewrite(lambda users: others(delete_where(users, in_country(country_code))))
-
-
-@dataclass(frozen=True)
-class VersionFate:
-    """What expiry did with a version: 'kept', 'freed', or 'retired' with its files in place."""
-
-    version: Version
-    size_bytes: int
-    fate: str
-
-    def __str__(self) -> str:
-        version = self.version
-        return f"version {version.number} {self.fate}: {self.size_bytes} bytes in {version.folder}"
-
-
-def expire_versions(table: Table, older_than: datetime, keep_last: int = 1) -> list[VersionFate]:
-    """Expire the versions published before ``older_than``, sparing the table's last ``keep_last``.
-
-    Storage is freed at once for versions that this run wrote. Any other expired version is made
-    unreadable and its folder is reported, for its owner or a lifecycle rule to remove.
-    """
-    if keep_last < 1:
-        raise ValueError("the latest version must be kept")
-    files = Files(table.spark)
-    versions = table.versions()
-    spared = versions[-keep_last:]
-    fates = []
-    for version in versions:
-        size, fate = files.size(version.folder), "kept"
-        if version.published_at < older_than and version not in spared:
-            fate = "freed" if table.retire(version) else "retired"
-        fates.append(VersionFate(version, size, fate))
-    return fates
+    if table.read().isEmpty():
+        return []
+    with staged(_fragmented_dates(table.read(), rows_per_file), "fragmented") as fragmented:
+        dates, needs = dates_of(fragmented), fragmented.toDF("day", "needed")
+        table.swap_dates(dates, regrouped, "compaction", maxRecordsPerFile=rows_per_file)
+    return dates
+
+
+def consolidate(table: Table, count: str) -> list[str | None]:
+    """Add up the partial counts that a stream has appended, in the dates that have any."""
+    keys = [name for name in table.schema.names if name != count]
+    dates = dates_of(table.read().groupBy(*keys).count().filter(F.col("count") > 1))
+    table.swap_dates(dates, lambda rows: by_date(summed(rows, count)), "consolidation")
+    return dates
+
+
+def _fragmented_dates(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    """Each fragmented date, with the number of files ``needed`` for its rows."""
+    needed = F.ceil(F.sum("count") / rows_per_file)
+    is_fragmented = (F.count("*") >= 2 * needed) | (F.max("count") > rows_per_file)
+    files = stored.select("date", "_metadata.file_path").groupBy("date", "file_path").count()
+    dates = files.groupBy("date").agg(needed.alias("needed"), is_fragmented.alias("is_fragmented"))
+    return dates.filter("is_fragmented").select("date", "needed")

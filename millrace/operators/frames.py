@@ -31,6 +31,12 @@ def by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "date")
 
 
+def summed(rows: DataFrame, count: str) -> DataFrame:
+    """Add up ``count`` over the rows that agree in all other columns."""
+    keys = [name for name in rows.columns if name != count]
+    return rows.groupBy(*keys).agg(F.sum(count).alias(count)).select(*rows.columns)
+
+
 def observed(
     rows: DataFrame, measures: Measures | None
 ) -> tuple[DataFrame, Callable[[], Mapping[str, Any]]]:

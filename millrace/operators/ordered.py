@@ -6,17 +6,11 @@ cuts. ``block`` is any non-null expression that never decreases along the order,
 slot.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import hot_keys
-from millrace.sources.scratch import cached, staged
-
-ROWS_PER_BLOCK = 100_000
-
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, take: Sequence[str]
@@ -33,50 +27,39 @@ def with_next(
 
 
 def with_high_mark(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: str,
+    span: Column | None = None,
 ) -> DataFrame:
     """Add ``high_mark``: the greatest ``value`` among the earlier rows of a non-null key.
 
-    ``rows`` is read twice, so it should be stored or cached.
+    ``rows`` is read twice and shuffled once. Where there are very many blocks, ``span`` groups
+    them in the way that blocks group rows, and one task then sees only a row per span.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
-    blocked = rows.withColumn("_block", block)
+
+    def greatest_before(name: str, within: Sequence[str], *by: str) -> Column:
+        earlier = Window.partitionBy(*keys, *within).orderBy(*by)
+        return F.max(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+
+    blocked = rows.withColumns({"_span": block if span is None else span, "_block": block})
+    tops = blocked.groupBy(*keys, "_span", "_block").agg(F.max(value).alias("_top"))
+    spans = tops.groupBy(*keys, "_span").agg(F.max("_top").alias("_top"))
+    spans = spans.select(*keys, "_span", greatest_before("_top", [], "_span").alias("_outer"))
     carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.max(value).alias("_top"))
-        .select(*keys, "_block", F.max("_top").over(earlier_blocks).alias("_carried"))
+        tops.withColumn("_inner", greatest_before("_top", ["_span"], "_block"))
+        .join(spans, [*keys, "_span"], "left")
+        .select(*keys, "_block", F.greatest("_inner", "_outer").alias("_carried"))
     )
     return (
-        blocked.withColumn("_inside", F.max(value).over(earlier_rows))
-        .join(carried, [*keys, "_block"])
+        blocked.withColumn("_inside", greatest_before(value, ["_block"], *order))
+        .join(carried, [*keys, "_block"], "left")
         .select(*rows.columns, F.greatest("_inside", "_carried").alias("high_mark"))
     )
 
 
-@contextmanager
-def in_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> Iterator[DataFrame]:
-    """Keep ``rows`` with a column ``block`` under which no burst of them ends up in one task.
-
-    That is the given expression, unless it crowds a block. Then the order is cut into even
-    stretches instead, and stored, because Spark would cut it differently for each reader.
-    """
-    with cached(rows.withColumn("block", block)) as blocked:
-        if hot_keys(blocked, [*keys, "block"], rows_per_block) is None:
-            yield blocked
-        else:
-            ranged = blocked.repartitionByRange(*keys, *order)
-            with staged(ranged.withColumn("block", F.spark_partition_id()), "blocks") as even:
-                yield even
-
-
 def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],

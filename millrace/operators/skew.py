@@ -19,6 +19,9 @@ LANE, LANES = "_lane", "_lanes"
 # A key with more rows than this is spread over lanes of about this size.
 ROWS_PER_LANE = 50_000
 
+# Up to so many hot keys, of twelve bytes each, are broadcast. More are joined like any table.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -60,7 +63,9 @@ def hot_keys(
     needed = F.ceil(F.col("count") / rows_per_lane).cast("int").alias(LANES)
     hot = counts.filter(F.col("count") > rows_per_lane).select("_hot_key", needed)
     lanes = materialize_if_any(hot, "hot-keys")
-    return None if lanes is None else HotKeys(keys, lanes)
+    if lanes is None:
+        return None
+    return HotKeys(keys, F.broadcast(lanes) if lanes.count() <= MAX_BROADCAST_KEYS else lanes)
 
 
 def spread_over_lanes(

@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import schemas
 from millrace.audits import dimensions, drops, shapes, store, topic
 from millrace.functions.records import flatten_device, parse_messages
+from millrace.jobs.dispatch import run_job
+from millrace.jobs.options import JobOptions
 from millrace.jobs.quarantine import quarantine_lines
 from millrace.sources.drops import COUNTRY_FEED, USER_FEED
-from millrace.sources.export import Export, empty_warehouse
+from millrace.sources.export import Export, empty_warehouse, exported_name, restore_files
+from millrace.sources.scratch import scratch_folder
 
 
 def ingest_quality_counts(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -29,6 +32,14 @@ def user_json_schema_inference(spark: SparkSession, export_dir: str) -> DataFram
     return shapes.infer_fields(lines, schemas.USER)
 
 
+def user_drop_preview(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The first five lines of each user file in a drop folder, under all the folder's fields."""
+    inputs = scratch_folder(spark, "input")
+    restore_files(Export(spark, export_dir).user_lines(), f"{inputs}/user", lines_per_file=None)
+    preview = run_job(spark, "preview", "user", JobOptions(input=inputs))
+    return preview.withColumn("file_name", exported_name(preview.file_name))
+
+
 def countries_csv_preview(spark: SparkSession, export_dir: str) -> DataFrame:
     """The cells of the first five rows of each dropped CSV file, its header among them."""
     lines = Export(spark, export_dir).country_lines().filter(COUNTRY_FEED.is_input())

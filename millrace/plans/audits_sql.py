@@ -206,3 +206,23 @@ counted AS (
 )
 SELECT *, late_count / nullif(message_count, 0) AS late_share FROM counted
 """
+
+# The preview of the user files; how ``cell_json`` is spelled differs between engines.
+USER_PREVIEW_CELLS = rf"""{INPUTS},
+shown AS (
+    SELECT drop_date, file_name,
+           row_number() OVER (PARTITION BY drop_date, file_name ORDER BY line_no)::INT AS row_no,
+           coalesce(doc::JSON, json_object('_corrupt_record', regexp_replace(line, '\r$', '')))
+               AS doc
+    FROM user_objects
+),
+cells AS (
+    SELECT *, json_extract(doc, '/' || replace(replace(column_name, '~', '~0'), '/', '~1')) AS value
+    FROM shown, (SELECT DISTINCT unnest(json_keys(doc)) AS column_name FROM shown)
+    WHERE row_no <= 5
+)
+SELECT drop_date, file_name, row_no, column_name,
+       CASE WHEN json_type(value) = 'VARCHAR' THEN value ->> '$' END AS cell,
+       CASE WHEN json_type(value) NOT IN ('VARCHAR', 'NULL') THEN value::VARCHAR END AS cell_json
+FROM cells
+"""

@@ -5,11 +5,11 @@ from datetime import UTC, date, datetime
 REPORT_DATE = date(2026, 1, 14)
 PURGED_COUNTRY = "IN"
 
-# User table versions published before this moment are expired.
-EXPIRY_LIMIT = datetime(2026, 1, 1, tzinfo=UTC)
+# The fields that producers have begun to send beside the declared ones.
+ADDED_FIELDS = ("app_build",)
 
 # The last day that models may learn from. The week up to the report date is held out.
 HISTORY_END = date(2026, 1, 7)
 
-# The moment at which the restart drill stops the event stream.
+# The moment at which drills stop, stall or upgrade the event stream.
 STREAM_STOP = datetime(2026, 1, 20, tzinfo=UTC)

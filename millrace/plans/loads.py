@@ -1,11 +1,16 @@
 """Plans that read the drop folders and load the dimension tables."""
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.analytics.history import HISTORY, user_versions, validity_periods
 from millrace.functions.records import flatten_device, good_records
 from millrace.jobs.countries import load_country_drops
+from millrace.jobs.dispatch import run_job
+from millrace.jobs.options import JobOptions
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
 from millrace.jobs.users import (
     delete_users,
@@ -14,10 +19,11 @@ from millrace.jobs.users import (
     prepare_user_load,
     repair_user_keys,
 )
+from millrace.operators.frames import few_rows
 from millrace.operators.merge import row_changes
 from millrace.plans.defaults import PURGED_COUNTRY
 from millrace.sources.drops import read_country_files, read_user_files
-from millrace.sources.export import Export, empty_warehouse
+from millrace.sources.export import Export, empty_warehouse, restore_files
 from millrace.sources.files import Files
 from millrace.sources.scratch import scratch_folder
 
@@ -126,3 +132,25 @@ def countries_dimension_load(spark: SparkSession, export_dir: str) -> DataFrame:
     countries = export.restore_warehouse("countries").countries
     load_country_drops(countries, export.restore_country_drops())
     return countries.read()
+
+
+def countries_inbox_intake(spark: SparkSession, export_dir: str) -> DataFrame:
+    """What became of each country drop and its files, when the inbox was worked off after each."""
+    export, files = Export(spark, export_dir), Files(spark)
+    warehouse, root = export.restore_warehouse("countries"), scratch_folder(spark, "intake")
+    drops, inputs, archive, refused = (f"{root}/{n}" for n in ("drops", "in", "done", "refused"))
+    restore_files(export.country_lines(), drops, lines_per_file=None)
+    options = JobOptions(warehouse.root, input=inputs, archive=archive, refused=refused)
+    results = []
+    for day in files.names(drops):
+        files.move(f"{drops}/{day}", f"{inputs}/countries/{day}")
+        load = run_job(spark, "intake", "countries", options)[day]
+        table_rows = warehouse.countries.read().count()
+        results.append((day, load.status.value, load.inserted_rows, load.updated_rows, table_rows))
+    places = [Counter(f.split("/")[-2] for f in files.walk(p)) for p in (archive, refused, inputs)]
+    return few_rows(
+        spark,
+        [(date.fromisoformat(day), *rest, *(at[day] for at in places)) for day, *rest in results],
+        "drop_date date, status string, inserted_rows long, renamed_rows long, table_rows long, "
+        "archived_files long, refused_files long, inbox_files long",
+    )

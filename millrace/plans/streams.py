@@ -1,6 +1,8 @@
 """Plans that replay the exported topic or drops through a streaming job until it has drained."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,21 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.audits.store import date_counts
 from millrace.functions.records import flatten_device
-from millrace.plans.defaults import STREAM_STOP
+from millrace.functions.times import utc_day
+from millrace.jobs.dispatch import run_job
+from millrace.jobs.options import JobOptions
+from millrace.jobs.redrive import LETTER_OUTCOME, redrive
+from millrace.operators.merge import delete_where
+from millrace.plans.defaults import ADDED_FIELDS, STREAM_STOP
 from millrace.sources.export import REPLAY_BATCHES, Export, empty_warehouse
+from millrace.sources.files import Files
+from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import materialize, scratch_folder
-from millrace.sources.topic import folder_messages
-from millrace.streaming import clocks, dimensions, ingest, journeys, monitors
+from millrace.sources.topic import deliver, folder_messages, topic_partitions
+from millrace.streaming import clocks, days, dimensions, ingest, journeys, monitors, windows
+from millrace.streaming.ledger import LEDGER_ENTRY
 from millrace.streaming.runtime import StreamRun, await_all
+from millrace.warehouse import Warehouse
 
 
 def events_stream_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -58,11 +69,14 @@ def events_stream_fan_out(spark: SparkSession, export_dir: str) -> DataFrame:
     return received("store", store.read()).union(received("monitor", monitored))
 
 
-def events_stream_watermark_dedup(spark: SparkSession, export_dir: str) -> DataFrame:
+def events_stream_watermark_dedup(
+    spark: SparkSession, export_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The events stored by a stream that drops repeats within ten minutes of event time."""
-    export, folder = Export(spark, export_dir), scratch_folder(spark, "events")
-    await_all(ingest.ingest_without_recent_repeats(export.replay_topic(), folder, _new_run(export)))
-    return spark.read.schema(schemas.EVENT).parquet(folder)
+    export, store = Export(spark, export_dir), empty_warehouse(spark).events
+    messages, run = export.replay_topic(batches), _paced_run(export)
+    await_all(ingest.ingest_without_recent_repeats(messages, store, run))
+    return store.read()
 
 
 def events_stream_exact_dedup(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -74,10 +88,7 @@ def events_stream_exact_dedup(spark: SparkSession, export_dir: str) -> DataFrame
 
 def stream_dead_letters(spark: SparkSession, export_dir: str) -> DataFrame:
     """The messages that a validating stream set aside, with the reason and their size."""
-    export, warehouse = Export(spark, export_dir), empty_warehouse(spark)
-    messages, run = export.message_stream(), _new_run(export)
-    dead_letters = warehouse.append_table("dead_letters", ingest.DEAD_LETTER)
-    await_all(ingest.ingest_validated(messages, warehouse.events, dead_letters, run))
+    dead_letters = _dead_letters(Export(spark, export_dir), empty_warehouse(spark))
     size = F.length("value").cast("long").alias("value_bytes")
     return dead_letters.read().select(*schemas.POSITION, "reason", size)
 
@@ -103,8 +114,9 @@ def stream_activity_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """The activity report as a stream has built it up from nothing, late events included."""
     export = Export(spark, export_dir)
     messages, warehouse = export.message_stream(REPLAY_BATCHES), export.restore_warehouse()
-    await_all(dimensions.maintain_report(messages, warehouse, warehouse.activity, _new_run(export)))
-    return warehouse.activity.read().drop("run_no")
+    report = warehouse.append_table("live_activity", dimensions.LIVE_ACTIVITY, "date")
+    await_all(dimensions.maintain_report(messages, warehouse, report, _new_run(export)))
+    return dimensions.read_live_report(report)
 
 
 def stream_user_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -115,33 +127,111 @@ def stream_user_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
     return flatten_device(users.read())
 
 
-def stream_user_sessions(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, export_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The sessions that a stream has built, closed or still open."""
     export = Export(spark, export_dir)
-    folder, run = scratch_folder(spark, "sessions"), _new_run(export)
-    await_all(journeys.build_sessions(export.replay_topic(), folder, run))
-    return journeys.read_sessions(spark, folder, run)
+    messages, run = export.replay_topic(batches), _paced_run(export)
+    sessions = empty_warehouse(spark).append_table("sessions", journeys.SESSION)
+    await_all(journeys.build_sessions(messages, sessions, run))
+    return journeys.read_sessions(sessions, run)
 
 
-def stream_purchase_attribution(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_purchase_attribution(
+    spark: SparkSession, export_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Each streamed purchase with its user's latest click in the thirty minutes before it."""
     export = Export(spark, export_dir)
-    messages, run = export.replay_topic(), _new_run(export)
+    messages, run = export.replay_topic(batches), _paced_run(export)
     attributions = empty_warehouse(spark).append_table("attributions", journeys.ATTRIBUTION)
     await_all(journeys.attribute_purchases(messages, attributions, run))
     return journeys.read_attributions(attributions, run)
 
 
-def stream_window_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_window_counts(spark: SparkSession, export_dir: str, batches: int = 1) -> DataFrame:
     """Events per type in ten-minute windows of event time."""
     export = Export(spark, export_dir)
-    return _drained(monitors.WINDOW_COUNTS, export.replay_topic(), export)
+    counts = empty_warehouse(spark).append_table("window_counts", windows.WINDOW_COUNT, "date")
+    await_all(windows.count_windows(export.message_stream(batches), counts, _new_run(export)))
+    return windows.read_window_counts(counts).drop("date")
 
 
-def stream_burst_alerts(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_burst_alerts(
+    spark: SparkSession, export_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The sliding five-minute windows in which a user sent fifteen events or more."""
     export = Export(spark, export_dir)
-    return _drained(monitors.BURSTS, export.replay_topic(), export)
+    messages, run = export.replay_topic(batches), _paced_run(export)
+    bursts = empty_warehouse(spark).append_table("bursts", windows.BURST, "date")
+    await_all(windows.flag_bursts(messages, bursts, run))
+    return windows.read_bursts(bursts, run).drop("date")
+
+
+def stream_day_close(
+    spark: SparkSession,
+    export_dir: str,
+    stall_at: datetime = STREAM_STOP,
+    grace: timedelta = days.GRACE,
+) -> DataFrame:
+    """Which days are ready while the lowest partition stalls (run 1), and after it drains (2)."""
+    export, store = Export(spark, export_dir), empty_warehouse(spark).events
+    messages, topic, run = export.messages(), scratch_folder(spark, "topic"), _paced_run(export)
+    stalls = F.col("partition_no") == min(run.partitions, default=None)
+    overdue = messages.filter(stalls & (F.col("broker_time") >= stall_at))
+    is_held = stalls & (F.col("offset_no") >= overdue.agg(F.min("offset_no")).first()[0])
+
+    def run_stream(run_no: int, arrivals: DataFrame) -> DataFrame:
+        deliver(arrivals, topic)
+        await_all(days.close_days(folder_messages(spark, topic), store, run, grace))
+        closed = materialize(days.read_days(spark, run), "days")
+        return closed.select(F.lit(run_no).alias("run_no"), "*")
+
+    first = run_stream(1, delete_where(messages, is_held))
+    return first.union(run_stream(2, messages.filter(is_held)))
+
+
+def stream_batch_ledger(spark: SparkSession, export_dir: str, writers: int = 1) -> DataFrame:
+    """What the events job wrote to its two outputs, when it got the topic a day at a time."""
+    export, warehouse = Export(spark, export_dir), empty_warehouse(spark)
+    inputs, monitor, waiting = (scratch_folder(spark, n) for n in ("input", "monitor", "topic"))
+    by_arrival = export.messages().withColumn("day", utc_day("broker_time"))
+    by_arrival.write.partitionBy("day").parquet(waiting)
+    options = JobOptions(warehouse.root, input=inputs, monitor=monitor, writers=writers)
+    files = Files(spark)
+    for day in files.names(waiting):
+        parts = files.names(f"{waiting}/{day}")
+        files.move_all({f"{waiting}/{day}/{p}": f"{inputs}/events/{day[4:]}-{p}" for p in parts})
+        run_job(spark, "streaming", "events", options)
+    totals = (F.sum(name).alias(name) for name in ("file_count", "store_rows", "monitor_rows"))
+    entries = warehouse.append_table("batch_ledger", LEDGER_ENTRY).read()
+    deliveries = entries.groupBy(utc_day("first_arrival").alias("arrival_date"), "date")
+    return deliveries.agg(F.count("*").alias("batch_count"), *totals)
+
+
+def events_schema_upgrade(
+    spark: SparkSession,
+    export_dir: str,
+    added_fields: Sequence[str] = ADDED_FIELDS,
+    upgrade_at: datetime = STREAM_STOP,
+) -> DataFrame:
+    """The event store after its stream was stopped, given further fields, and resumed."""
+    export, root = Export(spark, export_dir), empty_warehouse(spark).root
+    topic, run = scratch_folder(spark, "topic"), _new_run(export)
+    is_early = F.col("broker_time") < upgrade_at
+    for has_arrived, fields in ((is_early, ()), (~is_early, added_fields)):
+        deliver(export.messages().filter(has_arrived), topic)
+        store = Warehouse(spark, root, fields).events
+        await_all(ingest.ingest_events(folder_messages(spark, topic), store, run))
+    return store.read()
+
+
+def dead_letter_redrive(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Which dead letters a repair recovers, and the events that it adds to the store for them."""
+    warehouse = empty_warehouse(spark)
+    outcomes = warehouse.append_table("letter_outcomes", LETTER_OUTCOME)
+    redrive(_dead_letters(Export(spark, export_dir), warehouse), warehouse.events, outcomes)
+    return outcomes.read().select(*schemas.POSITION, "outcome", "event.*")
 
 
 def stream_user_last_seen(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -156,6 +246,13 @@ def stream_approx_active_users(spark: SparkSession, export_dir: str) -> DataFram
     return _drained(monitors.DAILY_ACTIVES, export.message_stream(), export)
 
 
+def _dead_letters(export: Export, warehouse: Warehouse) -> AppendTable:
+    messages, run = export.message_stream(), _new_run(export)
+    dead_letters = warehouse.append_table("dead_letters", ingest.DEAD_LETTER)
+    await_all(ingest.ingest_validated(messages, warehouse.events, dead_letters, run))
+    return dead_letters
+
+
 def _drained(monitor: monitors.Monitor, messages: DataFrame, export: Export) -> DataFrame:
     path = scratch_folder(export.spark, "monitor")
     await_all(monitor.start(messages, path, _new_run(export)))
@@ -165,3 +262,7 @@ def _drained(monitor: monitors.Monitor, messages: DataFrame, export: Export) ->
 def _new_run(export: Export) -> StreamRun:
     checkpoint = scratch_folder(export.spark, "checkpoint")
     return StreamRun(checkpoint, state_partitions=export.state_partitions())
+
+
+def _paced_run(export: Export) -> StreamRun:
+    return replace(_new_run(export), partitions=topic_partitions(export.messages()))

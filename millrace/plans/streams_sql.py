@@ -22,7 +22,7 @@ SELECT {EVENT_COLUMNS} FROM topic_events WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY broker_time, partition_no, offset_no) = 1
 """
 
-STREAM_DEAD_LETTERS = f"""{INPUTS}
+_DEAD_LETTERS = """
 SELECT partition_no, offset_no,
        CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty'
             WHEN doc IS NULL THEN 'malformed'
@@ -35,6 +35,8 @@ SELECT partition_no, offset_no,
 FROM topic_events WHERE reason IS NOT NULL
 """
 
+STREAM_DEAD_LETTERS = INPUTS + _DEAD_LETTERS
+
 STREAM_LATE_EVENTS = f"""{INPUTS}
 SELECT partition_no, offset_no, event_id, event_timestamp, max(event_timestamp) OVER (
     PARTITION BY partition_no ORDER BY broker_time, offset_no
@@ -98,6 +100,66 @@ FROM (SELECT *, unnest(range(5)) AS earlier FROM punctual_events WHERE user_id I
 GROUP BY ALL HAVING count(*) >= 15
 """
 
+STREAM_DAY_CLOSE = f"""{INPUTS},
+stall AS (
+    SELECT partition_no, min(offset_no) AS held_from FROM topic_events
+    WHERE partition_no = (SELECT min(partition_no) FROM topic_events)
+      AND broker_time >= TIMESTAMP '2026-01-20'
+    GROUP BY ALL
+),
+consumed AS (
+    SELECT run_no, partition_no, offset_no, broker_time, date
+    FROM (SELECT *, unnest([1, 2]) AS run_no FROM topic_events) LEFT JOIN stall USING (partition_no)
+    WHERE run_no = 2 OR held_from IS NULL OR offset_no < held_from
+),
+passings AS (
+    SELECT run_no, d.date, partition_no, min(offset_no) AS passed_from,
+           arg_min(broker_time, offset_no) AS passed_at
+    FROM (SELECT DISTINCT run_no, date FROM consumed) d JOIN consumed USING (run_no)
+    WHERE broker_time >= d.date + INTERVAL 1 DAY + INTERVAL 10 MINUTE
+    GROUP BY ALL
+),
+closings AS (
+    SELECT run_no, date, max(passed_at) AS closed_at FROM passings GROUP BY run_no, date
+    HAVING count(*) = (SELECT count(DISTINCT partition_no) FROM topic_events)
+)
+SELECT run_no, date, count(*) - count(*) FILTER (offset_no >= passed_from) AS punctual_rows,
+       count(*) FILTER (offset_no >= passed_from) AS late_rows, closed_at
+FROM consumed
+LEFT JOIN passings USING (run_no, date, partition_no)
+LEFT JOIN closings USING (run_no, date)
+WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+# The counts of batches and files are exact while a day's messages fit into one batch.
+STREAM_BATCH_LEDGER = f"""{INPUTS}
+SELECT broker_time::DATE AS arrival_date, date, 1::BIGINT AS batch_count, 1::BIGINT AS file_count,
+       count(*) AS store_rows, count(*) AS monitor_rows
+FROM topic_events GROUP BY ALL
+"""
+
+EVENTS_SCHEMA_UPGRADE = f"""{INPUTS}
+SELECT {EVENT_COLUMNS},
+       CASE WHEN broker_time >= TIMESTAMP '2026-01-20' THEN doc ->> '$.app_build' END AS app_build
+FROM topic_events
+"""
+
+DEAD_LETTER_REDRIVE = f"""{INPUTS},
+repaired AS (
+    SELECT partition_no, offset_no, event_id, user_id,
+           translate(trim(event_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS event_type,
+           coalesce(event_timestamp, broker_time) AS event_timestamp,
+           coalesce(date, broker_time::DATE) AS date
+    FROM topic_events WHERE event_id IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT partition_no, offset_no, if(event_id IS NULL, 'dead', 'recovered') AS outcome,
+       {EVENT_COLUMNS}
+FROM ({_DEAD_LETTERS})
+LEFT JOIN (FROM repaired WHERE event_type IN ('view', 'click', 'purchase', 'login'))
+USING (partition_no, offset_no)
+"""
+
 STREAM_USER_LAST_SEEN = f"""{INPUTS}
 SELECT user_id, max(event_timestamp) AS last_seen,
        first(event_type ORDER BY event_timestamp DESC, event_type DESC NULLS LAST)

@@ -1,19 +1,20 @@
 """Plans that check, repair, clean and compact the event store."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace import schemas
 from millrace.audits.store import file_layout, row_count
-from millrace.jobs.upkeep import (
-    ROWS_PER_FILE,
-    backfill_events,
-    compact,
-    purge_country,
-    remove_repeated_events,
-)
-from millrace.plans.defaults import PURGED_COUNTRY
+from millrace.jobs.purge import purge_country
+from millrace.jobs.republish import republish_to_folder
+from millrace.jobs.retention import RETENTION_DAYS, read_summary, roll_up_expired, type_counts
+from millrace.jobs.upkeep import ROWS_PER_FILE, backfill_events, compact, remove_repeated_events
+from millrace.plans.defaults import PURGED_COUNTRY, REPORT_DATE
 from millrace.sources.export import Export, empty_warehouse
+from millrace.sources.scratch import scratch_folder
 
 _LEAST_BATCHES = 100
 
@@ -58,3 +59,28 @@ def country_purge_cascade(
     warehouse = Export(spark, export_dir).restore_warehouse("user", "events", events_by_date=True)
     purge_country(warehouse, country_code)
     return warehouse.events.read()
+
+
+def events_retention_rollup(
+    spark: SparkSession,
+    export_dir: str,
+    run_date: date = REPORT_DATE,
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """The daily counts that have replaced expired events, beside those of the events that stay."""
+    warehouse = Export(spark, export_dir).restore_warehouse("events", events_by_date=True)
+    roll_up_expired(warehouse, run_date, retention_days)
+    summary = read_summary(warehouse).select(F.lit("summary").alias("tier"), "*")
+    return summary.union(type_counts(warehouse.events.read()).select(F.lit("raw"), "*"))
+
+
+def events_topic_republish(
+    spark: SparkSession, export_dir: str, destination: str | None = None
+) -> DataFrame:
+    """The messages that a new topic gets from the stored history, each beside its fields."""
+    destination = destination or scratch_folder(spark, "topic")
+    republish_to_folder(Export(spark, export_dir).events(), destination)
+    text = F.col("value").cast("string").alias("value")
+    fields = F.json_tuple(text, *schemas.EVENT_PAYLOAD.names)
+    messages = spark.read.schema(schemas.MESSAGE).parquet(destination)
+    return messages.select(fields.alias("event_id", "user_id", "event_type", "time_text"), text)

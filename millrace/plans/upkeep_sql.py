@@ -31,3 +31,17 @@ COUNTRY_PURGE_CASCADE = f"""{INPUTS}
 SELECT * FROM stored_events
 ANTI JOIN (SELECT user_id FROM user_table WHERE country_code = 'IN') USING (user_id)
 """
+
+EVENTS_RETENTION_ROLLUP = """
+SELECT CASE WHEN date < DATE '2025-12-16' THEN 'summary' ELSE 'raw' END AS tier,
+       date, user_id, event_type, count(*) AS event_rows, count(event_id) AS event_count
+FROM events_data GROUP BY ALL
+"""
+
+EVENTS_TOPIC_REPUBLISH = f"""{INPUTS}
+SELECT event_id, user_id, event_type,
+       replace(strftime(event_timestamp, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS time_text,
+       json_object('event_id', event_id, 'user_id', user_id, 'event_type', event_type,
+                   'event_timestamp', time_text)::VARCHAR AS value
+FROM stored_events
+"""

@@ -8,7 +8,7 @@ live warehouse.
 import math
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from millrace.sources.drops import (
 from millrace.sources.files import Files, OwnFiles
 from millrace.sources.growing import KeyedTable
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.topic import FILES_PER_BATCH, capture, folder_messages
+from millrace.sources.topic import capture, folder_messages
 from millrace.warehouse import Warehouse
 
 # The warehouse's tables that an export holds, and the name that each has there.
@@ -34,7 +34,7 @@ STORED_TABLES = {"user": "user_table", "countries": "countries_table", "events":
 # A longer dropped file is restored as several files, so that no task writes a huge one alone.
 LINES_PER_FILE = 250_000
 
-# Even a small topic is replayed in this many micro-batches, so that state is carried over.
+# A topic of any size is replayed in this many micro-batches by default, so state is carried over.
 REPLAY_BATCHES = 2
 
 # At most this much of the stored topic goes into one replayed file, and into one part of state.
@@ -116,14 +116,14 @@ class Export:
             return self.replay_topic(batches)
         # As a pattern, the path may name a single file as well as a folder.
         pattern = self.path("{event_messages}")
-        return folder_messages(self.spark, pattern, min(files_per_batch, FILES_PER_BATCH))
+        return folder_messages(self.spark, pattern, files_per_batch)
 
     def replay_topic(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The messages as a stream in arrival order, cut into ``batches`` or more micro-batches."""
+        """The messages as a stream in arrival order, cut into ``batches`` micro-batches."""
         folder = scratch_folder(self.spark, "topic")
         files_per_batch = self._topic_parts(REPLAY_FILE_MB, share=1 / batches)
         capture(self.messages(), folder, batches * files_per_batch)
-        return folder_messages(self.spark, folder, min(files_per_batch, FILES_PER_BATCH))
+        return folder_messages(self.spark, folder, files_per_batch)
 
     def replay_user_drops(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The parsed lines of the user input files, as a stream of about ``batches`` batches."""
@@ -170,14 +170,18 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def restore_files(
-    lines: DataFrame, folder: str, header: str | None = None, lines_per_file: int = LINES_PER_FILE
+    lines: DataFrame,
+    folder: str,
+    header: str | None = None,
+    lines_per_file: int | None = LINES_PER_FILE,
 ) -> None:
     """Write exported lines back as text files named ``<drop date>/<piece>-<file name>``.
 
     With a ``header``, every piece of a file begins with it, in place of the file's first line.
+    Without ``lines_per_file``, every file is one piece.
     """
     spark = lines.sparkSession
-    piece = floor_div(F.col("line_no"), lines_per_file)
+    piece = floor_div(F.col("line_no"), lines_per_file) if lines_per_file else F.lit(0)
     file = F.concat_ws("-", piece.cast("string"), F.url_encode("file_name"))
     placed = lines.select("drop_date", file.alias("file"), "line_no", "line")
     if header is not None:
@@ -201,6 +205,11 @@ def restore_files(
     files.remove(written)
 
 
+def exported_name(restored_name: Column) -> Column:
+    """The name that a restored file has in the export."""
+    return F.url_decode(F.regexp_replace(restored_name, r"^\d+-", ""))
+
+
 def _restored_name(part: str) -> str:
     """The name that a part file's partition folders spell out."""
     *_, drop, file, _ = part.split("/")

@@ -4,15 +4,17 @@ Both kinds come out the same when a restarted stream replays a batch.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from millrace.functions.events import Day
 from millrace.operators.frames import Measures, observed
 from millrace.operators.merge import delete_where
+from millrace.sources.swaps import date_folder
 from millrace.sources.tables import Change, Table, Version
 
 FOLD_EVERY_REVISIONS = 50
@@ -27,20 +29,37 @@ class AppendTable(Table):
     """
 
     def append(
-        self, rows: DataFrame, load: str, measures: Measures | None = None
+        self,
+        rows: DataFrame,
+        load: str,
+        measures: Measures | None = None,
+        follows: str | None = None,
     ) -> Mapping[str, Any]:
-        """Add ``rows`` under the name ``load``, unless they were added before."""
+        """Add ``rows`` under the name ``load``, unless they were added before.
+
+        ``follows`` names a load that can no longer be repeated. This one takes over its marker,
+        so that a stream has one marker however long it runs.
+        """
         begun, done = f"{self.path}/loads/begun/{load}", f"{self.path}/loads/done/{load}"
         rows, measured = observed(rows, measures)
         if self._files.exists(done):
             # The rows are still computed, for the measures and for a stream's state.
             rows.write.format("noop").mode("append").save()
         else:
+            if follows and self._files.exists(earlier := f"{self.path}/loads/done/{follows}"):
+                self._files.move(earlier, begun)
             self._files.make_folder(begun)
             self._write_in_place(self._writer(rows, load))
             self._files.move(begun, done)
         return measured()
 
+    def read_load(self, load: str, dates: Iterable[Day | None]) -> DataFrame:
+        """The rows that one load added to these dates, listing no other load's files."""
+        version = self.current()
+        folders = (f"{version.folder}/{date_folder(day)}/load={load}" for day in dates)
+        found = list(filter(self._files.exists, folders))
+        return self._scan(found, self.schema, basePath=version.folder)
+
     def _writer(self, rows: DataFrame, load: str = "base") -> DataFrameWriter:
         labelled = rows.select(*self.schema.names, F.lit(load).alias("load"))
         return labelled.write.partitionBy(*self.partition_by, "load")

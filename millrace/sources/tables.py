@@ -5,16 +5,17 @@ leaves half a table. So each rewrite goes to a new folder, and a small numbered
 that folder as the table's content::
 
     user_table/data/<id>/          plain Parquet, one folder per version
-    user_table/versions/00000002   which folder version 2 is, and since when
+    user_table/versions/00000002   which folder version 2 is
+
+A job that changes only some dates writes them aside too, and then swaps their folders.
 
 A table takes one writer at a time. If two overlap by mistake, one of them is refused.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,7 +23,9 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.events import Day, is_on
 from millrace.operators.frames import Measures, no_rows, observed
+from millrace.operators.merge import delete_where
 from millrace.sources.files import OwnFiles
+from millrace.sources.swaps import DateSwap, date_folder
 
 # Turns a table's rows into its next rows. Columns outside the table's schema are not stored.
 Change = Callable[[DataFrame], DataFrame]
@@ -38,7 +41,6 @@ class Version:
 
     number: int
     folder: str
-    published_at: datetime
     is_adopted: bool
 
 
@@ -75,15 +77,19 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one."""
         version = version or self.current()
-        return self._scan([version.folder] if version else [], self.schema)
-
-    def read_dates(self, dates: Iterable[Day]) -> DataFrame:
+        rows = self._scan([version.folder] if version else [], self.schema)
+        swap = DateSwap.pending(self._files, self.path)
+        if swap is None or swap.target != version.folder:
+            return rows
+        staged = self._scan([swap.new], self.schema)
+        return delete_where(rows, is_on(swap.untouched_dates())).union(staged)
+
+    def read_dates(self, dates: Iterable[Day | None]) -> DataFrame:
         """The rows of some dates of a table partitioned by date, listing no other date's files."""
         version = self.current()
-        if version is None or version.is_adopted:
+        if version is None or version.is_adopted or DateSwap.pending(self._files, self.path):
             return self.read(version).filter(is_on(dates))
-        folders = sorted(filter(self._files.exists, {f"{version.folder}/date={d}" for d in dates}))
-        return self._scan(folders, self.schema, basePath=version.folder)
+        return self._scan(self._date_folders(version, dates), self.schema, basePath=version.folder)
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the next version. It is neither copied nor ever changed."""
@@ -93,31 +99,26 @@ class Table:
 
     def lay_out(self) -> None:
         """Copy adopted data into partitions of the table's own, which jobs may then write to."""
+        self._finish_swap()
         current = self.current()
         if current and current.is_adopted:
             self.rewrite(lambda rows: rows.hint("rebalance", *self.partition_by))
 
     def draft(self, change: Change, measures: Measures | None = None, **options: Any) -> Draft:
         """Write the changed rows beside the current ones; ``options`` go to the Parquet writer."""
+        self._finish_swap()
         base, data_id = self.current(), uuid.uuid4().hex
         base_state = base and self._state(base)
         rows, measured = observed(change(self.read(base)), measures)
         self._writer(rows).options(**options).parquet(self._files.claim(self._folder(data_id)))
         return Draft(data_id, base, base_state, measured())
 
-    def publish(self, draft: Draft, at: datetime | None = None) -> None:
-        """Show a draft to readers, all at once, unless the table has changed since it was begun.
-
-        ``at`` dates the version, for history that is brought over from elsewhere.
-        """
+    def publish(self, draft: Draft) -> None:
+        """Show a draft to readers, all at once, unless the table has changed since it was begun."""
         self._require_current(draft.base)
         if draft.base and self._state(draft.base) != draft.base_state:
             raise ConcurrentWriteError(f"{self.path} was written to during its rewrite")
-        self._record_after(draft.base, {"data_id": draft.data_id}, at)
-
-    def discard(self, draft: Draft) -> None:
-        """Remove the files of a draft that will not be published."""
-        self._files.remove(self._folder(draft.data_id))
+        self._record_after(draft.base, {"data_id": draft.data_id})
 
     def rewrite(
         self, change: Change, measures: Measures | None = None, **options: Any
@@ -141,16 +142,36 @@ class Table:
         self._write_in_place(self._writer(rows))
         return measured()
 
-    def retire(self, version: Version) -> bool:
-        """Make an earlier version unreadable; returns whether its storage was freed as well.
+    def swap_dates(
+        self, dates: Collection[Day | None], change: Change, job: str, **options: Any
+    ) -> None:
+        """Rewrite some dates, those that become empty included, and touch no other date's files.
 
-        Only files that this object wrote are removed. For any others, the version's entry moves to
-        the ``retired`` folder, which thus lists what their owner may now delete.
+        Their old files are moved below ``swaps/<job>``, and ``options`` go to the Parquet writer.
         """
+        self.lay_out()
+        version = self.current()
+        if not dates or version is None:
+            return
+
+        def sizes() -> list[int]:
+            return list(map(self._files.size, self._date_folders(version, dates)))
+
+        folder, before = f"{self.path}/swaps/{job}/{uuid.uuid4().hex}", sizes()
+        days = [day and str(day) for day in dates]
+        swap = DateSwap(self._files, self.path, folder, version.folder, days)
+        self._writer(change(self.read_dates(dates))).options(**options).parquet(swap.new)
+        self._require_current(version)
+        if sizes() != before:
+            raise ConcurrentWriteError(f"{self.path} was written to during its rewrite")
+        swap.commit()
+        swap.finish()
+
+    def retire(self, version: Version) -> bool:
+        """Remove an earlier version if this object wrote it; returns whether it did."""
         if version == self.current():
             raise ValueError("the current version cannot be retired")
         if not self._files.owns(version.folder):
-            self._files.move(self._entry(version.number), self._entry(version.number, "retired"))
             return False
         self._files.remove(self._entry(version.number))
         self._files.remove(version.folder)
@@ -160,8 +181,15 @@ class Table:
         """Free the versions that this object wrote, apart from the table's last ``keep``."""
         own = [n for n in self._live_numbers()[:-keep] if self._files.owns(self._entry(n))]
         for version in map(self._version, own):
-            if not version.is_adopted:
-                self.retire(version)
+            self.retire(version)
+
+    def _finish_swap(self) -> None:
+        if swap := DateSwap.pending(self._files, self.path):
+            swap.finish()
+
+    def _date_folders(self, version: Version, dates: Iterable[Day | None]) -> list[str]:
+        folders = {f"{version.folder}/{date_folder(day)}" for day in dates}
+        return sorted(filter(self._files.exists, folders))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
@@ -198,15 +226,12 @@ class Table:
         entry = json.loads(self._files.read_text(self._entry(number)))
         is_adopted = "adopted" in entry
         folder = entry["adopted"] if is_adopted else self._folder(entry["data_id"])
-        return Version(number, folder, datetime.fromisoformat(entry["published_at"]), is_adopted)
+        return Version(number, folder, is_adopted)
 
-    def _record_after(
-        self, base: Version | None, content: Mapping[str, str], at: datetime | None = None
-    ) -> None:
+    def _record_after(self, base: Version | None, content: Mapping[str, str]) -> None:
         number = base.number + 1 if base else 1
-        published_at = (at or datetime.now(UTC)).isoformat()
         pending = self._files.claim(f"{self.path}/versions/_{uuid.uuid4().hex}")
-        self._files.create_text(pending, json.dumps({**content, "published_at": published_at}))
+        self._files.create_text(pending, json.dumps(content))
         try:
             self._files.move(pending, self._entry(number))
         except FileExistsError as clash:
@@ -215,5 +240,5 @@ class Table:
     def _folder(self, data_id: str) -> str:
         return f"{self.path}/data/{data_id}"
 
-    def _entry(self, number: int, listing: str = "versions") -> str:
-        return f"{self.path}/{listing}/{number:08d}"
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}"

@@ -53,6 +53,16 @@ def folder_messages(
     return reader.parquet(folder)
 
 
+def topic_partitions(retained: DataFrame) -> list[int]:
+    """The partitions that hold any of these messages."""
+    return sorted(number for (number,) in retained.select("partition_no").distinct().collect())
+
+
+def deliver(messages: DataFrame, folder: str) -> None:
+    """Add messages to a folder in any order, in few enough files to make one micro-batch."""
+    messages.coalesce(FILES_PER_BATCH).write.parquet(folder, mode="append")
+
+
 def capture(messages: DataFrame, folder: str, file_count: int) -> None:
     """Add messages to a folder so that streaming it replays them in arrival order.
 

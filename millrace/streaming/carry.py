@@ -1,31 +1,53 @@
 """Stream state that is a table rather than a value per key."""
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sources.tables import Table
+from millrace.operators.frames import no_rows
+from millrace.sources.files import OwnFiles
 from millrace.streaming.runtime import Batch, StreamRun
 
 
 class Carry:
     """The rows that each micro-batch hands on to the next. It belongs to one checkpoint.
 
-    Spark's arbitrary state gives all rows of a key to one task. Carrying state as a table instead
-    lets a batch use any distributed operator. Batch n leaves version n + 1, as its last write.
+    Spark's arbitrary state gives all rows of a key to one task. Carrying state as plain Parquet
+    instead lets a batch use any distributed operator. Handing on is a batch's last write.
     """
 
     def __init__(self, spark: SparkSession, run: StreamRun, schema: StructType):
-        self._table = Table(spark, f"{run.checkpoint}/carry", schema)
+        self._spark, self._schema = spark, schema
+        self._folder, self._files = f"{run.checkpoint}/carried", OwnFiles(spark)
 
     def is_done(self, batch: Batch) -> bool:
         """Whether an earlier try of this batch got to its end, so that nothing is left to do."""
-        current = self._table.current()
-        return current is not None and current.number > batch.number
+        return self._files.exists(self._left_by(batch.number))
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def hand_on(self, rows: DataFrame) -> None:
-        self._table.replace(rows)
-        for version in self._table.versions()[:-2]:
-            self._table.retire(version)
+        if latest := self._latest():
+            return self._spark.read.schema(self._schema).parquet(latest)
+        return no_rows(self._spark, self._schema)
+
+    def note(self) -> Any:
+        """The small JSON value that was handed on with the rows, or None."""
+        latest = self._latest()
+        return latest and json.loads(self._files.read_text(f"{latest}/_note"))
+
+    def hand_on(self, batch: Batch, rows: DataFrame, note: Any = None) -> None:
+        aside = self._files.claim(f"{self._folder}/_{uuid.uuid4().hex}")
+        rows.select(*self._schema.names).hint("rebalance").write.parquet(aside)
+        self._files.create_text(f"{aside}/_note", json.dumps(note))
+        self._files.move(aside, self._left_by(batch.number))
+        if self._files.owns(outdated := self._left_by(batch.number - 2)):
+            self._files.remove(outdated)
+
+    def _latest(self) -> str | None:
+        numbers = list(map(int, self._files.names(self._folder)))
+        return self._left_by(max(numbers)) if numbers else None
+
+    def _left_by(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}"

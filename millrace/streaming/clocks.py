@@ -1,5 +1,6 @@
 """Senders' clocks: which events' times can be trusted, and which events come late."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,13 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from millrace import schemas
 from millrace.functions.records import parse_messages
-from millrace.functions.times import interval, micros, micros_between, utc_minute
-from millrace.operators.ordered import in_blocks, with_high_mark
+from millrace.functions.times import micros, micros_between
+from millrace.operators.arrivals import with_latest_so_far
 from millrace.operators.skew import salted_join
 from millrace.sources.growing import AppendTable
+from millrace.sources.scratch import cached
 from millrace.streaming.carry import Carry
+from millrace.streaming.pacing import Step, run_paced
 from millrace.streaming.runtime import Batch, StreamRun
 
 # An event's time is trusted if it lies this close to the time its message arrived.
@@ -30,7 +33,6 @@ LATE_EVENT = (
 )
 
 _PROGRESS = StructType().add("partition_no", LongType()).add("progress", TimestampType())
-_PARTITION, _ORDER_IN_PARTITION = ["partition_no"], ["broker_time", "offset_no"]
 
 
 def punctual_events(messages: DataFrame) -> DataFrame:
@@ -39,13 +41,11 @@ def punctual_events(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).filter(drift <= micros(CLOCK_TOLERANCE)).drop("value")
 
 
-def watermarked_events(messages: DataFrame) -> DataFrame:
-    """The punctual events under a watermark that bounds state but drops none of them.
-
-    In arrival order, a slow clock trails the fastest earlier one by twice the tolerance at most.
-    """
-    delay = 2 * CLOCK_TOLERANCE + timedelta(seconds=1)
-    return punctual_events(messages).withWatermark("event_timestamp", interval(delay))
+def run_punctual(
+    events: DataFrame, run: StreamRun, state: StructType, handle: Callable[[Step], None]
+) -> StreamingQuery:
+    """Pace a stream of punctual events, none of which can trail its partition by the tolerance."""
+    return run_paced(events, run, state, handle, F.col("broker_time"), CLOCK_TOLERANCE)
 
 
 def capture_late_events(
@@ -57,12 +57,12 @@ def capture_late_events(
     def capture(batch: Batch) -> None:
         if carry.is_done(batch):
             return
-        progress, minute = carry.read(), utc_minute("broker_time")
-        with in_blocks(batch.rows, _PARTITION, _ORDER_IN_PARTITION, minute) as events:
-            output.append(_late_events(events, progress, allowed_lag).hint("rebalance"), batch.name)
+        progress = carry.read()
+        with cached(batch.rows) as events:
+            batch.append_to(output, _late_events(events, progress, allowed_lag).hint("rebalance"))
             times = events.select("partition_no", F.col("event_timestamp").alias("progress"))
             latest = F.max("progress").alias("progress")
-            carry.hand_on(times.unionByName(progress).groupBy("partition_no").agg(latest))
+            carry.hand_on(batch, times.unionByName(progress).groupBy("partition_no").agg(latest))
 
     timed = parse_messages(messages).dropna(subset="event_timestamp")
     return run.for_each_batch(
@@ -71,10 +71,9 @@ def capture_late_events(
 
 
 def _late_events(events: DataFrame, progress: DataFrame, allowed_lag: timedelta) -> DataFrame:
-    block = F.col("block")
-    marked = with_high_mark(events, _PARTITION, _ORDER_IN_PARTITION, block, "event_timestamp")
+    marked = with_latest_so_far(events, events, ["partition_no"])
     return (
-        salted_join(marked, progress, _PARTITION, "left")
+        salted_join(marked, progress, ["partition_no"], "left")
         .withColumn("high_mark", F.greatest("high_mark", "progress"))
         .filter(micros_between("event_timestamp", "high_mark") > micros(allowed_lag))
     )

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import schemas
-from millrace.streaming import clocks, dimensions, ingest, journeys, monitors
+from millrace.streaming import clocks, days, dimensions, ingest, journeys, monitors, windows
 from millrace.streaming.runtime import StreamRun
 from millrace.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """A streaming job of the form ``job(messages, *targets, run)``, and where its targets lie."""
+    """A streaming job of the form ``job(messages, *targets, run)``, and where its targets lie.
+
+    One that ``is_paced`` closes windows, and so needs to know the topic's partitions.
+    """
 
     purpose: str
     job: Callable[..., StreamingQuery]
     targets: Callable[[Warehouse], list[Any]]
+    is_paced: bool = False
 
     def start(self, messages: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
         return self.job(messages, *self.targets(warehouse), run)
@@ -31,6 +35,12 @@ CONSUMERS = {
         ingest.ingest_events,
         lambda warehouse: [warehouse.events],
     ),
+    "closed_days": Consumer(
+        "Store every event, and close each day once all partitions have passed it.",
+        days.close_days,
+        lambda warehouse: [warehouse.append_table("daily_events", schemas.EVENT, "date")],
+        is_paced=True,
+    ),
     "unique_events": Consumer(
         "Store the first arrival of each event id.",
         ingest.ingest_each_id_once,
@@ -39,7 +49,8 @@ CONSUMERS = {
     "fresh_events": Consumer(
         "Store the events whose id was not seen in the last ten minutes.",
         ingest.ingest_without_recent_repeats,
-        lambda warehouse: [warehouse.path("fresh_events")],
+        lambda warehouse: [warehouse.append_table("fresh_events", schemas.EVENT, "date")],
+        is_paced=True,
     ),
     "valid_events": Consumer(
         "Store the valid events, and the other messages as dead letters.",
@@ -65,27 +76,33 @@ CONSUMERS = {
     "activity": Consumer(
         "Keep a live activity report, beside the one that the batch jobs write.",
         dimensions.maintain_report,
-        lambda warehouse: [warehouse, warehouse.table("live_activity", schemas.ACTIVITY, "date")],
+        lambda warehouse: [
+            warehouse,
+            warehouse.append_table("live_activity", dimensions.LIVE_ACTIVITY, "date"),
+        ],
     ),
     "sessions": Consumer(
         "Store each session once thirty minutes of silence have closed it.",
         journeys.build_sessions,
-        lambda warehouse: [warehouse.path("sessions")],
+        lambda warehouse: [warehouse.append_table("sessions", journeys.SESSION)],
+        is_paced=True,
     ),
     "attributions": Consumer(
         "Store each purchase with the click that led to it.",
         journeys.attribute_purchases,
         lambda warehouse: [warehouse.append_table("attributions", journeys.ATTRIBUTION)],
+        is_paced=True,
     ),
     "window_counts": Consumer(
         "Count events by type in ten-minute windows.",
-        monitors.WINDOW_COUNTS.start,
-        lambda warehouse: [warehouse.path("window_counts")],
+        windows.count_windows,
+        lambda warehouse: [warehouse.append_table("window_counts", windows.WINDOW_COUNT, "date")],
     ),
     "bursts": Consumer(
         "Flag the users who send bursts of events.",
-        monitors.BURSTS.start,
-        lambda warehouse: [warehouse.path("bursts")],
+        windows.flag_bursts,
+        lambda warehouse: [warehouse.append_table("bursts", windows.BURST, "date")],
+        is_paced=True,
     ),
     "last_seen": Consumer(
         "Keep each user's latest event and totals.",

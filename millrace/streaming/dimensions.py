@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from millrace import schemas
 from millrace.analytics.activity import daily_counts
 from millrace.analytics.geography import home_countries
-from millrace.functions.events import dates_seen
 from millrace.functions.records import good_records, parse_messages
-from millrace.jobs.report import replace_dates, with_countries
-from millrace.operators.frames import by_date, no_rows
-from millrace.operators.sizes import is_small, narrowed_to
+from millrace.jobs.report import with_countries
+from millrace.operators.frames import by_date, no_rows, summed
+from millrace.operators.sizes import narrowed_to
 from millrace.operators.skew import salted_join
 from millrace.operators.users import one_row_per_user
 from millrace.sources.growing import AppendTable, KeyedTable
 from millrace.sources.scratch import cached
-from millrace.sources.tables import Table
 from millrace.streaming.ingest import events_of
 from millrace.streaming.runtime import Batch, StreamRun
 from millrace.warehouse import Warehouse
@@ -26,13 +24,7 @@ ENRICHED_EVENT = StructType([*schemas.MESSAGE_POSITION, *schemas.EVENT]).add(
     "country_name", StringType()
 )
 
-_BATCH_COUNTS = (
-    StructType()
-    .add("user_id", StringType())
-    .add("date", DateType())
-    .add("event_rows", LongType())
-    .add("event_count", LongType())
-)
+LIVE_ACTIVITY = StructType([field for field in schemas.ACTIVITY if field.name != "run_no"])
 
 
 def merge_user_stream(parsed_lines: DataFrame, users: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -53,39 +45,35 @@ def enrich_events(
     """Append each message's event with its user's home country, as the dimensions then stand."""
 
     def enrich(batch: Batch) -> None:
-        users, countries = warehouse.users.read(), warehouse.countries.read()
-        homes = home_countries(users, countries)
-        if is_small(homes):
-            output.append(batch.rows.join(homes, "user_id", "left"), batch.name)
-            return
         with cached(batch.rows) as events:
             # Filling the cache tells Spark the batch's real size.
             events.count()
-            homes = home_countries(narrowed_to(users, events, "user_id"), countries)
-            # A join by user scatters each date over all tasks, so the dates are gathered again.
-            output.append(by_date(salted_join(events, homes, ["user_id"], "left")), batch.name)
+            senders = narrowed_to(warehouse.users.read(), events, "user_id")
+            homes = home_countries(senders, warehouse.countries.read())
+            batch.append_to(output, by_date(salted_join(events, homes, ["user_id"], "left")))
 
     events = parse_messages(messages).select(*schemas.POSITION, *schemas.EVENT.names)
     return run.for_each_batch(events, enrich)
 
 
 def maintain_report(
-    messages: DataFrame, warehouse: Warehouse, report: Table, run: StreamRun
+    messages: DataFrame, warehouse: Warehouse, report: AppendTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep an activity report of the stream's events current, however late they come.
 
-    A batch files its own counts under its name, then rebuilds the report's rows for the dates it
-    touched from everything filed for them. A replayed batch finds its counts filed already, so it
-    is not counted twice.
+    A batch appends only its own counts, with the countries as the dimensions then stand, so it
+    costs the same however many came before. ``read_live_report`` adds the batches up.
     """
-    ledger = AppendTable(warehouse.spark, f"{run.checkpoint}/ledger", _BATCH_COUNTS, ["date"])
 
     def update(batch: Batch) -> None:
-        counts = by_date(daily_counts(batch.rows))
-        dates = ledger.append(counts, batch.name, {"dates": dates_seen()})["dates"]
-        if dates:
-            totals = (F.sum(name).alias(name) for name in ("event_rows", "event_count"))
-            filed = ledger.read_dates(dates).groupBy("user_id", "date").agg(*totals)
-            replace_dates(report, with_countries(warehouse, filed), dates, batch.number + 1)
+        with cached(daily_counts(batch.rows)) as counts:
+            # Filling the cache tells Spark the batch's real size.
+            counts.count()
+            batch.append_to(report, by_date(with_countries(warehouse, counts)))
 
     return run.for_each_batch(events_of(messages).dropna(subset="date"), update)
+
+
+def read_live_report(report: AppendTable) -> DataFrame:
+    """Events per user, country and date, as of the last stored batch."""
+    return summed(report.read(), "event_count")

@@ -1,10 +1,7 @@
 """Move events from the topic into storage: as they are, without repeats, or validated."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +9,10 @@ from pyspark.sql.types import StringType, StructType
 
 from millrace import schemas
 from millrace.functions.records import parse_messages
-from millrace.functions.times import interval
+from millrace.operators.frames import by_date
 from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import cached
+from millrace.streaming.pacing import Step, run_paced
 from millrace.streaming.runtime import Batch, StreamRun
 
 # How much event time an id is remembered for when memory has to stay bounded.
@@ -22,10 +20,17 @@ REPEAT_HORIZON = timedelta(minutes=10)
 
 DEAD_LETTER = StructType([*schemas.MESSAGE]).add("reason", StringType())
 
+_SEEN = StructType([schemas.EVENT["event_id"], schemas.EVENT["event_timestamp"]])
 
-def events_of(messages: DataFrame) -> DataFrame:
+
+def events_of(messages: DataFrame, schema: StructType = schemas.EVENT) -> DataFrame:
     """Exactly one event per message, in the columns of the event store."""
-    return parse_messages(messages).select(*schemas.EVENT.names)
+    return parse_into(messages, schema).select(*schema.names)
+
+
+def parse_into(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Parse messages so that they have all the columns of a store with this schema."""
+    return parse_messages(messages, StructType([field for field in schema if field.name != "date"]))
 
 
 def ingest_events(
@@ -33,10 +38,17 @@ def ingest_events(
 ) -> StreamingQuery:
     """Append every message's event to the store, repeated, late and malformed ones included.
 
-    Nothing is shuffled. For a thin stream, ``writers`` limits a batch's tasks and so its files.
+    Events get the fields of the store's schema, which may gain further ones between runs. Nothing
+    is shuffled, unless ``writers`` limits the files that a batch adds to each date.
     """
-    events = events_of(messages)
-    return run.to_table(events.coalesce(writers) if writers else events, store)
+    return run.to_table(in_few_files(events_of(messages, store.schema), writers), store)
+
+
+def in_few_files(events: DataFrame, writers: int | None) -> DataFrame:
+    """Give each date to at most ``writers`` tasks, if a limit is given."""
+    if not writers:
+        return events
+    return events.repartition("date", F.pmod(F.hash(*events.columns), F.lit(writers)))
 
 
 def fan_out(
@@ -53,21 +65,25 @@ def fan_out(
 
 
 def ingest_without_recent_repeats(
-    messages: DataFrame, folder: str, run: StreamRun, horizon: timedelta = REPEAT_HORIZON
+    messages: DataFrame, store: AppendTable, run: StreamRun, horizon: timedelta = REPEAT_HORIZON
 ) -> StreamingQuery:
-    """Append events to a folder by date, dropping ids seen within ``horizon`` of event time.
+    """Append events to a store by date, dropping ids seen within ``horizon`` of event time.
 
-    Older ids are forgotten. The price is that events more than ``horizon`` late may be dropped,
-    and that a much later copy is stored again.
+    Older ids are forgotten. The price is that a much later copy is stored again, and that an event
+    over ``horizon`` behind every topic partition is set aside as refused. A fast clock moves time
+    on no further than its message's arrival.
     """
-    unique = (
-        events_of(messages)
-        .dropna(subset=["event_id", "event_timestamp"])
-        .transform(_without_nearby_copies)
-        .withWatermark("event_timestamp", interval(horizon))
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return run.to_folder(unique, folder, ["date"])
+
+    def deduplicate(step: Step) -> None:
+        unique = step.events.select(*schemas.EVENT.names).dropDuplicates(["event_id"])
+        with cached(unique.join(step.carried, "event_id", "left_anti")) as new:
+            step.batch.append_to(store, by_date(new))
+            seen = new.select(*_SEEN.names).unionByName(step.carried)
+            step.hand_on(seen.filter(~step.after.is_past("event_timestamp", by=horizon)))
+
+    events = parse_messages(messages).dropna(subset=_SEEN.names)
+    clock = F.least("event_timestamp", "broker_time")
+    return run_paced(events, run, _SEEN, deduplicate, clock, horizon)
 
 
 def ingest_each_id_once(messages: DataFrame, store: AppendTable, run: StreamRun) -> StreamingQuery:
@@ -99,30 +115,15 @@ def ingest_validated(
 
     def route(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            store.append(rows.filter(F.isnull("reason")), batch.name)
-            dead_letters.append(rows.dropna(subset="reason"), batch.name)
+            batch.append_to(store, rows.filter(F.isnull("reason")))
+            batch.append_to(dead_letters, rows.dropna(subset="reason"))
 
-    checked = parse_messages(messages).withColumn("reason", _rejection())
+    checked = parse_messages(messages).withColumn("reason", rejection())
     slim = checked.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
     return run.for_each_batch(slim, route)
 
 
-def _without_nearby_copies(events: DataFrame) -> DataFrame:
-    """Thin out copies inside each task, since Spark's deduplication shuffles every one of them.
-
-    The copy with the latest time stays: if any copy is in time for the watermark, that one is.
-    """
-
-    def latest_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            latest_first = chunk.sort_by([("event_timestamp", "descending")])
-            ids = latest_first["event_id"]
-            yield latest_first.take(pc.index_in(ids.unique(), ids))
-
-    return events.mapInArrow(latest_copies, events.schema)
-
-
-def _rejection() -> Column:
+def rejection() -> Column:
     """The first reason for which a parsed message is invalid, or null."""
     is_known_type = F.col("event_type").isin(*schemas.EVENT_TYPES).eqNullSafe(True)
     return (

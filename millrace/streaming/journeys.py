@@ -2,22 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from millrace import schemas
 from millrace.analytics.journeys import SESSION_GAP
-from millrace.functions.events import event_rows, is_type
-from millrace.functions.times import interval, micros, micros_between
+from millrace.functions.events import count_type, event_rows, is_type
+from millrace.functions.times import micros, micros_between, time_slot
 from millrace.operators.asof import asof_join
-from millrace.operators.frames import no_rows
 from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import cached
 from millrace.streaming.carry import Carry
-from millrace.streaming.clocks import CLOCK_TOLERANCE, punctual_events, watermarked_events
-from millrace.streaming.runtime import Batch, StreamRun
+from millrace.streaming.clocks import punctual_events, run_punctual
+from millrace.streaming.pacing import Step
+from millrace.streaming.runtime import StreamRun
 
 # A purchase is credited to a click at most this long before it.
 CLICK_WINDOW = timedelta(minutes=30)
@@ -38,9 +38,8 @@ ATTRIBUTION = (
     .add("click_time", TimestampType())
 )
 
-_STEP = (
+_ACTION = (
     StructType([*schemas.MESSAGE_POSITION])
-    .add("broker_time", TimestampType())
     .add("user_id", StringType())
     .add("event_type", StringType())
     .add("event_timestamp", TimestampType())
@@ -48,31 +47,23 @@ _STEP = (
 
 
 def build_sessions(
-    messages: DataFrame, folder: str, run: StreamRun, gap: timedelta = SESSION_GAP
+    messages: DataFrame, output: AppendTable, run: StreamRun, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Append each session of punctual events to a folder once nothing more can join it."""
-    sessions = (
-        watermarked_events(messages)
-        .dropna(subset="user_id")
-        .groupBy("user_id", F.session_window("event_timestamp", interval(gap)))
-        .agg(
-            F.min("event_timestamp").alias("session_start"),
-            F.max("event_timestamp").alias("session_end"),
-            event_rows(),
-            F.sum(F.when(is_type("purchase"), 1).otherwise(0)).alias("purchases"),
-        )
-    )
-    return run.to_folder(sessions.select(*SESSION.names), folder)
+    """Append each session of punctual events once nothing more can join it."""
 
+    def extend(step: Step) -> None:
+        parts = _session_parts(step.events, gap).unionByName(step.carried)
+        is_closed = step.after.is_past("session_end", by=gap)
+        with cached(_joined_up(parts, gap)) as sessions:
+            step.batch.append_to(output, sessions.filter(is_closed).hint("rebalance"))
+            step.hand_on(sessions.filter(~is_closed))
 
-def read_sessions(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
-    """After a run: the closed sessions in the folder and the open ones in the stream's state."""
-    state = run.read_state(spark)
-    if state is None:
-        return no_rows(spark, SESSION)
-    # The state names each running aggregate after its function.
-    still_open = state.select("value.user_id", "value.min", "value.max", "value.count", "value.sum")
-    return spark.read.schema(SESSION).parquet(folder).union(still_open)
+    return run_punctual(punctual_events(messages), run, SESSION, extend)
+
+
+def read_sessions(output: AppendTable, run: StreamRun) -> DataFrame:
+    """After a run: the closed sessions, and the open ones that the stream carries."""
+    return output.read().unionByName(Carry(output.spark, run, SESSION).read())
 
 
 def attribute_purchases(messages: DataFrame, output: AppendTable, run: StreamRun) -> StreamingQuery:
@@ -81,34 +72,60 @@ def attribute_purchases(messages: DataFrame, output: AppendTable, run: StreamRun
     A stream-stream join would pair each purchase with every click in its window. Instead a batch
     runs an as-of join, and hands on the unsettled purchases and the clicks that may still matter.
     """
-    carry = Carry(messages.sparkSession, run, _STEP)
 
-    def attribute(batch: Batch) -> None:
-        if carry.is_done(batch):
-            return
-        with cached(batch.rows.unionByName(carry.read())) as steps:
-            arrived = steps.agg(F.max(F.unix_micros("broker_time"))).first()[0] or 0
-            # No punctual event that is still to come can be older than this.
-            horizon = arrived - micros(CLOCK_TOLERANCE)
-            settled = _with_clicks(steps).filter(F.unix_micros("purchase_time") < horizon)
-            output.append(settled, batch.name)
-            reach = F.when(is_type("click"), micros(CLICK_WINDOW)).otherwise(0)
-            carry.hand_on(steps.filter(F.unix_micros("event_timestamp") + reach >= horizon))
+    def attribute(step: Step) -> None:
+        new = step.events.filter(is_type("click") | is_type("purchase")).dropna(subset="user_id")
+        actions = new.select(*_ACTION.names).unionByName(step.carried)
+        settled = _with_clicks(actions).filter(step.after.is_past("purchase_time"))
+        step.batch.append_to(output, settled)
+        may_count = is_type("click") & ~step.after.is_past("event_timestamp", by=CLICK_WINDOW)
+        step.hand_on(actions.filter(may_count | ~step.after.is_past("event_timestamp")))
 
-    steps = punctual_events(messages).filter(is_type("click") | is_type("purchase"))
-    return run.for_each_batch(steps.dropna(subset="user_id").select(*_STEP.names), attribute)
+    return run_punctual(punctual_events(messages), run, _ACTION, attribute)
 
 
 def read_attributions(output: AppendTable, run: StreamRun) -> DataFrame:
     """After a run: the settled purchases, and the unsettled ones with their best click so far."""
-    unsettled = _with_clicks(Carry(output.spark, run, _STEP).read())
+    unsettled = _with_clicks(Carry(output.spark, run, _ACTION).read())
     return output.read().unionByName(unsettled)
 
 
-def _with_clicks(steps: DataFrame) -> DataFrame:
+def _session_parts(events: DataFrame, gap: timedelta) -> DataFrame:
+    """A user's events in one slot of length ``gap`` share a session, and become one row."""
+    return (
+        events.dropna(subset="user_id")
+        .groupBy("user_id", time_slot("event_timestamp", gap))
+        .agg(
+            F.min("event_timestamp").alias("session_start"),
+            F.max("event_timestamp").alias("session_end"),
+            event_rows(),
+            count_type("purchase").alias("purchases"),
+        )
+        .select(*SESSION.names)
+    )
+
+
+def _joined_up(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge a user's parts that overlap or lie at most ``gap`` apart."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("opens", micros_between(reached, "session_start") > micros(gap))
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("event_rows").alias("event_rows"),
+            F.sum("purchases").alias("purchases"),
+        )
+    )
+
+
+def _with_clicks(actions: DataFrame) -> DataFrame:
     time = F.col("event_timestamp")
-    purchases = steps.filter(is_type("purchase")).withColumn("purchase_time", time)
-    clicks = steps.filter(is_type("click")).select("user_id", time.alias("click_time"))
+    purchases = actions.filter(is_type("purchase")).withColumn("purchase_time", time)
+    clicks = actions.filter(is_type("click")).select("user_id", time.alias("click_time"))
     is_recent = micros_between("click_time", "purchase_time") <= micros(CLICK_WINDOW)
     return (
         asof_join(purchases, clicks, "user_id", "purchase_time", "click_time")

@@ -1,12 +1,11 @@
 """Live figures: streaming aggregations whose latest rows are kept in a stored table.
 
-They run in update mode, so a window's count is visible while the window is still open. Each task
-aggregates its own rows first, so a busy user or event type overloads no state partition.
+They run in update mode and take events however late they come. Each task aggregates its own rows
+first, so a busy user or date overloads no state partition.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,9 @@ from millrace import schemas
 from millrace.analytics.estimates import user_sketch
 from millrace.functions.events import event_rows, time_if
 from millrace.functions.records import parse_messages
-from millrace.functions.times import interval
 from millrace.operators.frames import no_rows
 from millrace.operators.latest import greatest_per_key
 from millrace.sources.growing import KeyedTable
-from millrace.streaming.clocks import watermarked_events
 from millrace.streaming.runtime import StreamRun
 
 
@@ -51,33 +48,6 @@ class Monitor:
         return greatest_per_key(rows, self.keys, ["event_rows"])
 
 
-def window_counts(messages: DataFrame, width: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Punctual events per type in back-to-back windows of event time."""
-    return (
-        watermarked_events(messages)
-        .groupBy(F.window("event_timestamp", interval(width)), "event_type")
-        .agg(event_rows())
-        .select(F.col("window.start").alias("window_start"), "event_type", "event_rows")
-    )
-
-
-def bursts(
-    messages: DataFrame,
-    width: timedelta = timedelta(minutes=5),
-    slide: timedelta = timedelta(minutes=1),
-    least_events: int = 15,
-) -> DataFrame:
-    """The sliding windows in which one user sends at least ``least_events`` punctual events."""
-    return (
-        watermarked_events(messages)
-        .dropna(subset="user_id")
-        .groupBy("user_id", F.window("event_timestamp", interval(width), interval(slide)))
-        .agg(event_rows())
-        .filter(F.col("event_rows") >= least_events)
-        .select("user_id", F.col("window.start").alias("window_start"), "event_rows")
-    )
-
-
 def last_seen(messages: DataFrame) -> DataFrame:
     """Each user's latest event, latest login and number of events, however late they come."""
     latest = F.max(F.struct("event_timestamp", "event_type"))
@@ -104,7 +74,5 @@ def daily_actives(messages: DataFrame) -> DataFrame:
     )
 
 
-WINDOW_COUNTS = Monitor(window_counts, ("window_start", "event_type"))
-BURSTS = Monitor(bursts, ("user_id", "window_start"))
 LAST_SEEN = Monitor(last_seen, ("user_id",))
 DAILY_ACTIVES = Monitor(daily_actives, ("date",))

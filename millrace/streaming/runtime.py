@@ -15,15 +15,13 @@ from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable
 
 # Applied to a query as it starts, unless the session has chosen otherwise. State is kept on disk,
-# saved as changes and not counted, which would cost a read for each write. A user's sessions are
-# merged in each task before they are shuffled.
+# saved as changes and not counted, which would cost a read for each write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # In update mode a batch without data emits nothing, and the next batch evicts old state anyway.
@@ -50,7 +48,15 @@ class Batch:
 
     rows: DataFrame
     number: int
-    name: str
+    stream_id: str
+
+    @property
+    def name(self) -> str:
+        return f"stream-{self.stream_id}-{self.number}"
+
+    def append_to(self, table: AppendTable, rows: DataFrame) -> None:
+        """Add ``rows`` to a table once, however often the batch is replayed."""
+        table.append(rows, self.name, follows=replace(self, number=self.number - 1).name)
 
 
 @dataclass(frozen=True)
@@ -62,28 +68,29 @@ class StreamRun:
 
     State is split into ``state_partitions``, by default the session's shuffle partitions. Spark
     neither adapts that number nor lets it change after the first run.
+
+    Streams that close windows wait for all of the topic's ``partitions`` before they do.
     """
 
     checkpoint: str
     every: timedelta | None = None
     state_partitions: int | None = None
+    partitions: Sequence[int] = ()
 
     def branch(self, name: str) -> "StreamRun":
         """The run of one of several queries that belong together."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def to_folder(
-        self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()
-    ) -> StreamingQuery:
+    def to_folder(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder that only this stream writes."""
         writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(stream.sparkSession, writer.partitionBy(*partition_by), "append")
+        return self._start(stream.sparkSession, writer, "append")
 
     def to_table(
         self, stream: DataFrame, table: AppendTable, mode: str = "append"
     ) -> StreamingQuery:
         """Append each row exactly once to a table that other jobs may add to as well."""
-        return self.for_each_batch(stream, lambda batch: table.append(batch.rows, batch.name), mode)
+        return self.for_each_batch(stream, lambda batch: batch.append_to(table, batch.rows), mode)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
@@ -93,16 +100,10 @@ class StreamRun:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = json.loads(Files(spark).read_text(f"{self.checkpoint}/metadata"))["id"]
-            handle(Batch(rows, number, f"stream-{stream_id}-{number}"))
+            handle(Batch(rows, number, stream_id))
 
         return self._start(spark, stream.writeStream.foreachBatch(on_batch), mode)
 
-    def read_state(self, spark: SparkSession) -> DataFrame | None:
-        """The state that the last completed micro-batch left, or None before there is one."""
-        if not Files(spark).names(f"{self.checkpoint}/commits"):
-            return None
-        return spark.read.format("statestore").load(self.checkpoint)
-
     def _start(self, spark: SparkSession, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         if self.every is None:
             writer = writer.trigger(availableNow=True)

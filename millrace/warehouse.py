@@ -1,26 +1,36 @@
 """The layout of a warehouse: its tables and its streams' saved progress, below one root."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace import schemas
 from millrace.operators.users import one_row_per_user
+from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable, KeyedTable
 from millrace.sources.tables import Table
 
 # The names by which jobs are told which of the core tables to work on.
 CORE_TABLES = ("user", "countries", "events", "activity")
 
+_RESERVED = {*schemas.EVENT.names, *schemas.MESSAGE.names, "is_object", "load"}
+
 
 class Warehouse:
-    """The stored tables below ``root``. Each is created by the first job that writes to it."""
+    """The stored tables below ``root``. Each is created by the first job that writes to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``added_fields`` are text fields that producers have begun to send. The event stream stores
+    them from then on, and they read as null in the files that were written before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, added_fields: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.users = KeyedTable(spark, self.path("user_table"), schemas.USER, one_row_per_user)
         self.countries = self.table("countries_table", schemas.COUNTRY)
-        self.events = self.append_table("events_data", schemas.EVENT, "date")
+        self.events = self.append_table("events_data", self._event_schema(added_fields), "date")
         self.activity = self.table("user_activity", schemas.ACTIVITY, "date")
         self.core = dict(zip(CORE_TABLES, (self.users, self.countries, self.events, self.activity)))
 
@@ -36,3 +46,13 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress between runs."""
         return self.path(f"checkpoints/{stream}")
+
+    def _event_schema(self, added_fields: Sequence[str]) -> StructType:
+        """Added fields are noted in the store, so that no later rewrite leaves them out."""
+        files, folder = Files(self.spark), self.path("events_data/added_fields")
+        for name in added_fields:
+            if not re.fullmatch(r"[A-Za-z]\w*", name) or name.lower() in _RESERVED:
+                raise ValueError(f"'{name}' cannot be added to the events")
+            files.make_folder(f"{folder}/{name}")
+        added = (StructField(name, StringType()) for name in files.names(folder))
+        return StructType([*schemas.EVENT, *added])

@@ -4,20 +4,23 @@ import io
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace import schemas
+from millrace.sources.files import Files
 from millrace.sources.tables import Table
 
 EXPORT_TABLES = {
@@ -113,6 +116,20 @@ def data_files(table: Table) -> set[Path]:
     return set(Path(table.current().folder).rglob("*.parquet"))
 
 
+@contextmanager
+def stopping_after(moves: int) -> Iterator[None]:
+    """Expect the block to be cut off, by losing its storage after so many moves of files."""
+    move, allowed = Files.move, iter(range(moves))
+
+    def move_while_connected(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise ConnectionError
+        move(*arguments)
+
+    with patch.object(Files, "move", move_while_connected), pytest.raises(ConnectionError):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -1,9 +1,15 @@
 """The audits at their boundaries, worked out by hand. Broken input is made up for the tests."""
 
+import json
+from collections import Counter
+from functools import partial
+
 from millrace import schemas
 from millrace.audits import dimensions, drops, shapes, store, topic
+from millrace.plans.audits import user_drop_preview
+from millrace.plans.audits_sql import USER_PREVIEW_CELLS
 from millrace.sources.drops import COUNTRY_FEED
-from tests.support import assert_rows, at, event, frame, payload
+from tests.support import assert_rows, at, event, frame, payload, rows_of, sql_rows
 
 TODAY = at().date()
 
@@ -116,3 +122,40 @@ def test_the_merge_preview_says_why_a_user_is_skipped(spark):
     records = [(name, time, None, None) for name, time in [*times.items(), (None, at(1))]]
     preview = dimensions.preview_user_merge(frame(spark, records, schemas.USER), stored)
     assert_rows(preview.select("user_id", "action"), [*zip(times, times), (None, "insert")])
+
+
+def test_a_single_null_key_is_a_problem_and_a_single_other_key_is_not(spark):
+    rows = [(None, "Keyless"), ("AA", "Aye"), ("aa", "Aye"), ("BB", None), ("BB", None), ("BB", "")]
+    found = dimensions.key_problems(frame(spark, rows, schemas.COUNTRY), "t", "country_code")
+    assert_rows(found, [("t", None, "null_key", 1, 1), ("t", "BB", "repeated_key", 3, 2)])
+
+
+def test_unmapped_codes_count_each_user_s_events_once(spark):
+    codes = [("ann", "AA"), ("bo", "BB"), ("bo", "BB"), ("cy", None), (None, "??")]
+    users = frame(spark, [(user_id, None, code, None) for user_id, code in codes], schemas.USER)
+    names = [("AA", None), ("AA", "Aye"), ("BB", None), (None, "Keyless")]
+    countries = frame(spark, names, schemas.COUNTRY)
+    events = [event("e", user_id, "view", at()) for user_id in ("ann", "bo", "bo", None)]
+    assert_rows(
+        dimensions.unmapped_codes(users, countries, frame(spark, events, schemas.EVENT)),
+        [("BB", "no_name", 1, 2), (None, "not_listed", 1, 0), ("??", "not_listed", 0, 0)],
+    )
+
+
+def test_orphans_are_found_by_exact_id(spark):
+    sent = [("ann", at()), ("Ann", at(1)), ("Ann", None), ("Ann", at(2)), ("bo", None)]
+    events = frame(spark, [event("e", who, "view", time) for who, time in sent], schemas.EVENT)
+    stored, pending = (frame(spark, [(who,)] * 2, "user_id string") for who in ("ann", "bo"))
+    assert_rows(
+        dimensions.orphan_users(events, stored, pending),
+        [("Ann", 3, at(1), at(2), False), ("bo", 1, None, None, True)],
+    )
+
+
+def test_the_user_preview_matches_its_statement_as_json(spark, export_dir):
+    def decoded(rows):
+        parse = partial(json.loads, parse_int=float, object_pairs_hook=sorted)
+        return Counter((*cells, text and repr(parse(text))) for *cells, text in rows)
+
+    shown = rows_of(user_drop_preview(spark, export_dir))
+    assert decoded(shown) == decoded(sql_rows(export_dir, USER_PREVIEW_CELLS))

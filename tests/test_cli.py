@@ -9,6 +9,8 @@ from millrace.audits.drops import QUARANTINE
 from millrace.plans import cli as plans_cli
 from millrace.sources.export import Export
 from millrace.sources.topic import capture
+from millrace.streaming.ledger import LEDGER_ENTRY
+from millrace.warehouse import Warehouse
 from tests.support import assert_rows, at, drop_file, event, frame, payload
 
 HEADER = "country_code,country_name"
@@ -54,14 +56,17 @@ def test_the_runbook_fills_a_warehouse_and_keeps_it_clean(millrace, warehouse, c
         "dedup user",
         "purge user --purge-country IN",
         "compact events",
-        "expire events --day 2999-01-01",
+        f"rollup events --day {today}",
+        "streaming window_counts",
+        "compact window_counts",
+        "streaming closed_days",
+        "redrive valid_events",
         "backfill activity",
         "refresh activity",
         f"daily activity --day {today} --run-no 7",
     ):
         assert millrace(command) == 0
     assert_rows(warehouse.activity.read(), [("ann", "Germany", today, 1, 7)])
-    assert len(warehouse.events.versions()) == 1
 
     capsys.readouterr()
     millrace("count events")
@@ -83,6 +88,42 @@ def test_a_refused_load_fails_and_keeps_its_files(millrace, inputs, tmp_path):
     assert [file.name for file in (inputs / "countries").iterdir()] == ["clash.csv"]
 
 
+def test_the_intake_sets_a_refused_drop_aside_and_loads_the_next(
+    millrace, warehouse, inputs, tmp_path
+):
+    intake = f"intake countries --archive {tmp_path}/archive --refused {tmp_path}/refused"
+    assert millrace(intake) == 0
+    drop_file(inputs / "countries/2026-01-01/a.csv", HEADER, "DE,One", "DE,Other")
+    drop_file(inputs / "countries/2026-01-02/a.csv", HEADER, "BB,Bee")
+    assert [millrace(intake), millrace(intake)] == [1, 0]
+    assert_rows(warehouse.countries.read(), [("BB", "Bee"), ("DE", "Germany"), ("IN", "India")])
+    assert [file.parent.name for file in tmp_path.glob("refused/**/*.csv")] == ["2026-01-01"]
+    assert len(list(tmp_path.glob("archive/**/*.csv"))) == 2
+
+
+def test_drop_folders_are_previewed_without_a_warehouse(inputs, capsys):
+    for table, cell in (("user", "ann"), ("countries", "Germany")):
+        assert cli.main(["preview", table, "--input", str(inputs)]) == 0
+        assert cell in capsys.readouterr().out
+
+
+def test_a_running_stream_gains_a_second_output_and_a_field(
+    spark, millrace, warehouse, inputs, tmp_path
+):
+    millrace("streaming events")
+    messages = [(0, n, at(n), b'{"event_id": %d, "build": 7}' % n) for n in range(3, 9)]
+    capture(frame(spark, messages, schemas.MESSAGE), str(inputs / "events"), 3)
+    for _ in range(2):
+        millrace(f"streaming events --monitor {tmp_path}/feed --writers 1 --added-fields build")
+        for commit in Path(warehouse.checkpoint("events"), "commits").glob("*1*"):
+            commit.unlink()
+    ledger = warehouse.append_table("batch_ledger", LEDGER_ENTRY)
+    assert_rows(ledger.read(), [(1, at(3), None, 1, 6, 6)])
+    millrace("dedup events")
+    stored = Warehouse(spark, warehouse.root).events.read()
+    assert_rows(stored.groupBy("build").count(), [(None, 2), ("7", 6)])
+
+
 def test_corrupt_lines_are_quarantined_from_the_drop_folders(millrace, warehouse, inputs):
     # The broken lines are made up.
     drop_file(inputs / "user/2026-01-14/b.json", "{}", "{cut")

@@ -2,14 +2,16 @@
 
 import random
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.analytics.journeys import daily_funnel, type_transitions
 from millrace.functions.times import floor_div
+from millrace.operators.arrivals import with_latest_so_far
 from millrace.operators.asof import asof_join
-from millrace.operators.ordered import in_blocks, with_high_mark, with_next, with_previous
+from millrace.operators.ordered import with_high_mark, with_next, with_previous
 from millrace.operators.sizes import is_small
 from millrace.operators.skew import LANES, hot_keys, salted_join
 from millrace.plans.insights_sql import PURCHASE_FUNNEL, TYPE_SUCCESSORS
@@ -134,13 +136,15 @@ def test_ordered_operators_share_out_one_key(as_if_large, one_key):
     assert largest_task_share(with_high_mark(one_key, *along, "time")) < 0.3
 
 
-@pytest.mark.parametrize(("rows_per_block", "block_count"), [(10_000, 2), (9_999, 8)])
-def test_crowded_blocks_are_cut_anew(as_if_large, one_key, rows_per_block, block_count):
-    halves = floor_div(F.col("id"), 10_000)
-    with in_blocks(one_key, ["key"], ["id"], halves, rows_per_block) as rows:
-        blocks = [block for _, block in sorted(rows_of(rows.select("id", "block")))]
-    assert blocks == sorted(blocks)
-    assert (len(blocks), len(set(blocks))) == (20_000, block_count)
+def test_a_crowded_millisecond_is_shared_out_and_gives_the_plain_answer(spark, as_if_large, draw):
+    arrivals = sorted((at(draw.choice([0, 0, 0, 0.001, 90])), n % 3, n) for n in range(3_000))
+    rows = [(*arrival, at(draw.randrange(n + 50))) for n, arrival in enumerate(arrivals)]
+    marks = [None, *accumulate((row[-1] for row in rows), max)]
+    columns = "broker_time timestamp, partition_no long, offset_no long, event_timestamp timestamp"
+    events = frame(spark, rows, columns)
+    marked = with_latest_so_far(events, events, [], rows_per_block=100)
+    assert_rows(marked, [(*row, mark) for row, mark in zip(rows, marks)])
+    assert largest_task_share(marked) < 0.3
 
 
 @pytest.mark.parametrize(

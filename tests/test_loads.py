@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from millrace import schemas
+from millrace.functions.records import good_records
 from millrace.jobs.countries import load_countries, load_country_drops
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
 from millrace.jobs.users import load_users
+from millrace.plans.loads import countries_inbox_intake
 from millrace.session import session_settings
-from millrace.sources.drops import read_country_files, read_lines, read_user_files
+from millrace.sources.drops import COUNTRY_FEED, read_country_files, read_lines, read_user_files
 from millrace.sources.export import restore_files
 from millrace.sources.tables import Table
 from tests.support import assert_rows, at, drop_file, frame
@@ -151,3 +153,37 @@ def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, inbo
     delivery = read_country_files(spark, str(inbox))
     assert len(delivery.files) == 3
     assert_rows(delivery.records.select(*schemas.COUNTRY.names), countries)
+
+
+def test_loads_and_audits_split_csv_lines_alike(spark, inbox):
+    lines = ['A1,"', "A4,a\rb", '"A,5", b \r', "A6,x,y"]
+    drop_file(inbox / "a.csv", HEADER, *lines * 30)
+    expected = [("A1", None), ("A4", "a\rb"), ("A,5", " b ")] * 30
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        loaded = read_country_files(spark, str(inbox)).records
+        for records in (loaded, COUNTRY_FEED.records(read_lines(spark, str(inbox)))):
+            assert_rows(good_records(records).select(*schemas.COUNTRY.names), expected)
+
+
+def test_files_that_spark_hides_are_reported_and_stay(warehouse, inbox, archive, caplog):
+    for name in ("a.json", "_b.json", ".uploads/c.json", "_d.csv", "_SUCCESS"):
+        drop_file(inbox / name, user("ann"))
+    outcome = load_users(warehouse.users, str(inbox), archive_folder=str(archive))
+    assert (outcome.raw_records, outcome.hidden_files) == (1, 2)
+    assert load_countries(warehouse.countries, str(inbox)).hidden_files == 1
+    assert all(f"{name} is not read" in caplog.text for name in ("_b.json", "c.json", "_d.csv"))
+    assert (inbox / "_b.json").exists()
+
+
+def test_the_intake_leaves_every_file_in_exactly_one_place(spark, awkward_export, empty_export):
+    assert_rows(countries_inbox_intake(spark, empty_export), [])
+    assert_rows(
+        countries_inbox_intake(spark, awkward_export),
+        [
+            (date(2026, 1, 2), "loaded", 7, 3, 16, 1, 0, 1),
+            (date(2026, 1, 3), "refused", 0, 0, 16, 0, 1, 0),
+            (date(2026, 1, 4), "loaded", 0, 4, 16, 1, 0, 0),
+            (date(2026, 1, 6), "skipped", 0, 0, 16, 0, 0, 1),
+            (date(2026, 1, 7), "loaded", 0, 0, 16, 1, 0, 0),
+        ],
+    )

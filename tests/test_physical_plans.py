@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.analytics.activity import activity_with_countries_on, attach_countries, daily_counts
+from millrace.audits.topic import lateness
 from millrace.operators.merge import upsert
 from millrace.operators.users import is_newer
 from millrace.plans import audits, insights
+from millrace.plans.audits_sql import WATERMARK_DELAY_SIZING
 from millrace.plans.defaults import REPORT_DATE
 from millrace.session import session_settings
 from millrace.sources.export import Export
 from millrace.sources.scratch import materialize
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 # The columns of the event store that each plan needs.
 EVENT_COLUMNS = {
@@ -71,3 +73,15 @@ def test_a_few_users_are_picked_from_a_large_table_as_it_is_scanned(spark, data_
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert "BroadcastHashJoin LeftSemi" in physical_plan(result())
         assert_rows(result(), expected)
+
+
+def test_sizing_the_watermark_shuffles_crowded_messages_once_and_copies_none(
+    spark, as_if_large, awkward_export
+):
+    sized = lateness(Export(spark, awkward_export).messages(), rows_per_block=10)
+    text = physical_plan(sized)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert sum("event_timestamp" in columns for columns in shuffled) == 1
+    assert all("event_messages" in at or "hot-keys" in at for at in sized.inputFiles())
+    assert "InMemoryTableScan" not in text
+    assert_matches_sql(sized, awkward_export, WATERMARK_DELAY_SIZING)

@@ -17,6 +17,7 @@ WITHOUT_STATEMENT = {
     "approx_active_users",
     "approx_activity_quantiles",
     "approx_heavy_users",
+    "countries_inbox_intake",
     "country_activity_forecast",
     "events_stream_watermark_dedup",
     "purchase_propensity",
@@ -24,6 +25,7 @@ WITHOUT_STATEMENT = {
     "stream_approx_active_users",
     "user_behaviour_segments",
     "user_churn_risk",
+    "user_drop_preview",
 }
 
 

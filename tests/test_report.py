@@ -3,7 +3,8 @@
 import pytest
 
 from millrace import schemas
-from millrace.analytics.adhoc import run_sql
+from millrace.analytics.adhoc import ACTIVITY_ROLLUP, run_sql
+from millrace.audits.store import report_balance
 from millrace.jobs.report import (
     ReportOutcome,
     backfill_report,
@@ -89,6 +90,47 @@ def test_a_refresh_redoes_exactly_the_dates_that_changed(spark, stocked):
     assert_rows(stocked.activity.read(), [("ann", "Aye", YESTERDAY, 1, 3)])
 
 
+@pytest.mark.parametrize("change", ["same row count", "renamed country", "replaced report"])
+def test_a_refresh_equals_a_backfill_after_any_change(spark, stocked, change):
+    refresh_stale_dates(stocked)
+    if change == "same row count":
+        stocked.events.rewrite(lambda events: events.replace("bo", "ann", "user_id"))
+    elif change == "renamed country":
+        stocked.countries.rewrite(lambda countries: countries.replace("Aye", "Renamed"))
+    else:
+        write_report(stocked, TODAY)
+    refresh_stale_dates(stocked)
+    refreshed = rows_of(stocked.activity.read())
+    backfill_report(stocked)
+    assert_rows(stocked.activity.read(), refreshed)
+
+
+def test_the_rollup_counts_a_user_once_on_each_level(spark, stocked):
+    sent = [("ann", "view", 0), ("ann", None, 0), ("twin", "view", 0), (None, "view", 0)]
+    events = [event("e", *who, at(days=day)) for *who, day in [*sent, ("bo", "view", 1)]]
+    stocked.events.replace(frame(spark, events, schemas.EVENT))
+    assert_rows(
+        run_sql(stocked, ACTIVITY_ROLLUP, end_date=TODAY),
+        [
+            ("detail", "Aye", "view", 1, 1),
+            ("detail", "Aye", None, 1, 1),
+            ("detail", "Bee", "view", 1, 1),
+            ("detail", None, "view", 1, 0),
+            ("country", "Aye", None, 2, 1),
+            ("country", "Bee", None, 1, 1),
+            ("country", None, None, 1, 0),
+            ("total", None, None, 4, 2),
+        ],
+    )
+
+
+def test_the_balance_shows_repeated_keys_and_unreported_events(spark, stocked):
+    backfill_report(stocked)
+    late = frame(spark, [event("late", "ann", "view", at(days=-1))], schemas.EVENT)
+    balance = report_balance(stocked.events.read().union(late), stocked.activity.read())
+    assert_rows(balance, [(TODAY, 5, 8, 3), (YESTERDAY, 1, 0, -1), (None, 1, 0, -1)])
+
+
 def test_late_events_from_broken_clocks_are_reported_too(spark, stocked):
     days = ["0000-12-31", "0001-01-01", "1582-10-10", "+10000-01-01"]
     late = frame(spark, [event(day, "ann", "view", None) for day in days], schemas.EVENT)

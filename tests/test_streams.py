@@ -3,28 +3,32 @@
 import os
 import time
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.functions.records import flatten_device
-from millrace.jobs.upkeep import compact
+from millrace.jobs.upkeep import compact, consolidate
 from millrace.plans import streams, streams_sql
 from millrace.session import session_settings
 from millrace.sources.drops import stream_user_files
 from millrace.sources.export import Export
-from millrace.sources.topic import capture, folder_messages, kafka_messages
-from millrace.streaming import clocks, dimensions, ingest, journeys, monitors
+from millrace.sources.topic import capture, folder_messages, kafka_messages, retained_messages
+from millrace.streaming import clocks, dimensions, ingest, journeys, monitors, windows
 from millrace.streaming.consumers import CONSUMERS
+from millrace.streaming.pacing import refused_events
 from millrace.streaming.runtime import STATE_SETTINGS, StreamRun, await_all
 from millrace.warehouse import Warehouse
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     at,
@@ -82,6 +86,10 @@ def forget_last_commit(run: StreamRun) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def output_of(name, warehouse):
+    return CONSUMERS[name].targets(warehouse)[-1]
+
+
 def stored(name, schema, *partition_by):
     return lambda warehouse, _: warehouse.append_table(name, schema, *partition_by).read()
 
@@ -96,11 +104,19 @@ def dead_letters(warehouse, _):
 
 
 def live_activity(warehouse, _):
-    return warehouse.table("live_activity", schemas.ACTIVITY, "date").read().drop("run_no")
+    return dimensions.read_live_report(output_of("activity", warehouse))
 
 
 def sessions(warehouse, run):
-    return journeys.read_sessions(warehouse.spark, warehouse.path("sessions"), run)
+    return journeys.read_sessions(output_of("sessions", warehouse), run)
+
+
+def window_counts(warehouse, _):
+    return windows.read_window_counts(output_of("window_counts", warehouse)).drop("date")
+
+
+def bursts(warehouse, run):
+    return windows.read_bursts(output_of("bursts", warehouse), run).drop("date")
 
 
 def attributions(warehouse, run):
@@ -124,11 +140,8 @@ RESULTS = {
     "activity": (live_activity, streams_sql.STREAM_ACTIVITY_REPORT),
     "sessions": (sessions, streams_sql.STREAM_USER_SESSIONS),
     "attributions": (attributions, streams_sql.STREAM_PURCHASE_ATTRIBUTION),
-    "window_counts": (
-        monitored("window_counts", monitors.WINDOW_COUNTS),
-        streams_sql.STREAM_WINDOW_COUNTS,
-    ),
-    "bursts": (monitored("bursts", monitors.BURSTS), streams_sql.STREAM_BURST_ALERTS),
+    "window_counts": (window_counts, streams_sql.STREAM_WINDOW_COUNTS),
+    "bursts": (bursts, streams_sql.STREAM_BURST_ALERTS),
     "last_seen": (monitored("last_seen", monitors.LAST_SEEN), streams_sql.STREAM_USER_LAST_SEEN),
 }
 
@@ -152,6 +165,96 @@ def test_a_consumer_survives_a_crash_between_write_and_commit(
     assert_matches_sql(read(warehouse, run), awkward_export, statement)
 
 
+@pytest.mark.parametrize("batches", [1, 3, 12])
+def test_nothing_is_lost_while_one_partition_is_an_hour_behind(
+    spark, awkward_export, warehouse, run, tmp_path, batches
+):
+    messages = rows_of(Export(spark, awkward_export).messages())
+    messages.sort(key=lambda row: (row[2] + timedelta(hours=row[0] == 101), *row[:2]))
+    folder, share = tmp_path / "topic", len(messages) // batches + 1
+    folder.mkdir()
+    for number in range(batches):
+        file = folder / f"{number}.parquet"
+        pq.write_table(arrow_table(messages[number * share :][:share], schemas.MESSAGE), file)
+        os.utime(file, (time.time() + number,) * 2)
+
+    exact = ("window_counts", "bursts", "sessions", "attributions")
+    runs = {n: replace(run.branch(n), partitions=[100, 101, 102]) for n in (*exact, "fresh_events")}
+    stream = folder_messages(spark, str(folder), files_per_batch=1)
+    await_all(*(CONSUMERS[name].start(stream, warehouse, runs[name]) for name in runs))
+
+    for name in exact:
+        read, statement = RESULTS[name]
+        assert_matches_sql(read(warehouse, runs[name]), awkward_export, statement)
+    kept = set(rows_of(output_of("fresh_events", warehouse).read().select("event_id")))
+    assert kept >= set(sql_rows(awkward_export, streams_sql.IDS_WITH_A_TIMELY_COPY))
+
+
+def test_events_of_a_partition_that_nobody_waited_for_are_counted_and_kept(
+    spark, warehouse, topic, run, caplog
+):
+    topic.send(("a", "ann", "view", 60))
+    topic.deliver([(1, 0, at(0), payload("straggler", "ann", "view", at(0)))])
+    await_all(CONSUMERS["sessions"].start(topic.stream(), warehouse, run))
+    assert_rows(refused_events(spark, run).read().select("event_id"), [("straggler",)])
+    assert "1 events came too late" in caplog.text
+
+
+def test_later_batches_write_no_more_than_earlier_ones(warehouse, topic, run):
+    names = ("activity", "window_counts", "bursts")
+    for hour in range(6):
+        topic.send(*[("e", f"user{hour}", "view", 60 * hour)] * 15)
+    await_all(*(CONSUMERS[n].start(topic.stream(), warehouse, run.branch(n)) for n in names))
+    for name, rows_per_batch in zip(names, ([1] * 6, [1] * 6, [5] * 5)):
+        output = output_of(name, warehouse)
+        written = Path(output.path).rglob("*.parquet")
+        assert [pq.read_metadata(file).num_rows for file in written] == rows_per_batch
+        assert len(list(Path(output.path, "loads/done").iterdir())) == 1
+    carried = Path(run.checkpoint).rglob("carried/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in carried) == 2
+
+
+def test_consolidation_adds_up_a_date_s_batches_once(warehouse, topic, run):
+    topic.send(("a", "ann", "view", 0), ("b", "ann", "view", 24 * 60))
+    topic.send(("c", "ann", "view", 1))
+    await_all(CONSUMERS["activity"].start(topic.stream(), warehouse, run))
+    report = output_of("activity", warehouse)
+    assert [consolidate(report, "event_count") for _ in range(2)] == [[str(at().date())], []]
+    assert_rows(report.read(), [("ann", None, at().date(), 2), ("ann", None, at(days=1).date(), 1)])
+
+
+def test_windows_include_their_start_and_clocks_may_be_ten_minutes_off(warehouse, topic, run):
+    sent = [(0, -10), (0, -10.001), (0, 10), (0, 10.001), (0, 0), (0, 9.999), (0, None)]
+    times = [(at(arrival), None if time is None else at(time)) for arrival, time in sent]
+    topic.deliver([(0, n, a, payload(None, None, None, t)) for n, (a, t) in enumerate(times)])
+    await_all(CONSUMERS["window_counts"].start(topic.stream(), warehouse, run))
+    expected = [(at(-10), None, 1), (at(0), None, 2), (at(10), None, 1)]
+    assert_rows(window_counts(warehouse, run), expected)
+
+
+def test_a_burst_needs_fifteen_events_in_less_than_five_minutes(warehouse, topic, run):
+    topic.send(*[("e", user, "view", 0) for user in ("ann", "bo", None)] * 14)
+    topic.send(("e", "ann", "view", 4.999), ("e", "bo", "view", 5), ("e", None, "view", 1))
+    await_all(CONSUMERS["bursts"].start(topic.stream(), warehouse, run))
+    assert_rows(bursts(warehouse, run), [("ann", at(0), 15)])
+
+
+def test_an_event_is_late_only_beyond_ten_minutes_and_in_its_own_partition(warehouse, topic, run):
+    sent = [(0, 20), (0, 10), (1, 0), (0, 9.999)]
+    rows = [(p, n, at(n), payload(str(n), "ann", "view", at(t))) for n, (p, t) in enumerate(sent)]
+    topic.deliver(rows, batches=2)
+    await_all(CONSUMERS["late_events"].start(topic.stream(), warehouse, run))
+    assert_rows(output_of("late_events", warehouse).read(), [(0, 3, "3", at(9.999), at(20))])
+
+
+def test_the_latest_event_goes_by_time_then_type_and_not_by_arrival(warehouse, topic, run):
+    topic.send(("a", "ann", "click", 9), ("b", "ann", "view", 9), ("c", "bo", None, 1))
+    topic.send(("d", "ann", "login", 2), ("e", "ann", None, 9), ("f", None, "view", 3))
+    await_all(CONSUMERS["last_seen"].start(topic.stream(), warehouse, run))
+    expected = [("ann", at(9), "view", at(2), 4), ("bo", at(1), None, None, 1)]
+    assert_rows(RESULTS["last_seen"][0](warehouse, run), expected)
+
+
 def test_events_are_enriched_from_a_user_table_too_large_to_broadcast(
     spark, as_if_large, awkward_export
 ):
@@ -230,31 +333,30 @@ def test_watermark_dedup_loses_no_timely_id_and_keeps_no_near_copy(spark, export
         assert all(b - a >= ingest.REPEAT_HORIZON for a, b in pairwise(sorted(moments)))
 
 
-def test_watermark_dedup_remembers_across_restarts_and_then_forgets(spark, topic, run, tmp_path):
-    folder = str(tmp_path / "events")
+def test_watermark_dedup_remembers_across_restarts_and_then_forgets(spark, warehouse, topic, run):
+    store = warehouse.events
     topic.send(("a", "ann", "view", 0), ("a", "ann", "view", 0))
-    await_all(ingest.ingest_without_recent_repeats(topic.stream(), folder, run))
+    await_all(ingest.ingest_without_recent_repeats(topic.stream(), store, run))
     topic.send(("a", "ann", "view", 5), ("b", "ann", "view", 60))
-    await_all(ingest.ingest_without_recent_repeats(topic.stream(), folder, run))
+    await_all(ingest.ingest_without_recent_repeats(topic.stream(), store, run))
     topic.send(("a", "ann", "view", 0), ("a", "ann", "view", 70), ("too late", "ann", "view", 1))
-    await_all(ingest.ingest_without_recent_repeats(topic.stream(), folder, run))
+    await_all(ingest.ingest_without_recent_repeats(topic.stream(), store, run))
     assert_rows(
-        spark.read.parquet(folder).select("event_id", "event_timestamp"),
+        store.read().select("event_id", "event_timestamp"),
         [("a", at(0)), ("b", at(60)), ("a", at(70))],
     )
+    assert_rows(refused_events(spark, run).read().select("event_id"), [("a",), ("too late",)])
 
 
-def test_exactly_thirty_minutes_of_silence_do_not_end_a_session(spark, topic, run, tmp_path):
-    folder = str(tmp_path / "sessions")
-    assert_rows(journeys.read_sessions(spark, folder, run), [])
+def test_exactly_thirty_minutes_of_silence_do_not_end_a_session(warehouse, topic, run):
+    output = output_of("sessions", warehouse)
+    assert_rows(journeys.read_sessions(output, run), [])
     for minutes in (0, 30, 60.001, 200):
         topic.send(("e", "ann", "purchase", minutes))
-    await_all(journeys.build_sessions(topic.stream(), folder, run))
+    await_all(journeys.build_sessions(topic.stream(), output, run))
     closed = [("ann", at(0), at(30), 2, 2), ("ann", at(60.001), at(60.001), 1, 1)]
-    assert_rows(spark.read.parquet(folder), closed)
-    assert_rows(
-        journeys.read_sessions(spark, folder, run), [*closed, ("ann", at(200), at(200), 1, 1)]
-    )
+    assert_rows(output.read(), closed)
+    assert_rows(journeys.read_sessions(output, run), [*closed, ("ann", at(200), at(200), 1, 1)])
 
 
 def test_a_purchase_waits_for_a_click_that_arrives_after_it(warehouse, topic, run):
@@ -319,15 +421,17 @@ def test_starting_a_stream_leaves_the_session_s_settings_alone(spark, warehouse,
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
-def test_kafka_is_asked_for_the_whole_topic_and_its_records_become_messages(spark):
+@pytest.mark.parametrize("source", [kafka_messages, retained_messages])
+def test_kafka_is_asked_for_the_whole_topic_and_its_records_become_messages(spark, source):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
     session = Mock()
-    connector = session.readStream.option.return_value.load
+    connector = session.read.load = session.readStream.option.return_value.load
     connector.return_value = frame(spark, [(None, b"{}", 3, 2**40, at())], columns)
 
-    messages = kafka_messages(session, "broker:9092", "clicks")
+    messages = source(session, "one:9092,two:9092", "clicks")
 
     asked = {"format": "kafka", "subscribe": "clicks", "startingOffsets": "earliest"}
+    asked["kafka.bootstrap.servers"] = "one:9092,two:9092"
     assert asked.items() <= connector.call_args.kwargs.items()
     assert messages.schema == schemas.MESSAGE
     assert_rows(messages, [(3, 2**40, at(), b"{}")])

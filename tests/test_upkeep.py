@@ -2,8 +2,8 @@
 
 import math
 from collections import Counter
-from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,23 +11,25 @@ import pytest
 from millrace import schemas
 from millrace.audits.store import file_layout
 from millrace.jobs import upkeep
+from millrace.jobs.purge import PurgeOutcome, purge_country
+from millrace.jobs.redrive import LETTER_OUTCOME, redrive
+from millrace.jobs.republish import republish_to_folder
+from millrace.jobs.retention import read_summary, roll_up_expired
 from millrace.plans import upkeep_sql
 from millrace.sources.export import Export
+from millrace.streaming.ingest import DEAD_LETTER, events_of
 from millrace.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, at, data_files, event, frame, rows_of
-
-
-def new_year(year: int) -> datetime:
-    return datetime(year, 1, 1, tzinfo=UTC)
-
-
-@pytest.fixture
-def dated_users(spark, warehouse):
-    """A user table with one version for each of three years."""
-    for year in (2024, 2025, 2026):
-        rows = frame(spark, [(str(year), None, None, None)], schemas.USER)
-        warehouse.users.publish(warehouse.users.draft(rows.union), at=new_year(year))
-    return warehouse.users
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    event,
+    frame,
+    payload,
+    rows_of,
+    stopping_after,
+)
 
 
 def test_a_second_backfill_adds_nothing(spark, awkward_export):
@@ -78,30 +80,93 @@ def test_a_purge_that_stopped_between_its_tables_is_completed_by_a_rerun(
 
     monkeypatch.setattr(warehouse.users, "publish", lose_connection)
     with pytest.raises(ConnectionError):
-        upkeep.purge_country(warehouse, "IN")
-    upkeep.purge_country(Warehouse(spark, warehouse.root), "IN")
+        purge_country(warehouse, "IN")
+    purge_country(Warehouse(spark, warehouse.root), "IN")
 
     assert_rows(warehouse.users.read(), users[3:])
     assert_rows(warehouse.events.read(), events[3:])
 
 
-def test_expiry_frees_the_versions_from_before_the_limit(dated_users):
-    fates = upkeep.expire_versions(dated_users, older_than=new_year(2025))
-    assert [fate.fate for fate in fates] == ["freed", "kept", "kept"]
-    assert [Path(fate.version.folder).exists() for fate in fates] == [False, True, True]
+def test_compaction_touches_only_fragmented_dates_and_those_only_once(spark, warehouse):
+    events = [event("e", "ann", "view", time) for time in (at(), at(), None, None, at(days=1))]
+    warehouse.events.replace(frame(spark, events, schemas.EVENT), maxRecordsPerFile=1)
+    before = data_files(warehouse.events)
+    assert set(upkeep.compact(warehouse.events)) == {str(at().date()), None}
+    after = data_files(warehouse.events)
+    assert (len(after), len(before & after)) == (3, 1)
+    assert upkeep.compact(warehouse.events) == []
+    assert data_files(warehouse.events) == after
 
 
-def test_expiry_always_keeps_the_latest_version(dated_users):
-    upkeep.expire_versions(dated_users, older_than=new_year(2030))
-    assert [version.number for version in dated_users.versions()] == [3]
-    assert dated_users.read().count() == 3
-    with pytest.raises(ValueError, match="latest"):
-        upkeep.expire_versions(dated_users, new_year(2030), keep_last=0)
+@pytest.mark.parametrize("moves", range(6))
+def test_a_compaction_that_stops_at_any_move_loses_nothing(spark, warehouse, moves):
+    events = [event("e", "ann", "view", time) for time in (at(), None)] * 2
+    warehouse.events.replace(frame(spark, events, schemas.EVENT), maxRecordsPerFile=1)
+    with stopping_after(moves):
+        upkeep.compact(warehouse.events)
+    assert_rows(warehouse.events.read(), events)
+    assert_rows(warehouse.events.read_dates([None]), events[1::2])
+    upkeep.compact(Warehouse(spark, warehouse.root).events)
+    assert_rows(warehouse.events.read(), events)
+    assert len(data_files(warehouse.events)) == 2
 
 
-def test_expiry_lists_but_does_not_delete_another_run_s_files(spark, warehouse, dated_users):
-    fates = upkeep.expire_versions(Warehouse(spark, warehouse.root).users, new_year(2026))
-    assert [fate.fate for fate in fates] == ["retired", "retired", "kept"]
-    assert all(Path(fate.version.folder).exists() for fate in fates)
-    assert [version.number for version in dated_users.versions()] == [3]
-    assert len(list(Path(dated_users.path).glob("retired/0*"))) == 2
+def test_a_purge_rewrites_only_its_dates_and_names_every_folder_with_a_copy(spark, warehouse):
+    users = [("ann", at(), "IN", None), ("bo", at(), "DE", None)]
+    events = [event("e", who, "view", at(days=day)) for who, day in [("ann", 0), ("bo", 1)]] * 2
+    warehouse.users.replace(frame(spark, users, schemas.USER))
+    warehouse.events.replace(frame(spark, events, schemas.EVENT), maxRecordsPerFile=1)
+    upkeep.compact(warehouse.events)
+    before = data_files(warehouse.events)
+
+    outcome = purge_country(warehouse, "IN")
+
+    files = set(Path(warehouse.root).rglob("*.parquet"))
+    copies = {f.parent for f in files if "ann" in pq.ParquetFile(f).read()["user_id"].to_pylist()}
+    assert {Path(urlparse(folder).path) for folder in outcome.leftover_folders} == copies
+    assert outcome.rewritten_dates == [str(at().date())]
+    assert data_files(warehouse.events) < before
+    assert purge_country(warehouse, "IN") == PurgeOutcome([], outcome.leftover_folders)
+    assert set(Path(warehouse.root).rglob("*.parquet")) == files
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_a_stopped_rollup_doubles_no_count_and_late_events_add_to_it(spark, warehouse, moves):
+    expired = event(None, "ann", "view", at(days=-2))
+    staying = [event("e", "ann", "view", time) for time in (at(days=-1), at(days=9), None)]
+    warehouse.events.replace(frame(spark, [expired, *staying], schemas.EVENT))
+    before = data_files(warehouse.events)
+    with stopping_after(moves):
+        roll_up_expired(warehouse, at().date(), retention_days=2)
+    for load in ("late", "later"):
+        warehouse.events.append(frame(spark, [("e", *expired[1:])], schemas.EVENT), load)
+        roll_up_expired(warehouse, at().date(), retention_days=2)
+    assert roll_up_expired(warehouse, at().date(), retention_days=2) == []
+    assert_rows(read_summary(warehouse), [(expired[-1], "ann", "view", 3, 2)])
+    assert_rows(warehouse.events.read(), staying)
+    assert data_files(warehouse.events) < before
+
+
+@pytest.mark.parametrize("moves", [1, 3])
+def test_a_stopped_redrive_stores_each_recovered_letter_once(spark, warehouse, moves):
+    # The broken messages are made up.
+    values = [payload("a", "", " VIEW ", None), payload("b", "ann", "view\t", at()), b"\xff"]
+    rows = [(0, offset, at(), value, "reason") for offset, value in enumerate(values)]
+    letters = warehouse.append_table("dead_letters", DEAD_LETTER)
+    letters.append(frame(spark, rows, DEAD_LETTER), "letters")
+    outcomes = warehouse.append_table("letter_outcomes", LETTER_OUTCOME)
+    with stopping_after(moves):
+        redrive(letters, warehouse.events, outcomes)
+    redrive(letters, warehouse.events, outcomes)
+    assert redrive(letters, warehouse.events, outcomes) == 0
+    assert_rows(warehouse.events.read(), [event("a", "", "view", at())])
+    expected = [("recovered", None), ("dead", values[1]), ("dead", values[2])]
+    assert_rows(outcomes.read().select("outcome", "value"), expected)
+
+
+def test_republished_messages_parse_back_to_the_stored_events(spark, awkward_export, tmp_path):
+    odd = frame(spark, [event('"\\\n', "😀", None, at(-1e-6, days=-25_000))], schemas.EVENT)
+    events = Export(spark, awkward_export).events().union(odd)
+    republish_to_folder(events, str(tmp_path / "topic"))
+    messages = spark.read.parquet(str(tmp_path / "topic"))
+    assert_rows(events_of(messages).drop("date"), rows_of(events.drop("date")))
