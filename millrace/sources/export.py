@@ -206,8 +206,9 @@ def restore_files(
 
 
 def exported_name(restored_name: Column) -> Column:
-    """The name that a restored file has in the export."""
-    return F.url_decode(F.regexp_replace(restored_name, r"^\d+-", ""))
+    """The name that a restored file has in the export. Spark escaped it once more as a folder."""
+    encoded = F.url_decode(F.regexp_replace(restored_name, r"\+", "%2B"))
+    return F.url_decode(F.regexp_replace(encoded, r"^\d+-", ""))
 
 
 def _restored_name(part: str) -> str:

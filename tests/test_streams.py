@@ -309,7 +309,7 @@ def test_every_message_is_either_stored_or_kept_as_a_dead_letter(spark, warehous
 
 
 def test_the_failure_of_one_output_stops_the_other(warehouse, topic, tmp_path, monkeypatch):
-    def lose_connection(*_):
+    def lose_connection(*_, **__):
         raise ConnectionError("the store is gone")
 
     topic.send(("a", "ann", "view", 0))
