@@ -11,7 +11,7 @@ LEARNING_RATE = 0.2
 
 _BINS = 48
 _LEAF_PENALTY = 1.0
-_SPLIT_PENALTY = 4.0
+_SPLIT_PENALTY = 0.3
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
