@@ -41,11 +41,11 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and all its parents to the smallest node that the task can reach from them."""
 
-    def contract(block: pa.Table) -> Batches:
+    def shrink(block: pa.Table) -> Batches:
         stars = local_stars(block["node"].to_numpy(), block["parent"].to_numpy())
         yield pa.record_batch(list(stars), ["node", "parent"])
 
-    return map_groups(edges, ["node"], contract, EDGE)
+    return map_groups(edges, ["node"], shrink, EDGE)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ THRESHOLD = 0.8
 # Spaces, punctuation, symbols and controls. Letters that are newer than the JVM stay in words.
 _BETWEEN_WORDS = r"[\p{Z}\p{P}\p{S}\p{Cc}]+"
 
+# More sets than this with one rare signature in common are compared by several tasks.
+_SETS_PER_LANE = 1_000
+
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _MARGIN = 1e-9
 
@@ -122,7 +125,7 @@ def similar_fingerprints(printed: DataFrame, threshold: float = THRESHOLD) -> Da
     near = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)).alias("partition")
     probes = index.select(F.col("fingerprint").alias("other"), "signature", near)
     candidates = (
-        index.join(probes, ["signature", "partition"])
+        salted_join(index, probes, ["signature", "partition"], "inner", _SETS_PER_LANE)
         .filter(F.col("fingerprint") < F.col("other"))
         .select("fingerprint", "other")
         .distinct()
