@@ -206,7 +206,7 @@ JOBS = {
     },
     ("report", "activity"): Job("Report on all dates, with countries on --day.", _report),
     ("daily", "activity"): Job("Replace only --day of the report.", _report_day),
-    ("refresh", "activity"): Job("Redo the days whose events have changed.", _refresh_report),
+    ("refresh", "activity"): Job("Redo the days that are out of date.", _refresh_report),
     ("backfill", "activity"): Job("Report with countries on every day.", _backfill_report),
     ("backfill", "events"): Job("Add the topic's events that the store lacks.", _backfill_events),
     ("compact", "events"): Job("Merge the event store's small files.", _compact_events),

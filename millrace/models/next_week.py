@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.events import count_type, event_rows
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +139,8 @@ def _score(snapshots: DataFrame) -> DataFrame:
         log.warning("The history holds only one outcome; every user gets the smoothed base rate")
         return current.withColumn("chance", F.lit((positives + 1) / (cases + 2)))
     # Logistic regression by reweighted least squares, which needs only a few passes.
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4).fit(training)
+    with cached(training.select("features", "label")) as rows:
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4).fit(rows)
     weights = model.coefficients.toArray().tolist()
     terms = (weight * F.col(name) for weight, name in zip(weights, features))
     return current.withColumn("chance", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

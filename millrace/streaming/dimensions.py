@@ -1,7 +1,6 @@
 """Streams that meet the dimensions: merging users, enriching events, keeping the report current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
