@@ -20,7 +20,7 @@ from millrace.sources.export import REPLAY_BATCHES, Export, empty_warehouse
 from millrace.sources.files import Files
 from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import materialize, scratch_folder
-from millrace.sources.topic import deliver, folder_messages, topic_partitions
+from millrace.sources.topic import folder_messages, topic_partitions
 from millrace.streaming import clocks, days, dimensions, ingest, journeys, monitors, windows
 from millrace.streaming.ledger import LEDGER_ENTRY
 from millrace.streaming.runtime import StreamRun, await_all
@@ -182,8 +182,10 @@ def stream_day_close(
     is_held = stalls & (F.col("offset_no") >= overdue.agg(F.min("offset_no")).first()[0])
 
     def run_stream(run_no: int, arrivals: DataFrame) -> DataFrame:
-        deliver(arrivals, topic)
-        await_all(days.close_days(folder_messages(spark, topic), store, run, grace))
+        # The files are in no order, so a run must take them as one batch.
+        arrivals.write.parquet(topic, mode="append")
+        stream = folder_messages(spark, topic, files_per_batch=None)
+        await_all(days.close_days(stream, store, run, grace))
         closed = materialize(days.read_days(spark, run), "days")
         return closed.select(F.lit(run_no).alias("run_no"), "*")
 
@@ -220,7 +222,7 @@ def events_schema_upgrade(
     topic, run = scratch_folder(spark, "topic"), _new_run(export)
     is_early = F.col("broker_time") < upgrade_at
     for has_arrived, fields in ((is_early, ()), (~is_early, added_fields)):
-        deliver(export.messages().filter(has_arrived), topic)
+        export.messages().filter(has_arrived).write.parquet(topic, mode="append")
         store = Warehouse(spark, root, fields).events
         await_all(ingest.ingest_events(folder_messages(spark, topic), store, run))
     return store.read()

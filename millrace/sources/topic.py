@@ -46,10 +46,12 @@ def as_messages(kafka_records: DataFrame) -> DataFrame:
 
 
 def folder_messages(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files of a folder of messages, oldest file first."""
-    reader = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files of a folder of messages, oldest first; None sets no batch limit."""
+    reader = spark.readStream.schema(schemas.MESSAGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -58,11 +60,6 @@ def topic_partitions(retained: DataFrame) -> list[int]:
     return sorted(number for (number,) in retained.select("partition_no").distinct().collect())
 
 
-def deliver(messages: DataFrame, folder: str) -> None:
-    """Add messages to a folder in any order, in few enough files to make one micro-batch."""
-    messages.coalesce(FILES_PER_BATCH).write.parquet(folder, mode="append")
-
-
 def capture(messages: DataFrame, folder: str, file_count: int) -> None:
     """Add messages to a folder so that streaming it replays them in arrival order.
 

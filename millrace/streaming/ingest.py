@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from millrace import schemas
 from millrace.functions.records import parse_messages
 from millrace.operators.frames import by_date
+from millrace.operators.latest import least_per_key
 from millrace.sources.growing import AppendTable
 from millrace.sources.scratch import cached
 from millrace.streaming.pacing import Step, run_paced
@@ -75,7 +76,8 @@ def ingest_without_recent_repeats(
     """
 
     def deduplicate(step: Step) -> None:
-        unique = step.events.select(*schemas.EVENT.names).dropDuplicates(["event_id"])
+        copies = step.events.select(*schemas.EVENT.names)
+        unique = least_per_key(copies, ["event_id"], ["event_timestamp"])
         with cached(unique.join(step.carried, "event_id", "left_anti")) as new:
             step.batch.append_to(store, by_date(new))
             seen = new.select(*_SEEN.names).unionByName(step.carried)

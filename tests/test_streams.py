@@ -22,7 +22,7 @@ from millrace.session import session_settings
 from millrace.sources.drops import stream_user_files
 from millrace.sources.export import Export
 from millrace.sources.topic import capture, folder_messages, kafka_messages, retained_messages
-from millrace.streaming import clocks, dimensions, ingest, journeys, monitors, windows
+from millrace.streaming import clocks, days, dimensions, ingest, journeys, monitors, windows
 from millrace.streaming.consumers import CONSUMERS
 from millrace.streaming.pacing import refused_events
 from millrace.streaming.runtime import STATE_SETTINGS, StreamRun, await_all
@@ -255,6 +255,23 @@ def test_the_latest_event_goes_by_time_then_type_and_not_by_arrival(warehouse, t
     assert_rows(RESULTS["last_seen"][0](warehouse, run), expected)
 
 
+def test_a_day_closes_with_the_slowest_partition_and_then_stays_as_it_is(
+    spark, warehouse, topic, run
+):
+    def arrive(partition: int, *arrivals: tuple[int, float]):
+        value = payload("e", "ann", "view", at())
+        topic.deliver([(partition, n, at(12 * 60 + minutes), value) for n, minutes in arrivals])
+        await_all(days.close_days(topic.stream(), warehouse.events, paced))
+        forget_last_commit(paced)
+        return days.read_days(spark, paced)
+
+    paced, today = replace(run, partitions=[0, 1]), at().date()
+    assert_rows(arrive(0, (0, 9.999), (1, 10), (2, 5)), [(today, 1, 2, None)])
+    assert_rows(arrive(1, (0, -60), (1, 30), (2, 20)), [(today, 2, 4, at(12 * 60 + 30))])
+    assert_rows(arrive(0, (3, -5), (4, 90)), [(today, 2, 6, at(12 * 60 + 30))])
+    assert warehouse.events.read().count() == 8
+
+
 def test_events_are_enriched_from_a_user_table_too_large_to_broadcast(
     spark, as_if_large, awkward_export
 ):
