@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from millrace.operators.frames import few_rows
 from millrace.sources.scratch import materialize, staging
 
-# A size with more rows than this is swept as several ranges.
+# A size is swept as several ranges if it has more rows than this, or than a task's even share.
 ROWS_PER_RANGE = 1_000_000
+_LEAST_SHARE = 200
 
 
 def pack_best_fit(
@@ -136,10 +137,13 @@ def _starting_levels(
     """Give each entry its ``range`` in the sort order, and the level ``before`` that range.
 
     The slots of one size come before its pieces. Each of the two is one range, or if there are
-    many, is spread over several lanes.
+    many, is spread over several lanes. The table of ranges thus has at most two rows per size,
+    one per task and one per ``rows_per_range`` entries.
     """
     counts = np.stack([pieces, slots], axis=1).ravel()
-    lanes = {int(kind): -(-int(counts[kind]) // rows_per_range) for kind in np.flatnonzero(counts)}
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(rows_per_range, max(counts.sum() / tasks, _LEAST_SHARE))
+    lanes = {int(kind): math.ceil(counts[kind] / most) for kind in np.flatnonzero(counts)}
     crowded = {kind: count for kind, count in lanes.items() if count > 1}
     entries = entries.withColumn("kind", 2 * F.col("size") + F.col("is_gap").cast("int"))
     entries = entries.withColumn("lane", _lane(crowded))
