@@ -11,8 +11,8 @@ A round matches waiting pieces with the gaps of the open sequences:
    is then the last slot before it on its own level. So no two pieces claim one slot.
 4. What is left of a sequence's slots is added up to its new gap.
 
-The driver sees only how many pieces and gaps there are of each size. The number of rounds depends
-on the mix of lengths and hardly on the number of pieces; it is about ten.
+All that is collected is how many pieces and gaps there are of each size. The number of rounds
+depends on the mix of lengths and hardly on the number of pieces; it is about ten.
 """
 
 import math
@@ -23,6 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.tasks import sized_for
 from millrace.operators.frames import few_rows
 from millrace.sources.scratch import materialize, staging
 
@@ -50,7 +51,8 @@ def pack_best_fit(
     offset = (F.sum("size").over(in_sequence) - F.col("size")).alias("offset")
     with staging("packing") as stage:
         placed = _place_all(numbered.select("id", "size"), capacity, rows_per_range, stage)
-        places = materialize(placed.select("id", "sequence_id", offset), "places")
+        places = sized_for(placed.select("id", "sequence_id", offset), numbered.count())
+        places = materialize(places, "places")
     return numbered.join(places, "id").select("piece.*", "sequence_id", "offset")
 
 
@@ -82,8 +84,11 @@ def _place_all(
         empty = empty.withColumns({"size": F.lit(capacity), "is_gap": F.lit(True)})
         opened, gaps[capacity] = opened + needed, gaps[capacity] + needed
         entries = _split_gaps(state.drop("sequence_id").unionByName(empty), longest)
-        ranges = _starting_levels(entries, waiting, _count_slots(gaps, longest), rows_per_range)
-        outcome = stage(_update_gaps(_match(_sweep(ranges))))
+        slots = _count_slots(gaps, longest)
+        entries = _starting_levels(entries, waiting, slots, rows_per_range)
+        for step in (_sweep, _match, _update_gaps):
+            entries = sized_for(step(entries), waiting.sum() + slots.sum())
+        outcome = stage(entries)
         placed.append(outcome.filter(F.col("sequence_id").isNotNull()))
         state = outcome.filter(F.col("sequence_id").isNull())
 
@@ -91,8 +96,8 @@ def _place_all(
 def _count_sizes(state: DataFrame, capacity: int) -> np.ndarray:
     """How many waiting pieces and how many gaps there are, each indexed by size."""
     size = F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0)
-    counts = np.zeros((2, capacity + 1), np.int64)
-    for is_gap, length, count in state.groupBy("is_gap", size).count().collect():
+    counts, by_size = np.zeros((2, capacity + 1), np.int64), state.groupBy("is_gap", size).count()
+    for is_gap, length, count in sized_for(by_size, counts.size).collect():
         counts[int(is_gap), length] = count
     if counts[0, 0]:
         raise ValueError(f"{counts[0, 0]} pieces have no length between 1 and {capacity}")
@@ -150,7 +155,7 @@ def _starting_levels(
     ranges = [(kind, 0, int(counts[kind])) for kind in lanes.keys() - crowded.keys()]
     if crowded:
         spread = entries.filter(F.col("kind").isin(*crowded)).groupBy("kind", "lane").count()
-        ranges += map(tuple, spread.collect())
+        ranges += map(tuple, sized_for(spread, sum(crowded.values())).collect())
     starts, level = [], 0
     for number, (kind, lane, count) in enumerate(sorted(ranges, reverse=True)):
         starts.append((kind, lane, number, level))

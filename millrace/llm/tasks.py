@@ -26,6 +26,9 @@ BLOCK_BYTES = 2 << 20
 # Every row counts as at least so many bytes, which bounds the rows of a block too.
 _LEAST_ROW_BYTES = 512
 
+# How many rows of a few numbers each are worth a task of their own.
+_NARROW_ROWS_PER_TASK = 1_000_000
+
 Batches = Iterable[pa.RecordBatch]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -60,6 +63,16 @@ def per_text(
     return in_blocks(utf8("text"))
 
 
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """Run a step over about ``count`` narrow rows in one wave of tasks, or more if they need it.
+
+    A session's shuffle partitions suit its texts. Where adaptive coalescing is off, each step of a
+    loop over mere ids would otherwise start that many tasks, and leave that many tiny files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, int(count) // _NARROW_ROWS_PER_TASK))
+
+
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``rows.mapInArrow`` for a function that uses this package."""
     _ship_package(rows.sparkSession)
@@ -67,19 +80,26 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema:
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Batches], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], Batches],
+    schema: str,
+    count: int | None = None,
 ) -> DataFrame:
     """Call ``compute`` on tables that are sorted by ``keys`` and hold only whole groups.
 
     Unlike ``applyInArrow``, one call serves thousands of small groups. The keys must be numbers
-    without nulls, and the caller must have bounded the size of a group.
+    without nulls, and the caller must have bounded the size of a group. If about how many narrow
+    rows there are is known, that ``count`` sizes the step.
     """
 
     def over_groups(batches: Batches) -> Batches:
         for table in _whole_groups(batches, keys):
             yield from compute(table)
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), over_groups, schema)
+    dealt = rows.repartition(*keys)
+    dealt = dealt if count is None else sized_for(dealt, count)
+    return map_batches(dealt.sortWithinPartitions(*keys), over_groups, schema)
 
 
 def _whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.Table]:
