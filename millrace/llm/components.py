@@ -16,12 +16,12 @@ from millrace.sources.scratch import materialize, staging
 EDGE = "node long, parent long"
 
 
-def smallest_reachable(edges: DataFrame) -> DataFrame:
+def smallest_reachable(edges: DataFrame, node_count: int) -> DataFrame:
     """(node, parent) for each node that is linked to a smaller one, with the smallest as parent."""
     with staging("components") as stage:
-        edges = stage(_small_star(edges))
+        edges = stage(_small_star(edges, node_count))
         while not _are_stars(edges):
-            edges = stage(_small_star(_large_star(edges)))
+            edges = stage(_small_star(_large_star(edges), node_count))
         return materialize(edges, "components")
 
 
@@ -38,14 +38,14 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes[linked], nodes[parent[linked]]
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, node_count: int) -> DataFrame:
     """Link a node and all its parents to the smallest node that the task can reach from them."""
 
     def shrink(block: pa.Table) -> Batches:
         stars = local_stars(block["node"].to_numpy(), block["parent"].to_numpy())
         yield pa.record_batch(list(stars), ["node", "parent"])
 
-    return map_groups(edges, ["node"], shrink, EDGE)
+    return map_groups(edges, ["node"], shrink, EDGE, node_count)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from millrace.llm.arrays import owners_of
 from millrace.llm.components import smallest_reachable
 from millrace.llm.hamming import near_links
-from millrace.llm.tasks import per_text
+from millrace.llm.tasks import per_text, sized_for
 from millrace.llm.texts import Texts
 from millrace.operators.skew import salted_join
 from millrace.sources.scratch import materialize, staging
@@ -86,13 +86,15 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     of_text = partial(fingerprints, shingle_words=shingle_words)
     fingerprint = per_text(docs.sparkSession, of_text, "long").alias("fingerprint")
     printed = materialize(docs.select(_identity().alias("document"), fingerprint), "fingerprints")
+    count = printed.count()
     with staging("simhash") as stage:
-        distinct = stage(printed.groupBy("fingerprint").agg(F.min("document").alias("first")))
-        roots = smallest_reachable(near_links(distinct, max_distance))
+        distinct = printed.groupBy("fingerprint").agg(F.min("document").alias("first"))
+        distinct = stage(sized_for(distinct, count))
+        roots = smallest_reachable(near_links(distinct, max_distance), count)
         root = F.coalesce("parent", "fingerprint").alias("root")
         linked = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
-        rooted = stage(linked.select("fingerprint", "first", root))
+        rooted = stage(sized_for(linked.select("fingerprint", "first", root), count))
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
         led = salted_join(rooted, leaders, ["root"], "inner").select("fingerprint", "leader")
-        led = materialize(led, "simhash-groups")
+        led = materialize(sized_for(led, count), "simhash-groups")
     return salted_join(printed, led, ["fingerprint"], "inner")

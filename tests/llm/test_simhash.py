@@ -60,7 +60,7 @@ def test_no_link_is_lost_however_the_search_is_cut(
     table = frame(spark, [(value,) for value in prints], "fingerprint long")
     groups = plain_groups(prints, distance)
     assert_rows(
-        smallest_reachable(near_links(table, distance, partitions, tile_side)),
+        smallest_reachable(near_links(table, distance, partitions, tile_side), len(prints)),
         [(value, min(group)) for value, group in groups.items() if value != min(group)],
     )
 
@@ -68,7 +68,7 @@ def test_no_link_is_lost_however_the_search_is_cut(
 def test_a_long_chain_becomes_one_star(spark, as_if_large):
     nodes = random.Random(0).sample(range(300), 300)
     edges = frame(spark, [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], EDGE)
-    assert_rows(smallest_reachable(edges), [(node, 0) for node in range(1, 300)])
+    assert_rows(smallest_reachable(edges, 300), [(node, 0) for node in range(1, 300)])
 
 
 @pytest.mark.parametrize("count", [0, 10**4, 10**7, 10**11])
