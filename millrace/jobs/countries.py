@@ -13,7 +13,7 @@ from millrace.operators.frames import observed
 from millrace.operators.merge import AMBIGUOUS, INSERT, UPDATE, count_action, upsert_changed
 from millrace.sources.drops import COUNTRY_FEED, Delivery, read_country_files
 from millrace.sources.files import Files
-from millrace.sources.scratch import staged
+from millrace.sources.scratch import cached, staged
 from millrace.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -76,13 +76,14 @@ def _merge(table: Table, delivery: Delivery) -> LoadOutcome:
 
         outcome = LoadOutcome(LoadStatus.REFUSED, **counted(), hidden_files=hidden)
         actions = map(count_action, (INSERT, UPDATE, AMBIGUOUS))
-        inserted, updated, ambiguous = merged(table.read()).agg(*actions).first()
-        if ambiguous:
-            message = "The files in %s would rename %d stored rows more than once, and were %s"
-            log.warning(message, delivery.folder, ambiguous, outcome)
-            return outcome
-        # Without the rebalance, every load would leave this small table in one more file.
-        table.rewrite(lambda stored: merged(stored).hint("rebalance"))
+        with cached(merged(table.read())) as preview:
+            inserted, updated, ambiguous = preview.agg(*actions).first()
+            if ambiguous:
+                message = "The files in %s would rename %d stored rows more than once, and were %s"
+                log.warning(message, delivery.folder, ambiguous, outcome)
+                return outcome
+            # Without the rebalance, every load would leave this small table in one more file.
+            table.rewrite(lambda stored: merged(stored).hint("rebalance"))
 
     changes = {"inserted_rows": inserted, "updated_rows": updated}
     outcome = replace(outcome, status=LoadStatus.LOADED, **changes)
