@@ -48,8 +48,9 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest doc_id."""
     grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.select(F.col("leader").alias("document")).distinct()
-    rows = docs.select(_identity().alias("document"), F.struct("*").alias("row"))
+    # With text as the key, unlike a struct, the join reuses the shuffle that removes repeats.
+    leaders = grouped.select(F.col("leader").cast("string").alias("document")).distinct()
+    rows = docs.select(_identity().cast("string").alias("document"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["document"]).join(leaders, "document", "left_semi").select("row.*")
 
 

@@ -11,10 +11,10 @@ import xxhash
 from millrace.llm.components import EDGE, smallest_reachable
 from millrace.llm.hamming import near_links
 from millrace.llm.pigeonhole import plan_partitions
-from millrace.llm.plans import near_duplicate_groups
+from millrace.llm.plans import near_duplicate_groups, read_table
 from millrace.llm.simhash import remove_near_duplicates, simhash_groups
 from tests.llm.support import documents, odd_documents, prose, stored_rows, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -96,3 +96,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(remove_near_duplicates(docs), kept)
     groups = simhash_groups(docs).filter("NOT doc_id <=> component_id").drop("fingerprint")
     assert_rows(groups, [(1, 0), (2, 0), (50, 20), (None, 20)])
+
+
+def test_removal_shuffles_the_texts_once(spark, as_if_large, odd_corpus):
+    kept = remove_near_duplicates(read_table(spark, odd_corpus, "documents"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(kept))
+    assert sum(bool(re.search("row#|first#|text#", columns)) for columns in shuffled) == 1
