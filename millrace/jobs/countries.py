@@ -11,6 +11,7 @@ from millrace.functions.records import good_records
 from millrace.jobs.outcome import LoadOutcome, LoadStatus
 from millrace.operators.frames import observed
 from millrace.operators.merge import AMBIGUOUS, INSERT, UPDATE, count_action, upsert_changed
+from millrace.operators.sizes import unsplit_if_small
 from millrace.sources.drops import COUNTRY_FEED, Delivery, read_country_files
 from millrace.sources.files import Files
 from millrace.sources.scratch import cached, staged
@@ -70,9 +71,10 @@ def _merge(table: Table, delivery: Delivery) -> LoadOutcome:
     counts = {"raw_records": F.count("*"), "good_records": F.count_if(F.isnull("defect"))}
     records, counted = observed(delivery.records, counts)
     with staged(records, "incoming-countries") as parsed:
+        offers = unsplit_if_small(good_records(parsed))
 
         def merged(stored: DataFrame) -> DataFrame:
-            return upsert_changed(stored, good_records(parsed), "country_code", "country_name")
+            return upsert_changed(unsplit_if_small(stored), offers, "country_code", "country_name")
 
         outcome = LoadOutcome(LoadStatus.REFUSED, **counted(), hidden_files=hidden)
         actions = map(count_action, (INSERT, UPDATE, AMBIGUOUS))

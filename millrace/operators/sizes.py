@@ -9,6 +9,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def unsplit_if_small(rows: DataFrame) -> DataFrame:
+    """Small ``rows`` as one partition, which Spark groups and sorts without any shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def narrowed_to(table: DataFrame, asking: DataFrame, key: str) -> DataFrame:
     """At least those rows of ``table`` whose key occurs in ``asking``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.functions.records import parse_country_lines, parse_user_lines
 from millrace.functions.times import utc_day
+from millrace.operators.sizes import unsplit_if_small
 from millrace.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -121,7 +122,7 @@ def _ranked(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
     )
     in_split = Window.partitionBy(*_SPLIT).orderBy("read_order")
-    return located.withColumn("rank", F.row_number().over(in_split))
+    return unsplit_if_small(located).withColumn("rank", F.row_number().over(in_split))
 
 
 def _report_hidden(spark: SparkSession, folder: str, feed: Feed) -> list[str]:

@@ -16,7 +16,7 @@ from millrace.session import session_settings
 from millrace.sources.drops import COUNTRY_FEED, read_country_files, read_lines, read_user_files
 from millrace.sources.export import restore_files
 from millrace.sources.tables import Table
-from tests.support import assert_rows, at, drop_file, frame
+from tests.support import assert_rows, at, drop_file, frame, physical_plan
 
 HEADER = "country_code,country_name"
 
@@ -135,7 +135,18 @@ def test_which_csv_lines_survive_does_not_depend_on_the_columns_used(spark, inbo
     assert_rows(records.filter("defect IS NULL").select("country_code"), [("AA",)])
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox):
+def test_a_small_drop_is_read_without_a_shuffle(spark, inbox):
+    for name in ("a", "b"):
+        drop_file(inbox / f"{name}.csv", HEADER, f"{name},Name")
+    records = read_country_files(spark, str(inbox)).records
+    assert "Exchange" not in physical_plan(records)
+    assert_rows(records.select("country_code"), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     lines = [f"line {number}" for number in range(1, 301)]
     drop_file(inbox / "2026-01-02/a+b c.json", *lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
