@@ -7,7 +7,7 @@ lengths are, so sets are partitioned by length and the Jaccard comparison is pru
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +110,29 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return signed.withColumn("fingerprint", digest(F.col("signatures")))
 
 
+def compare_texts(
+    docs: DataFrame, others: Sequence[str], threshold: float = THRESHOLD
+) -> DataFrame:
+    """Compare each row's ``text`` with its ``others``, such as a page with its earlier crawls.
+
+    Adds the text's ``fingerprint`` and ``length_partition``, and for each other column NAME its
+    ``NAME_fingerprint``, the Jaccard similarity ``near_NAME`` and ``NAME_is_near_copy``, which
+    says whether that reaches ``threshold``. Columns that already bear these names are replaced.
+    A null text is empty, texts without words are equal, and repeated rows are compared one by one.
+    """
+    sets = F.struct(*(signatures(F.col(name)).alias(name) for name in ("text", *others)))
+    signed = docs.select(F.struct("*").alias("row"), sets.alias("sets"))
+    own = F.col("sets")["text"]
+    added = {"fingerprint": digest(own), "length_partition": length_partition(own, threshold)}
+    for name in others:
+        other = F.col("sets")[name]
+        added[f"{name}_fingerprint"] = digest(other)
+        added[f"near_{name}"] = pruned_jaccard(own, other, threshold=0)
+        added[f"{name}_is_near_copy"] = pruned_jaccard(own, other, threshold).isNotNull()
+    kept = (F.col("row")[name].alias(name) for name in docs.drop(*added).columns)
+    return signed.select(*kept, *(value.alias(name) for name, value in added.items()))
+
+
 def similar_fingerprints(printed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """fingerprint, other and similarity for all distinct fingerprints that reach ``threshold``.
 

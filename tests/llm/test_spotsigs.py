@@ -65,6 +65,28 @@ def test_pruning_loses_no_similar_pair(spark, threshold):
     assert_rows(spotsigs.similar_fingerprints(printed, threshold), expected)
 
 
+def test_texts_of_one_row_are_compared_as_plain_sets_are(spark):
+    texts = [text for _, text in odd_documents(long_words=3_000)]
+    pairs = [*zip(texts, texts[1:]), *((text, text and text[:-40]) for text in texts), (None, None)]
+    rows = with_clashing_columns(frame(spark, pairs, "text string, earlier string"))
+    compared = spotsigs.compare_texts(rows.repartition(2), ["earlier"])
+
+    sets = [map(plain_signatures, pair) for pair in pairs]
+    likeness = [len(own & other) / len(own | other) for own, other in sets]
+    same = F.col("fingerprint") == F.col("earlier_fingerprint")
+    assert_rows(
+        compared.select("text", "earlier", "near_earlier", "earlier_is_near_copy", same, "row"),
+        [(*pair, near, near >= 0.8, near == 1, "row") for pair, near in zip(pairs, likeness)],
+    )
+    assert not re.search("Python|Arrow|Pandas", physical_plan(compared))
+
+
+def test_each_compared_text_is_split_into_words_once(spark):
+    rows = frame(spark, [("a cat", "a hat")], "text string, earlier string").repartition(2)
+    assert physical_plan(spotsigs.compare_texts(rows, ["earlier"])).count("split(") == 2
+
+
 def test_no_documents_give_no_pairs(spark):
     printed = spotsigs.fingerprint_documents(documents(spark, []))
     assert_rows(spotsigs.similar_fingerprints(printed), [])
+    assert_rows(spotsigs.compare_texts(frame(spark, [], "text string, old string"), ["old"]), [])
