@@ -31,6 +31,8 @@ from millrace.sources.scratch import materialize, staging
 ROWS_PER_RANGE = 1_000_000
 _LEAST_SHARE = 200
 
+_RANGE_START = "kind long, lane int, range int, before long, task int"
+
 
 def pack_best_fit(
     pieces: DataFrame, capacity: int, rows_per_range: int = ROWS_PER_RANGE
@@ -139,15 +141,16 @@ def _count_slots(gaps: np.ndarray, longest: int) -> np.ndarray:
 def _starting_levels(
     entries: DataFrame, pieces: np.ndarray, slots: np.ndarray, rows_per_range: int
 ) -> DataFrame:
-    """Give each entry its ``range`` in the sort order, and the level ``before`` that range.
+    """Give each entry its ``range`` in the sort order, the level ``before`` it and its ``task``.
 
     The slots of one size come before its pieces. Each of the two is one range, or if there are
     many, is spread over several lanes. The table of ranges thus has at most two rows per size,
-    one per task and one per ``rows_per_range`` entries.
+    one per task and one per ``rows_per_range`` entries. Since every range is counted, tasks get
+    even shares of the sort order without the pass that Spark would make to sample it.
     """
     counts = np.stack([pieces, slots], axis=1).ravel()
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = min(rows_per_range, max(counts.sum() / tasks, _LEAST_SHARE))
+    tasks, total = _task_count(entries), int(counts.sum())
+    most = min(rows_per_range, max(total / tasks, _LEAST_SHARE))
     lanes = {int(kind): math.ceil(counts[kind] / most) for kind in np.flatnonzero(counts)}
     crowded = {kind: count for kind, count in lanes.items() if count > 1}
     entries = entries.withColumn("kind", 2 * F.col("size") + F.col("is_gap").cast("int"))
@@ -156,14 +159,19 @@ def _starting_levels(
     if crowded:
         spread = entries.filter(F.col("kind").isin(*crowded)).groupBy("kind", "lane").count()
         ranges += map(tuple, sized_for(spread, sum(crowded.values())).collect())
-    starts, level = [], 0
+    starts, level, passed = [], 0, 0
     for number, (kind, lane, count) in enumerate(sorted(ranges, reverse=True)):
-        starts.append((kind, lane, number, level))
+        starts.append((kind, lane, number, level, passed * tasks // total))
         level += count if kind % 2 else -count
-    starts = few_rows(entries.sparkSession, starts, "kind long, lane int, range int, before long")
+        passed += count
+    starts = few_rows(entries.sparkSession, starts, _RANGE_START)
     return entries.join(F.broadcast(starts), ["kind", "lane"])
 
 
+def _task_count(entries: DataFrame) -> int:
+    return int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _lane(lanes_of_kind: dict[int, int]) -> Column:
     if not lanes_of_kind:
         return F.lit(0)
@@ -173,9 +181,10 @@ def _lane(lanes_of_kind: dict[int, int]) -> Column:
 
 def _sweep(entries: DataFrame) -> DataFrame:
     """The ``level`` that a slot steps up to, or that a piece steps down from."""
-    rank = F.row_number().over(Window.partitionBy("range").orderBy("id", "slot"))
+    rank = F.row_number().over(Window.partitionBy("task", "range").orderBy("id", "slot"))
     step = F.when(F.col("is_gap"), rank).otherwise(1 - rank)
-    return entries.repartitionByRange("range").withColumn("level", F.col("before") + step)
+    dealt = entries.repartitionById(_task_count(entries), "task")
+    return dealt.withColumn("level", F.col("before") + step)
 
 
 def _match(entries: DataFrame) -> DataFrame:
