@@ -1,6 +1,6 @@
 """What the merge overwrites: the versions that users went through, and when each one held."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
 from millrace import schemas
 from millrace.functions.records import fill_country, flatten_device
-from millrace.functions.times import utc_minute
+from millrace.functions.times import utc_day, utc_minute
 from millrace.operators.asof import asof_join
 from millrace.operators.latest import greatest_per_key
 from millrace.operators.ordered import with_next, with_previous
+from millrace.operators.skew import ROWS_PER_LANE, per_key
 from millrace.sources.scratch import materialize
 
 HISTORY = (
@@ -33,27 +34,17 @@ def user_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
     return flatten_device(fill_country(dated))
 
 
-def validity_periods(versions: DataFrame) -> DataFrame:
+def validity_periods(versions: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """One row per change of a user's country or device, valid until the user's next change."""
-    timeline = with_previous(_one_per_instant(versions, _STATE), **_along_time(), take=_STATE)
-    changes = timeline.filter(~F.col("previous").eqNullSafe(F.struct(*_STATE))).drop("previous")
-    return with_next(changes, **_along_time(), take=["created_at"]).select(
-        "user_id",
-        F.col("created_at").alias("valid_from"),
-        F.col("next.created_at").alias("valid_to"),
-        *_STATE,
-    )
+    return _per_user(versions.select("user_id", "created_at", *_STATE), _periods, rows_per_lane)
 
 
-def country_moves(versions: DataFrame) -> DataFrame:
+def country_moves(versions: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """How often, and by how many users, each known country was left for each other one."""
     placed = versions.filter(F.col("country_code") != schemas.UNKNOWN)
-    codes = _one_per_instant(placed, ["country_code"])
-    from_code, to_code = F.col("previous.country_code"), F.col("country_code")
     return (
-        with_previous(codes, **_along_time(), take=["country_code"])
-        .filter(from_code != to_code)
-        .groupBy(from_code.alias("from_code"), to_code.alias("to_code"))
+        _per_user(placed.select("user_id", "created_at", "country_code"), _moves, rows_per_lane)
+        .groupBy("from_code", "to_code")
         .agg(F.count("*").alias("move_count"), F.count_distinct("user_id").alias("user_count"))
     )
 
@@ -71,11 +62,40 @@ def countries_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
     return located.select("event_id", "user_id", "event_timestamp", "country_code", "version_time")
 
 
+def _per_user(
+    versions: DataFrame, steps: Callable[[DataFrame], DataFrame], rows_per_lane: int
+) -> DataFrame:
+    """The versions are stored first, so that finding the hot users parses no line twice."""
+    return per_key(materialize(versions, "user-versions"), ["user_id"], steps, rows_per_lane)
+
+
+def _periods(versions: DataFrame) -> DataFrame:
+    timeline = with_previous(_one_per_instant(versions, _STATE), **_along_time(), take=_STATE)
+    changes = timeline.filter(~F.col("previous").eqNullSafe(F.struct(*_STATE))).drop("previous")
+    return with_next(changes, **_along_time(), take=["created_at"]).select(
+        "user_id",
+        F.col("created_at").alias("valid_from"),
+        F.col("next.created_at").alias("valid_to"),
+        *_STATE,
+    )
+
+
+def _moves(versions: DataFrame) -> DataFrame:
+    codes = _one_per_instant(versions, ["country_code"])
+    from_code, to_code = F.col("previous.country_code"), F.col("country_code")
+    return (
+        with_previous(codes, **_along_time(), take=["country_code"])
+        .filter(from_code != to_code)
+        .select("user_id", from_code.alias("from_code"), to_code.alias("to_code"))
+    )
+
+
 def _one_per_instant(versions: DataFrame, state: Sequence[str]) -> DataFrame:
     instant = ["user_id", "created_at"]
     return greatest_per_key(versions.select(*instant, *state), instant, state)
 
 
 def _along_time() -> dict[str, list[str] | Column]:
-    """Each user's versions in time order, cut into minutes so that no task holds a whole user."""
-    return {"keys": ["user_id"], "order": ["created_at"], "block": utc_minute("created_at")}
+    """Each user's versions in time order, cut into minutes and days to spread a hot user."""
+    cuts = {"block": utc_minute("created_at"), "span": utc_day("created_at")}
+    return {"keys": ["user_id"], "order": ["created_at"], **cuts}

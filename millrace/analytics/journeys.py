@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.events import count_type, event_rows, is_type, time_if
-from millrace.functions.times import micros, micros_between, time_slot, utc_minute
+from millrace.functions.times import micros, micros_between, time_slot, utc_day, utc_minute
 from millrace.operators.chains import reach_probabilities
 from millrace.operators.ordered import with_next
 from millrace.operators.skew import LANES, ROWS_PER_LANE, hot_keys, salted_join
@@ -129,5 +129,6 @@ def _linked_steps(steps: DataFrame, rows_per_lane: int) -> DataFrame:
         return steps.withColumns(links)
     marked, is_hot = hot_users.with_lanes(steps), F.col(LANES) > 1
     counted = marked.filter(is_hot).groupBy(*steps.columns).count()
-    hot = with_next(counted, ["user_id"], _STEP_ORDER, utc_minute("event_timestamp"), _STEP_ORDER)
+    minute, day = utc_minute("event_timestamp"), utc_day("event_timestamp")
+    hot = with_next(counted, ["user_id"], _STEP_ORDER, minute, _STEP_ORDER, day)
     return marked.filter(~is_hot).drop(LANES).withColumns(links).unionByName(hot)

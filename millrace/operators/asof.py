@@ -10,14 +10,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import time_slot
+from millrace.functions.times import floor_div, time_slot
+from millrace.operators.ordered import with_high_mark
 from millrace.operators.skew import LANE, LANES, hot_keys, spread_over_lanes
+from millrace.sources.scratch import materialize
 
 SLOT = timedelta(minutes=1)
 
 # Every lane of a slot gets a copy of the slot's versions, so lanes are kept large.
 ROWS_PER_LANE = 200_000
 
+_SLOTS_PER_BLOCK = 1_000
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -73,13 +76,17 @@ def _in_slots(
 
 
 def _in_force_at_slot_start(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """For each slot with rows, the last version of the earlier slots: two rows per slot at most."""
-    asked = rows.select(key, "_slot").distinct()
-    closing = changes.groupBy(key, "_slot").agg(F.max("_version").alias("_closing"))
-    by_slot = Window.partitionBy(key).orderBy("_slot", F.isnotnull("_closing"))
+    """For each slot with rows, the last version of the earlier slots, found block by block."""
+    asked = rows.select(key, "_slot").dropna()
+    closing, has_rows = F.max("_version"), F.bool_or(F.isnull("_version"))
+    slots = (
+        asked.unionByName(changes.select(key, "_slot", "_version"), allowMissingColumns=True)
+        .groupBy(key, "_slot")
+        .agg(closing.alias("_closing"), has_rows.alias("_has_rows"))
+    )
+    block = floor_div(F.col("_slot"), _SLOTS_PER_BLOCK)
     return (
-        asked.unionByName(closing, allowMissingColumns=True)
-        .withColumn("_version", F.max("_closing").over(by_slot.rowsBetween(*_SO_FAR)))
-        .filter(F.isnull("_closing") & F.isnotnull("_version"))
-        .drop("_closing")
+        with_high_mark(materialize(slots, "time-slots"), [key], ["_slot"], block, "_closing")
+        .filter(F.col("_has_rows") & F.isnotnull("high_mark"))
+        .select(key, "_slot", F.col("high_mark").alias("_version"))
     )

@@ -3,7 +3,8 @@
 A window over a key sends every row of that key to the same task. These operators cut the order
 into blocks, work inside each block in parallel, and pass only a row or two per block across the
 cuts. ``block`` is any non-null expression that never decreases along the order, such as a time
-slot.
+slot. Where a key has very many blocks, ``span`` groups them in the way that blocks group rows, and
+a task then sees one block, the ends of one span's blocks, or the ends of the spans.
 """
 
 from collections.abc import Sequence
@@ -13,17 +14,27 @@ from pyspark.sql import functions as F
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, take: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    take: Sequence[str],
+    span: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``: the ``take`` columns of the key's preceding row, null for its first."""
-    return _with_neighbour(rows, keys, order, block, F.struct(*take), "previous", -1)
+    return _with_neighbour(rows, keys, order, _cuts(block, span), F.struct(*take), "previous", -1)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, take: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    take: Sequence[str],
+    span: Column | None = None,
 ) -> DataFrame:
     """Add ``next``: the ``take`` columns of the key's following row, null for its last."""
-    return _with_neighbour(rows, keys, order, block, F.struct(*take), "next", 1)
+    return _with_neighbour(rows, keys, order, _cuts(block, span), F.struct(*take), "next", 1)
 
 
 def with_high_mark(
@@ -36,8 +47,7 @@ def with_high_mark(
 ) -> DataFrame:
     """Add ``high_mark``: the greatest ``value`` among the earlier rows of a non-null key.
 
-    ``rows`` is read twice and shuffled once. Where there are very many blocks, ``span`` groups
-    them in the way that blocks group rows, and one task then sees only a row per span.
+    ``rows`` is read twice and shuffled once.
     """
 
     def greatest_before(name: str, within: Sequence[str], *by: str) -> Column:
@@ -60,24 +70,29 @@ def with_high_mark(
     )
 
 
+def _cuts(block: Column, span: Column | None) -> dict[str, Column]:
+    return {"_block": block} if span is None else {"_block": block, "_span": span}
+
+
 def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    cuts: dict[str, Column],
     value: Column,
     name: str,
     step: int,
 ) -> DataFrame:
-    """Find neighbours inside each block, then among just the blocks' first and last rows."""
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    is_edge = F.lag("_block").over(inside).isNull() | F.lead("_block").over(inside).isNull()
-    # A key's edge rows share the null group; interior rows stay apart, block by block.
-    across = Window.partitionBy(*keys, "_interior").orderBy(*order)
-    near = {name: F.lead(value, step).over(inside), "_interior": F.when(~is_edge, F.col("_block"))}
-    return (
-        rows.withColumn("_block", block)
-        .withColumns(near)
-        .withColumn(name, F.coalesce(name, F.lead(value, step).over(across)))
-        .drop("_block", "_interior")
-    )
+    """Find neighbours inside each block, then among ever fewer first and last rows.
+
+    A group's first and last rows lose their finest cut, and so meet in the next coarser group.
+    The rows between them have both their neighbours and stay apart, group by group.
+    """
+    group = Window.partitionBy(*keys, *cuts).orderBy(*order)
+    neighbour = F.coalesce(name, F.lead(value, step).over(group))
+    linked, is_settled = rows.withColumns({**cuts, name: F.lit(None)}), F.lit(False)
+    for cut in cuts:
+        is_interior = F.lag(cut).over(group).isNotNull() & F.lead(cut).over(group).isNotNull()
+        kept = F.when(is_settled | is_interior, F.col(cut))
+        linked, is_settled = linked.withColumns({name: neighbour, cut: kept}), F.isnotnull(cut)
+    return linked.withColumn(name, neighbour).drop(*cuts)

@@ -5,7 +5,7 @@ row of the large side. Adaptive execution cannot be relied on there: it does not
 join whose other side comes straight from an aggregation, and it never splits a window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,6 +55,25 @@ def salted_join(
     return spread.join(copied, [*keys, LANE], how).drop(LANE)
 
 
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
+    """``steps(rows)``, for steps that each group by ``keys`` and by something that splits them.
+
+    Only hot keys are split, at a shuffle per step. All others are shuffled once by ``keys``, which
+    serves every step. ``rows`` is read up to three times, so it should be stored.
+    """
+    hot = hot_keys(rows, keys, rows_per_lane)
+    if hot is None:
+        return steps(rows.repartition(*keys))
+    marked, is_hot = hot.with_lanes(rows), F.col(LANES) > 1
+    ordinary, crowded = (marked.filter(kind).drop(LANES) for kind in (~is_hot, is_hot))
+    return steps(ordinary.repartition(*keys)).unionByName(steps(crowded))
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
 ) -> HotKeys | None:

@@ -1,12 +1,14 @@
 """The operators that split hot keys give the plain answer, and do share out the work."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.analytics.history import country_moves, user_versions, validity_periods
 from millrace.analytics.journeys import daily_funnel, type_transitions
 from millrace.functions.times import floor_div
 from millrace.operators.arrivals import with_latest_so_far
@@ -14,7 +16,8 @@ from millrace.operators.asof import asof_join
 from millrace.operators.ordered import with_high_mark, with_next, with_previous
 from millrace.operators.sizes import is_small
 from millrace.operators.skew import LANES, hot_keys, salted_join
-from millrace.plans.insights_sql import PURCHASE_FUNNEL, TYPE_SUCCESSORS
+from millrace.plans.insights_sql import PURCHASE_FUNNEL, TYPE_SUCCESSORS, USER_COUNTRY_MOVES
+from millrace.plans.loads_sql import USER_VERSION_HISTORY
 from millrace.sources.export import Export
 from tests.support import (
     assert_rows,
@@ -113,8 +116,9 @@ def test_the_as_of_join_shares_out_one_key(as_if_large, one_key, identical):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("span_blocks", [None, 5])
 @pytest.mark.parametrize("block_size", [1, 7, 1_000])
-def test_neighbours_and_high_marks_cross_block_borders(spark, draw, block_size):
+def test_neighbours_and_high_marks_cross_block_borders(spark, draw, block_size, span_blocks):
     places = sorted(draw.sample(range(-100, 100), 90))
     rows = [(draw.choice("hhhab"), place, draw.choice([None, *range(50)])) for place in places]
     expected = []
@@ -126,8 +130,9 @@ def test_neighbours_and_high_marks_cross_block_borders(spark, draw, block_size):
 
     along = ["key"], ["place"], floor_div(F.col("place"), block_size)
     table = frame(spark, rows, "key string, place long, value int")
-    linked = with_next(with_previous(table, *along, ["value"]), *along, ["value"])
-    assert_rows(with_high_mark(linked, *along, "value"), expected)
+    span = span_blocks and floor_div(F.col("place"), block_size * span_blocks)
+    linked = with_next(with_previous(table, *along, ["value"], span), *along, ["value"], span)
+    assert_rows(with_high_mark(linked, *along, "value", span), expected)
 
 
 def test_ordered_operators_share_out_one_key(as_if_large, one_key):
@@ -136,6 +141,12 @@ def test_ordered_operators_share_out_one_key(as_if_large, one_key):
     assert largest_task_share(with_high_mark(one_key, *along, "time")) < 0.3
 
 
+def test_spans_share_out_a_key_whose_rows_all_end_a_block(as_if_large, one_key):
+    along = ["key"], ["id"], floor_div(F.col("id"), 2), ["id"]
+    assert largest_task_share(with_previous(one_key, *along)) == 1
+    assert largest_task_share(with_previous(one_key, *along, floor_div(F.col("id"), 100))) < 0.3
+
+
 def test_a_crowded_millisecond_is_shared_out_and_gives_the_plain_answer(spark, as_if_large, draw):
     arrivals = sorted((at(draw.choice([0, 0, 0, 0.001, 90])), n % 3, n) for n in range(3_000))
     rows = [(*arrival, at(draw.randrange(n + 50))) for n, arrival in enumerate(arrivals)]
@@ -157,3 +168,28 @@ def test_splitting_hot_users_changes_no_analysis(
 ):
     result = analysis(Export(spark, awkward_export).events(), rows_per_lane=rows_per_lane)
     assert_rows(result, sql_rows(awkward_export, statement))
+
+
+@pytest.fixture
+def awkward_versions(spark, awkward_export):
+    export = Export(spark, awkward_export)
+    return user_versions(export.users(), export.user_records())
+
+
+@pytest.mark.parametrize(
+    ("history", "statement"),
+    [(validity_periods, USER_VERSION_HISTORY), (country_moves, USER_COUNTRY_MOVES)],
+    ids=["periods", "moves"],
+)
+def test_splitting_hot_users_changes_no_history(
+    as_if_large, awkward_export, awkward_versions, history, statement
+):
+    sizes = [size for _, size in rows_of(awkward_versions.groupBy("user_id").count())]
+    rows_per_lane = sum(sizes) // len(sizes)
+    assert min(sizes) <= rows_per_lane < max(sizes)
+    assert_rows(history(awkward_versions, rows_per_lane), sql_rows(awkward_export, statement))
+
+
+def test_the_history_of_ordinary_users_takes_one_shuffle(as_if_large, awkward_versions):
+    plan = physical_plan(validity_periods(awkward_versions))
+    assert len(re.findall(r"\) Exchange\n", plan)) == 1
