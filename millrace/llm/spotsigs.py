@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import salted_join
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import materialize, staged
 
 # Articles, auxiliaries, conjunctions and prepositions of English, French, German and Spanish.
 ANCHORS = """
@@ -31,7 +31,7 @@ THRESHOLD = 0.8
 # Spaces, punctuation, symbols and controls. Letters that are newer than the JVM stay in words.
 _BETWEEN_WORDS = r"[\p{Z}\p{P}\p{S}\p{Cc}]+"
 
-# More sets than this with one rare signature in common are compared by several tasks.
+# More sets than this with one rare signature or partner in common are compared by several tasks.
 _SETS_PER_LANE = 1_000
 
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
@@ -138,41 +138,54 @@ def similar_fingerprints(printed: DataFrame, threshold: float = THRESHOLD) -> Da
 
     ``printed`` is a result of ``fingerprint_documents`` and tells which documents have each
     fingerprint, so copies are never expanded into pairs. Two sets are compared only if their
-    partitions touch and they share one of their rarest signatures, which loses no pair.
+    partitions touch and they share one of their rarest signatures, with enough commoner ones
+    left on both sides to reach the threshold. That loses no pair.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     sets = printed.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
     sets = materialize(sets, "signatures")
-    index = materialize(_rarest_signatures(sets, threshold), "signature-index")
+    with staged(_rarest_signatures(sets, threshold), "signature-index") as index:
+        candidates = materialize(_candidates(index, threshold), "signature-candidates")
+    compared = salted_join(candidates, sets, ["fingerprint"], "inner", _SETS_PER_LANE)
+    others = sets.toDF("other", "other_signatures")
+    compared = salted_join(compared, others, ["other"], "inner", _SETS_PER_LANE)
+    similarity = pruned_jaccard(F.col("signatures"), F.col("other_signatures"), threshold)
+    return compared.select("fingerprint", "other", similarity.alias("similarity")).dropna()
+
+
+def _candidates(index: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that could reach ``threshold`` if they shared all that follows a rare signature."""
     near = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)).alias("partition")
-    probes = index.select(F.col("fingerprint").alias("other"), "signature", near)
-    candidates = (
+    other = F.struct("fingerprint", "size", "remaining").alias("other")
+    probes = index.select("signature", near, other)
+    most_shared = F.least("remaining", "other.remaining")
+    at_best = most_shared / (F.col("size") + F.col("other.size") - most_shared)
+    return (
         salted_join(index, probes, ["signature", "partition"], "inner", _SETS_PER_LANE)
-        .filter(F.col("fingerprint") < F.col("other"))
-        .select("fingerprint", "other")
+        .filter((F.col("fingerprint") < F.col("other.fingerprint")) & (at_best >= threshold))
+        .select("fingerprint", F.col("other.fingerprint").alias("other"))
         .distinct()
     )
-    others = sets.toDF("other", "other_signatures")
-    similarity = pruned_jaccard(F.col("signatures"), F.col("other_signatures"), threshold)
-    compared = candidates.join(sets, "fingerprint").join(others, "other")
-    return compared.select("fingerprint", "other", similarity.alias("similarity")).dropna()
 
 
 def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    """So many of each set's rarest signatures that a set which has none of them is too unlike."""
-    size = F.size("signatures")
+    """So many of each set's rarest signatures that a set which has none of them is too unlike.
+
+    ``remaining`` counts a signature and those of its set that come after it by rarity.
+    """
     postings = sets.select(
         "fingerprint",
         length_partition(F.col("signatures"), threshold).alias("partition"),
-        (size - F.ceil(size * (threshold - _MARGIN)) + 1).alias("needed"),
+        F.size("signatures").alias("size"),
         F.explode("signatures").alias("signature"),
     )
     counted = salted_join(postings, postings.groupBy("signature").count(), ["signature"], "inner")
-    rarity = F.row_number().over(Window.partitionBy("fingerprint").orderBy("count", "signature"))
-    useful = (F.col("rarity") <= F.col("needed")) & (F.col("count") > 1)
-    ranked = counted.withColumn("rarity", rarity)
-    return ranked.filter(useful).select("fingerprint", "partition", "signature")
+    commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "signature")
+    # Signatures that no other set has come last here, so leaving them out changes no number.
+    shared = counted.filter(F.col("count") > 1)
+    ranked = shared.withColumn("remaining", F.row_number().over(commonest_first))
+    return ranked.filter(F.col("remaining") / F.col("size") >= threshold).drop("count")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

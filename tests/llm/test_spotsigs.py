@@ -65,6 +65,15 @@ def test_pruning_loses_no_similar_pair(spark, threshold):
     assert_rows(spotsigs.similar_fingerprints(printed, threshold), expected)
 
 
+def test_a_crowd_of_near_copies_keeps_its_links_when_it_is_spread(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(spotsigs, "_SETS_PER_LANE", 3)
+    shared = " ".join(f"the common phrase{n}" for n in range(8))
+    texts = [f"{shared} the ending number{n}" for n in range(10)]
+    printed = spotsigs.fingerprint_documents(documents(spark, enumerate(texts)))
+    pairs = combinations(sorted(digest for *_, digest in rows_of(printed)), 2)
+    assert_rows(spotsigs.similar_fingerprints(printed), [(*pair, 0.8) for pair in pairs])
+
+
 def test_texts_of_one_row_are_compared_as_plain_sets_are(spark):
     texts = [text for _, text in odd_documents(long_words=3_000)]
     pairs = [*zip(texts, texts[1:]), *((text, text and text[:-40]) for text in texts), (None, None)]
