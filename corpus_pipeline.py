@@ -2,9 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It gets all that the stage before it kept,
 and takes labels and the benchmark from the corpus folder ``sf_dir``. All stages but the last return
-rows of their input unchanged, with any further columns. Every stage takes a null text as an empty
-one and returns no rows for none. Repeated rows are judged one by one, except that near-duplicate
-removal leaves one of them.
+rows of their input unchanged, with any further columns, whatever their names. Every stage reads
+whole texts of any length, takes a null text as an empty one and returns no rows for none. Repeated
+rows are judged one by one, except that near-duplicate removal leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +15,34 @@ from millrace.llm.packing import pack_best_fit
 from millrace.llm.pieces import token_pieces
 from millrace.llm.plans import END_OF_DOCUMENT, SEQUENCE_TOKENS, labelled_sample, read_table
 from millrace.llm.quality import QualityModel, remove_poor
-from millrace.llm.simhash import remove_near_duplicates
+from millrace.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, remove_near_duplicates
 from millrace.llm.toxicity import ToxicityModel, remove_toxic
 from millrace.sources.scratch import materialize, staging
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows that score 0.7 or more for toxicity; none if a class has no labelled text."""
     return remove_toxic(docs, ToxicityModel.fit(labelled_sample(spark, sf_dir, "toxic")))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows that score below 0.5 for quality; none if a class has no labelled text."""
     return remove_poor(docs, QualityModel.fit(labelled_sample(spark, sf_dir, "quality")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return remove_near_duplicates(docs)
+    """Keep one row of each group: that with the smallest doc_id, where a null id comes last.
+
+    Texts without words, null included, are copies of each other.
+    """
+    return remove_near_duplicates(docs, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows that quote ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A text without words stays, and an item without words matches nothing.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
