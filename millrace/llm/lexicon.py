@@ -4,6 +4,7 @@ The learned lexicon holds whole words and word beginnings, so it reaches languag
 inflections that no list foresees.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from millrace.llm.arrays import owners_of, sum_runs
+from millrace.llm.arrays import bounded_slices, owners_of
 from millrace.llm.texts import Texts
 
 # Common English words of abuse, by kind.
@@ -52,6 +53,8 @@ _LEAST_TEXTS = 2
 _LEAST_PRECISION = 0.5
 _LEAST_GAIN = 9.0
 
+_WORDS_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Spellings:
@@ -78,6 +81,10 @@ class Spellings:
         plain = pc.replace_with_mask(plain, disguised, unmasked)
         return cls(codes, words.offsets, plain, np.asarray(shouted), np.asarray(disguised))
 
+    def count(self, spellings: np.ndarray) -> np.ndarray:
+        """How many words of each text have one of the marked spellings."""
+        return np.diff(np.searchsorted(np.flatnonzero(spellings[self.codes]), self.offsets))
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -116,12 +123,11 @@ class LexiconLearner:
     ):
         self._toxic, self._weights = toxic, weights
         self._terms: list[_Term] = []
-        text_of_word = owners_of(np.diff(words.offsets)).astype(np.int32)
         unlisted = replace(words, plain=pc.if_else(listed, None, words.plain))
-        tables = [self._count(unlisted, text_of_word, n) for n in (None, *reversed(STEM_LENGTHS))]
+        tables = [self._count(unlisted, length) for length in (None, *reversed(STEM_LENGTHS))]
         self._term, self._text, self._uses = map(np.concatenate, zip(*tables))
         self._sizes = np.diff(words.offsets)
-        self._listed_hits = sum_runs(listed[words.codes], words.offsets)
+        self._listed_hits = words.count(listed)
 
     def learn(self, among: np.ndarray) -> Lexicon:
         """Pick terms one by one that best explain the toxic texts which nothing explains yet.
@@ -155,19 +161,17 @@ class LexiconLearner:
             stems=tuple(spelling for spelling, is_stem in picked if is_stem),
         )
 
-    def _count(self, words: Spellings, text_of_word: np.ndarray, length: int | None) -> tuple:
+    def _count(self, words: Spellings, length: int | None) -> tuple:
         """(term, text, uses) for the stems of one length, or for whole words."""
         terms = (_beginnings(words.plain, length) if length else words.plain).dictionary_encode()
-        term_of_word = terms.indices.fill_null(-1).to_numpy()[words.codes]
-        pairs = (term_of_word * np.int64(len(self._toxic)) + text_of_word)[term_of_word >= 0]
-        pairs, uses = np.unique(pairs, return_counts=True)
-        term, text = np.divmod(pairs, len(self._toxic))
+        term_of_spelling = terms.indices.fill_null(-1).to_numpy()
+        term, text, uses = np.hstack(list(_count_uses(words, term_of_spelling)))
         frequent = np.bincount(term, self._toxic[text], len(terms.dictionary)) >= _LEAST_TEXTS
         number, kept = np.cumsum(frequent, dtype=np.int32) + (len(self._terms) - 1), frequent[term]
         spellings = terms.dictionary.filter(frequent).to_pylist()
         self._terms += [_Term(spelling, is_stem=bool(length)) for spelling in spellings]
         uses = np.minimum(uses[kept], np.iinfo(np.int16).max).astype(np.int16)
-        return number[term[kept]], text[kept].astype(np.int32), uses
+        return number[term[kept]], text[kept], uses
 
     def _precise_terms(self, among: np.ndarray) -> tuple:
         """The terms that several texts and mostly toxic ones use, and their (term, text, uses)."""
@@ -184,6 +188,16 @@ class LexiconLearner:
         return names, number[self._term[kept]], self._text[kept], self._uses[kept]
 
 
+def _count_uses(words: Spellings, term_of_spelling: np.ndarray) -> Iterator[np.ndarray]:
+    """(term, text, uses) for a few texts at a time, which keeps the sort's copies small."""
+    sizes = np.diff(words.offsets)
+    for some in bounded_slices(sizes, _WORDS_AT_ONCE):
+        term = term_of_spelling[words.codes[words.offsets[some.start] : words.offsets[some.stop]]]
+        pairs = term * np.int64(len(sizes)) + owners_of(sizes[some]) + some.start
+        pairs, uses = np.unique(pairs[term >= 0], return_counts=True)
+        yield np.array([*np.divmod(pairs, len(sizes)), uses], np.int32)
+
+
 def _beginnings(spellings: pa.Array, length: int) -> pa.Array:
     """The first ``length`` characters of each spelling, or null if it has fewer."""
     long_enough = pc.greater_equal(pc.utf8_length(spellings), length)

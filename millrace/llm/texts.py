@@ -77,16 +77,18 @@ class Texts:
 
     def words(self, separators: bytes = NON_ALPHANUMERIC) -> Words:
         """The longest runs of bytes that hold none of ``separators``."""
-        inside = ~self.is_any_of(separators)
-        after_break = np.concatenate(([True], ~inside))
-        after_break[self.offsets] = True
-        starts = np.flatnonzero(inside & after_break[:-1])
-        before_break = np.concatenate((~inside, [True]))
-        before_break[self.offsets] = True
-        stops = np.flatnonzero(inside & before_break[1:]) + 1
-        items = binary_array(self.data.translate(None, separators), offsets_of(stops - starts))
+        starts, lengths = self._runs(~self.is_any_of(separators))
+        items = binary_array(self.data.translate(None, separators), offsets_of(lengths))
         return Words(items, np.searchsorted(starts, self.offsets))
 
+    def _runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of each run of marked bytes; none reaches into the next text."""
+        joined = np.zeros(len(marked) + 1, bool)
+        np.logical_and(marked[:-1], marked[1:], out=joined[1:-1])
+        joined[self.offsets] = False
+        starts = np.flatnonzero(marked > joined[:-1])
+        return starts, np.flatnonzero(marked > joined[1:]) - starts + 1
+
 
 def binary_array(data: bytes | pa.Buffer, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The stretches of ``data`` between neighbouring offsets, without copying them."""

@@ -12,7 +12,6 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from millrace.llm.arrays import owners_of
 from millrace.llm.boosting import BoostedTrees, IsotonicCurve, sigmoid
 from millrace.llm.labels import TrainingSample
 from millrace.llm.lexicon import (
@@ -93,7 +92,6 @@ class _Signs:
     def __init__(self, texts: Texts):
         self.words = words = Spellings.of(texts)
         self._word_counts = np.diff(words.offsets)
-        self._text_of_word = owners_of(self._word_counts)
         kinds = [Lexicon(tuple(kind)).holds(words.plain) for kind in (INSULTS, PROFANITY, THREATS)]
         self.listed = np.logical_or.reduce(kinds)
         second_person = Lexicon(tuple(SECOND_PERSON)).holds(words.plain)
@@ -101,7 +99,7 @@ class _Signs:
         marked = (*kinds, second_person, words.shouted, words.disguised)
         characters = (string.ascii_uppercase, string.punctuation, "!?")
         self._fixed = [
-            *(self._density(self._count(spellings)) for spellings in marked),
+            *(self._density(words.count(spellings)) for spellings in marked),
             *(texts.count_of(some.encode()) / np.maximum(texts.sizes, 1) for some in characters),
         ]
 
@@ -109,25 +107,24 @@ class _Signs:
         """One row for each text."""
         learned = lexicon.holds(self.words.plain)
         abuse = np.flatnonzero((self.listed | learned)[self.words.codes])
-        uses = self._text_of_word[abuse] * len(learned) + self.words.codes[abuse]
+        uses = self._text_of(abuse) * len(learned) + self.words.codes[abuse]
         hits, variety = map(self._per_text, (abuse, abuse[np.unique_all(uses).indices]))
         around = self._spaced(abuse) + [[-NEAR_WORDS], [NEAR_WORDS + 1]]
         first, last = np.searchsorted(self._addresses, around)
         aimed = self._per_text(abuse[first < last])
         beyond_first = np.maximum(hits - 1, 0)
-        densities = map(self._density, (beyond_first, hits, self._count(learned), aimed))
+        densities = map(self._density, (beyond_first, hits, self.words.count(learned), aimed))
         return np.column_stack([*densities, hits, variety, *self._fixed])
 
-    def _count(self, spellings: np.ndarray) -> np.ndarray:
-        """How many words of each text have one of the marked spellings."""
-        return self._per_text(np.flatnonzero(spellings[self.words.codes]))
+    def _text_of(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.offsets, positions, "right") - 1
 
     def _spaced(self, positions: np.ndarray) -> np.ndarray:
         """Word positions, moved apart so that no word is near a word of another text."""
-        return positions + NEAR_WORDS * self._text_of_word[positions]
+        return positions + NEAR_WORDS * self._text_of(positions)
 
     def _per_text(self, positions: np.ndarray) -> np.ndarray:
-        return np.bincount(self._text_of_word[positions], minlength=len(self._word_counts))
+        return np.bincount(self._text_of(positions), minlength=len(self._word_counts))
 
     def _density(self, counts: np.ndarray) -> np.ndarray:
         return counts / np.maximum(self._word_counts, 1)
